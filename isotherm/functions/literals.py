@@ -1,0 +1,11 @@
+"""Constants that would be slow to build element by element."""
+
+from collections.abc import Iterable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def double_array(values: Iterable[float]) -> Column:
+    """An exact ``array<double>`` constant, sent to the JVM in one call and folded there before the job starts."""
+    return F.split(F.lit(",".join(repr(float(value)) for value in values)), ",").cast("array<double>")
