@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from isotherm.forecast.replay import daily_series, folded_history, for_later_days
 from isotherm.forecast.settings import DEFAULT_BANDWIDTHS, DEFAULT_TARGET, Bandwidths, Target
+from isotherm.forecast.tallies import with_blank_row
 from isotherm.functions.calendar import HOUR_SECONDS, Period, clock_gap, season_gap
 from isotherm.functions.kernels import gaussian
 from isotherm.operators.joins import lookup_join
@@ -134,9 +135,7 @@ def _score_variants(sums: DataFrame, variants: Variants, tests: DataFrame) -> Da
     observed = tests.groupBy(*_WHEN).agg(
         F.count("*").alias("n"), F.avg("temp_c").alias("mean_c"), F.var_pop("temp_c").alias("variance")
     )
-    # The blank row gives every combination its score row even when there are no tests.
-    blank = sums.sparkSession.range(1, numPartitions=1).select()
-    compared = sums.join(observed, _WHEN).unionByName(blank, allowMissingColumns=True)
+    compared = with_blank_row(sums.join(observed, _WHEN))
     each_variant = ", ".join(
         f"struct({_number(km)} AS h_km, {_number(days)} AS h_days, {_number(hours)} AS h_hours, "
         f"try_divide(wt{suffix}, w{suffix}) - mean_c AS bias)"

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from isotherm.forecast.settings import DEFAULT_BANDWIDTHS, DEFAULT_TARGET, Bandwidths, Target
-from isotherm.forecast.tallies import station_profiles
+from isotherm.forecast.tallies import station_profiles, with_blank_row
 from isotherm.functions.geo import EARTH_RADIUS_KM, distance_km
 from isotherm.operators.joins import lookup_join
 from isotherm.operators.partitioning import spread
@@ -35,11 +35,8 @@ def forecast_grid(
     bandwidths: Bandwidths = DEFAULT_BANDWIDTHS,
 ) -> DataFrame:
     """The exact forecast for the day and hours of ``target`` at every ``grid_lat`` and ``grid_lon``."""
-    weightless = register.sparkSession.range(1, numPartitions=1).select()
-    sources = _sources(temperatures, located(register), target, bandwidths)
-    # The weightless source gives every point its rows even when there is no history.
     reaching = (
-        sources.unionByName(weightless, allowMissingColumns=True)
+        _sources(temperatures, located(register), target, bandwidths)
         .withColumn("point_lat", F.explode(F.lit(list(latitudes))))
         .withColumn("point_lon", F.explode(F.lit(list(longitudes))))
     )
@@ -86,7 +83,8 @@ def _sources(temperatures: DataFrame, stations: DataFrame, target: Target, bandw
     profiles = station_profiles(temperatures, target, bandwidths).join(stations, "station_id")
     kernels = {f"k{hour}": bandwidths.clock_kernel(F.lit(hour)) for hour in target.hours}
     sums = (F.expr(f"sum(k{hour} * product_{part}) AS {part}{hour}") for hour in target.hours for part in ("w", "wt"))
-    return spread(profiles.withColumns(kernels).groupBy("latitude", "longitude").agg(*sums), "latitude", "longitude")
+    sources = profiles.withColumns(kernels).groupBy("latitude", "longitude").agg(*sums)
+    return spread(with_blank_row(sources), "latitude", "longitude")
 
 
 def _sum_per_point(reaching: DataFrame, target: Target, bandwidths: Bandwidths) -> DataFrame:

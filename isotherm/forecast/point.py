@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from isotherm.errors import RejectedInputError
 from isotherm.forecast.settings import DEFAULT_BANDWIDTHS, DEFAULT_TARGET, Bandwidths, Target
-from isotherm.forecast.tallies import estimates, pool, station_profiles, weigh, weigh_hours
+from isotherm.forecast.tallies import estimates, pool, station_profiles, weigh, weigh_hours, with_blank_row
 from isotherm.operators.stations import coordinates
 from isotherm.workspace import checkpoint
 
@@ -63,6 +63,5 @@ def forecast_from_profiles(
 
 def hourly_forecast(clock: DataFrame, target: Target, bandwidths: Bandwidths) -> DataFrame:
     """From season- and distance-weighted tallies per ``obs_sec`` to a row for every hour, also without history."""
-    every_hour = target.hour_table(clock.sparkSession)
-    tallies = weigh_hours(clock, target, bandwidths).unionByName(every_hour, allowMissingColumns=True)
+    tallies = weigh_hours(with_blank_row(clock), target, bandwidths)
     return pool(tallies, "target_hour").select("target_hour", F.zeroifnull("n").alias("n_history"), *estimates())

@@ -44,6 +44,11 @@ def pool(tallies: DataFrame, *keys: str | Column) -> DataFrame:
     return tallies.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in SUMS))
 
 
+def with_blank_row(sums: DataFrame) -> DataFrame:
+    """Add a row of nulls. It changes no sum, but repeated for each target it gives those without history a row."""
+    return sums.unionByName(sums.sparkSession.range(1, numPartitions=1).select(), allowMissingColumns=True)
+
+
 def estimates() -> list[Column]:
     """The forecasts ``sum_c`` and ``product_c`` of a tally with all three kernels; null where it has no weight."""
     return [F.try_divide("sum_wt", "sum_w").alias("sum_c"), F.try_divide("product_wt", "product_w").alias("product_c")]

@@ -20,9 +20,9 @@ def load_station_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LOAD_STATION_COORDINATES_SQL = f"""
-SELECT {sql.station("f[1]")} AS station_id, {sql.decimal("f[4]")} AS latitude, {sql.decimal("f[5]")} AS longitude
-FROM {sql.split_lines("station_lines")} WHERE station_id IS NOT NULL
-QUALIFY line_id = max(line_id) OVER (PARTITION BY station_id)
+SELECT station_id, {sql.decimal("f[4]")} AS latitude, {sql.decimal("f[5]")} AS longitude
+FROM (SELECT *, {sql.station("f[1]")} AS station_id FROM {sql.split_lines("station_lines")})
+WHERE station_id IS NOT NULL QUALIFY line_id = max(line_id) OVER (PARTITION BY station_id)
 """
 
 

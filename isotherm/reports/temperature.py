@@ -46,10 +46,11 @@ def station_year_min(temperatures: DataFrame, period: Period = RANKING_PERIOD) -
 
 
 def _rank_station_years(temperatures: DataFrame, period: Period, extreme: Column, name: str) -> DataFrame:
+    # Of 0.0 and -0.0, an extreme is whichever came first. Adding 0 makes both print alike.
     return (
         dated(temperatures, period)
         .groupBy(year_of(), "station_id")
-        .agg(extreme.alias(name))
+        .agg((extreme + 0.0).alias(name))
         .orderBy(F.desc_nulls_last(name), "year", "station_id")
     )
 

@@ -1,0 +1,62 @@
+"""Homogenisation recovers shifts planted in a made-up network, and leaves real warming and sound stations alone."""
+
+import math
+import random
+from datetime import date, timedelta
+
+import pytest
+
+from isotherm.plans import quality, stations
+from tests.support import assert_matches_sql, assert_same_rows, register_rows, write_network
+
+# Per station, the days from which its thermometer reads differently, and by how much.
+SHIFTS = {1: {date(2003, 4, 1): 2.0}, 2: {date(2001, 9, 1): -1.5, date(2004, 2, 1): 3.0}, 30: {date(2003, 1, 1): 2.0}}
+LONER = 30
+
+
+@pytest.fixture(scope="module")
+def planted(spark, tmp_path_factory):
+    chance = random.Random(41)
+    places = [(station, 58 + chance.random(), 14 + chance.random()) for station in range(1, 13)] + [(LONER, 68.0, 23.0)]
+    days = [date(2000, 1, 1) + timedelta(number) for number in range(6 * 365)]
+    # All stations share the weather, and a real step of warming in 2002.
+    weather = {day: chance.gauss(0, 3) + 2 * (day.year >= 2002) for day in days}
+    readings = []
+    for station, *_ in places:
+        own_level = chance.uniform(-2, 2)
+        opened = date(2002, 7, 1) if station > 9 and station != LONER else days[0]
+        for day in (day for day in days if day >= opened and chance.random() < 0.8):
+            shift = sum(size for start, size in SHIFTS.get(station, {}).items() if day >= start)
+            season = -10 * math.cos(2 * math.pi * day.timetuple().tm_yday / 365)
+            value = 6 + season + weather[day] + own_level + shift + chance.gauss(0, 0.8)
+            readings.append((station, day.isoformat(), "12:00:00", round(value, 1), "G"))
+    folder = tmp_path_factory.mktemp("planted")
+    data_dir = write_network(folder, temperature_readings=readings, stations=register_rows(places))
+    return quality.homogenise_station_series(spark, data_dir, output=str(folder / "out")).collect(), folder / "out"
+
+
+def test_exactly_the_planted_shifts_with_neighbours_are_found(spark, planted):
+    expected = [
+        (station, start.year, start.month, size)
+        for station, shifts in SHIFTS.items()
+        for start, size in shifts.items()
+        if station != LONER
+    ]
+    assert_same_rows(spark.read.parquet(str(planted[1] / "shifts")), expected, tolerance=0.2)
+
+
+def test_earlier_segments_are_moved_to_the_latest_level(planted):
+    for row in planted[0]:
+        shifts = {} if row.station_id == LONER else SHIFTS.get(row.station_id, {})
+        still_to_come = [size for start, size in shifts.items() if start > date(row.year, row.month, 1)]
+        assert row.segment_no == 1 + len(shifts) - len(still_to_come)
+        assert row.adjusted_c - row.mean_temp_c == pytest.approx(sum(still_to_come), abs=0.2 if still_to_come else 0)
+
+
+@pytest.mark.parametrize("network", ["sample_dir", "awkward_dir", "empty_dir"])
+def test_every_monthly_mean_is_kept(spark, request, network):
+    data_dir = request.getfixturevalue(network)
+    series = quality.homogenise_station_series(spark, data_dir)
+    assert series.where("adjusted_c IS NULL OR isnan(adjusted_c)").isEmpty()
+    unadjusted = series.drop("segment_no", "adjustment_c", "adjusted_c")
+    assert_matches_sql(unadjusted, stations.MONTHLY_TEMPERATURES_SQL, data_dir)
