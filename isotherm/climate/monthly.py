@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from isotherm.functions.calendar import Period
-from isotherm.functions.literals import double_array
+from isotherm.functions.expressions import double_array
 from isotherm.operators.stations import in_region, on_globe
 from isotherm.operators.summaries import monthly_means
 from isotherm.reports.defaults import CLIMATE_PERIOD, MEANS_PERIOD

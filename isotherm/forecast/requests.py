@@ -27,11 +27,11 @@ def forecast_requests(
     the day's requests, so further places on the same day cost nothing per reading. Equal requests share one answer.
     """
     clock = Target(hours=hours)
-    asked = requests.select(
+    asked = requests.withColumn("target_date", F.col("target_date").cast("string")).select(
         "request_id",
-        finite_or_null(F.col("latitude")).alias("target_lat"),
-        finite_or_null(F.col("longitude")).alias("target_lon"),
-        to_date(F.col("target_date").cast("string")).alias("target_date"),
+        finite_or_null("latitude").alias("target_lat"),
+        finite_or_null("longitude").alias("target_lon"),
+        to_date("target_date").alias("target_date"),
     )
     targets = asked.select(*_ASKED).dropna().distinct()
 

@@ -1,98 +1,132 @@
-"""Strict checks and conversions of text fields.
+"""Strict checks and conversions of fields, each given by the name of its column.
 
 Spark's own casts trim spaces and accept ``2013-7-1``, ``1e3`` or ``NaN``. Station files hold such text only by
 mistake, so a field must match its format exactly. Anything else becomes null and never raises, in ANSI mode or not.
+
+Dates and times are checked for every reading of every job, and a regular expression would cost more than the scan.
+They have a fixed width, so their bytes are compared in place instead.
 """
 
-import math
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The formats of the fields in station files. Eighteen digits always fit a bigint.
+# The formats of the numbers in station files. Eighteen digits always fit a bigint.
 STATION_FORMAT = "[0-9]{1,18}"
 INTEGER_FORMAT = "-?[0-9]{1,18}"
 DECIMAL_FORMAT = r"-?[0-9]+(?:\.[0-9]+)?"
 DATE_FORMAT = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
-TIME_FORMAT = "(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
-
-
-def _matches(text: Column, pattern: str) -> Column:
-    return text.rlike(rf"\A{pattern}\z")
 
 
-def is_blank(text: Column) -> Column:
+def is_blank(text: str) -> Column:
     """Empty, or nothing but spaces."""
     return F.ltrim(text) == ""
 
 
-def is_station(text: Column) -> Column:
+def is_station(text: str) -> Column:
     return _matches(text, STATION_FORMAT)
 
 
-def is_integer(text: Column) -> Column:
+def is_integer(text: str) -> Column:
     return _matches(text, INTEGER_FORMAT)
 
 
-def is_decimal(text: Column) -> Column:
+def is_decimal(text: str) -> Column:
     return _matches(text, DECIMAL_FORMAT)
 
 
-def looks_like_date(text: Column) -> Column:
-    """Digits in the pattern of a date, whether or not the calendar has that day."""
-    return _matches(text, DATE_FORMAT)
+def is_date(text: str) -> Column:
+    """A real day of the years 1 to 9999, written ``yyyy-MM-dd``; never null."""
+    return to_date(text).isNotNull()
 
 
-def is_date(text: Column) -> Column:
-    """A real day of the years 1 to 9999; never null."""
-    return to_date(text).isNotNull()
+def may_be_date(text: str, first: date = date.min, last: date = date.max) -> Column:
+    """Text that, if Spark can cast it to a date at all, is exactly ``yyyy-MM-dd`` and from ``first`` to ``last``.
+
+    The bounds rule out a leading sign or space, and reach the scan; the rest rules out short parts and suffixes.
+    """
+    bounds = f"`{text}` >= '{first.isoformat()}' AND `{text}` <= '{last.isoformat()}'"
+    dashes = " AND ".join(f"{_bytes(text, start)} = binary('-')" for start in (5, 8))
+    return F.expr(f"{bounds} AND octet_length(`{text}`) = 10 AND {dashes} AND {_within(text, 10, '0', '9')}")
+
+
+def looks_like_date(text: str) -> Column:
+    """Digits in the pattern of a date, whether or not the calendar has that day."""
+    return is_date(text) | _matches(text, DATE_FORMAT)
 
 
-def is_time(text: Column) -> Column:
-    return _matches(text, TIME_FORMAT)
+def is_time(text: str) -> Column:
+    """Exactly ``HH:mm:ss``, from 00:00:00 to 23:59:59."""
+    ranges = {2: ("0", "9"), 3: (":0", ":5"), 5: ("0", "9"), 6: (":0", ":5"), 8: ("0", "9")}
+    checks = " AND ".join(_within(text, start, *ends) for start, ends in ranges.items())
+    return F.expr(f"`{text}` >= '00' AND `{text}` < '24' AND octet_length(`{text}`) = 8 AND {checks}")
 
 
-def is_finite(number: Column) -> Column:
-    """Neither NaN, which Spark orders above infinity, nor infinite. Plain comparisons reach the Parquet scan."""
-    return (number > -math.inf) & (number < math.inf)
+def is_finite(number: str) -> Column:
+    """Neither NaN, which Spark orders above infinity, nor infinite. Plain comparisons reach the scan."""
+    return F.expr(f"`{number}` > double('-inf') AND `{number}` < double('inf')")
 
 
-def to_station(text: Column) -> Column:
-    return F.when(is_station(text), text.try_cast("bigint"))
+def to_station(text: str) -> Column:
+    return F.when(is_station(text), F.col(text).try_cast("bigint"))
 
 
-def to_integer(text: Column) -> Column:
-    return F.when(is_integer(text), text.try_cast("bigint"))
+def to_integer(text: str) -> Column:
+    return F.when(is_integer(text), F.col(text).try_cast("bigint"))
 
 
-def to_decimal(text: Column) -> Column:
-    return F.when(is_decimal(text), text.try_cast("double"))
+def to_decimal(text: str) -> Column:
+    return F.when(is_decimal(text), F.col(text).try_cast("double"))
 
 
-def to_date(text: Column) -> Column:
-    return F.when((text >= "0001") & looks_like_date(text), text.try_cast("date"))
+def to_date(text: str) -> Column:
+    return F.when(may_be_date(text), F.col(text).try_cast("date"))
 
 
-def to_date_label(text: Column) -> Column:
+def to_date_label(text: str) -> Column:
     """The text itself if it looks like a date."""
-    return F.when(looks_like_date(text), text)
+    return F.when(looks_like_date(text), F.col(text))
 
 
-def to_second_of_day(text: Column) -> Column:
+def date_label_parts(text: str) -> dict[str, Column]:
+    """``year``, ``month`` and ``year_month`` of text that has passed :func:`looks_like_date`."""
+    parts = {"year": _number(text, 1, 4), "month": _number(text, 6, 2), "year_month": f"left(`{text}`, 7)"}
+    return {name: F.expr(part) for name, part in parts.items()}
+
+
+def to_second_of_day(text: str) -> Column:
     """Seconds since midnight of an ``HH:mm:ss`` time."""
     return F.when(is_time(text), second_of_valid_time(text))
 
 
-def second_of_valid_time(text: Column) -> Column:
+def second_of_valid_time(text: str) -> Column:
     """Like :func:`to_second_of_day`, for text that has already passed :func:`is_time`."""
-    hours, minutes, seconds = (F.substring(text, start, 2).try_cast("int") for start in (1, 4, 7))
-    return hours * 3600 + minutes * 60 + seconds
+    hours, minutes, seconds = (_number(text, start, 2) for start in (1, 4, 7))
+    return F.expr(f"{hours} * 3600 + {minutes} * 60 + {seconds}")
 
 
-def to_text(text: Column) -> Column:
+def to_text(text: str) -> Column:
     """The text unchanged, or null if it is empty."""
-    return F.when(text != "", text)
+    return F.when(F.col(text) != "", F.col(text))
+
+
+def finite_or_null(number: str) -> Column:
+    return F.when(is_finite(number), F.col(number))
+
+
+def _matches(text: str, pattern: str) -> Column:
+    return F.col(text).rlike(rf"\A{pattern}\z")
+
+
+def _bytes(text: str, start: int, length: int = 1) -> str:
+    return f"substring(binary(`{text}`), {start}, {length})"
+
+
+def _number(text: str, start: int, length: int) -> str:
+    return f"try_cast(string({_bytes(text, start, length)}) AS int)"
 
 
-def finite_or_null(number: Column) -> Column:
-    return F.when(is_finite(number), number)
+def _within(text: str, start: int, low: str, high: str) -> str:
+    piece = _bytes(text, start, len(low))
+    return f"{piece} >= binary('{low}') AND {piece} <= binary('{high}')"

@@ -69,9 +69,9 @@ def _accepted(reported: DataFrame) -> DataFrame:
 def _rejected(reported: DataFrame) -> DataFrame:
     checks = {
         "bad_station": F.isnotnull("station_id"),
-        "bad_date": fields.is_date(F.col("obs_date")),
-        "bad_time": fields.is_time(F.col("obs_time")),
-        "bad_value": fields.is_finite(F.col("value")),
+        "bad_date": fields.is_date("obs_date"),
+        "bad_time": fields.is_time("obs_time"),
+        "bad_value": fields.is_finite("value"),
     }
     reason = F.coalesce(*(F.when(~passed.eqNullSafe(True), fault) for fault, passed in checks.items()))
     return reported.withColumn("reason", reason).where(F.isnotnull("reason"))

@@ -32,7 +32,7 @@ class TemperatureStore:
         """Store the archive for the first time."""
         if self.readings.exists():
             raise FileExistsError("the store exists, and creating it again would undo the merged deliveries")
-        columns = {"temp_c": fields.finite_or_null(F.col("temp_c")), "message_id": F.lit(None).cast("bigint")}
+        columns = {"temp_c": fields.finite_or_null("temp_c"), "message_id": F.lit(None).cast("bigint")}
         self.readings.replace_all(_with_year(temperatures.withColumns(columns)))
 
     def merge(self, deliveries: DataFrame) -> None:
@@ -45,8 +45,8 @@ class TemperatureStore:
         messages = checkpoint(_with_year(not_yet_applied(latest_messages(deliveries), stored)))
         years = [row.year for row in messages.select("year").distinct().collect()]
         if years:
-            merged = apply_messages(stored.where(F.col("year").isin(years)), messages)
-            self.readings.replace_partitions(merged, [(year,) for year in years])
+            merged = apply_messages(stored.where(F.col("year").isin(years)), self.readings.balanced(messages))
+            self.readings.replace_partitions(merged, [(year,) for year in years], balance=False)
 
     def read(self) -> DataFrame:
         """All readings; ``message_id`` is null for those that no delivery has touched."""
@@ -92,4 +92,4 @@ class MonthlyMeansStore:
 
 
 def _with_year(readings: DataFrame) -> DataFrame:
-    return readings.withColumn("year", F.zeroifnull(F.year(fields.to_date(F.col("obs_date")))))
+    return readings.withColumn("year", F.zeroifnull(F.year(fields.to_date("obs_date"))))

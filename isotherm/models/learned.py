@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isotherm.functions.calendar import Period, month_of
-from isotherm.models.least_squares import LinearModel, Term
-from isotherm.models.seasonal import CLOCK_ANGLE, SEASON_ANGLE
+from isotherm.models.least_squares import LinearModel, Term, with_clock_waves, with_season_waves
 from isotherm.operators.joins import lookup_join
 from isotherm.operators.readings import clock_column, station_readings, timed
 from isotherm.operators.stations import located
@@ -29,7 +28,8 @@ _OFFSET_PRIOR_READINGS = 1000
 _NORTH = "(greatest(-90, least(latitude, 90)) - 60) / 5"
 _EAST = "(greatest(-180, least(longitude, 180)) - 15) / 10"
 _HEIGHT = "greatest(-500, least(nvl(elevation, 0), 9000)) / 500"
-_WAVES = ("sin", "cos")
+_SEASON = ("season_sin", "season_cos")
+_CLOCK = ("clock_sin", "clock_cos")
 
 CLIMATOLOGY = LinearModel(
     [
@@ -39,14 +39,10 @@ CLIMATOLOGY = LinearModel(
         Term("height", of_station=_HEIGHT),
         Term("height_unknown", of_station="double(elevation IS NULL)"),
         Term("decade", of_day="(year(obs_date) - 2000) / 10"),
-        *(Term(f"season_{wave}", f"{wave}({SEASON_ANGLE})") for wave in _WAVES),
-        *(Term(f"season_{wave}_north", f"{wave}({SEASON_ANGLE})", _NORTH) for wave in _WAVES),
-        *(Term(f"clock_{wave}", of_station=f"{wave}({CLOCK_ANGLE})") for wave in _WAVES),
-        *(
-            Term(f"season_{yearly}_clock_{daily}", f"{yearly}({SEASON_ANGLE})", f"{daily}({CLOCK_ANGLE})")
-            for yearly in _WAVES
-            for daily in _WAVES
-        ),
+        *(Term(season, of_day=season) for season in _SEASON),
+        *(Term(clock, of_station=clock) for clock in _CLOCK),
+        *(Term(f"{season}_north", season, _NORTH) for season in _SEASON),
+        *(Term(f"{season}_{clock}", season, clock) for season in _SEASON for clock in _CLOCK),
     ]
 )
 
@@ -93,10 +89,14 @@ class TemperatureModel:
         )
 
     def predict(self, moments: DataFrame, register: DataFrame) -> DataFrame:
-        """Add ``baseline_c`` and ``predicted_c`` to rows of a located ``station_id``, ``obs_date`` and ``obs_sec``."""
+        """Add ``baseline_c`` and ``predicted_c`` to rows of a located ``station_id``, ``obs_date`` and ``obs_sec``.
+
+        A row may instead bring the mean clock waves of several moments of a day, and then gets their mean prediction.
+        """
+        with_waves = with_season_waves(moments if _CLOCK[0] in moments.columns else with_clock_waves(moments))
         stations = checkpoint(located(register, "elevation").join(self.offsets, "station_id", "left"))
         baselines = F.array(*(F.lit(mean).cast("double") for mean in self.monthly_means))
-        return lookup_join(moments, stations, ["station_id"]).select(
+        return lookup_join(with_waves, stations, ["station_id"]).select(
             *moments.columns,
             F.element_at(baselines, F.month("obs_date")).alias("baseline_c"),
             (CLIMATOLOGY.prediction(self.coefficients) + F.zeroifnull("offset_c")).alias("predicted_c"),

@@ -21,15 +21,15 @@ _RANK_TOLERANCE = 1e-13
 
 @dataclass(frozen=True)
 class Term:
-    """``of_day`` is SQL over ``obs_date``; ``of_station`` is SQL over ``obs_sec`` and the station's columns."""
+    """The product of two SQL expressions.
+
+    ``of_day`` may use ``obs_date`` and the season waves; ``of_station`` the station's columns and the clock waves.
+    """
 
     name: str
     of_day: str = "1D"
     of_station: str = "1D"
 
-    def value(self) -> Column:
-        return F.expr(f"({self.of_day}) * ({self.of_station})")
-
 
 @dataclass(frozen=True)
 class Fit:
@@ -43,7 +43,23 @@ _CONSTANT = Term("constant")
 _OUTCOME = Term("outcome", of_day="temp_c")
 
 
+def with_season_waves(rows: DataFrame) -> DataFrame:
+    """Add ``season_sin`` and ``season_cos``, which go through one cycle in 365 days."""
+    return _with_waves(rows, "season", "dayofyear(obs_date) / 365")
+
+
+def with_clock_waves(rows: DataFrame) -> DataFrame:
+    """Add ``clock_sin`` and ``clock_cos``, which go through one cycle in a day."""
+    return _with_waves(rows, "clock", "obs_sec / 86400")
+
+
+def _with_waves(rows: DataFrame, name: str, cycles: str) -> DataFrame:
+    return rows.selectExpr("*", *(f"{wave}(2 * pi() * {cycles}) AS {name}_{wave}" for wave in ("sin", "cos")))
+
+
 class LinearModel:
+    """Temperature as the sum of ``terms``, each times its coefficient."""
+
     def __init__(self, terms: Sequence[Term]):
         self.terms = tuple(terms)
         self._day_factors = list(dict.fromkeys(term.of_day for term in (_CONSTANT, *terms, _OUTCOME)))
@@ -53,11 +69,12 @@ class LinearModel:
         factors = {f"d{number}": F.expr(factor) for number, factor in enumerate(self._day_factors)}
         products = (F.expr(f"sum({a} * {b}) AS {a}_{b}") for a, b in combinations_with_replacement(factors, 2))
         sums = (
-            readings.withColumns(factors)
+            with_season_waves(readings)
+            .withColumns(factors)
             .groupBy("station_id", clock_column(readings), *keys)
             .agg(F.count("*").alias("n"), F.sum("temp_c").alias("total"), *products)
         )
-        return timed(sums).join(stations, "station_id")
+        return with_clock_waves(timed(sums)).join(stations, "station_id")
 
     def fit(self, moments: DataFrame, ridge: float = 0.0) -> Fit:
         """Solve for the coefficients. ``ridge`` is a penalty per reading on all terms but the first."""
@@ -77,15 +94,18 @@ class LinearModel:
         return Fit({term.name: float(value) for term, value in zip(self.terms, solution)}, n_train)
 
     def prediction(self, coefficients: dict[str, float | None]) -> Column:
-        """The fitted temperature of a reading that has been joined to its station."""
-        return sum(term.value() * coefficients[term.name] for term in self.terms)
+        """The fitted temperature of a row that has its station's columns and both kinds of waves."""
+        return self._weighted_sum(coefficients, [term.of_day for term in self.terms])
 
     def predicted_total(self, coefficients: dict[str, float | None]) -> Column:
         """The sum of the fitted temperatures of the readings behind one row of :meth:`moments`."""
-        return sum(
-            F.expr(f"({term.of_station}) * {self._moment(_CONSTANT, term)}") * coefficients[term.name]
-            for term in self.terms
-        )
+        return self._weighted_sum(coefficients, [self._moment(_CONSTANT, term) for term in self.terms])
+
+    def _weighted_sum(self, coefficients: dict[str, float | None], day_factors: list[str]) -> Column:
+        if None in coefficients.values():
+            return F.lit(None).cast("double")
+        pairs = zip(self.terms, day_factors)
+        return F.expr(" + ".join(f"{coefficients[term.name]}D * ({term.of_station}) * ({day})" for term, day in pairs))
 
     def _moment(self, one: Term, other: Term) -> str:
         low, high = sorted(self._day_factors.index(term.of_day) for term in (one, other))

@@ -8,9 +8,6 @@ from isotherm.operators.readings import station_readings
 from isotherm.operators.stations import located
 from isotherm.sources.literal import small_table
 
-SEASON_ANGLE = "2 * pi() * dayofyear(obs_date) / 365"
-CLOCK_ANGLE = "2 * pi() * obs_sec / 86400"
-
 
 def seasonal_regression(temperatures: DataFrame, register: DataFrame, target: Target = DEFAULT_TARGET) -> DataFrame:
     """The ordinary least squares ``coefficient`` of each ``term``, fitted on the ``n_train`` readings of history.
@@ -23,10 +20,10 @@ def seasonal_regression(temperatures: DataFrame, register: DataFrame, target: Ta
             Term("latitude", of_station=f"latitude - ({target.latitude}D)"),
             Term("longitude", of_station=f"longitude - ({target.longitude}D)"),
             Term("decade", of_day=f"(year(obs_date) - {target.day.year}) / 10"),
-            Term("season_sin", of_day=f"sin({SEASON_ANGLE})"),
-            Term("season_cos", of_day=f"cos({SEASON_ANGLE})"),
-            Term("clock_sin", of_station=f"sin({CLOCK_ANGLE})"),
-            Term("clock_cos", of_station=f"cos({CLOCK_ANGLE})"),
+            Term("season_sin", of_day="season_sin"),
+            Term("season_cos", of_day="season_cos"),
+            Term("clock_sin", of_station="clock_sin"),
+            Term("clock_cos", of_station="clock_cos"),
         ]
     )
     fit = model.fit(model.moments(station_readings(temperatures, period=target.history), located(register)))

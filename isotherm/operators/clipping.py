@@ -3,6 +3,8 @@
 from collections.abc import Sequence
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,8 @@ def clipped_means(
     left. Groups become histograms first. One with up to about ``max_packed_values`` distinct values is packed into
     a row and makes all its passes there; a larger one stays distributed and takes a Spark job per pass.
     """
+    if deviations < 1:
+        raise ValueError("clipping within one standard deviation could discard a whole group")
     keys = list(keys)
     variety = rows.groupBy(*keys).agg(F.approx_count_distinct("value", 0.1).alias("n_values"))
     large = checkpoint(variety.where(F.col("n_values") > max_packed_values).select(*keys))
@@ -36,46 +40,30 @@ def _histogram(rows: DataFrame, keys: list[str]) -> DataFrame:
     return rows.groupBy(*keys, "value").agg(F.count("*").alias("n"))
 
 
-def _is_kept(value: Column, mean: Column, variance: Column, deviations: float) -> Column:
-    return F.abs(value - mean) <= deviations * F.sqrt(variance) + _MARGIN
-
-
 def _clip_packed(histogram: DataFrame, keys: list[str], deviations: float) -> DataFrame:
-    def state(bins: Column, size_before: Column) -> Column:
-        return F.struct(bins.alias("bins"), size_before.alias("size_before"))
-
-    def next_state(now: Column, _: Column) -> Column:
-        size = F.size(now["bins"])
-        return F.when(size == now["size_before"], now).otherwise(state(_clip_bins(now["bins"], deviations), size))
-
-    # Every pass but the last drops a bin, so folding over the bins themselves allows enough passes.
-    kept = F.aggregate("bins", state(F.col("bins"), F.lit(0)), next_state)["bins"]
-    packed = histogram.groupBy(*keys).agg(
-        F.sum("n").alias("n_start"), F.collect_list(F.struct("value", "n")).alias("bins")
-    )
-    return (
-        packed.select(*keys, "n_start", F.inline(kept))
-        .groupBy(*keys, "n_start")
-        .agg(F.sum("n").alias("n_kept"), F.expr("sum(n * value) / sum(n) AS mean"))
-    )
-
-
-def _clip_bins(bins: Column, deviations: float) -> Column:
-    """One pass over a packed histogram. Each sum hands its result on through ``finish``, so it is taken once."""
-
-    def total(term, finish) -> Column:
-        return F.aggregate(bins, F.lit(0.0), lambda so_far, it: so_far + it["n"] * term(it["value"]), finish)
-
-    def around(mean: Column, count: Column) -> Column:
-        return total(
-            lambda value: F.pow(value - mean, 2),
-            lambda squares: F.filter(bins, lambda it: _is_kept(it["value"], mean, squares / count, deviations)),
-        )
-
-    return total(lambda _: 1, lambda count: total(lambda value: value, lambda summed: around(summed / count, count)))
+    # Nested so that it is shipped by value, and executors need not have this package installed.
+    @F.arrow_udf("n_kept bigint, mean double")
+    def clip(bins: pa.Array) -> pa.Array:
+        group = bins.value_parent_indices().to_numpy()
+        value, n = (column.to_numpy() for column in bins.flatten().flatten())
+        while True:
+            count = np.bincount(group, n)
+            mean = np.bincount(group, n * value) / count
+            gap = np.abs(value - mean[group])
+            limit = deviations * np.sqrt(np.bincount(group, n * gap**2) / count) + _MARGIN
+            outlying = gap > limit[group]
+            if not outlying.any():
+                return pa.StructArray.from_arrays([count.astype(np.int64), mean], ["n_kept", "mean"])
+            group, value, n = group[~outlying], value[~outlying], n[~outlying]
+
+    clipped = clip(F.collect_list(F.struct("value", "n"))).alias("clipped")
+    return histogram.groupBy(*keys).agg(F.sum("n").alias("n_start"), clipped).select(*keys, "n_start", "clipped.*")
 
 
 def _clip_distributed(histogram: DataFrame, keys: list[str], deviations: float) -> DataFrame:
+    def is_kept(value: str) -> Column:
+        return F.abs(F.col(value) - F.col("mean")) <= deviations * F.sqrt("variance") + _MARGIN
+
     active = checkpoint(histogram)
     start = active.groupBy(*keys).agg(F.sum("n").alias("n_start"))
     finished = []
@@ -90,9 +78,7 @@ def _clip_distributed(histogram: DataFrame, keys: list[str], deviations: float)
                 F.expr("max_by(value, abs(value - mean)) AS furthest"),
             )
         )
-        is_clean = _is_kept(F.col("furthest"), F.col("mean"), F.col("variance"), deviations)
-        finished.append(moments.where(is_clean).select(*keys, "n_kept", "mean"))
-        unfinished = lookup_join(active, moments.where(~is_clean), keys)
-        kept = unfinished.where(_is_kept(F.col("value"), F.col("mean"), F.col("variance"), deviations))
-        active = checkpoint(kept.select(*histogram.columns))
+        finished.append(moments.where(is_kept("furthest")).select(*keys, "n_kept", "mean"))
+        unfinished = lookup_join(active, moments.where(~is_kept("furthest")), keys)
+        active = checkpoint(unfinished.where(is_kept("value")).select(*histogram.columns))
     return start.join(reduce(DataFrame.unionByName, finished), keys)

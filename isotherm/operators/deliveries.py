@@ -15,8 +15,8 @@ READING_KEY = ["station_id", "obs_date", "obs_time"]
 
 def has_valid_key() -> Column:
     """Whether a message says which reading it is about; never null."""
-    has_time = fields.is_time(F.col("obs_time")).eqNullSafe(True)
-    return F.isnotnull("station_id") & fields.is_date(F.col("obs_date")) & has_time
+    has_time = fields.is_time("obs_time").eqNullSafe(True)
+    return F.isnotnull("station_id") & fields.is_date("obs_date") & has_time
 
 
 def latest_messages(deliveries: DataFrame) -> DataFrame:
@@ -25,7 +25,7 @@ def latest_messages(deliveries: DataFrame) -> DataFrame:
         deliveries.where(has_valid_key())
         .groupBy(*READING_KEY)
         .agg(
-            F.max_by(fields.finite_or_null(F.col("temp_c")), "message_id").alias("temp_c"),
+            F.max_by(fields.finite_or_null("temp_c"), "message_id").alias("temp_c"),
             F.max_by("quality", "message_id").alias("quality"),
             F.max("message_id").alias("message_id"),
         )

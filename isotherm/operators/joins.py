@@ -13,6 +13,8 @@ ROWS_PER_SHARD_SETTING = "spark.isotherm.rowsPerShard"
 
 _BROADCAST_LIMIT_BYTES = 128 * 1024 * 1024
 _ROWS_PER_SHARD = 2_000_000
+# Shard counts are estimated from a sample. They decide only where rows meet, never which rows do.
+_SAMPLED_PER_SHARD = 200
 # A key that is not among this many busiest ones holds at most that fraction of the rows.
 _BUSIEST_KEYS = 100_000
 # A stream cannot be counted beforehand, so each of its keys is spread this widely.
@@ -64,7 +66,9 @@ def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str)
 def _busy_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
     """The keys that need more than one shard, null included. Stored, so both sides see the same shard counts."""
     rows_per_shard = int(facts.sparkSession.conf.get(ROWS_PER_SHARD_SETTING, str(_ROWS_PER_SHARD)))
-    shards = facts.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_shard).cast("int").alias("_shards"))
+    sampled_per_shard = min(_SAMPLED_PER_SHARD, rows_per_shard)
+    sample = facts.select(*keys).sample(sampled_per_shard / rows_per_shard, seed=0)
+    shards = sample.groupBy(*keys).agg(F.ceil(F.count("*") / sampled_per_shard).cast("int").alias("_shards"))
     busiest = shards.where(F.col("_shards") > 1).orderBy(F.desc("_shards")).limit(_BUSIEST_KEYS)
     return checkpoint(busiest.select(*(F.col(key).alias(f"_busy_{key}") for key in keys), "_shards"))
 

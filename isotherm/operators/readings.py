@@ -12,11 +12,12 @@ from pyspark.sql.types import DateType
 
 from isotherm.functions import fields
 from isotherm.functions.calendar import ALL_TIME, Period, date_literal, moment
+from isotherm.functions.expressions import computed_once
 
 
 def measured(readings: DataFrame, value: str = "temp_c") -> DataFrame:
     """Readings with a finite value."""
-    return readings.where(fields.is_finite(F.col(value)))
+    return readings.where(fields.is_finite(value))
 
 
 def identified(readings: DataFrame) -> DataFrame:
@@ -44,14 +45,13 @@ def dated(readings: DataFrame, period: Period = ALL_TIME) -> DataFrame:
     day = F.col("obs_date")
     if _has_typed_dates(readings):
         return readings.where(day.between(date_literal(period.first), date_literal(period.last)))
-    in_period = day.between(period.first.isoformat(), period.last.isoformat())
-    candidates = readings.where(in_period & fields.looks_like_date(day))
-    return candidates.withColumn("obs_date", day.try_cast("date")).where(day.isNotNull())
+    candidates = readings.where(fields.may_be_date("obs_date", period.first, period.last))
+    return candidates.withColumn("obs_date", computed_once(day.try_cast("date"))).where(day.isNotNull())
 
 
 def date_or_null(readings: DataFrame) -> Column:
     """The reading's date, for jobs that keep undated readings."""
-    return F.col("obs_date") if _has_typed_dates(readings) else fields.to_date(F.col("obs_date"))
+    return F.col("obs_date") if _has_typed_dates(readings) else fields.to_date("obs_date")
 
 
 def labelled(readings: DataFrame) -> DataFrame:
@@ -59,23 +59,16 @@ def labelled(readings: DataFrame) -> DataFrame:
 
     The calendar is not consulted, so a reading dated 30 February still counts towards its February.
     """
-    text = F.col("obs_date").cast("string")
-    return readings.where(fields.looks_like_date(text)).withColumns(
-        {
-            "obs_date": text,
-            "year": F.substring(text, 1, 4).try_cast("int"),
-            "month": F.substring(text, 6, 2).try_cast("int"),
-            "year_month": F.substring(text, 1, 7),
-        }
-    )
+    if _has_typed_dates(readings):
+        readings = readings.withColumn("obs_date", F.col("obs_date").cast("string"))
+    return readings.where(fields.looks_like_date("obs_date")).withColumns(fields.date_label_parts("obs_date"))
 
 
 def timed(readings: DataFrame) -> DataFrame:
     """Readings with a valid time of day, given as ``obs_sec``."""
     if clock_column(readings) == "obs_sec":
         return readings.where(F.col("obs_sec").isNotNull())
-    text = F.col("obs_time")
-    return readings.where(fields.is_time(text)).withColumn("obs_sec", fields.second_of_valid_time(text))
+    return readings.where(fields.is_time("obs_time")).withColumn("obs_sec", fields.second_of_valid_time("obs_time"))
 
 
 def clock_column(readings: DataFrame) -> str:

@@ -18,7 +18,7 @@ def current_entries(register: DataFrame, *columns: str) -> DataFrame:
 def coordinates(register: DataFrame, *other_numbers: str) -> DataFrame:
     """Every registered station's current ``latitude``, ``longitude`` and ``other_numbers``, null unless finite."""
     numbers = ("latitude", "longitude", *other_numbers)
-    return current_entries(register, *numbers).withColumns({name: finite_or_null(F.col(name)) for name in numbers})
+    return current_entries(register, *numbers).withColumns({name: finite_or_null(name) for name in numbers})
 
 
 def located(register: DataFrame, *other_numbers: str) -> DataFrame:

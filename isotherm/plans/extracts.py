@@ -113,7 +113,7 @@ FROM {sql.TEMPERATURES} WHERE temp_c IS NOT NULL AND date_label IS NOT NULL
 def reported_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every date text in the archive, how often it occurs, and the day it is read as; null shows a bad spelling."""
     counts = _spellings(spark, data_dir, "obs_date", "date_text")
-    return counts.withColumn("obs_date", fields.to_date(F.col("date_text")))
+    return counts.withColumn("obs_date", fields.to_date("date_text"))
 
 
 REPORTED_DATES_SQL = f"SELECT date_text, count(*) AS n_readings, obs_date FROM {sql.TEMPERATURES} GROUP BY ALL"
@@ -122,7 +122,7 @@ REPORTED_DATES_SQL = f"SELECT date_text, count(*) AS n_readings, obs_date FROM {
 def reported_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every time text in the archive, how often it occurs, and the second it is read as; null shows a bad spelling."""
     counts = _spellings(spark, data_dir, "obs_time", "time_text")
-    return counts.withColumn("obs_sec", fields.to_second_of_day(F.col("time_text")))
+    return counts.withColumn("obs_sec", fields.to_second_of_day("time_text"))
 
 
 REPORTED_TIMES_SQL = f"""

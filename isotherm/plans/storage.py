@@ -75,7 +75,7 @@ def readings_with_coordinates(
     history = dated(tables.temperatures(spark, data_dir), DEFAULT_TARGET.history)
     side_table = output or new_folder(spark, "unknown-stations")
     placed = attach_coordinates(history, tables.register(spark, data_dir), side_table, strict=strict)
-    return placed.withColumn("temp_c", finite_or_null(F.col("temp_c"))).drop("quality")
+    return placed.withColumn("temp_c", finite_or_null("temp_c")).drop("quality")
 
 
 READINGS_WITH_COORDINATES_SQL = f"""

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from isotherm.functions import fields
 from isotherm.functions.calendar import date_and_time
 from isotherm.operators.joins import lookup_join
-from isotherm.operators.readings import at_moments, date_or_null, stack_measures, station_readings
+from isotherm.operators.readings import at_moments, clock_column, stack_measures, station_readings
 from isotherm.operators.stations import current_entries
+from isotherm.workspace import checkpoint
 
 APPROVED_FLAG = "G"
 
@@ -18,18 +19,20 @@ def audit_stations(temperatures: DataFrame, precipitation: DataFrame, register:
     A reading is out of service if its day lies outside the service period of the station's current entry. A bound
     of that period that does not start with a valid date is ignored.
     """
-    bounds = {name: fields.to_date(F.substring(name, 1, 10)) for name in ("readings_from", "readings_to")}
-    service = current_entries(register.withColumns(bounds), *bounds).withColumn("listed", F.lit(True))
-    readings = stack_measures(temperatures, precipitation)
+    bounds = ("readings_from", "readings_to")
+    for bound in bounds:
+        register = register.withColumn(bound, F.substring(bound, 1, 10)).withColumn(bound, fields.to_date(bound))
+    service = current_entries(register, *bounds).withColumn("listed", F.lit(True))
+    readings = stack_measures(temperatures, precipitation).withColumn("obs_date", fields.to_date("obs_date"))
     day, n_rows = F.col("obs_date"), F.count("*")
     return (
-        lookup_join(readings.withColumn("obs_date", date_or_null(readings)), service, ["station_id"], "left")
+        lookup_join(readings, service, ["station_id"], "left")
         .groupBy("measure", "station_id", F.isnotnull("listed").alias("registered"))
         .agg(
             n_rows.alias("n_rows"),
             (n_rows - F.count(day)).alias("n_bad_date"),
-            (n_rows - F.count_if(fields.is_time(F.col("obs_time")))).alias("n_bad_time"),
-            (n_rows - F.count_if(fields.is_finite(F.col("value")))).alias("n_no_value"),
+            (n_rows - F.count_if(fields.is_time("obs_time"))).alias("n_bad_time"),
+            (n_rows - F.count_if(fields.is_finite("value"))).alias("n_no_value"),
             (n_rows - F.count_if(F.col("quality") == APPROVED_FLAG)).alias("n_unapproved"),
             F.count_if((day < F.col("readings_from")) | (day > F.col("readings_to"))).alias("n_out_of_service"),
         )
@@ -54,8 +57,16 @@ def missing_months(temperatures: DataFrame) -> DataFrame:
 
 
 def duplicate_readings(temperatures: DataFrame, precipitation: DataFrame) -> DataFrame:
-    """The moments that a station reported more than once; ``n_values`` above 1 means that the values conflict."""
-    readings = at_moments(stack_measures(temperatures, precipitation))
+    """The moments that a station reported more than once; ``n_values`` above 1 means that the values conflict.
+
+    Nearly all moments occur once, so grouping them saves nothing. Only an eight-byte fingerprint of each is shuffled
+    to find the suspects, and just those are then grouped by their real keys.
+    """
+    reported = stack_measures(temperatures, precipitation)
+    fingerprint = F.xxhash64("measure", "station_id", "obs_date", clock_column(reported))
+    reported = reported.withColumn("fingerprint", fingerprint)
+    repeated = checkpoint(reported.groupBy("fingerprint").count().where("count > 1").select("fingerprint"))
+    readings = at_moments(lookup_join(reported, repeated, ["fingerprint"], "left_semi"))
     findings = {
         "n_rows": F.count("*"),
         "n_values": F.count_distinct("value"),
@@ -63,7 +74,7 @@ def duplicate_readings(temperatures: DataFrame, precipitation: DataFrame) -> Dat
         "max_value": F.max("value"),
     }
     return (
-        readings.withColumn("value", fields.finite_or_null(F.col("value")))
+        readings.withColumn("value", fields.finite_or_null("value"))
         .groupBy("measure", "station_id", "moment")
         .agg(*(finding.alias(name) for name, finding in findings.items()))
         .where(F.col("n_rows") > 1)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from isotherm.functions.calendar import ALL_TIME
 from isotherm.models.learned import TemperatureModel
+from isotherm.models.least_squares import with_clock_waves
 from isotherm.operators.joins import lookup_join
 from isotherm.operators.readings import station_readings, timed
 from isotherm.operators.segments import ShiftTest, segment
@@ -75,8 +76,9 @@ def write_homogenised(series: DataFrame, path: str) -> DataFrame:
 
 def _daily_departures(temperatures: DataFrame, register: DataFrame, neighbourhood: Neighbourhood) -> DataFrame:
     model = TemperatureModel.train(temperatures, register, ALL_TIME)
-    expected = model.predict(timed(station_readings(temperatures)), register)
-    days = expected.groupBy(*STATION_DAY).agg(F.expr("avg(temp_c - predicted_c) AS departure"))
+    readings = with_clock_waves(timed(station_readings(temperatures)))
+    means = readings.groupBy(*STATION_DAY).agg(*(F.avg(name).alias(name) for name in ("temp_c", "clock_sin", "clock_cos")))
+    days = model.predict(means, register).selectExpr(*STATION_DAY, "temp_c - predicted_c AS departure")
     cells = on_globe(register).select(
         "station_id",
         F.floor(F.col("latitude") / neighbourhood.cell_degrees).alias("cell_row"),

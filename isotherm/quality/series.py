@@ -39,7 +39,7 @@ def fill_missing_temperatures(temperatures: DataFrame, reach_hours: int = 24) ->
     It is null unless both lie within ``reach_hours``. A moment measured several times counts with its mean.
     """
     reach = reach_hours * HOUR_SECONDS
-    mean = F.avg(finite_or_null(F.col("temp_c"))).alias("temp_c")
+    mean = F.avg(finite_or_null("temp_c")).alias("temp_c")
     series = at_moments(temperatures).groupBy("station_id", "moment").agg(mean)
 
     # Looking back through the reversed series is linear, whereas a frame that is open ahead is rescanned per row.

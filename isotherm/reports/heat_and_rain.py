@@ -44,7 +44,7 @@ def hot_days_with_precip(
     hot = dated(identified(inside(temperatures, hot_band))).groupBy(*STATION_DAY)
     gauged = dated(identified(precipitation)).groupBy(*STATION_DAY)
     return hot.agg(F.max("temp_c").alias("max_temp_c")).join(
-        gauged.agg(F.max(finite_or_null(F.col("precip_mm"))).alias("max_precip_mm")), list(STATION_DAY)
+        gauged.agg(F.max(finite_or_null("precip_mm")).alias("max_precip_mm")), list(STATION_DAY)
     )
 
 

@@ -42,7 +42,7 @@ def region_station_month_precip(precipitation: DataFrame, region: DataFrame) ->
     return (
         lookup_join(precipitation, listings, ["station_id"])
         .groupBy("station_id", year_of(day), month_of(day), "n_listed")
-        .agg(F.avg(finite_or_null(F.col("precip_mm"))).alias("mean_precip_mm"))
+        .agg(F.avg(finite_or_null("precip_mm")).alias("mean_precip_mm"))
         .withColumn("listing", F.explode(F.sequence(F.lit(1), "n_listed")))
         .drop("n_listed", "listing")
     )

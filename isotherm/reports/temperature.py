@@ -37,12 +37,12 @@ def yearly_extremes_stacked(temperatures: DataFrame) -> DataFrame:
 
 def station_year_max(temperatures: DataFrame, period: Period = RANKING_PERIOD) -> DataFrame:
     """The highest temperature per year and station, hottest first; null and last where no reading has a value."""
-    return _rank_station_years(temperatures, period, F.max(finite_or_null(F.col("temp_c"))), "max_temp_c")
+    return _rank_station_years(temperatures, period, F.max(finite_or_null("temp_c")), "max_temp_c")
 
 
 def station_year_min(temperatures: DataFrame, period: Period = RANKING_PERIOD) -> DataFrame:
     """The lowest temperature per year and station, mildest first; null and last where no reading has a value."""
-    return _rank_station_years(temperatures, period, F.min(finite_or_null(F.col("temp_c"))), "min_temp_c")
+    return _rank_station_years(temperatures, period, F.min(finite_or_null("temp_c")), "min_temp_c")
 
 
 def _rank_station_years(temperatures: DataFrame, period: Period, extreme: Column, name: str) -> DataFrame:

@@ -90,20 +90,26 @@ class PartitionedTable(_VersionedTable):
         return reduce(DataFrame.unionByName, pieces or [self._read()]).select(*self._columns)
 
     def replace_all(self, rows: DataFrame) -> None:
-        self._commit(self._writer(rows), is_whole_table=True)
+        self._commit(self._writer(self.balanced(rows)), is_whole_table=True)
 
-    def replace_partitions(self, rows: DataFrame, partitions: Iterable[Sequence]) -> None:
-        """Make the listed partitions hold their share of ``rows``, which may be nothing. Others stay as they are."""
+    def replace_partitions(self, rows: DataFrame, partitions: Iterable[Sequence], *, balance: bool = True) -> None:
+        """Make the listed partitions hold their share of ``rows``, which may be nothing. Others stay as they are.
+
+        Rows read from this table are grouped by partition already; ``balance=False`` spares them the shuffle.
+        """
         names = ["/".join(map(str, values)) for values in partitions]
-        self._commit(self._writer(rows.where(self._partition().isin(names))), is_whole_table=False, partitions=names)
+        listed = rows.where(self._partition().isin(names))
+        self._commit(self._writer(self.balanced(listed) if balance else listed), is_whole_table=False, partitions=names)
+
+    def balanced(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows so that a small partition becomes one file and a large one is split over many tasks."""
+        return rows.select(*self._columns).hint("rebalance", *self._partition_by)
 
     def _partition(self) -> Column:
         return F.concat_ws("/", *self._partition_by)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        # Rebalancing gives small partitions one file each, and splits large ones over many tasks.
-        balanced = rows.select(*self._columns).hint("rebalance", *self._partition_by)
-        return balanced.write.partitionBy(*self._partition_by)
+        return rows.select(*self._columns).write.partitionBy(*self._partition_by)
 
     def _versions(self) -> list[_Version]:
         in_use, replaced = [], set()

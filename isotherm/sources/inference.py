@@ -49,7 +49,7 @@ def read_inferred(
     return parse_lines(lines, layout)
 
 
-def _kind(text: Column) -> Column:
+def _kind(text: str) -> Column:
     return (
         F.when(fields.is_integer(text), KINDS.index("integer"))
         .when(fields.is_decimal(text), KINDS.index("decimal"))

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.functions import fields
+from isotherm.functions.expressions import computed_once
 
 SEPARATOR = ";"
 
@@ -18,7 +19,7 @@ SEPARATOR = ";"
 class Field(NamedTuple):
     position: int
     name: str
-    parse: Callable[[Column], Column] = fields.to_text
+    parse: Callable[[str], Column] = fields.to_text
 
 
 Layout = Sequence[Field]
@@ -63,10 +64,9 @@ def parse_lines(lines: DataFrame, layout: Layout, keep: Sequence[str] = ()) -> D
     texts = lines.select(*keep, pieces.alias("_pieces")).select(
         *keep, *(F.get("_pieces", field.position).alias(field.name) for field in layout)
     )
-    record = F.struct(*(field.parse(F.col(field.name)).alias(field.name) for field in layout))
-    # Filters cannot pass a generator. Through a plain projection, each would get its own copy of the parsing.
-    return texts.select(*keep, F.inline(F.array(record)))
+    record = F.struct(*(field.parse(field.name).alias(field.name) for field in layout))
+    return texts.select(*keep, computed_once(record).alias("_record")).select(*keep, "_record.*")
 
 
 def without_blanks(lines: DataFrame) -> DataFrame:
-    return lines.where(~fields.is_blank(F.col("line_text")))
+    return lines.where(~fields.is_blank("line_text"))

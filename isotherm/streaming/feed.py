@@ -23,7 +23,7 @@ class DailyTemperature(StreamJob):
     KEYS = STATION_DAY
 
     def start(self, deliveries: DataFrame) -> StreamingQuery:
-        newest_value = F.max_by(finite_or_null(F.col("temp_c")), "message_id").alias("temp_c")
+        newest_value = F.max_by(finite_or_null("temp_c"), "message_id").alias("temp_c")
         moments = timed(dated(identified(deliveries))).groupBy(*STATION_DAY, "obs_sec").agg(newest_value)
 
         def per_day(holding: DataFrame) -> DataFrame:

@@ -1,16 +1,18 @@
 """Column expressions, on values whose results are known. The malformed text is made up for the tests."""
 
 import math
-from datetime import date
+import re
+from datetime import date, time
+from itertools import combinations, product
 
 import pytest
 from pyspark.sql import functions as F
 
 from isotherm.functions import calendar, fields
 from isotherm.functions.calendar import Period
+from isotherm.functions.expressions import double_array
 from isotherm.functions.geo import EARTH_RADIUS_KM, distance_km
 from isotherm.functions.kernels import gaussian
-from isotherm.functions.literals import double_array
 from isotherm.sources.literal import small_table
 from tests import networks
 from tests.support import rows_of, settings
@@ -18,7 +20,7 @@ from tests.support import rows_of, settings
 
 def evaluate(spark, function, kind, values):
     inputs = small_table(spark, [(value,) for value in values], f"value {kind}")
-    return [row[0] for row in rows_of(inputs.select(function(F.col("value"))))]
+    return [row[0] for row in rows_of(inputs.select(function("value")))]
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
@@ -41,6 +43,38 @@ def test_parsers_take_exact_formats_only(spark, ansi, parse, good, bad):
         assert evaluate(spark, parse, "string", texts) == [good.get(text) for text in texts]
 
 
+def near_misses(*texts):
+    """Every way to overwrite two characters with ones that a lenient parser might let through."""
+    characters = ["", *"0234569/:- T+.\t\0é"]
+    return {
+        f"{text[:i]}{a}{text[i + 1 : j]}{b}{text[j + 1 :]}"
+        for text in texts
+        for i, j in combinations(range(len(text) + 1), 2)
+        for a, b in product(characters, repeat=2)
+    }
+
+
+def strictly(parse, pattern, text):
+    try:
+        return parse(text) if re.fullmatch(pattern, text) else None
+    except ValueError:
+        return None
+
+
+def test_date_checks_agree_with_python_on_near_misses(spark):
+    texts = sorted(near_misses("2013-07-21", "0001-02-28"))
+    expected = [strictly(date.fromisoformat, fields.DATE_FORMAT, text) for text in texts]
+    assert evaluate(spark, fields.to_date, "string", texts) == expected
+    assert evaluate(spark, fields.to_date_label, "string", texts) == [strictly(str, fields.DATE_FORMAT, t) for t in texts]
+
+
+def test_time_checks_agree_with_python_on_near_misses(spark):
+    texts = sorted(near_misses("13:47:21", "20:00:00"))
+    times = [strictly(time.fromisoformat, "([01][0-9]|2[0-3]):[0-9]{2}:[0-9]{2}", text) for text in texts]
+    expected = [clock and clock.hour * 3600 + clock.minute * 60 + clock.second for clock in times]
+    assert evaluate(spark, fields.to_second_of_day, "string", texts) == expected
+
+
 def test_only_finite_numbers_survive(spark):
     values = [0.0, -1e308, None, math.nan, math.inf, -math.inf]
     assert evaluate(spark, fields.finite_or_null, "double", values) == [0.0, -1e308, None, None, None, None]
@@ -54,12 +88,12 @@ def test_season_gap_wraps_and_drifts_with_leap_days(spark):
     gaps = {"2013-11-04": 1, "2012-11-05": 0, "2012-11-10": 5, "2011-11-05": 1, "1950-11-05": 16, "2013-05-07": 182}
     gaps |= {"2013-05-06": 182, "2013-11-08": 3}
     target = calendar.date_literal(date(2013, 11, 5))
-    assert evaluate(spark, lambda day: calendar.season_gap(day.cast("date"), target), "string", gaps) == [*gaps.values()]
+    assert evaluate(spark, lambda day: calendar.season_gap(F.col(day).cast("date"), target), "string", gaps) == [*gaps.values()]
 
 
 def test_clock_gap_wraps_at_midnight(spark):
     seconds = [23 * 3600, 12 * 3600, 6 * 3600 + 1800, 0]
-    assert evaluate(spark, lambda second: calendar.clock_gap(second, F.lit(0)), "int", seconds) == [1, 12, 6.5, 0]
+    assert evaluate(spark, lambda second: calendar.clock_gap(F.col(second), F.lit(0)), "int", seconds) == [1, 12, 6.5, 0]
 
 
 @pytest.mark.parametrize(("day", "second", "text"), [(date(1969, 12, 31), 86399, "23:59:59"), (date.min, 61, "00:01:01")])
@@ -86,13 +120,13 @@ def test_periods_include_both_ends():
 )
 def test_distances(spark, latitude, longitude, km):
     def from_place(value):
-        return distance_km(value, F.lit(longitude), F.lit(58.4274), F.lit(14.826))
+        return distance_km(F.col(value), F.lit(longitude), F.lit(58.4274), F.lit(14.826))
 
     assert evaluate(spark, from_place, "double", [latitude]) == [pytest.approx(km)]
 
 
 def test_kernel_is_one_over_e_at_one_bandwidth(spark):
-    weights = evaluate(spark, lambda gap: gaussian(gap, 20), "int", [0, 20, 40])
+    weights = evaluate(spark, lambda gap: gaussian(F.col(gap), 20), "int", [0, 20, 40])
     assert weights == pytest.approx([1, math.exp(-1), math.exp(-4)])
 
 
