@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from isotherm.functions.calendar import HOUR_SECONDS, day_of_moment, year_of
 from isotherm.operators.readings import above, at_moments, dated, identified, measured, station_readings
-from isotherm.operators.summaries import STATION_DAY, daily_totals, settled
+from isotherm.operators.summaries import STATION_DAY, daily_totals, runs_of_days, settled
 from isotherm.operators.timeline import block_order, in_blocks
 
 # The customary limits of a frost day, a summer day and a wet day.
@@ -55,20 +55,7 @@ def warm_spells(temperatures: DataFrame, threshold: float = SUMMER_C, min_days:
     """Each station's unbroken runs of at least ``min_days`` days that went above ``threshold``."""
     warm = dated(identified(above(temperatures, threshold)))
     warm_days = warm.groupBy(*STATION_DAY).agg(F.max("temp_c").alias("peak_c"))
-    # Within a run of consecutive days, the day number and the row number rise together.
-    spell = F.unix_date("obs_date") - F.row_number().over(Window.partitionBy("station_id").orderBy("obs_date"))
-    return (
-        warm_days.withColumn("spell", spell)
-        .groupBy("station_id", "spell")
-        .agg(
-            F.min("obs_date").alias("first_date"),
-            F.max("obs_date").alias("last_date"),
-            F.count("*").cast("int").alias("n_days"),
-            F.max("peak_c").alias("peak_c"),
-        )
-        .where(F.col("n_days") >= min_days)
-        .drop("spell")
-    )
+    return runs_of_days(warm_days, min_days, F.max("peak_c").alias("peak_c"))
 
 
 def wettest_stretches(precipitation: DataFrame, length_days: int = 5) -> DataFrame:

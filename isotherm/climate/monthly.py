@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from isotherm.functions.calendar import Period
 from isotherm.functions.expressions import double_array
+from isotherm.network.sites import station_sites
 from isotherm.operators.stations import in_region, on_globe
 from isotherm.operators.summaries import monthly_means
 from isotherm.reports.defaults import CLIMATE_PERIOD, MEANS_PERIOD
@@ -79,6 +80,16 @@ def gridded_means(temperatures: DataFrame, register: DataFrame) -> DataFrame:
     )
 
 
+def site_means(temperatures: DataFrame, register: DataFrame) -> DataFrame:
+    """One monthly series per site, continuing across the station numbers that short moves have given it."""
+    return (
+        monthly_means(temperatures)
+        .join(station_sites(register).select("station_id", "site_id"), "station_id")
+        .groupBy("site_id", "year", "month")
+        .agg(F.count("*").alias("n_stations"), F.avg("mean_temp_c").alias("mean_temp_c"))
+    )
+
+
 def network_series(temperatures: DataFrame, period: Period = CLIMATE_PERIOD, sweeps: int = 10) -> DataFrame:
     """One monthly series for the network that stays level when warm or cold stations open and close.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from isotherm.functions import fields
 from isotherm.jobs.parallel import run_together
-from isotherm.operators.readings import dated, identified, measured, stack_measures, timed
+from isotherm.operators.readings import dated, identified, key_fault, measured, stack_measures, timed
 from isotherm.sinks.tables import PartitionedTable
 
 MEASURES = ("temperature", "precipitation")
@@ -67,11 +67,5 @@ def _accepted(reported: DataFrame) -> DataFrame:
 
 
 def _rejected(reported: DataFrame) -> DataFrame:
-    checks = {
-        "bad_station": F.isnotnull("station_id"),
-        "bad_date": fields.is_date("obs_date"),
-        "bad_time": fields.is_time("obs_time"),
-        "bad_value": fields.is_finite("value"),
-    }
-    reason = F.coalesce(*(F.when(~passed.eqNullSafe(True), fault) for fault, passed in checks.items()))
+    reason = F.coalesce(key_fault(), F.when(fields.finite_or_null("value").isNull(), "bad_value"))
     return reported.withColumn("reason", reason).where(F.isnotnull("reason"))

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isotherm.functions import fields
-from isotherm.operators.deliveries import apply_messages, has_valid_key, latest_messages, not_yet_applied
+from isotherm.operators.deliveries import apply_messages, latest_messages, not_yet_applied
 from isotherm.operators.joins import lookup_join
-from isotherm.operators.readings import labelled
+from isotherm.operators.readings import key_fault, labelled
 from isotherm.operators.summaries import monthly_means
 from isotherm.sinks.tables import KeyedTable, PartitionedTable
 from isotherm.sources.tables import SCHEMAS
@@ -26,7 +26,8 @@ class TemperatureStore:
     def __init__(self, spark: SparkSession, path: str):
         schema = f"{SCHEMAS['temperature_readings']}, message_id bigint, year int"
         self.readings = PartitionedTable(spark, f"{path}/readings", schema, ["year"])
-        self.quarantine = KeyedTable(spark, f"{path}/quarantine", SCHEMAS["temperature_deliveries"], ["message_id"])
+        refused = f"{SCHEMAS['temperature_deliveries']}, reason string"
+        self.quarantine = KeyedTable(spark, f"{path}/quarantine", refused, ["message_id"])
 
     def create(self, temperatures: DataFrame) -> None:
         """Store the archive for the first time."""
@@ -40,7 +41,7 @@ class TemperatureStore:
 
         Messages that were applied before change nothing, so a stopped or finished merge can simply be run again.
         """
-        self.quarantine.upsert(deliveries.where(~has_valid_key()).distinct())
+        self.quarantine.upsert(deliveries.withColumn("reason", key_fault()).dropna(subset="reason").distinct())
         stored = self.readings.read()
         messages = checkpoint(_with_year(not_yet_applied(latest_messages(deliveries), stored)))
         years = [row.year for row in messages.select("year").distinct().collect()]

@@ -73,8 +73,9 @@ def run_typed_reports(
     Malformed fields become null and each report decides what that means. Both kinds of reading file are parsed once.
     """
     refuse_existing(spark, output)
-    warmth = files.read_temperatures(spark, inputs.temperatures).drop("obs_sec", "quality")
-    water = files.read_precipitation(spark, inputs.precipitation, header=precipitation_header).drop("obs_sec", "quality")
+    unused = ("obs_sec", "quality")
+    warmth = files.read_temperatures(spark, inputs.temperatures).drop(*unused)
+    water = files.read_precipitation(spark, inputs.precipitation, header=precipitation_header).drop(*unused)
     region = files.read_station_list(spark, inputs.region)
     with shared_table(warmth) as warmth, shared_table(water) as water:
         reports = {

@@ -5,7 +5,7 @@ time of day, which needs no join; the other factors are applied to those far few
 matrix, with a row per term, leaves the cluster.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
@@ -57,20 +57,34 @@ def _with_waves(rows: DataFrame, name: str, cycles: str) -> DataFrame:
     return rows.selectExpr("*", *(f"{wave}(2 * pi() * {cycles}) AS {name}_{wave}" for wave in ("sin", "cos")))
 
 
+class _Factors:
+    """The distinct ones among some SQL expressions, and a column name for the product of every two of them."""
+
+    def __init__(self, prefix: str, expressions: Iterable[str]):
+        self._names = {sql: f"{prefix}{number}" for number, sql in enumerate(dict.fromkeys(expressions))}
+        pairs = combinations_with_replacement(sorted(self._names.values()), 2)
+        self.products = {f"{one}_{other}": f"{one} * {other}" for one, other in pairs}
+
+    def add_to(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("*", *(f"{sql} AS {name}" for sql, name in self._names.items()))
+
+    def product_name(self, one: str, other: str) -> str:
+        return "_".join(sorted([self._names[one], self._names[other]]))
+
+
 class LinearModel:
     """Temperature as the sum of ``terms``, each times its coefficient."""
 
     def __init__(self, terms: Sequence[Term]):
         self.terms = tuple(terms)
-        self._day_factors = list(dict.fromkeys(term.of_day for term in (_CONSTANT, *terms, _OUTCOME)))
+        self._of_day = _Factors("d", (term.of_day for term in (_CONSTANT, *terms, _OUTCOME)))
+        self._of_station = _Factors("s", (term.of_station for term in (_CONSTANT, *terms)))
 
     def moments(self, readings: DataFrame, stations: DataFrame, *keys: Column) -> DataFrame:
         """Per station, time of day and ``keys``: all sums that a fit needs, the count ``n`` and the ``total``."""
-        factors = {f"d{number}": F.expr(factor) for number, factor in enumerate(self._day_factors)}
-        products = (F.expr(f"sum({a} * {b}) AS {a}_{b}") for a, b in combinations_with_replacement(factors, 2))
+        products = (F.expr(f"sum({product}) AS {name}") for name, product in self._of_day.products.items())
         sums = (
-            with_season_waves(readings)
-            .withColumns(factors)
+            self._of_day.add_to(with_season_waves(readings))
             .groupBy("station_id", clock_column(readings), *keys)
             .agg(F.count("*").alias("n"), F.sum("temp_c").alias("total"), *products)
         )
@@ -78,19 +92,22 @@ class LinearModel:
 
     def fit(self, moments: DataFrame, ridge: float = 0.0) -> Fit:
         """Solve for the coefficients. ``ridge`` is a penalty per reading on all terms but the first."""
-        columns = (*self.terms, _OUTCOME)
-        pairs = list(combinations_with_replacement(range(len(columns)), 2))
-        sums = ", ".join(f"sum(s{i} * s{j} * {self._moment(columns[i], columns[j])})" for i, j in pairs)
-        with_factors = moments.withColumns({f"s{i}": F.expr(term.of_station) for i, term in enumerate(columns)})
-        n_train, products = with_factors.agg(F.sum("n"), F.expr(f"array({sums})")).first()
-        if not n_train:
+        products = (F.expr(f"sum(moment * {product}) AS {name}") for name, product in self._of_station.products.items())
+        each_moment = ", ".join(f"'{name}', {name}" for name in self._of_day.products)
+        stack = f"stack({len(self._of_day.products)}, {each_moment}) AS (name, moment)"
+        stacked = self._of_station.add_to(moments).selectExpr("*", stack)
+        sums = {row.name: row for row in stacked.groupBy("name").agg(*products).collect()}
+        if not sums:
             return Fit(dict.fromkeys(term.name for term in self.terms), 0)
 
-        gram = np.empty((len(columns), len(columns)))
-        for (i, j), product in zip(pairs, products):
-            gram[i, j] = gram[j, i] = product / n_train
-        penalty = ridge * np.diag([0.0] + [1.0] * (len(self.terms) - 1))
-        solution = _solve(gram[:-1, :-1] + penalty, gram[:-1, -1])
+        def summed(one: Term, other: Term) -> float:
+            row = sums[self._moment(one, other)]
+            return row[self._of_station.product_name(one.of_station, other.of_station)]
+
+        n_train = int(summed(_CONSTANT, _CONSTANT))
+        gram = np.array([[summed(one, other) for other in self.terms] for one in self.terms]) / n_train
+        target = np.array([summed(term, _OUTCOME) for term in self.terms]) / n_train
+        solution = _solve(gram + ridge * np.diag([0.0] + [1.0] * (len(self.terms) - 1)), target)
         return Fit({term.name: float(value) for term, value in zip(self.terms, solution)}, n_train)
 
     def prediction(self, coefficients: dict[str, float | None]) -> Column:
@@ -108,8 +125,7 @@ class LinearModel:
         return F.expr(" + ".join(f"{coefficients[term.name]}D * ({term.of_station}) * ({day})" for term, day in pairs))
 
     def _moment(self, one: Term, other: Term) -> str:
-        low, high = sorted(self._day_factors.index(term.of_day) for term in (one, other))
-        return f"d{low}_d{high}"
+        return self._of_day.product_name(one.of_day, other.of_day)
 
 
 def _solve(gram: np.ndarray, target: np.ndarray) -> np.ndarray:

@@ -21,7 +21,8 @@ def nearest_stations(register: DataFrame, count: int = 3) -> DataFrame:
 
     Stations on one spot search once. A spot first learns a radius that surely holds enough neighbours, then looks
     into the few cells around it of a grid sized to that radius. Crowded places thus use fine grids and lonely ones
-    coarse grids, and the number of compared pairs grows in step with the register however the stations cluster.
+    coarse grids, and the number of compared pairs grows in step with the register. Only different spots that lie
+    within two millimetres of each other, and so tie, are all compared.
     """
     stations = checkpoint(on_globe(register))
     # Of the stations on one spot, only the first few can be anyone's neighbours.

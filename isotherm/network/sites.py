@@ -60,11 +60,10 @@ def _linked_cells(placed: DataFrame, cells: DataFrame, edge_km: float, link_km:
     links, scale = [], 1
     while True:
         within_reach = pairs.where(_box_gap() * edge_km / scale <= link_km)
-        judged = checkpoint(
-            within_reach.select("a", "b", "box_a", "box_b", _any_link(link_km).alias("linked"), _crowded().alias("open"))
-        )
-        links.append(judged.where("linked").select("a", "b"))
-        unsettled = judged.where("open AND NOT linked")
+        findings = _any_link(link_km).alias("linked"), _crowded().alias("crowded")
+        compared = checkpoint(within_reach.select("a", "b", "box_a", "box_b", *findings))
+        links.append(compared.where("linked").select("a", "b"))
+        unsettled = compared.where("crowded AND NOT linked")
         if scale > 1:
             unsettled = unsettled.join(links[-1], ["a", "b"], "left_anti")
         # Below a nanometre, positions no longer differ in floating point.

@@ -9,20 +9,15 @@ from pyspark.sql import functions as F
 
 from isotherm.functions import fields
 from isotherm.operators.joins import lookup_join
+from isotherm.operators.readings import key_fault
 
 READING_KEY = ["station_id", "obs_date", "obs_time"]
 
 
-def has_valid_key() -> Column:
-    """Whether a message says which reading it is about; never null."""
-    has_time = fields.is_time("obs_time").eqNullSafe(True)
-    return F.isnotnull("station_id") & fields.is_date("obs_date") & has_time
-
-
 def latest_messages(deliveries: DataFrame) -> DataFrame:
-    """The message that holds for each reading, with ``temp_c`` null unless finite. Also works on a stream."""
+    """The message that holds for each reading, with ``temp_c`` null unless finite."""
     return (
-        deliveries.where(has_valid_key())
+        deliveries.where(key_fault().isNull())
         .groupBy(*READING_KEY)
         .agg(
             F.max_by(fields.finite_or_null("temp_c"), "message_id").alias("temp_c"),

@@ -86,6 +86,15 @@ def at_moments(readings: DataFrame) -> DataFrame:
     return timed(dated(identified(readings))).withColumn("moment", moment(F.col("obs_date"), F.col("obs_sec")))
 
 
+def key_fault() -> Column:
+    """The first thing wrong with the station, date or time of a reading as reported; null if nothing is."""
+    return (
+        F.when(F.isnull("station_id"), "bad_station")
+        .when(~fields.is_date("obs_date"), "bad_date")
+        .when(F.isnull("obs_time") | ~fields.is_time("obs_time"), "bad_time")
+    )
+
+
 def stack_measures(temperatures: DataFrame, precipitation: DataFrame) -> DataFrame:
     """Both kinds of reading in one table, told apart by ``measure`` and with the number in ``value``."""
     warmth = temperatures.withColumnRenamed("temp_c", "value").withColumn("measure", F.lit("temperature"))

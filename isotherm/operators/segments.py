@@ -21,7 +21,7 @@ class ShiftTest:
 
     min_score: float = 20.0
     min_step: float = 0.5
-    min_length: int = 6
+    min_length: int = 3
     min_noise: float = 0.3
 
 

@@ -4,7 +4,7 @@ However densely a station reports, it has one row per day or month afterwards, s
 by station without meeting a hot key.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from isotherm.functions.calendar import ALL_TIME, Period, month_of, year_of
@@ -34,6 +34,24 @@ def monthly_totals(precipitation: DataFrame, period: Period = ALL_TIME) -> DataF
     return readings.groupBy("station_id", year_of(), month_of()).agg(F.sum("precip_mm").alias("precip_mm"))
 
 
+def runs_of_days(days: DataFrame, min_days: int, *aggregates: Column) -> DataFrame:
+    """From one row per station and day to one per unbroken run of at least ``min_days``, with ``aggregates``."""
+    # Within a run of consecutive days, the day number and the row number rise together.
+    run = F.unix_date("obs_date") - F.row_number().over(Window.partitionBy("station_id").orderBy("obs_date"))
+    return (
+        days.withColumn("run", run)
+        .groupBy("station_id", "run")
+        .agg(
+            F.min("obs_date").alias("first_date"),
+            F.max("obs_date").alias("last_date"),
+            F.count("*").cast("int").alias("n_days"),
+            *aggregates,
+        )
+        .where(F.col("n_days") >= min_days)
+        .drop("run")
+    )
+
+
 def settled(total: Column) -> Column:
     """A sum or difference to six decimals, so that floating-point noise never decides a threshold or a tie."""
     return F.round(total, 6)

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from isotherm.climate import daily, monthly, records, robust
-from isotherm.plans import sql
+from isotherm.climate import daily, monthly, records, risks, robust
+from isotherm.plans import network, sql
 from isotherm.sources import tables
 
 
@@ -83,6 +83,51 @@ GROUP BY ALL
 """
 
 
+def dry_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Droughts: runs of at least ten measured days with less than 1 mm at a station."""
+    return risks.dry_spells(tables.precipitation(spark, data_dir))
+
+
+DRY_SPELLS_SQL = f"""
+WITH days AS (SELECT station_id, obs_date, sum(precip_mm) AS mm FROM {sql.STATION_PRECIPITATION}
+              GROUP BY ALL HAVING round(mm, 6) < 1),
+     starts AS (SELECT station_id, obs_date AS first_date FROM days
+                EXCEPT SELECT station_id, obs_date + 1 FROM days)
+SELECT days.station_id, first_date, max(obs_date) AS last_date, count(*)::INT AS n_days, sum(mm) AS precip_mm
+FROM days ASOF JOIN starts ON days.station_id = starts.station_id AND obs_date >= first_date
+GROUP BY ALL HAVING n_days >= 10
+"""
+
+
+def station_degree_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Heating degree days (base 17) and growing degree days (base 5) per station and year."""
+    return risks.degree_days(tables.temperatures(spark, data_dir))
+
+
+STATION_DEGREE_DAYS_SQL = f"""
+SELECT station_id, year, count(*) AS n_days, sum(greatest(17 - mean, 0)) AS heating_degree_days,
+       sum(greatest(mean - 5, 0)) AS growing_degree_days
+FROM (SELECT station_id, year, obs_date, avg(temp_c) AS mean FROM {sql.STATION_TEMPERATURES} GROUP BY ALL)
+GROUP BY ALL
+"""
+
+
+def precipitation_return_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily precipitation to expect once in 10 and once in 50 years, at stations with five years or more."""
+    return risks.return_levels(tables.precipitation(spark, data_dir))
+
+
+PRECIPITATION_RETURN_LEVELS_SQL = f"""
+WITH days AS (SELECT station_id, year, obs_date, sum(precip_mm) AS mm FROM {sql.STATION_PRECIPITATION} GROUP BY ALL),
+     fits AS (SELECT station_id, count(*) AS n_years, stddev_samp(peak) * sqrt(6) / pi() AS scale,
+                     avg(peak) - 0.5772156649015329 * scale AS location
+              FROM (SELECT station_id, year, max(mm) AS peak FROM days GROUP BY ALL) GROUP BY station_id)
+SELECT station_id, n_years, location - scale * ln(-ln(0.9)) AS once_in_10_years_mm,
+       location - scale * ln(-ln(0.98)) AS once_in_50_years_mm
+FROM fits WHERE n_years >= 5
+"""
+
+
 def yearly_extremes_located(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where and when the highest and lowest temperature of each year from 1950 to 2014 was measured."""
     return records.located_extremes(tables.temperatures(spark, data_dir), tables.register(spark, data_dir))
@@ -147,6 +192,18 @@ FROM {sql.MONTHLY_MEANS} JOIN {sql.ON_GLOBE} USING (station_id) GROUP BY ALL
 """
 
 
+def site_monthly_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly mean temperatures per site, joining the records of co-located station numbers."""
+    return monthly.site_means(tables.temperatures(spark, data_dir), tables.register(spark, data_dir))
+
+
+SITE_MONTHLY_TEMPERATURE_SQL = f"""
+WITH sites AS ({network.COLOCATED_STATION_GROUPS_SQL})
+SELECT site_id, year, month, count(*) AS n_stations, avg(mean_temp_c) AS mean_temp_c
+FROM {sql.MONTHLY_MEANS} JOIN sites USING (station_id) GROUP BY ALL
+"""
+
+
 def network_temperature_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """One monthly series for the whole network from 1950 to 2014, unbiased by stations opening and closing."""
     return monthly.network_series(tables.temperatures(spark, data_dir))

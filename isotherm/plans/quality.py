@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from isotherm.plans import sql
-from isotherm.quality import audit, series
+from isotherm.quality import audit, series, spatial
 from isotherm.quality.homogenise import homogenise, write_homogenised
 from isotherm.sources import tables
 from isotherm.workspace import new_folder
@@ -89,6 +89,11 @@ ASOF LEFT JOIN measured b ON g.station_id = b.station_id AND g.moment < b.moment
 """
 
 
+def spatial_outlier_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station-days more than 6 degrees off from what the neighbours measured, allowing for place and season."""
+    return spatial.outlying_days(tables.temperatures(spark, data_dir), tables.register(spark, data_dir))
+
+
 def homogenise_station_series(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Monthly means adjusted for level shifts; ``output`` receives them and the list of shifts."""
     adjusted = homogenise(tables.temperatures(spark, data_dir), tables.register(spark, data_dir))

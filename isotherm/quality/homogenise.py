@@ -1,43 +1,24 @@
 """Remove the level shifts that moves and new instruments leave in a station's temperature series.
 
-Weather is shared with the neighbours, but such a shift is not. So each station-day is compared with the other
-stations that reported on that day in the surrounding map cells, and a lasting step in the difference is a shift.
-Readings are first reduced to departures from the fitted climatology, so that neighbours at other heights or with
-other reporting hours can be compared at all.
+A lasting step in the difference between a station and its neighbours is such a shift; a step that they share is
+climate, and stays.
 """
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from isotherm.functions.calendar import ALL_TIME
-from isotherm.models.learned import TemperatureModel
-from isotherm.models.least_squares import with_clock_waves
-from isotherm.operators.joins import lookup_join
-from isotherm.operators.readings import station_readings, timed
 from isotherm.operators.segments import ShiftTest, segment
-from isotherm.operators.stations import on_globe
-from isotherm.operators.summaries import STATION_DAY, monthly_means
+from isotherm.operators.summaries import monthly_means
+from isotherm.quality.spatial import Neighbourhood, daily_departures
 from isotherm.sinks.folders import write_table
-from isotherm.workspace import checkpoint
 
-_CELL_DAY = ["cell_row", "cell_col", "obs_date"]
 _STATION_MONTH = ["station_id", "position"]
 
 
-@dataclass(frozen=True)
-class Neighbourhood:
-    """A station's map cell and the eight around it. Days on which too few others reported there are not compared."""
-
-    cell_degrees: float = 2.0
-    min_neighbours: int = 2
-
-
 def homogenise(
     temperatures: DataFrame,
     register: DataFrame,
-    neighbourhood: Neighbourhood = Neighbourhood(),
+    neighbourhood: Neighbourhood | None = None,
     test: ShiftTest = ShiftTest(),
     passes: int = 2,
 ) -> DataFrame:
@@ -47,11 +28,18 @@ def homogenise(
     that cannot be compared keep their values. Each pass after the first corrects the neighbours by what the one
     before found, so that a shift at one station is not blamed on those around it.
     """
-    departures = checkpoint(_daily_departures(temperatures, register, neighbourhood))
-    segments = segment(_monthly_differences(departures, F.lit(0.0), neighbourhood), "station_id", test)
+    departures = daily_departures(temperatures, register)
+    departures = departures.withColumn("position", F.expr("year(obs_date) * 12 + month(obs_date)"))
+    neighbourhood = neighbourhood or Neighbourhood.suited_to(departures)
+
+    def find_segments(days: DataFrame, known_level: Column) -> DataFrame:
+        months = neighbourhood.compare(days, known_level).groupBy(*_STATION_MONTH)
+        return segment(months.agg(F.avg("excess_c").alias("value")), "station_id", test)
+
+    segments = find_segments(departures, F.lit(0.0))
     for _ in range(passes - 1):
         levelled = departures.join(segments.select(*_STATION_MONTH, "level"), _STATION_MONTH, "left")
-        segments = segment(_monthly_differences(levelled, F.zeroifnull("level"), neighbourhood), "station_id", test)
+        segments = find_segments(levelled, F.zeroifnull("level"))
     return _adjust(monthly_means(temperatures), segments)
 
 
@@ -74,46 +62,6 @@ def write_homogenised(series: DataFrame, path: str) -> DataFrame:
     return stored
 
 
-def _daily_departures(temperatures: DataFrame, register: DataFrame, neighbourhood: Neighbourhood) -> DataFrame:
-    model = TemperatureModel.train(temperatures, register, ALL_TIME)
-    readings = with_clock_waves(timed(station_readings(temperatures)))
-    means = readings.groupBy(*STATION_DAY).agg(*(F.avg(name).alias(name) for name in ("temp_c", "clock_sin", "clock_cos")))
-    days = model.predict(means, register).selectExpr(*STATION_DAY, "temp_c - predicted_c AS departure")
-    cells = on_globe(register).select(
-        "station_id",
-        F.floor(F.col("latitude") / neighbourhood.cell_degrees).alias("cell_row"),
-        _wrap(F.floor((F.col("longitude") + 180) / neighbourhood.cell_degrees), neighbourhood).alias("cell_col"),
-    )
-    position = F.expr("year(obs_date) * 12 + month(obs_date)")
-    return lookup_join(days, cells, ["station_id"]).withColumn("position", position)
-
-
-def _wrap(column: Column, neighbourhood: Neighbourhood) -> Column:
-    """Make the cells on either side of the date line neighbours."""
-    return F.pmod(column, F.lit(max(round(360 / neighbourhood.cell_degrees), 3)))
-
-
-def _monthly_differences(departures: DataFrame, known_level: Column, neighbourhood: Neighbourhood) -> DataFrame:
-    """Per station and month, the mean ``value`` by which it exceeded its neighbours.
-
-    Stations are never paired: a station takes its own share out of the sum over its neighbourhood.
-    """
-    days = departures.withColumn("corrected", F.col("departure") - known_level)
-    cells = days.groupBy(*_CELL_DAY).agg(F.sum("corrected").alias("total"), F.count("*").alias("n"))
-    around = (
-        cells.withColumn("cell_row", F.explode(F.expr("sequence(cell_row - 1, cell_row + 1)")))
-        .withColumn("cell_col", F.explode(F.expr("sequence(cell_col - 1, cell_col + 1)")))
-        .groupBy("cell_row", _wrap(F.col("cell_col"), neighbourhood).alias("cell_col"), "obs_date")
-        .agg(F.sum("total").alias("total"), F.sum("n").alias("n"))
-        .where(F.col("n") > neighbourhood.min_neighbours)
-    )
-    return (
-        days.join(around, _CELL_DAY)
-        .groupBy(*_STATION_MONTH)
-        .agg(F.expr("avg(departure - (total - corrected) / (n - 1)) AS value"))
-    )
-
-
 def _adjust(means: DataFrame, segments: DataFrame) -> DataFrame:
     """A month that was not compared belongs to the segment before it, or to the first."""
     in_order = Window.partitionBy("station_id").orderBy("position")

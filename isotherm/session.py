@@ -1,17 +1,23 @@
 """A Spark session for the command line and for single-machine runs.
 
-The library works with any session; nothing here is needed for right results.
+The library works with any session; these settings only save time.
 """
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-_DEFAULTS = {
-    "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
+_EVERYWHERE = {
     # Recording the Python call site of every column expression slows down plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A batch of reports or an iterative job generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+_ON_ONE_MACHINE = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # Lets a file of a few megabytes be split over all cores.
+    "spark.sql.files.openCostInBytes": "256k",
 }
 
 
@@ -19,14 +25,8 @@ def start_session(
     app_name: str = "isotherm", cores: int | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session: local on ``cores`` threads, or wherever ``spark-submit`` points if omitted."""
-    builder = SparkSession.builder.appName(app_name).config(map=_DEFAULTS)
+    builder = SparkSession.builder.appName(app_name).config(map=_EVERYWHERE)
     if cores is not None:
-        builder = builder.master(f"local[{cores}]").config(
-            map={
-                "spark.sql.shuffle.partitions": str(cores),
-                # Lets a file of a few megabytes be split over all cores.
-                "spark.sql.files.openCostInBytes": str(256 * 1024),
-                "spark.ui.showConsoleProgress": "false",
-            }
-        )
+        builder = builder.master(f"local[{cores}]").config(map=_ON_ONE_MACHINE)
+        builder = builder.config("spark.sql.shuffle.partitions", cores)
     return builder.config(map=dict(settings or {})).getOrCreate()

@@ -37,7 +37,56 @@ HAND_STATIONS = [
     "3;Norra;2.0;67.85;20.22;1990-01-01 00:00:00;2016-12-31 23:59:59;450.0",
 ]
 HAND_REGION = HAND_STATIONS[:2]
-# The forecasts that follow from these, per hour: with the kernels added, and with them multiplied.
+# The reports that follow from these.
+HAND_REPORTS = {
+    "yearly_extremes": [(2013, -3.1, 31.0), (1950, 12.0, 12.0), (2014, 10.5, 10.5)],
+    "yearly_extremes_stacked": [
+        *(
+            (year, kind, only_reading)
+            for year, only_reading in {1949: 11.0, 1950: 12.0, 2014: 10.5, 2015: -8.0}.items()
+            for kind in ("max", "min")
+        ),
+        (2013, "max", 31.0),
+        (2013, "min", -3.1),
+    ],
+    "station_year_max": [(2013, 2, 31.0), (2013, 1, 27.0), (2013, 3, 25.0)],
+    "station_year_min": [(2013, 2, 26.0), (2013, 1, 10.0), (2013, 3, -3.1)],
+    "monthly_count_at_least": [(2013, 7, 6), (2014, 12, 1)],
+    "monthly_count_above": [(2013, 7, 5)],
+    "monthly_distinct_values": [(2013, 7, 4)],
+    "monthly_warm_readings": [(1950, 1, 1), (2013, 7, 5), (2014, 12, 1)],
+    "monthly_warm_stations": [(1950, 1, 1), (2013, 7, 3), (2014, 12, 1)],
+    "station_month_mean": [
+        (2013, 7, 2, 28.5),
+        (2013, 7, 3, 25.0),
+        (2013, 7, 1, 21.0),
+        (2014, 12, 2, 10.5),
+        (2013, 11, 3, 0.45),
+    ],
+    "station_month_mean_all": [
+        (1, 1949, 12, 11.0),
+        (1, 1950, 1, 12.0),
+        (1, 2013, 7, 21.0),
+        (2, 2013, 7, 28.5),
+        (2, 2014, 12, 10.5),
+        (2, 2015, 1, -8.0),
+        (3, 2013, 7, 25.0),
+        (3, 2013, 11, 0.45),
+    ],
+    "station_month_mean_warm": [(2013, 7, 1, 26.5), (2013, 7, 2, 28.5), (2013, 7, 3, 25.0)],
+    "hot_or_wet_days": [
+        (1, "2013-07-01", 26.0, None),
+        (1, "2013-07-02", 27.0, None),
+        (2, "2013-07-01", 26.0, 150.0),
+        (3, "2013-07-04", None, 120.0),
+    ],
+    "hot_day_precip": [(1, 26.0, 60.0), (1, 27.0, 10.0), (2, 26.0, 150.0)],
+    "station_extremes_in_bands": [(3, 25.0, 200.0), (1, 27.0, 110.0)],
+    "region_station_precip_by_label": [(1, "1992-12", 5.0), (1, "2013-07", 40.0), (2, "2013-07", 150.0)],
+    "region_station_month_precip": [(1, 1992, 12, 5.0), (1, 2013, 7, 40.0), (2, 2013, 7, 150.0)],
+    "region_monthly_precip": [(2013, 7, 135.0)],
+}
+# The forecasts that follow from them, per hour: with the kernels added, and with them multiplied.
 HAND_FORECASTS = {
     0: (14.943337, -3.099795),
     22: (14.998232, -3.096795),
@@ -55,7 +104,8 @@ HAND_FORECASTS = {
 BAD_DATES = [None, "", "2013-02-30", "2013-13-01", "1900-02-29", "0000-01-01", "2013-7-1", "2013-07-1 ", "14/07/2013"]
 BAD_DATES += [" 2013-07-01", "2013-07-01 ", "2013-07-01T06", "2013", "+013-07-01", "２０１３-07-01", "20130701"]
 BAD_TIMES = [None, "", "24:00:00", "06:00", "6:00:00", "12:61:00", "23:59:60", " 06:00:00", "06:00:00.0", "18.00.00"]
-BAD_NUMBERS = ["", "3,1", "n/a", "NaN", "Infinity", "7.5°", "−3.1", "+3", "1e3", ".5", "5.", " 5", "5d", "-", '"5"', "٣"]
+BAD_NUMBERS = ["", "3,1", "n/a", "NaN", "Infinity", "7.5°", "−3.1"]
+BAD_NUMBERS += ["+3", "1e3", ".5", "5.", " 5", "5d", "-", '"5"', "٣"]
 BAD_STATIONS = ["", "S612345", "-1", "1.0", " 1", "1 ", "1" * 19, "١"]
 
 
@@ -168,8 +218,8 @@ def _readings(chance: random.Random, value) -> list[tuple]:
             for day in (date.fromisoformat(start) + timedelta(days) for days in range(8)):
                 for time in chance.sample(_TIMES, chance.randint(0, 5)):
                     key = spoil(station, [None]), spoil(day.isoformat(), BAD_DATES), spoil(time, BAD_TIMES)
-                    row = (*key, spoil(value(chance, day), [None, NAN, INF, -INF]), spoil("G", ["Y", "g", "G ", "", None]))
-                    rows += [row] * spoil(1, [2, 3])
+                    number = spoil(value(chance, day), [None, NAN, INF, -INF])
+                    rows += [(*key, number, spoil("G", ["Y", "g", "G ", "", None]))] * spoil(1, [2, 3])
     chance.shuffle(rows)
     return rows
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from isotherm.sources.literal import small_table
 from isotherm.sources.tables import SCHEMAS
 
-_ARROW_TYPES = {"bigint": pa.int64(), "double": pa.float64(), "string": pa.string(), "timestamp_ntz": pa.timestamp("us")}
+_ARROW_TYPES = {"bigint": "int64", "double": "float64", "string": "string", "timestamp_ntz": "timestamp[us]"}
 
 
 def table(spark: SparkSession, name: str, rows: Iterable[Sequence]) -> DataFrame:

@@ -5,18 +5,16 @@ import pytest
 from isotherm.cli import main
 from isotherm.plans.catalog import PLANS
 from tests import networks
-from tests.support import data_files, settings, write_files, write_rows
+from tests.support import data_files, write_files, write_rows
 
 
 @pytest.fixture
 def run(spark, tmp_path, hand_dir, capsys):
     """Run a command line, in which ``{tmp}`` and ``{data}`` stand for folders, and return its exit code and output."""
     write_files(tmp_path, t=networks.HAND_TEMPERATURES, p=networks.HAND_PRECIPITATION, s=networks.HAND_STATIONS)
-    zone = "spark.sql.session.timeZone"
 
     def run_line(line):
-        with settings(spark, {zone: spark.conf.get(zone)}):
-            code = main(line.format(tmp=tmp_path, data=hand_dir).split())
+        code = main(line.format(tmp=tmp_path, data=hand_dir).split())
         return code, "".join(capsys.readouterr())
 
     return run_line

@@ -13,7 +13,7 @@ from tests.support import rows_of, run_sql, write_network
 def crowded_dir(tmp_path_factory):
     """Enough stations per month, and values per station, that the sketches cannot simply keep everything."""
     chance = random.Random(31)
-    many = [(chance.getrandbits(62), f"2000-{chance.choice([6, 7]):02d}-01", "12:00:00", 15.0, "G") for _ in range(30_000)]
+    many = [(chance.getrandbits(62), f"2000-0{chance.choice([6, 7])}-01", "12:00:00", 15.0, "G") for _ in range(30_000)]
     busy = [(1, "2001-07-01", "12:00:00", chance.expovariate(0.1), "G") for _ in range(120_000)]
     return write_network(tmp_path_factory.mktemp("crowded"), temperature_readings=many + busy)
 

@@ -49,7 +49,8 @@ def one_by_one(target: Target, hour: int) -> tuple[float, float]:
         elapsed = (target.day - date.fromisoformat(day)).days
         if elapsed > 0:
             lat, lon, to_lat, to_lon = map(math.radians, (*PLACES[station], target.latitude, target.longitude))
-            km = 6367 * math.acos(math.sin(lat) * math.sin(to_lat) + math.cos(lat) * math.cos(to_lat) * math.cos(lon - to_lon))
+            cosine = math.sin(lat) * math.sin(to_lat) + math.cos(lat) * math.cos(to_lat) * math.cos(lon - to_lon)
+            km = 6367 * math.acos(cosine)
             days, hours = math.remainder(elapsed, 365), math.remainder(int(time[:2]) + int(time[3:5]) / 60 - hour, 24)
             kernels = [math.exp(-(gap**2)) for gap in (km / WIDTHS.km, days / WIDTHS.days, hours / WIDTHS.hours)]
             added.append((sum(kernels), value))
@@ -87,7 +88,8 @@ def test_each_request_gets_its_own_forecast(spark, inputs, n_requests):
     targets = [Target(56 + n / 10, 20 - n / 10, date(2009, 1, 1) + timedelta(17 * (n % 60))) for n in range(n_requests)]
     rows = [(n, target.latitude, target.longitude, target.day.isoformat()) for n, target in enumerate(targets)]
     answers = forecast_requests(*inputs, table(spark, "forecast_requests", rows), TARGET.hours, WIDTHS)
-    assert_same_rows(answers, [(n, h, *one_by_one(target, h)) for n, target in enumerate(targets) for h in TARGET.hours])
+    expected = [(n, hour, *one_by_one(target, hour)) for n, target in enumerate(targets) for hour in TARGET.hours]
+    assert_same_rows(answers, expected)
 
 
 def test_grid_of_fractional_degrees(inputs):
@@ -125,7 +127,8 @@ def test_search_saves_the_best_bandwidths_and_a_backtest_confirms_their_score(sp
     saved = evaluation.load_bandwidths(spark, str(tmp_path / "best"))
     assert saved == Bandwidths(best.h_km, best.h_days, best.h_hours)
 
-    hourly = evaluation.backtest(tables.temperatures(spark, sample_dir), tables.register(spark, sample_dir), bandwidths=saved)
+    sample = tables.temperatures(spark, sample_dir), tables.register(spark, sample_dir)
+    hourly = evaluation.backtest(*sample, bandwidths=saved)
     overall = hourly.where("kernel = 'product'").agg(F.expr("sqrt(sum(n_tests * rmse_c * rmse_c) / sum(n_tests))"))
     assert overall.first()[0] == pytest.approx(best.rmse_c)
 

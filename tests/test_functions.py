@@ -65,7 +65,8 @@ def test_date_checks_agree_with_python_on_near_misses(spark):
     texts = sorted(near_misses("2013-07-21", "0001-02-28"))
     expected = [strictly(date.fromisoformat, fields.DATE_FORMAT, text) for text in texts]
     assert evaluate(spark, fields.to_date, "string", texts) == expected
-    assert evaluate(spark, fields.to_date_label, "string", texts) == [strictly(str, fields.DATE_FORMAT, t) for t in texts]
+    labels = [strictly(str, fields.DATE_FORMAT, text) for text in texts]
+    assert evaluate(spark, fields.to_date_label, "string", texts) == labels
 
 
 def test_time_checks_agree_with_python_on_near_misses(spark):
@@ -88,15 +89,19 @@ def test_season_gap_wraps_and_drifts_with_leap_days(spark):
     gaps = {"2013-11-04": 1, "2012-11-05": 0, "2012-11-10": 5, "2011-11-05": 1, "1950-11-05": 16, "2013-05-07": 182}
     gaps |= {"2013-05-06": 182, "2013-11-08": 3}
     target = calendar.date_literal(date(2013, 11, 5))
-    assert evaluate(spark, lambda day: calendar.season_gap(F.col(day).cast("date"), target), "string", gaps) == [*gaps.values()]
+    days = map(date.fromisoformat, gaps)
+    assert evaluate(spark, lambda day: calendar.season_gap(F.col(day), target), "date", days) == [*gaps.values()]
 
 
 def test_clock_gap_wraps_at_midnight(spark):
     seconds = [23 * 3600, 12 * 3600, 6 * 3600 + 1800, 0]
-    assert evaluate(spark, lambda second: calendar.clock_gap(F.col(second), F.lit(0)), "int", seconds) == [1, 12, 6.5, 0]
+    gaps = evaluate(spark, lambda second: calendar.clock_gap(F.col(second), F.lit(0)), "int", seconds)
+    assert gaps == [1, 12, 6.5, 0]
 
 
-@pytest.mark.parametrize(("day", "second", "text"), [(date(1969, 12, 31), 86399, "23:59:59"), (date.min, 61, "00:01:01")])
+@pytest.mark.parametrize(
+    ("day", "second", "text"), [(date(1969, 12, 31), 86399, "23:59:59"), (date.min, 61, "00:01:01")]
+)
 def test_a_moment_splits_back_into_date_and_time(spark, day, second, text):
     moment = calendar.moment(calendar.date_literal(day), F.lit(second))
     assert rows_of(spark.range(1).select(*calendar.date_and_time(moment))) == [(day, text)]

@@ -15,8 +15,8 @@ from isotherm.plans import ingest, storage
 from isotherm.sources import tables
 from isotherm.sources.files import read_numbered_lines
 from tests import networks
+from tests.networks import HAND_REPORTS
 from tests.support import assert_same_rows, data_files, snapshot, write_files, write_network
-from tests.test_reports import BY_HAND
 
 HEADER = "station;day;time;amount;flag"
 
@@ -45,7 +45,7 @@ def assert_report(folder, name, *, ordered=False):
                 continue
         return text or None
 
-    assert_same_rows([map(typed, line.split(";")) for line in lines_in(folder)], BY_HAND[name], ordered=ordered)
+    assert_same_rows([map(typed, line.split(";")) for line in lines_in(folder)], HAND_REPORTS[name], ordered=ordered)
 
 
 def test_positional_batch(spark, raw, tmp_path):
@@ -58,7 +58,8 @@ def test_positional_batch(spark, raw, tmp_path):
         "hot_or_wet": ("hot_or_wet_days", 349.0),
         "region_precip": ("region_station_precip_by_label", 195.0),
     }
-    assert_same_rows(batch.summary, [(folder, len(BY_HAND[name]), total) for folder, (name, total) in reports.items()])
+    expected = [(folder, len(HAND_REPORTS[name]), total) for folder, (name, total) in reports.items()]
+    assert_same_rows(batch.summary, expected)
     for folder, (name, _) in reports.items():
         assert len(data_files(tmp_path / "out" / folder)) == 1
         assert_report(tmp_path / "out" / folder, name)
@@ -70,7 +71,7 @@ def test_typed_batch(spark, raw, tmp_path):
     summary = run_typed_reports(spark, raw, str(tmp_path / "out")).collect()
     assert len(summary) == len(data_files(tmp_path / "out")) == 7
     for name, n_rows in summary:
-        assert n_rows == len(BY_HAND[name])
+        assert n_rows == len(HAND_REPORTS[name])
         assert len(data_files(tmp_path / "out" / name)) == 1
         assert_report(tmp_path / "out" / name, name, ordered=name.startswith("station_year"))
 
@@ -113,7 +114,7 @@ def test_forecast_files_without_history_still_list_the_hours(spark, raw, tmp_pat
 
 def test_questions_resume_after_a_stop_without_touching_finished_reports(spark, hand_dir, tmp_path):
     def stop_at_third(name, rows):
-        assert_same_rows(rows, BY_HAND[name])
+        assert_same_rows(rows, HAND_REPORTS[name])
         if name == "monthly_warm_stations":
             raise InterruptedError
 
@@ -130,7 +131,8 @@ def test_questions_resume_after_a_stop_without_touching_finished_reports(spark,
     assert finished.items() <= snapshot(tmp_path).items()
     assert len(summary) == 6
     for name, run_no, n_rows in summary:
-        assert (run_no, n_rows) == (1 if name in ("yearly_extremes", "monthly_warm_readings") else 2, len(BY_HAND[name]))
+        assert run_no == (1 if name in ("yearly_extremes", "monthly_warm_readings") else 2)
+        assert n_rows == len(HAND_REPORTS[name])
         assert_report(tmp_path / name, name, ordered=not name.startswith("monthly"))
 
 

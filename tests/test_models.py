@@ -39,7 +39,8 @@ def test_regression_equals_a_direct_fit(spark, request, network):
 
 def test_regression_finds_a_best_fit_when_terms_are_collinear(spark, tmp_path):
     days = [f"2001-{month:02d}-15" for month in range(1, 13)]
-    readings = [(1, day, time, float(n % 7 + len(set(time))), "G") for n, day in enumerate(days) for time in ("00:00:00", "12:00:00")]
+    usual = {"00:00:00": 2.0, "12:00:00": 4.0}
+    readings = [(1, day, time, n % 7 + value, "G") for n, day in enumerate(days) for time, value in usual.items()]
     data_dir = write_network(tmp_path, temperature_readings=readings, stations=register_rows([(1, 60.0, 15.0)]))
     design, ours, direct = both_fits(spark, data_dir)
     assert design @ ours == pytest.approx(design @ direct, abs=1e-8)
@@ -60,7 +61,7 @@ def test_learned_forecast_predicts_every_held_out_moment(spark, request, network
 
 def test_learned_forecast_beats_the_monthly_mean_on_held_out_readings(spark, larger_sample_dir):
     result = models.learned_temperature_forecast(spark, larger_sample_dir).toArrow().to_pandas()
-    model, baseline = (np.sqrt(((result[guess] - result.actual_c) ** 2).mean()) for guess in ("predicted_c", "baseline_c"))
+    model, baseline = (np.linalg.norm(result[guess] - result.actual_c) for guess in ("predicted_c", "baseline_c"))
     assert len(result) >= 10_000
     assert model < 0.9 * baseline
 

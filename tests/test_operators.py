@@ -3,7 +3,7 @@
 import random
 import statistics
 from collections import Counter, defaultdict
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from isotherm.operators.clipping import clipped_means
 from isotherm.operators.components import connected_components
 from isotherm.operators.joins import BROADCAST_LIMIT_SETTING, lookup_join, size_in_bytes
 from isotherm.operators.quantiles import weighted_quantiles
-from isotherm.operators.segments import segment
+from isotherm.operators.segments import ShiftTest, segment
 from isotherm.operators.timeline import BLOCK_SECONDS, block_order, in_blocks
 from isotherm.sources.literal import small_table
 from tests.support import assert_same_rows, physical_plan, rows_of, settings
@@ -71,9 +71,10 @@ def test_blocks_show_every_row_its_neighbours_within_reach(spark):
 @pytest.mark.parametrize("buckets", [8, 4096])
 def test_weighted_quantiles_are_exact(spark, buckets):
     chance = random.Random(2)
+    extremes = [(-1.7e308, 0.1), (1.7e308, 0.1)]
     groups = {
         "smooth": [(chance.gauss(0, 5), chance.random()) for _ in range(300)],
-        "outliers": [(-1.7e308, 0.1), (1.7e308, 0.1)] + [(1 + chance.random() * 1e-9, chance.random()) for _ in range(50)],
+        "outliers": [(1 + chance.random() * 1e-9, chance.random()) for _ in range(50)] + extremes,
         "ties": [(float(value), 1.0) for value in range(10)],
         "single": [(4.0, 1e-200)] * 2,
     }
@@ -103,7 +104,8 @@ def test_clipping_matches_a_plain_loop(spark, max_packed_values):
         kept = [value for value in values if abs(value - mean) <= 3 * deviation + 1e-6]
         return (len(kept), mean) if kept == values else clip(kept)
 
-    rows = small_table(spark, [(name, v) for name, values in groups.items() for v in values], "name string, value double")
+    pairs = [(name, value) for name, values in groups.items() for value in values]
+    rows = small_table(spark, pairs, "name string, value double")
     actual = clipped_means(rows, ["name"], max_packed_values=max_packed_values)
     assert_same_rows(actual, [(name, len(values), *clip(values)) for name, values in groups.items()])
 
@@ -120,14 +122,19 @@ def test_components_of_chains_stars_and_cycles(spark):
     members = defaultdict(list)
     for node, label in rows_of(connected_components(edges)):
         members[label].append(node)
-    assert sorted(map(sorted, members.values())) == sorted(sorted({n for edge in shape for n in edge}) for shape in shapes)
+    expected = [{node for edge in shape for node in edge} for shape in shapes]
+    assert sorted(map(sorted, members.values())) == sorted(map(sorted, expected))
 
 
-def test_segments_start_where_the_level_changes(spark):
+@pytest.mark.parametrize(("min_length", "short_cuts"), [(6, [0, 6]), (3, [0, 3, 6])])
+def test_segments_start_where_the_level_changes(spark, min_length, short_cuts):
     chance = random.Random(5)
     levels = {"steady": [0.0] * 60, "two shifts": [0.0] * 20 + [2.0] * 25 + [-1.0] * 15, "short": [0.0] * 3 + [9.0] * 3}
-    rows = [(name, at, level + chance.gauss(0, 0.2)) for name, series in levels.items() for at, level in enumerate(series)]
-    segments = segment(small_table(spark, rows, "name string, position int, value double"), "name")
-    expected = [("steady", 0, 0.0), ("short", 0, 4.5)]
-    expected += [("two shifts", 0, 0.0), ("two shifts", 20, 2.0), ("two shifts", 45, -1.0)]
-    assert_same_rows(segments.select("name", "start", "level").distinct(), expected, tolerance=0.2)
+    values = {name: [level + chance.gauss(0, 0.2) for level in levels[name]] for name in levels}
+    rows = [(name, *entry) for name in values for entry in enumerate(values[name])]
+    series = small_table(spark, rows, "name string, position int, value double")
+    segments = segment(series, "name", ShiftTest(min_length=min_length))
+
+    cuts = {"steady": [0, 60], "two shifts": [0, 20, 45, 60], "short": short_cuts}
+    expected = [(name, a, statistics.fmean(values[name][a:b])) for name in cuts for a, b in pairwise(cuts[name])]
+    assert_same_rows(segments.select("name", "start", "level").distinct(), expected)

@@ -41,4 +41,5 @@ def test_only_estimates_and_models_lack_sql():
         "fit_seasonal_regression",
         "homogenise_station_series",
         "learned_temperature_forecast",
+        "spatial_outlier_days",
     }

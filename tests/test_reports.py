@@ -6,52 +6,9 @@ from isotherm.functions.calendar import Period
 from isotherm.plans.catalog import PLANS
 from isotherm.reports import heat_and_rain, precipitation, temperature
 from isotherm.sources import tables
+from tests.networks import HAND_REPORTS
 from tests.support import assert_same_rows, rows_of
 
-BY_HAND = {
-    "yearly_extremes": [(2013, -3.1, 31.0), (1950, 12.0, 12.0), (2014, 10.5, 10.5)],
-    "yearly_extremes_stacked": [
-        *((year, kind, c) for year, c in {1949: 11.0, 1950: 12.0, 2014: 10.5, 2015: -8.0}.items() for kind in ("max", "min")),
-        (2013, "max", 31.0),
-        (2013, "min", -3.1),
-    ],
-    "station_year_max": [(2013, 2, 31.0), (2013, 1, 27.0), (2013, 3, 25.0)],
-    "station_year_min": [(2013, 2, 26.0), (2013, 1, 10.0), (2013, 3, -3.1)],
-    "monthly_count_at_least": [(2013, 7, 6), (2014, 12, 1)],
-    "monthly_count_above": [(2013, 7, 5)],
-    "monthly_distinct_values": [(2013, 7, 4)],
-    "monthly_warm_readings": [(1950, 1, 1), (2013, 7, 5), (2014, 12, 1)],
-    "monthly_warm_stations": [(1950, 1, 1), (2013, 7, 3), (2014, 12, 1)],
-    "station_month_mean": [
-        (2013, 7, 2, 28.5),
-        (2013, 7, 3, 25.0),
-        (2013, 7, 1, 21.0),
-        (2014, 12, 2, 10.5),
-        (2013, 11, 3, 0.45),
-    ],
-    "station_month_mean_all": [
-        (1, 1949, 12, 11.0),
-        (1, 1950, 1, 12.0),
-        (1, 2013, 7, 21.0),
-        (2, 2013, 7, 28.5),
-        (2, 2014, 12, 10.5),
-        (2, 2015, 1, -8.0),
-        (3, 2013, 7, 25.0),
-        (3, 2013, 11, 0.45),
-    ],
-    "station_month_mean_warm": [(2013, 7, 1, 26.5), (2013, 7, 2, 28.5), (2013, 7, 3, 25.0)],
-    "hot_or_wet_days": [
-        (1, "2013-07-01", 26.0, None),
-        (1, "2013-07-02", 27.0, None),
-        (2, "2013-07-01", 26.0, 150.0),
-        (3, "2013-07-04", None, 120.0),
-    ],
-    "hot_day_precip": [(1, 26.0, 60.0), (1, 27.0, 10.0), (2, 26.0, 150.0)],
-    "station_extremes_in_bands": [(3, 25.0, 200.0), (1, 27.0, 110.0)],
-    "region_station_precip_by_label": [(1, "1992-12", 5.0), (1, "2013-07", 40.0), (2, "2013-07", 150.0)],
-    "region_station_month_precip": [(1, 1992, 12, 5.0), (1, 2013, 7, 40.0), (2, 2013, 7, 150.0)],
-    "region_monthly_precip": [(2013, 7, 135.0)],
-}
 DESCENDING_BY = {
     "yearly_extremes": ["max_temp_c"],
     "yearly_extremes_stacked": ["temp_c"],
@@ -67,9 +24,9 @@ DESCENDING_BY = {
 }
 
 
-@pytest.mark.parametrize("name", BY_HAND)
+@pytest.mark.parametrize("name", HAND_REPORTS)
 def test_report_gives_the_rows_worked_out_by_hand(spark, hand_dir, name):
-    assert_same_rows(PLANS[name](spark, hand_dir), BY_HAND[name])
+    assert_same_rows(PLANS[name](spark, hand_dir), HAND_REPORTS[name])
 
 
 @pytest.mark.parametrize("name", DESCENDING_BY)
@@ -89,5 +46,6 @@ def test_periods_thresholds_and_bands_are_parameters(spark, hand_dir):
 def test_a_station_listed_twice_doubles_only_the_report_per_listing(spark, hand_dir):
     water, region = tables.precipitation(spark, hand_dir), tables.region(spark, hand_dir)
     twice = region.union(region)
-    assert_same_rows(precipitation.region_monthly_precip(water, twice), BY_HAND["region_monthly_precip"])
-    assert_same_rows(precipitation.region_station_month_precip(water, twice), BY_HAND["region_station_month_precip"] * 2)
+    assert_same_rows(precipitation.region_monthly_precip(water, twice), HAND_REPORTS["region_monthly_precip"])
+    per_listing = precipitation.region_station_month_precip(water, twice)
+    assert_same_rows(per_listing, HAND_REPORTS["region_station_month_precip"] * 2)

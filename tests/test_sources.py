@@ -20,7 +20,8 @@ def any_splits(request, spark):
     """Once with many files per task, and once with many tasks and Arrow batches per file."""
     tiny = {"spark.sql.files.maxPartitionBytes": 200, "spark.sql.execution.arrow.maxRecordsPerBatch": 2}
     packed = {"spark.sql.files.minPartitionNum": 1}
-    with settings(spark, {"spark.sql.files.openCostInBytes": 0, **(tiny if request.param == "tiny splits" else packed)}):
+    splits = tiny if request.param == "tiny splits" else packed
+    with settings(spark, {"spark.sql.files.openCostInBytes": 0, **splits}):
         yield
 
 
@@ -64,7 +65,8 @@ def test_station_lists_keep_their_text(spark, tmp_path):
 def test_the_last_line_of_the_last_file_is_a_stations_current_entry(spark, tmp_path, any_splits):
     earlier = [f"{line % 3};name;2;{line};15" for line in range(90)]
     folder = write_files(tmp_path, a=earlier, b=["1;name;2;n/a;16"])
-    assert_same_rows(coordinates(files.read_register(spark, folder)), [(0, 87.0, 15.0), (1, None, 16.0), (2, 89.0, 15.0)])
+    current = coordinates(files.read_register(spark, folder))
+    assert_same_rows(current, [(0, 87.0, 15.0), (1, None, 16.0), (2, 89.0, 15.0)])
 
 
 def test_lines_are_numbered_within_their_files(spark, tmp_path, any_splits):
@@ -78,7 +80,9 @@ def test_lines_are_numbered_within_their_files(spark, tmp_path, any_splits):
     assert_same_rows(numbered, expected)
 
 
-@pytest.mark.parametrize(("min_share", "amount_type", "amounts"), [(1.0, "string", ["2", "0.5", "n/a"]), (0.6, "double", [2.0, 0.5, None])])
+@pytest.mark.parametrize(
+    ("min_share", "amount_type", "amounts"), [(1.0, "string", ["2", "0.5", "n/a"]), (0.6, "double", [2.0, 0.5, None])]
+)
 def test_inferred_types(spark, tmp_path, min_share, amount_type, amounts):
     lines = ["a;b;c;d", "-1;2013-07-01;06:00:00;2", "2; ;07:00:00;0.5", "", "3;2013-07-01;08:00:00;n/a"]
     names = ["station", "day", "time", "amount", "absent"]

@@ -1,4 +1,4 @@
-"""Homogenisation recovers shifts planted in a made-up network, and leaves real warming and sound stations alone."""
+"""Comparing with neighbours finds the faults planted in a made-up network, and leaves shared weather alone."""
 
 import math
 import random
@@ -12,10 +12,12 @@ from tests.support import assert_matches_sql, assert_same_rows, register_rows, w
 # Per station, the days from which its thermometer reads differently, and by how much.
 SHIFTS = {1: {date(2003, 4, 1): 2.0}, 2: {date(2001, 9, 1): -1.5, date(2004, 2, 1): 3.0}, 30: {date(2003, 1, 1): 2.0}}
 LONER = 30
+# Single days on which a station is wrong, and by how much.
+BAD_DAYS = {(5, date(2004, 5, 17)): 12.0, (6, date(2005, 1, 3)): -11.0}
 
 
 @pytest.fixture(scope="module")
-def planted(spark, tmp_path_factory):
+def planted_dir(tmp_path_factory):
     chance = random.Random(41)
     places = [(station, 58 + chance.random(), 14 + chance.random()) for station in range(1, 13)] + [(LONER, 68.0, 23.0)]
     days = [date(2000, 1, 1) + timedelta(number) for number in range(6 * 365)]
@@ -25,28 +27,39 @@ def planted(spark, tmp_path_factory):
     for station, *_ in places:
         own_level = chance.uniform(-2, 2)
         opened = date(2002, 7, 1) if station > 9 and station != LONER else days[0]
-        for day in (day for day in days if day >= opened and chance.random() < 0.8):
+        for day in (day for day in days if day >= opened and (chance.random() < 0.8 or (station, day) in BAD_DAYS)):
             shift = sum(size for start, size in SHIFTS.get(station, {}).items() if day >= start)
             season = -10 * math.cos(2 * math.pi * day.timetuple().tm_yday / 365)
             value = 6 + season + weather[day] + own_level + shift + chance.gauss(0, 0.8)
+            value += BAD_DAYS.get((station, day), 0)
             readings.append((station, day.isoformat(), "12:00:00", round(value, 1), "G"))
     folder = tmp_path_factory.mktemp("planted")
-    data_dir = write_network(folder, temperature_readings=readings, stations=register_rows(places))
-    return quality.homogenise_station_series(spark, data_dir, output=str(folder / "out")).collect(), folder / "out"
+    return write_network(folder, temperature_readings=readings, stations=register_rows(places))
 
 
-def test_exactly_the_planted_shifts_with_neighbours_are_found(spark, planted):
+@pytest.fixture(scope="module")
+def homogenised(spark, planted_dir):
+    quality.homogenise_station_series(spark, planted_dir, output=f"{planted_dir}/out")
+    return {name: spark.read.parquet(f"{planted_dir}/out/{name}") for name in ("series", "shifts")}
+
+
+def test_exactly_the_planted_bad_days_are_outliers(spark, planted_dir):
+    outliers = quality.spatial_outlier_days(spark, planted_dir).select("station_id", "obs_date", "excess_c")
+    assert_same_rows(outliers, [(*key, size) for key, size in BAD_DAYS.items()], tolerance=3)
+
+
+def test_exactly_the_planted_shifts_with_neighbours_are_found(homogenised):
     expected = [
         (station, start.year, start.month, size)
         for station, shifts in SHIFTS.items()
         for start, size in shifts.items()
         if station != LONER
     ]
-    assert_same_rows(spark.read.parquet(str(planted[1] / "shifts")), expected, tolerance=0.2)
+    assert_same_rows(homogenised["shifts"], expected, tolerance=0.2)
 
 
-def test_earlier_segments_are_moved_to_the_latest_level(planted):
-    for row in planted[0]:
+def test_earlier_segments_are_moved_to_the_latest_level(homogenised):
+    for row in homogenised["series"].collect():
         shifts = {} if row.station_id == LONER else SHIFTS.get(row.station_id, {})
         still_to_come = [size for start, size in shifts.items() if start > date(row.year, row.month, 1)]
         assert row.segment_no == 1 + len(shifts) - len(still_to_come)
