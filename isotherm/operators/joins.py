@@ -34,6 +34,8 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     limit = int(facts.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_BROADCAST_LIMIT_BYTES)))
     if size_in_bytes(lookup) <= limit:
         return facts.join(F.broadcast(lookup), list(keys), how)
+    if how in ("left_semi", "left_anti"):
+        lookup = lookup.select(*keys).distinct()
     return _salted_join(facts, lookup, list(keys), how)
 
 

@@ -8,4 +8,7 @@ def spread(table: DataFrame, *keys: str) -> DataFrame:
 
     Adaptive execution sizes partitions by their input, and would leave such a step to a single task.
     """
-    return table.repartition(table.sparkSession.sparkContext.defaultParallelism, *keys)
+    spark = table.sparkSession
+    # Under dynamic allocation, only a few cores may have been granted so far.
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return table.repartition(tasks, *keys)

@@ -34,4 +34,4 @@ def on_globe(register: DataFrame) -> DataFrame:
 
 def in_region(readings: DataFrame, region: DataFrame) -> DataFrame:
     """The readings of the stations listed in ``region``; listing a station twice changes nothing."""
-    return lookup_join(readings, region.select("station_id").distinct(), ["station_id"], "left_semi")
+    return lookup_join(readings, region.select("station_id"), ["station_id"], "left_semi")

@@ -41,11 +41,13 @@ def hot_days_with_precip(
     temperatures: DataFrame, precipitation: DataFrame, hot_band: tuple[float, float] = HOT_BAND_C
 ) -> DataFrame:
     """Station-days with a temperature strictly inside the band and any precipitation row: the largest of each."""
-    hot = dated(identified(inside(temperatures, hot_band))).groupBy(*STATION_DAY)
-    gauged = dated(identified(precipitation)).groupBy(*STATION_DAY)
-    return hot.agg(F.max("temp_c").alias("max_temp_c")).join(
-        gauged.agg(F.max(finite_or_null("precip_mm")).alias("max_precip_mm")), list(STATION_DAY)
-    )
+
+    def largest_per_day(readings: DataFrame, value: str) -> DataFrame:
+        return dated(identified(readings)).groupBy(*STATION_DAY).agg(F.max(finite_or_null(value)).alias(f"max_{value}"))
+
+    hot, gauged = largest_per_day(inside(temperatures, hot_band), "temp_c"), largest_per_day(precipitation, "precip_mm")
+    # The aggregates are partitioned alike, so merging moves nothing. Well-compressed files would invite a broadcast.
+    return hot.join(gauged.hint("merge"), list(STATION_DAY))
 
 
 def hot_day_precip(

@@ -123,7 +123,8 @@ class PartitionedTable(_VersionedTable):
 class KeyedTable(_VersionedTable):
     """A table with one row per key. An upsert writes only its own rows, and readers take each key's newest row.
 
-    Once more than ``max_upserts`` have piled up, they are folded into a new copy of the whole table.
+    Once more than ``max_upserts`` have piled up, they are folded into a new copy of the whole table. That copy is
+    sorted, so a filter on the first key skips most of it.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], max_upserts: int = 16):
@@ -148,5 +149,5 @@ class KeyedTable(_VersionedTable):
         """Insert or update ``rows``, which have distinct keys, and return them as stored."""
         number = self._commit(rows.select(*self._columns).write, is_whole_table=False)
         if sum(not version.is_whole_table for version in self._versions()) > self._max_upserts:
-            self.replace_all(self.read())
+            self.replace_all(self.read().orderBy(*self.keys))
         return self._read(number).select(*self._columns)

@@ -20,7 +20,7 @@ class DailyTemperature(StreamJob):
     SCHEMA = (
         "station_id bigint, obs_date date, n_readings bigint, min_temp_c double, max_temp_c double, mean_temp_c double"
     )
-    KEYS = STATION_DAY
+    KEYS = ("obs_date", "station_id")
 
     def start(self, deliveries: DataFrame) -> StreamingQuery:
         newest_value = F.max_by(finite_or_null("temp_c"), "message_id").alias("temp_c")
