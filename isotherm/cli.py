@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from dataclasses import astuple
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from isotherm.errors import RejectedInputError
@@ -58,7 +59,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         options.action(start_session(f"isotherm {options.command}", options.cores), options)
     except _UsageError as error:
         parser.error(str(error))
-    except (FileExistsError, RejectedInputError) as error:
+    except (AnalysisException, FileExistsError, RejectedInputError) as error:
         print(f"isotherm: {error}", file=sys.stderr)
         return 1
     return 0
@@ -77,7 +78,7 @@ def _run_plan(spark: SparkSession, options: argparse.Namespace) -> None:
     elif options.text:
         write_single_file(result, options.text)
     else:
-        result.show(truncate=False)
+        result.show(options.show, truncate=False)
 
 
 def _run_positional_reports(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -139,6 +140,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", metavar="PATH", help="where a plan that writes tables, files or a model keeps them")
     run.add_argument("--strict", action="store_true", help="fail on input that the plan would set aside")
     result = run.add_mutually_exclusive_group()
+    result.add_argument("--show", type=int, default=30, metavar="ROWS", help="print this many rows (default: 30)")
     result.add_argument("--parquet", metavar="PATH", help="store the result as Parquet in this new folder")
     result.add_argument("--text", metavar="PATH", help="store the result as one text file in this new folder")
 

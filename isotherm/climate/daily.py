@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from isotherm.functions.calendar import HOUR_SECONDS, day_of_moment, year_of
 from isotherm.operators.readings import above, at_moments, dated, identified, measured, station_readings
 from isotherm.operators.summaries import STATION_DAY, daily_totals, runs_of_days, settled
-from isotherm.operators.timeline import block_order, in_blocks
+from isotherm.operators.timeline import block_order, in_blocks, on_days_around
 
 # The customary limits of a frost day, a summer day and a wet day.
 FROST_C = 0.0
@@ -83,8 +83,8 @@ def precipitation_by_phase(temperatures: DataFrame, precipitation: DataFrame, ma
     merged into one series and the temperature is carried forward, which avoids a range join.
     """
     max_age = max_age_hours * HOUR_SECONDS
-    warmth = at_moments(measured(temperatures)).select("station_id", "moment", "temp_c")
     water = at_moments(above(precipitation, 0.0, "precip_mm")).select("station_id", "moment", "precip_mm")
+    warmth = on_days_around(at_moments(measured(temperatures)), water, look_back=max_age, look_ahead=0)
     series = (
         warmth.unionByName(water, allowMissingColumns=True)
         .groupBy("station_id", "moment")

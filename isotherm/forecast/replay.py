@@ -21,8 +21,8 @@ def daily_series(
 ) -> DataFrame:
     """``sum_c`` and ``product_c`` for the place and hours of ``target`` on each ``target_date`` in ``days``."""
     stations = located(register).select("station_id", bandwidths.distance_kernel(target.distance()).alias("k_dist"))
-    history = weigh(tally(folded_history(temperatures, stations, days)), F.col("k_dist"))
-    by_clock = timed(pool(history, "obs_date", clock_column(history)))
+    history = folded_history(temperatures, stations, days)
+    by_clock = timed(tally(history, [F.col("k_dist")], "obs_date", clock_column(history)))
     by_hour = pool(weigh_hours(by_clock, target, bandwidths), "obs_date", "target_hour")
     weighted = weigh(for_later_days(by_hour, days), bandwidths.season_kernel(F.col("target_date")))
 

@@ -48,10 +48,10 @@ def _profiles_per_day(temperatures: DataFrame, targets: DataFrame, bandwidths: B
     """One season-weighted tally per station, time of day and requested day. The calendar bounds the list of days."""
     requested_days = targets.agg(F.collect_set("target_date")).scalar()
     history = (
-        tally(station_readings(temperatures))
+        station_readings(temperatures)
         .withColumn("requested_days", requested_days)
         .withColumn("target_date", F.explode("requested_days"))
         .where(F.col("obs_date") < F.col("target_date"))
     )
-    weighted = weigh(history, bandwidths.season_kernel(F.col("target_date")))
-    return timed(pool(weighted, "station_id", clock_column(temperatures), "target_date"))
+    k_date = bandwidths.season_kernel(F.col("target_date"))
+    return timed(tally(history, [k_date], "station_id", clock_column(temperatures), "target_date"))

@@ -7,6 +7,8 @@ one kernel, sums away the column that only that kernel needed, and goes on with
 and the readings are scanned once for all hours and both weightings.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,10 +19,13 @@ from isotherm.operators.readings import clock_column, dated, measured, timed
 SUMS = ("n", "total", "sum_w", "sum_wt", "product_w", "product_wt")
 
 
-def tally(readings: DataFrame) -> DataFrame:
-    """Make each reading a tally to which no kernel has been applied yet."""
-    temperature, zero = F.col("temp_c"), F.lit(0.0)
-    return readings.withColumns(dict(zip(SUMS, (F.lit(1), temperature, zero, zero, F.lit(1.0), temperature))))
+def tally(readings: DataFrame, kernels: Sequence[Column], *keys: str) -> DataFrame:
+    """One tally for the readings that agree in ``keys``, with the first ``kernels`` applied."""
+    names = [f"kernel{number}" for number in range(len(kernels))]
+    added, multiplied = " + ".join(names), " * ".join(names)
+    summands = ("1", "temp_c", added, f"({added}) * temp_c", multiplied, f"({multiplied}) * temp_c")
+    sums = (F.expr(f"sum({summand}) AS {name}") for name, summand in zip(SUMS, summands))
+    return readings.withColumns(dict(zip(names, kernels))).groupBy(*keys).agg(*sums)
 
 
 def weigh(tallies: DataFrame, kernel: Column) -> DataFrame:
@@ -54,10 +59,6 @@ def estimates() -> list[Column]:
     return [F.try_divide("sum_wt", "sum_w").alias("sum_c"), F.try_divide("product_wt", "product_w").alias("product_c")]
 
 
-def weigh_season(readings: DataFrame, target: Target, bandwidths: Bandwidths) -> DataFrame:
-    return weigh(tally(readings), bandwidths.season_kernel(date_literal(target.day)))
-
-
 def weigh_hours(tallies: DataFrame, target: Target, bandwidths: Bandwidths) -> DataFrame:
     """Repeat each tally for every ``target_hour`` and apply the time-of-day kernel."""
     return weigh(tallies.select("*", target.each_hour()), bandwidths.clock_kernel(F.col("target_hour")))
@@ -68,5 +69,6 @@ def station_profiles(temperatures: DataFrame, target: Target, bandwidths: Bandwi
 
     This needs no join, and leaves at most 86,400 rows of even the busiest station.
     """
-    history = weigh_season(dated(measured(temperatures), target.history), target, bandwidths)
-    return timed(pool(history, "station_id", clock_column(history)))
+    history = dated(measured(temperatures), target.history)
+    k_date = bandwidths.season_kernel(date_literal(target.day))
+    return timed(tally(history, [k_date], "station_id", clock_column(history)))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from isotherm.errors import RejectedInputError
 from isotherm.forecast.point import PointForecast, forecast_from_profiles
 from isotherm.forecast.settings import DEFAULT_BANDWIDTHS, DEFAULT_TARGET, Bandwidths, Target
-from isotherm.forecast.tallies import pool, weigh_season
+from isotherm.forecast.tallies import tally
 from isotherm.functions.calendar import date_literal
 from isotherm.sinks.folders import publishing
 from isotherm.sinks.text import write_single_file
@@ -45,8 +45,9 @@ def forecast_from_files(
         readings = files.read_temperatures(spark, temperature_files).withColumn(
             "malformed", F.expr("station_id IS NULL OR obs_date IS NULL OR obs_sec IS NULL OR temp_c IS NULL")
         )
-        wanted = readings.where(F.col("malformed") | (F.col("obs_date") < date_literal(target.day)))
-        profiles = checkpoint(pool(weigh_season(wanted, target, bandwidths), "station_id", "obs_sec", "malformed"))
+        day = date_literal(target.day)
+        wanted = readings.where(F.col("malformed") | (F.col("obs_date") < day))
+        profiles = checkpoint(tally(wanted, [bandwidths.season_kernel(day)], "station_id", "obs_sec", "malformed"))
         n_malformed = profiles.where("malformed").agg(F.sum("n")).first()[0] or 0
         if n_malformed:
             if strict:

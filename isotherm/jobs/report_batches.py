@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from isotherm.jobs.parallel import run_together
 from isotherm.reports import heat_and_rain, precipitation, temperature
-from isotherm.sinks.folders import refuse_existing
+from isotherm.sinks.folders import publishing, refuse_existing
 from isotherm.sinks.text import read_report, write_single_file
 from isotherm.sources import files, layouts
 from isotherm.workspace import shared_table
@@ -109,6 +109,7 @@ def _usable_readings(spark: SparkSession, path: str, value: str) -> tuple[DataFr
 
 
 def _write_all(spark: SparkSession, reports: Mapping[str, DataFrame], output: str) -> dict[str, DataFrame]:
-    """Write the reports side by side, and return readers of the written files."""
-    run_together(spark, (partial(write_single_file, report, f"{output}/{name}") for name, report in reports.items()))
+    """Write the reports side by side, publish all or none, and return readers of the written files."""
+    with publishing(spark, output) as staged:
+        run_together(spark, (partial(write_single_file, reports[name], f"{staged}/{name}") for name in reports))
     return {name: read_report(spark, f"{output}/{name}", report.schema) for name, report in reports.items()}

@@ -4,10 +4,25 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from isotherm.functions.calendar import DAY_SECONDS
+from isotherm.operators.joins import lookup_join
+from isotherm.workspace import checkpoint
 
 BLOCK_SECONDS = 32 * DAY_SECONDS
 
 
+def on_days_around(readings: DataFrame, anchors: DataFrame, look_back: int, look_ahead: int) -> DataFrame:
+    """Of ``readings``, the station-days that reach within those seconds before or after a ``moment`` of ``anchors``.
+
+    Where only a few moments need their neighbours, this spares the other readings being grouped and sorted. Days are
+    matched by fingerprint, and a collision merely keeps a day too many.
+    """
+    first, last = (F.floor(edge / DAY_SECONDS) for edge in (F.col("moment") - look_back, F.col("moment") + look_ahead))
+    days = anchors.select("station_id", F.explode(F.sequence(first, last)).alias("day_no"))
+    wanted = checkpoint(days.select(F.xxhash64("station_id", "day_no").alias("day_key")).distinct())
+    keyed = readings.withColumn("day_key", F.xxhash64("station_id", F.unix_date("obs_date").cast("bigint")))
+    return lookup_join(keyed, wanted, ["day_key"], "left_semi").drop("day_key")
+
+
 def in_blocks(series: DataFrame, look_back: int, look_ahead: int) -> DataFrame:
     """Cut series with one row per ``station_id`` and ``moment`` into overlapping blocks of time.
 

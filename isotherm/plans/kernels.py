@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from isotherm.forecast.explain import reading_weights
 from isotherm.forecast.settings import DEFAULT_BANDWIDTHS, DEFAULT_TARGET
-from isotherm.forecast.tallies import pool, weigh_season
+from isotherm.forecast.tallies import tally
 from isotherm.functions.calendar import HOUR_SECONDS, clock_gap, date_literal, season_gap
 from isotherm.operators.readings import station_readings, timed
 from isotherm.operators.stations import coordinates, located
@@ -62,7 +62,8 @@ SEASON_WEIGHTS_SQL = f"SELECT *, {sql.K_DATE} AS k_date FROM ({SEASON_GAPS_SQL})
 
 def seasonal_station_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each station usually measures at the target's time of year: its mean weighted by the season kernel."""
-    tallies = pool(weigh_season(_past(spark, data_dir), DEFAULT_TARGET, DEFAULT_BANDWIDTHS), "station_id")
+    kernel = DEFAULT_BANDWIDTHS.season_kernel(date_literal(DEFAULT_TARGET.day))
+    tallies = tally(_past(spark, data_dir), [kernel], "station_id")
     return tallies.select("station_id", F.try_divide("product_wt", "product_w").alias("mean_temp_c"))
 
 

@@ -7,7 +7,7 @@ from isotherm.functions.calendar import HOUR_SECONDS, date_and_time
 from isotherm.functions.fields import finite_or_null
 from isotherm.operators.readings import at_moments, measured
 from isotherm.operators.summaries import settled
-from isotherm.operators.timeline import block_order, in_blocks
+from isotherm.operators.timeline import block_order, in_blocks, on_days_around
 
 
 def temperature_spikes(temperatures: DataFrame, jump_c: float = 8.0, reach_hours: int = 12) -> DataFrame:
@@ -39,8 +39,9 @@ def fill_missing_temperatures(temperatures: DataFrame, reach_hours: int = 24) ->
     It is null unless both lie within ``reach_hours``. A moment measured several times counts with its mean.
     """
     reach = reach_hours * HOUR_SECONDS
-    mean = F.avg(finite_or_null("temp_c")).alias("temp_c")
-    series = at_moments(temperatures).groupBy("station_id", "moment").agg(mean)
+    readings = temperatures.withColumn("temp_c", finite_or_null("temp_c"))
+    nearby = on_days_around(at_moments(readings), at_moments(readings.where(F.isnull("temp_c"))), reach, reach)
+    series = nearby.groupBy("station_id", "moment").agg(F.avg("temp_c").alias("temp_c"))
 
     # Looking back through the reversed series is linear, whereas a frame that is open ahead is rescanned per row.
     measurement = F.last(F.when(F.isnotnull("temp_c"), F.struct("moment", "temp_c")), ignorenulls=True)

@@ -7,7 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from isotherm.forecast.explain import station_kernels
 from isotherm.forecast.point import hourly_forecast
 from isotherm.forecast.settings import DEFAULT_BANDWIDTHS, DEFAULT_TARGET, Bandwidths, Target
-from isotherm.forecast.tallies import pool, weigh, weigh_season
+from isotherm.forecast.tallies import tally
+from isotherm.functions.calendar import date_literal
 from isotherm.operators.joins import lookup_join
 from isotherm.operators.readings import station_readings, timed
 from isotherm.sources.literal import small_table
@@ -34,7 +35,7 @@ class ForecastRefresh(StreamJob):
     ) -> StreamingQuery:
         stations = checkpoint(station_kernels(register, target, bandwidths).dropna())
         history = lookup_join(timed(station_readings(temperatures, period=target.history)), stations, ["station_id"])
-        clock = pool(weigh(weigh_season(history, target, bandwidths), F.col("k_dist")), "obs_sec")
+        clock = tally(history, [bandwidths.season_kernel(date_literal(target.day)), F.col("k_dist")], "obs_sec")
 
         def publish(tallies: DataFrame) -> None:
             self.table.replace_all(hourly_forecast(tallies, target, bandwidths))

@@ -35,6 +35,12 @@ def test_run_stores_a_result_but_never_over_another(run, tmp_path):
     assert "already exists" in printed
 
 
+def test_a_missing_table_is_named(run):
+    code, printed = run("run yearly_extremes --data {tmp}/nowhere")
+    assert code == 1
+    assert "nowhere/temperature_readings.parquet" in printed
+
+
 @pytest.mark.parametrize(
     "line",
     [

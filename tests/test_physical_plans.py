@@ -28,7 +28,7 @@ def temperature_scans(plan: str) -> list[str]:
 
 
 @pytest.mark.parametrize("name", SINGLE_SCAN)
-def test_temperatures_are_scanned_once_without_python_or_nested_loops(spark, sample_dir, name):
+def test_returned_plan_has_one_temperature_scan_and_no_python_or_nested_loops(spark, sample_dir, name):
     plan = physical_plan(PLANS[name](spark, sample_dir))
     assert len(temperature_scans(plan)) == 1
     assert not any(operator in plan for operator in ("Python", "InArrow", "InPandas", "NestedLoop", "Cartesian"))
