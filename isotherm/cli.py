@@ -18,12 +18,13 @@ from isotherm.functions.calendar import Period
 from isotherm.jobs.climate_questions import Questions, answer_climate_questions
 from isotherm.jobs.forecast_files import forecast_from_files
 from isotherm.jobs.report_batches import RawFiles, run_positional_reports, run_typed_reports
+from isotherm.jobs.validation import validate_lines
 from isotherm.plans.catalog import PLANS
 from isotherm.session import start_session
 from isotherm.sinks.folders import refuse_existing, write_table
 from isotherm.sinks.text import write_single_file
 from isotherm.sources import tables
-from isotherm.sources.files import stream_lines
+from isotherm.sources.files import read_numbered_lines, stream_lines
 from isotherm.streaming import feed, reports
 from isotherm.streaming.base import CATCH_UP_AND_STOP, CONTINUALLY
 from isotherm.streaming.forecast import ForecastRefresh
@@ -67,7 +68,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _run_plan(spark: SparkSession, options: argparse.Namespace) -> None:
     plan = PLANS[options.plan]
-    extras = {name: getattr(options, name) for name in ("output", "strict") if getattr(options, name)}
+    extras = {name: getattr(options, name) for name in ("output", "strict", "year") if name in options}
     for name in extras.keys() - inspect.signature(plan).parameters.keys():
         raise _UsageError(f"{options.plan} does not take --{name}")
     if options.parquet or options.text:
@@ -91,6 +92,12 @@ def _run_typed_reports(spark: SparkSession, options: argparse.Namespace) -> None
     run_typed_reports(spark, inputs, options.output, precipitation_header=options.header).show(truncate=False)
 
 
+def _run_validation(spark: SparkSession, options: argparse.Namespace) -> None:
+    lines = (read_numbered_lines(spark, path) for path in (options.temperatures, options.precipitation))
+    quarantine = validate_lines(*lines, options.output, strict=options.strict)
+    quarantine.groupBy("measure", "reason").count().orderBy("measure", "reason").show()
+
+
 def _run_forecast(spark: SparkSession, options: argparse.Namespace) -> None:
     try:
         target = Target(options.latitude, options.longitude, options.day, tuple(options.hours))
@@ -137,8 +144,10 @@ def _parser() -> argparse.ArgumentParser:
 
     run = command("run", _run_plan, "run a plan on a folder of tables, and show or store its result", "data")
     run.add_argument("plan", choices=PLANS, metavar="PLAN")
-    run.add_argument("--output", metavar="PATH", help="where a plan that writes tables, files or a model keeps them")
-    run.add_argument("--strict", action="store_true", help="fail on input that the plan would set aside")
+    extras = run.add_argument_group("for the plans that take them", argument_default=argparse.SUPPRESS)
+    extras.add_argument("--output", metavar="PATH", help="where the plan keeps the tables, files or model it writes")
+    extras.add_argument("--strict", action="store_true", help="fail on input that the plan would set aside")
+    extras.add_argument("--year", type=int, help="reload only this year")
     result = run.add_mutually_exclusive_group()
     result.add_argument("--show", type=int, default=30, metavar="ROWS", help="print this many rows (default: 30)")
     result.add_argument("--parquet", metavar="PATH", help="store the result as Parquet in this new folder")
@@ -149,6 +158,10 @@ def _parser() -> argparse.ArgumentParser:
     typed = command("typed-reports", _run_typed_reports, "write seven reports from raw files read with types", *raw)
     typed.add_argument("--no-header", dest="header", action="store_false", help="precipitation files have no header")
 
+    summary = "store the good lines of raw files as typed tables, and quarantine the rest"
+    validate = command("validate", _run_validation, summary, "temperatures", "precipitation", "output")
+    validate.add_argument("--strict", action="store_true", help="store no readings if any line is rejected")
+
     forecast = command("forecast", _run_forecast, "forecast from raw files", "temperatures", "stations", "output")
     forecast.add_argument("--latitude", type=float, default=DEFAULT_TARGET.latitude)
     forecast.add_argument("--longitude", type=float, default=DEFAULT_TARGET.longitude)

@@ -31,10 +31,14 @@ class RawFiles:
 
 @dataclass(frozen=True)
 class PositionalBatch:
-    """``summary`` has each ``report``'s ``n_rows`` and the ``total`` of its measures, as a check on the files."""
+    """``summary`` has each ``report``'s ``n_rows`` and the ``total`` of its measures, as a check on the files.
+
+    Per input, ``skipped_lines`` were of no use at all, and ``lines_without_station`` only to network-wide reports.
+    """
 
     summary: DataFrame
     skipped_lines: dict[str, int]
+    lines_without_station: dict[str, int]
 
 
 def run_positional_reports(spark: SparkSession, inputs: RawFiles, output: str) -> PositionalBatch:
@@ -44,8 +48,8 @@ def run_positional_reports(spark: SparkSession, inputs: RawFiles, output: str) -
     and counted, which also disposes of headers.
     """
     refuse_existing(spark, output)
-    warmth, warmth_skipped = _usable_readings(spark, inputs.temperatures, "temp_c")
-    water, water_skipped = _usable_readings(spark, inputs.precipitation, "precip_mm")
+    warmth, warmth_counts = _usable_readings(spark, inputs.temperatures, "temp_c")
+    water, water_counts = _usable_readings(spark, inputs.precipitation, "precip_mm")
     region = layouts.parse_lines(files.read_lines(spark, inputs.region), layouts.STATION_IDS)
     with shared_table(warmth) as warmth, shared_table(water) as water:
         reports = {
@@ -56,13 +60,12 @@ def run_positional_reports(spark: SparkSession, inputs: RawFiles, output: str) -
             "region_precip": precipitation.region_station_precip_by_label(water, region),
         }
         written = _write_all(spark, reports, output)
-    skipped = {
-        "temperatures": warmth_skipped.get["lines"],
-        "precipitation": water_skipped.get["lines"],
-        "region": region.where(F.isnull("station_id")).count(),
-    }
-    logger.log(logging.WARNING if any(skipped.values()) else logging.INFO, "skipped lines: %s", skipped)
-    return PositionalBatch(summarise(written), skipped)
+    counts = {"temperatures": warmth_counts.get, "precipitation": water_counts.get}
+    skipped, no_station = ({name: counts[name][kind] for name in counts} for kind in ("skipped", "no_station"))
+    skipped["region"] = region.where(F.isnull("station_id")).count()
+    if any([*skipped.values(), *no_station.values()]):
+        logger.warning("skipped lines: %s; further lines without a station: %s", skipped, no_station)
+    return PositionalBatch(summarise(written), skipped, no_station)
 
 
 def run_typed_reports(
@@ -104,8 +107,9 @@ def _usable_readings(spark: SparkSession, path: str, value: str) -> tuple[DataFr
     """The lines with a date label and a value; the others are counted in the same pass."""
     readings = layouts.parse_lines(files.read_lines(spark, path), layouts.labelled_readings(value))
     is_usable = F.isnotnull("obs_date") & F.isnotnull(value)
-    skipped = Observation()
-    return readings.observe(skipped, F.count_if(~is_usable).alias("lines")).where(is_usable), skipped
+    counts = Observation()
+    skipped, no_station = F.count_if(~is_usable), F.count_if(is_usable & F.isnull("station_id"))
+    return readings.observe(counts, skipped.alias("skipped"), no_station.alias("no_station")).where(is_usable), counts
 
 
 def _write_all(spark: SparkSession, reports: Mapping[str, DataFrame], output: str) -> dict[str, DataFrame]:

@@ -84,10 +84,16 @@ FROM {sql.TEMPERATURES} JOIN {sql.COORDINATES} USING (station_id) WHERE obs_date
 """
 
 
-def archive_readings_by_year(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Store both archives as one typed table by measure and year, and list what that table holds."""
+def archive_readings_by_year(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, year: int | None = None
+) -> DataFrame:
+    """Store both archives as one typed table by measure and year, or reload one ``year``, and list what it holds."""
     archive = ReadingArchive(spark, output or new_folder(spark, "archive"))
-    archive.load(tables.temperatures(spark, data_dir), tables.precipitation(spark, data_dir))
+    readings = tables.temperatures(spark, data_dir), tables.precipitation(spark, data_dir)
+    if year is None:
+        archive.load(*readings)
+    else:
+        archive.reload_year(*readings, year)
     return archive.contents()
 
 

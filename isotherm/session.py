@@ -1,6 +1,6 @@
 """A Spark session for the command line and for single-machine runs.
 
-The library works with any session; these settings only save time.
+The library works with any session; these settings only save time and space.
 """
 
 from collections.abc import Mapping
@@ -12,6 +12,8 @@ _EVERYWHERE = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A batch of reports or an iterative job generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Lets Spark drop the checkpoints of an iterative job once no table refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 _ON_ONE_MACHINE = {
     "spark.ui.enabled": "false",

@@ -61,6 +61,19 @@ def test_report_batches(run, tmp_path, command, n_reports):
     assert len(data_files(tmp_path / "out")) == n_reports
 
 
+def test_validation(run):
+    line = "validate --temperatures {tmp}/t.csv --precipitation {tmp}/s.csv --output {tmp}/out"
+    code, printed = run(line)
+    assert code == 0
+    assert "|precipitation|bad_date|    3|" in printed
+    assert run(line + "-strict --strict")[0] == 1
+
+
+def test_one_year_of_the_archive_can_be_loaded(run, tmp_path):
+    run("run archive_readings_by_year --data {data} --output {tmp}/archive --year 1992 --text {tmp}/out")
+    assert (tmp_path / "out/report.csv").read_text() == "precipitation;1992;1;1;1992-12-31;1992-12-31;5.0;5.0\n"
+
+
 def test_forecast(run, tmp_path):
     run("forecast --temperatures {tmp}/t.csv --stations {tmp}/s.csv --output {tmp}/out --day 1950-01-01 --hours 12")
     hour, degrees = (tmp_path / "out/product/report.csv").read_text().split(";")

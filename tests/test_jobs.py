@@ -67,6 +67,13 @@ def test_positional_batch(spark, raw, tmp_path):
     assert extremes == sorted(extremes, reverse=True)
 
 
+def test_a_line_without_a_station_counts_only_in_network_wide_reports(spark, raw, tmp_path):
+    readings = write_files(tmp_path / "nameless", a=["S1;2013-02-30;noon;26"])
+    batch = run_positional_reports(spark, RawFiles(readings, readings, raw.region), str(tmp_path / "out"))
+    assert batch.lines_without_station == {"temperatures": 1, "precipitation": 1}
+    assert_same_rows(batch.summary.where("n_rows > 0"), [("extremes", 2, 52.0), ("warm_counts", 1, 1.0)])
+
+
 def test_typed_batch(spark, raw, tmp_path):
     summary = run_typed_reports(spark, raw, str(tmp_path / "out")).collect()
     assert len(summary) == len(data_files(tmp_path / "out")) == 7
