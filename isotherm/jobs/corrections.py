@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isotherm.functions import fields
-from isotherm.operators.deliveries import apply_messages, latest_messages, not_yet_applied
-from isotherm.operators.joins import lookup_join
+from isotherm.operators.deliveries import READING_KEY, apply_messages, latest_messages, not_yet_applied
+from isotherm.operators.joins import fits_broadcast
 from isotherm.operators.readings import key_fault, labelled
 from isotherm.operators.summaries import monthly_means
 from isotherm.sinks.tables import KeyedTable, PartitionedTable
@@ -47,7 +47,8 @@ class TemperatureStore:
         years = [row.year for row in messages.select("year").distinct().collect()]
         if years:
             merged = apply_messages(stored.where(F.col("year").isin(years)), self.readings.balanced(messages))
-            self.readings.replace_partitions(merged, [(year,) for year in years], balance=False)
+            is_shuffled = not fits_broadcast(messages.select(*READING_KEY))
+            self.readings.replace_partitions(merged, [(year,) for year in years], balance=is_shuffled)
 
     def read(self) -> DataFrame:
         """All readings; ``message_id`` is null for those that no delivery has touched."""
@@ -72,9 +73,11 @@ class MonthlyMeansStore:
         """
         messages = checkpoint(latest_messages(deliveries))
         affected = checkpoint(labelled(messages).select(*_STATION_MONTH, "year_month").distinct())
-        by_label = temperatures.withColumn("year_month", F.substring("obs_date", 1, 7))
-        concerned = lookup_join(by_label, affected, ["station_id", "year_month"], "left_semi").drop("year_month")
-        new = monthly_means(apply_messages(concerned, not_yet_applied(messages, concerned)))
+        # Leaving out the other months saves work only as long as it costs no shuffle of the archive.
+        if fits_broadcast(affected):
+            by_label = temperatures.withColumn("year_month", F.substring("obs_date", 1, 7))
+            temperatures = by_label.join(F.broadcast(affected), ["station_id", "year_month"], "left_semi")
+        new = monthly_means(apply_messages(temperatures, not_yet_applied(messages, temperatures)))
 
         changes = checkpoint(
             affected.drop("year_month")

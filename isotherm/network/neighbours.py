@@ -14,35 +14,38 @@ _AXES = ("x", "y", "z")
 _CELL = ["edge_km", "cell_x", "cell_y", "cell_z"]
 # Distances that agree to the millimetre tie, so a search must look that much further.
 _TIE_KM = 2e-6
+# A spot with its neighbours this close may tie with any number of others.
+_CROWDED_KM = 2e-6
+# Positions are no more exact than this in floating point.
+_PRECISION_KM = 1e-11
 
 
 def nearest_stations(register: DataFrame, count: int = 3) -> DataFrame:
     """Each station's ``count`` nearest other stations; among those equally far to the millimetre, the lowest ids.
 
     Stations on one spot search once. A spot first learns a radius that surely holds enough neighbours, then looks
-    into the few cells around it of a grid sized to that radius. Crowded places thus use fine grids and lonely ones
-    coarse grids, and the number of compared pairs grows in step with the register. Only different spots that lie
-    within two millimetres of each other, and so tie, are all compared.
+    into the few cells around it of a grid sized to that radius. Dense places thus use fine grids and lonely ones
+    coarse grids, and the number of compared pairs grows in step with the register however the stations cluster.
     """
+    wanted = count + 1
     stations = checkpoint(on_globe(register))
     # Of the stations on one spot, only the first few can be anyone's neighbours.
-    contenders = checkpoint(
-        stations.withColumn("place", F.row_number().over(Window.partitionBy(*_SPOT).orderBy("station_id")))
-        .where(F.col("place") <= count + 1)
-        .withColumns(position_km(F.col("latitude"), F.col("longitude")))
-    )
-    closest = checkpoint(_closest_to_spots(checkpoint(_searches(contenders, count)), contenders, count + 1))
-    return (
-        lookup_join(stations, closest, _SPOT)
-        .where("neighbour_id <> station_id")
-        .withColumn("rank_no", F.row_number().over(Window.partitionBy("station_id").orderBy("place")))
-        .where(F.col("rank_no") <= count)
-        .select("station_id", "rank_no", "neighbour_id", "distance_km")
-    )
+    contenders = _first(stations, wanted, _SPOT, "station_id").drop("place")
+    contenders = checkpoint(contenders.withColumns(position_km(F.col("latitude"), F.col("longitude"))))
+    others = contenders.toDF(*(f"other_{name}" for name in contenders.columns))
+
+    searches = checkpoint(_searches(contenders, count))
+    closest = _closest_within_radius(searches.where("NOT crowded"), others, wanted)
+    if not searches.where("crowded").isEmpty():
+        closest = closest.unionByName(_closest_in_crowds(searches.where("crowded"), others, wanted))
+
+    candidates = lookup_join(stations, checkpoint(closest), _SPOT).where("neighbour_id <> station_id")
+    ranked = _first(candidates, count, ["station_id"], "place")
+    return ranked.select("station_id", F.col("place").alias("rank_no"), "neighbour_id", "distance_km")
 
 
 def _searches(contenders: DataFrame, count: int) -> DataFrame:
-    """Per spot, a straight-line ``radius`` that holds ``count`` more stations, and the ``edge_km`` of its grid.
+    """Per spot, a straight-line ``radius`` that holds ``count`` more stations, and whether it is ``crowded``.
 
     Any ``count`` other spots give such a radius. Those next to it on a Z-order curve give a tight one.
     """
@@ -51,38 +54,84 @@ def _searches(contenders: DataFrame, count: int) -> DataFrame:
     along = Window.partitionBy("stretch").orderBy("curve", *_SPOT)
     nearby = F.array(*(F.lead(F.struct(*_AXES), step).over(along) for step in range(-count, count + 1) if step))
     gaps = F.array_sort(F.transform("nearby", lambda other: _straight_km(*(other[axis] for axis in _AXES))))
-    reach = F.when(F.col("n") > count, 0.0).otherwise(F.coalesce(gaps[count - 1], F.lit(2 * EARTH_RADIUS_KM)))
     return (
         stretches.withColumn("nearby", nearby)
-        .select(*_SPOT, *_AXES, (reach + _TIE_KM).alias("radius"))
-        .withColumn("edge_km", F.expr("pow(2, ceil(log2(2 * radius)))"))
+        .withColumn("reach", F.coalesce(gaps[count - 1], F.lit(2 * EARTH_RADIUS_KM)))
+        .withColumn("radius", F.when(F.col("n") > count, 0.0).otherwise(F.col("reach")) + _TIE_KM)
+        .select(*_SPOT, *_AXES, "radius", (F.col("reach") < _CROWDED_KM).alias("crowded"))
     )
 
 
-def _closest_to_spots(searches: DataFrame, contenders: DataFrame, count: int) -> DataFrame:
-    """The ``count`` stations closest to each spot, its own included, numbered by ``place``."""
-    probes = searches
-    for axis in _AXES:
-        cells = f"sequence(floor(({axis} - radius) / edge_km), floor(({axis} + radius) / edge_km))"
-        probes = probes.withColumn(f"cell_{axis}", F.explode(F.expr(cells)))
-
+def _closest_within_radius(searches: DataFrame, others: DataFrame, count: int) -> DataFrame:
+    """The ``count`` stations closest to each spot, its own included, from all that its radius holds."""
+    searches = searches.withColumn("edge_km", F.expr("pow(2, ceil(log2(2 * radius)))"))
     # Powers of two from millimetres to the size of the globe: fewer than forty grids.
     grids = searches.agg(F.collect_set("edge_km")).scalar()
-    others = (
-        contenders.select(*(F.col(name).alias(f"other_{name}") for name in ("station_id", *_SPOT, *_AXES)))
-        .withColumn("edge_km", grids)
-        .withColumn("edge_km", F.explode("edge_km"))
-        .withColumns({f"cell_{axis}": F.expr(f"floor(other_{axis} / edge_km)") for axis in _AXES})
-    )
+    in_every_grid = others.withColumn("edge_km", grids).withColumn("edge_km", F.explode("edge_km"))
+    met = lookup_join(_in_cells(in_every_grid), _cells_in_reach(searches), _CELL)
+    is_within = _straight_km(*(F.col(f"other_{axis}") for axis in _AXES)) <= F.col("radius")
+    return _closest(_distances(met.where(is_within)), count)
+
+
+def _closest_in_crowds(searches: DataFrame, others: DataFrame, count: int) -> DataFrame:
+    """The same for spots whose radius may hold any number of ties, by branch and bound.
+
+    A spot meets only the lowest ids of each cell. The rest have higher ids and are no nearer than the cell itself,
+    so only a cell for which that still beats the spot's last place is halved along every axis and visited again.
+    """
+    edge_km = 2 * (_CROWDED_KM + _TIE_KM)
+    visits, best = _cells_in_reach(searches.withColumn("edge_km", F.lit(edge_km))), None
+    while edge_km > _PRECISION_KM and not visits.isEmpty():
+        others = _in_cells(others.withColumn("edge_km", F.lit(edge_km)))
+        others = checkpoint(lookup_join(others, visits.select(*_CELL).distinct(), _CELL, "left_semi"))
+        met = lookup_join(visits, _first(others, count + 1, _CELL, "other_station_id"), _CELL)
+        found = _distances(met) if best is None else _distances(met).unionByName(best.drop("place")).distinct()
+        best = checkpoint(_closest(found, count))
+
+        last_place = F.struct(settled(F.col("distance_km")).alias("km"), F.col("neighbour_id").alias("id"))
+        to_beat = best.where(F.col("place") == count).select(*_SPOT, last_place.alias("to_beat"))
+        at_best = F.struct(settled(_km_to_cell() - _PRECISION_KM).alias("km"), F.col("other_station_id").alias("id"))
+        fuller = met.where(F.col("place") > count).join(to_beat, _SPOT, "left")
+        unsettled = fuller.where(F.isnull("to_beat") | (at_best < F.col("to_beat")))
+        visits, edge_km = _halves(checkpoint(unsettled.select(*_SPOT, *_AXES, *_CELL))), edge_km / 2
+    return best
+
+
+def _first(rows: DataFrame, count: int, keys: list[str], *order: Column | str) -> DataFrame:
+    """Each group's first ``count`` rows, numbered by ``place``. Spark trims every input partition before shuffling."""
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("place", place).where(F.col("place") <= count)
+
+
+def _distances(met: DataFrame) -> DataFrame:
     km = distance_km(*map(F.col, (*_SPOT, "other_latitude", "other_longitude")))
-    closest_first = Window.partitionBy(*_SPOT).orderBy(settled(F.col("distance_km")), "neighbour_id")
-    return (
-        lookup_join(others, probes, _CELL)
-        .where(_straight_km(*(F.col(f"other_{axis}") for axis in _AXES)) <= F.col("radius"))
-        .select(*_SPOT, F.col("other_station_id").alias("neighbour_id"), km.alias("distance_km"))
-        .withColumn("place", F.row_number().over(closest_first))
-        .where(F.col("place") <= count)
-    )
+    return met.select(*_SPOT, F.col("other_station_id").alias("neighbour_id"), km.alias("distance_km"))
+
+
+def _closest(distances: DataFrame, count: int) -> DataFrame:
+    return _first(distances, count, _SPOT, settled(F.col("distance_km")), "neighbour_id")
+
+
+def _in_cells(others: DataFrame) -> DataFrame:
+    return others.withColumns({f"cell_{axis}": F.expr(f"floor(other_{axis} / edge_km)") for axis in _AXES})
+
+
+def _cells_in_reach(searches: DataFrame) -> DataFrame:
+    for axis in _AXES:
+        cells = f"sequence(floor(({axis} - radius) / edge_km), floor(({axis} + radius) / edge_km))"
+        searches = searches.withColumn(f"cell_{axis}", F.explode(F.expr(cells)))
+    return searches
+
+
+def _halves(visits: DataFrame) -> DataFrame:
+    for axis in _AXES:
+        visits = visits.withColumn(f"cell_{axis}", F.expr(f"explode(array(2 * cell_{axis}, 2 * cell_{axis} + 1))"))
+    return visits.withColumn("edge_km", F.col("edge_km") / 2)
+
+
+def _km_to_cell() -> Column:
+    nearest = (f"greatest(cell_{axis} * edge_km, least({axis}, (cell_{axis} + 1) * edge_km))" for axis in _AXES)
+    return _straight_km(*map(F.expr, nearest))
 
 
 def _straight_km(x: Column, y: Column, z: Column) -> Column:
@@ -91,6 +140,11 @@ def _straight_km(x: Column, y: Column, z: Column) -> Column:
 
 
 def _z_order() -> Column:
-    """Both coordinates in 30 bits each, interleaved. Reading binary digits in base 4 puts a gap after each."""
-    north, east = (F.conv(F.bin(F.floor((F.col(name) + 180) * 2**21)), 4, 10).cast("bigint") for name in _SPOT)
-    return north * 2 + east
+    """Both coordinates' bits interleaved, 30 of each to a word. Binary digits read in base 4 get a gap after each."""
+
+    def word(bits_after_point: int) -> Column:
+        digits = (F.bin(F.floor((F.col(name) + 180) * 2**bits_after_point) % 2**30) for name in _SPOT)
+        north, east = (F.conv(binary, 4, 10).cast("bigint") for binary in digits)
+        return north * 2 + east
+
+    return F.struct(word(21).alias("high"), word(51).alias("low"))

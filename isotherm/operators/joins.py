@@ -31,14 +31,18 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
-    limit = int(facts.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_BROADCAST_LIMIT_BYTES)))
-    if size_in_bytes(lookup) <= limit:
+    if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(keys), how)
     if how in ("left_semi", "left_anti"):
         lookup = lookup.select(*keys).distinct()
     return _salted_join(facts, lookup, list(keys), how)
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_BROADCAST_LIMIT_BYTES)))
+    return size_in_bytes(table) <= limit
+
+
 def size_in_bytes(table: DataFrame) -> int:
     """The uncompressed size of a table of flat columns, measured from its rows."""
     columns = table.schema.fields

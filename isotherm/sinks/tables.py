@@ -129,7 +129,7 @@ class KeyedTable(_VersionedTable):
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], max_upserts: int = 16):
         super().__init__(spark, path, schema)
-        self.keys, self._max_upserts = list(keys), max_upserts
+        self._keys, self._max_upserts = list(keys), max_upserts
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those that agree with a row of ``matching``, which has some of the keys."""
@@ -138,8 +138,8 @@ class KeyedTable(_VersionedTable):
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi")
         if len(numbers) > 1:
-            newest = (F.max_by(name, "version").alias(name) for name in self._columns if name not in self.keys)
-            rows = rows.groupBy(*self.keys).agg(*newest)
+            newest = (F.max_by(name, "version").alias(name) for name in self._columns if name not in self._keys)
+            rows = rows.groupBy(*self._keys).agg(*newest)
         return rows.select(*self._columns)
 
     def replace_all(self, rows: DataFrame) -> None:
@@ -149,5 +149,5 @@ class KeyedTable(_VersionedTable):
         """Insert or update ``rows``, which have distinct keys, and return them as stored."""
         number = self._commit(rows.select(*self._columns).write, is_whole_table=False)
         if sum(not version.is_whole_table for version in self._versions()) > self._max_upserts:
-            self.replace_all(self.read().orderBy(*self.keys))
+            self.replace_all(self.read().orderBy(*self._keys))
         return self._read(number).select(*self._columns)

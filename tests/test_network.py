@@ -72,6 +72,12 @@ def test_sites_are_those_of_an_exhaustive_search(spark, geography_dir):
     assert_matches_sql(sites, network.COLOCATED_STATION_GROUPS_SQL, geography_dir)
 
 
+def test_ties_are_found_where_the_lowest_ids_lie_at_the_edge_of_every_millimetre(spark, tmp_path):
+    places = [(station, 58.5 + station * 1e-8 * KM, 15.0) for station in range(600)]
+    data_dir = write_network(tmp_path, stations=register_rows(places))
+    assert_matches_sql(network.nearest_stations(spark, data_dir), network.NEAREST_STATIONS_SQL, data_dir)
+
+
 def test_number_of_neighbours_and_link_length_are_parameters(spark):
     stations = register(spark, [(1, 0.0, 0.0), (2, 4 * KM, 0.0), (3, 10 * KM, 0.0)])
     assert_same_rows(nearest_stations(stations, 1), [(1, 1, 2, 4.0), (2, 1, 1, 4.0), (3, 1, 2, 6.0)], tolerance=1e-3)
