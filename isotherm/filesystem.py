@@ -53,23 +53,20 @@ class FileSystem:
             return bytes(stream.readAllBytes()).decode()
 
     def concatenate(self, parts: Sequence[str], target: str) -> None:
-        """Turn freshly written ``parts`` into the one file ``target``, in order.
+        """Join ``parts`` in order into the new file ``target``. They lie in one temporary folder and may be used up.
 
         File systems that can splice files (HDFS) move no data. Others get a byte copy through a fixed buffer.
         """
-        first, *rest = (self._path(part) for part in parts)
-        if rest and not self._fs.hasPathCapability(first, "fs.capability.paths.concat"):
-            with closing(self._fs.create(self._path(target), False)) as output:
-                for part in (first, *rest):
-                    with closing(self._fs.open(part)) as source:
-                        self._hadoop.io.IOUtils.copyBytes(source, output, _COPY_BUFFER_BYTES)
+        if len(parts) == 1:
+            self.rename(parts[0], target)
             return
-        if rest:
-            sources = self._gateway.new_array(self._path, len(rest))
-            for position, part in enumerate(rest):
-                sources[position] = part
-            self._fs.concat(first, sources)
-        self.rename(parts[0], target)
+        sources = [part for part in map(self._path, parts) if self._fs.getFileStatus(part).getLen() > 0]
+        joined = self._path(f"{self.parent(parts[0])}/_joined")
+        if sources and self._fs.hasPathCapability(joined, "fs.capability.paths.concat"):
+            self._splice(sources, joined)
+        else:
+            self._copy(sources, joined)
+        self.rename(joined.toString(), target)
 
     @contextmanager
     def temporary_folder(self, parent: str) -> Iterator[str]:
@@ -83,3 +80,16 @@ class FileSystem:
             yield folder
         finally:
             self._fs.delete(self._path(folder), True)
+
+    def _splice(self, sources: list, joined) -> None:
+        # The file starts empty, because some file systems append to it and others replace what it holds.
+        self._fs.create(joined, False).close()
+        array = self._gateway.new_array(self._path, len(sources))
+        array[:] = sources
+        self._fs.concat(joined, array)
+
+    def _copy(self, sources: list, joined) -> None:
+        with closing(self._fs.create(joined, False)) as output:
+            for source in sources:
+                with closing(self._fs.open(source)) as part:
+                    self._hadoop.io.IOUtils.copyBytes(part, output, _COPY_BUFFER_BYTES)

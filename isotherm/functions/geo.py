@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The radius of the sphere on which all distances are measured.
 EARTH_RADIUS_KM = 6367.0
 
 

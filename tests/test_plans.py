@@ -1,5 +1,7 @@
 """Every plan that has a SQL statement returns the same columns, types and rows as DuckDB does for it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from isotherm.plans.catalog import PLANS, statement
@@ -20,11 +22,22 @@ WITH_LOOKUPS = [
 ]
 
 
-@pytest.mark.parametrize("network", ["sample_dir", "awkward_dir", "empty_dir"])
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])
+def comparisons(spark, request):
+    """The finished comparisons of the selected plans. Each leaves most cores idle, so several run at a time."""
+    data_dir = request.getfixturevalue(request.param)
+    selected = {item.callspec.params["name"] for item in request.session.items if "comparisons" in item.fixturenames}
+
+    def compare(plan):
+        assert_matches_sql(plan(spark, data_dir), statement(plan), data_dir)
+
+    with ThreadPoolExecutor(4) as threads:
+        return {name: threads.submit(compare, PLANS[name]) for name in sorted(selected)}
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_plan_matches_its_sql(spark, request, name, network):
-    data_dir = request.getfixturevalue(network)
-    assert_matches_sql(PLANS[name](spark, data_dir), statement(PLANS[name]), data_dir)
+def test_plan_matches_its_sql(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", WITH_LOOKUPS)

@@ -6,12 +6,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from isotherm.filesystem import FileSystem
 from isotherm.sinks.folders import write_table
 from isotherm.sinks.tables import KeyedTable, PartitionedTable
 from isotherm.sinks.text import read_numbered_report, read_report, write_single_file
 from isotherm.sources.literal import small_table
 from isotherm.workspace import CHECKPOINT_SETTING, new_folder, shared_folder, shared_table
-from tests.support import assert_same_rows, data_files, physical_plan, settings, snapshot
+from tests.support import assert_same_rows, data_files, physical_plan, settings, snapshot, write_files
 
 SCHEMA = "key bigint, value string"
 
@@ -33,6 +34,14 @@ def test_single_file_keeps_the_order_of_many_partitions(spark, tmp_path):
     assert [path.name for path in tmp_path.iterdir()] == ["report"]
 
 
+def test_parts_are_spliced_where_the_file_system_can(spark, tmp_path, monkeypatch):
+    files = FileSystem(spark, write_files(tmp_path / "_parts", a=["1"], b=[], c=["2", "3"]))
+    # Without its checksum layer, the local file system offers the same splicing call as HDFS.
+    monkeypatch.setattr(files, "_fs", files._fs.getRawFileSystem())
+    files.concatenate([str(part) for part in data_files(tmp_path / "_parts")], f"{tmp_path}/all.csv")
+    assert [(file.name, file.read_text()) for file in data_files(tmp_path)] == [("all.csv", "1\n2\n3\n")]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, 0.1 + 0.2, " a;b "), (None, 1e-9, None), (2**62, None, "Ö")]])
 def test_a_report_reads_back_exactly(spark, tmp_path, rows):
     report = small_table(spark, rows, "id bigint, number double, name string")
