@@ -7,7 +7,7 @@ from isotherm.functions.geo import EARTH_RADIUS_KM, distance_km, position_km
 from isotherm.operators.joins import lookup_join
 from isotherm.operators.stations import on_globe
 from isotherm.operators.summaries import settled
-from isotherm.workspace import checkpoint
+from isotherm.workspace import carry_over, checkpoint
 
 _SPOT = ["latitude", "longitude"]
 _AXES = ("x", "y", "z")
@@ -93,7 +93,7 @@ def _closest_in_crowds(searches: DataFrame, others: DataFrame, count: int) -> Da
         at_best = F.struct(settled(_km_to_cell() - _PRECISION_KM).alias("km"), F.col("other_station_id").alias("id"))
         fuller = met.where(F.col("place") > count).join(to_beat, _SPOT, "left")
         unsettled = fuller.where(F.isnull("to_beat") | (at_best < F.col("to_beat")))
-        visits, edge_km = _halves(checkpoint(unsettled.select(*_SPOT, *_AXES, *_CELL))), edge_km / 2
+        visits, edge_km = _halves(carry_over(unsettled.select(*_SPOT, *_AXES, *_CELL))), edge_km / 2
     return best
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.operators.joins import lookup_join
-from isotherm.workspace import checkpoint
+from isotherm.workspace import carry_over, checkpoint
 
 # Keeps a value that lies on the limit but for floating-point error.
 _MARGIN = 1e-6
@@ -80,5 +80,5 @@ def _clip_distributed(histogram: DataFrame, keys: list[str], deviations: float)
         )
         finished.append(moments.where(is_kept("furthest")).select(*keys, "n_kept", "mean"))
         unfinished = lookup_join(active, moments.where(~is_kept("furthest")), keys)
-        active = checkpoint(unfinished.where(is_kept("value")).select(*histogram.columns))
+        active = carry_over(unfinished.where(is_kept("value")).select(*histogram.columns))
     return start.join(reduce(DataFrame.unionByName, finished), keys)

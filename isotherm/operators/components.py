@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from isotherm.workspace import checkpoint
+from isotherm.workspace import carry_over, checkpoint
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,7 +19,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merged = _merge_neighbours(edges, seed=len(merges))
         merges.append(merged)
         moved = _relabel(_relabel(edges, "a", merged), "b", merged).where("a <> b")
-        edges = checkpoint(moved.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+        edges = carry_over(moved.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
 
     labels = merges.pop() if merges else edges.toDF("node", "label")
     while merges:

@@ -34,6 +34,17 @@ def checkpoint(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+def carry_over(table: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, for the table that a loop joins with itself and hands on to its next pass.
+
+    A checkpoint keeps the optimizer's size estimate, and a join multiplies estimates. Their digits would double in
+    every pass until planning stalls. A written table starts again from its real size.
+    """
+    folder = new_folder(table.sparkSession, "pass")
+    table.write.parquet(folder)
+    return table.sparkSession.read.schema(table.schema).parquet(folder)
+
+
 @contextmanager
 def shared_table(table: DataFrame) -> Iterator[DataFrame]:
     """Store a large intermediate table as Parquet while several jobs use it, and remove it afterwards.

@@ -110,6 +110,17 @@ def test_clipping_matches_a_plain_loop(spark, max_packed_values):
     assert_same_rows(actual, [(name, len(values), *clip(values)) for name, values in groups.items()])
 
 
+def test_distributed_clipping_keeps_going_through_many_passes(spark):
+    values = [0.0, 1.0] * 20 + [100.0**power for power in range(1, 17)]
+    rows = small_table(spark, [(1, value) for value in values], "key int, value double")
+    assert_same_rows(clipped_means(rows, ["key"], max_packed_values=0), [(1, 56, 40, 0.5)])
+
+
+def test_components_keep_going_through_the_many_passes_of_a_long_chain(spark):
+    labels = connected_components(spark.range(200_000).selectExpr("id AS a", "id + 1 AS b"))
+    assert_same_rows(labels.groupBy("label").count().select("count"), [(200_001,)])
+
+
 def test_components_of_chains_stars_and_cycles(spark):
     shuffled = random.Random(4).sample(range(1000, 1600), 600)
     shapes = [
