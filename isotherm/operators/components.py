@@ -5,13 +5,16 @@ from pyspark.sql import functions as F
 
 from isotherm.workspace import carry_over, checkpoint
 
+_PASSES_BY_VALUE = 2
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """From undirected edges ``a``-``b`` to one row per ``node``, with a ``label`` that its whole component shares.
 
     In each pass every node merges into its lowest-ranking neighbour, and only the edges between different merged
-    nodes go on. Ranks are hashes that change from pass to pass, so the graph shrinks by a constant factor whatever
-    its shape: a chain of a million links takes some fifteen ever smaller passes.
+    nodes go on. The first passes rank nodes by their value, which settles dense groups, and stars around their least
+    node, at once. Later ranks are hashes that change from pass to pass, so the graph shrinks by a constant factor
+    whatever its shape: a chain of a million links takes some fifteen ever smaller passes.
     """
     merges = []
     edges = checkpoint(edges.select("a", "b"))
@@ -29,7 +32,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _merge_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     def rank(node: str) -> Column:
-        return F.xxhash64(F.lit(seed), node)
+        return F.col(node) if seed < _PASSES_BY_VALUE else F.xxhash64(F.lit(seed), node)
 
     lower = F.when(rank("a") < rank("b"), F.col("a")).otherwise(F.col("b"))
     ends = edges.select(F.explode(F.array("a", "b")).alias("node"), lower.alias("label"))
