@@ -1,6 +1,7 @@
 """Pack documents into training sequences by best fit, keeping duplicates apart and sources mixed."""
 
 from bisect import bisect_left, insort
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
@@ -84,8 +85,8 @@ def pack(
     """One row per piece: ``bin_id``, ``offset``, ``key``, ``copy``, ``start``, ``n_tokens``, ``source``, ``cluster``.
 
     The piece is the document's tokens from ``start`` on, and lies at ``offset`` in its bin. Only documents longer than
-    a bin are cut, into full bins and a remainder, and every token is placed once. The largest pieces go first, with
-    ties broken by a hash, so the result does not depend on how the input is partitioned.
+    a bin are cut, into full bins and a remainder, and every token is placed once. Large pieces and duplicates go
+    first, with ties broken by a hash, so the result does not depend on how the input is partitioned.
 
     Equal rows are each packed, and numbered by ``copy`` from 0. A null source or cluster conflicts with nothing, and
     a null key is passed on. A document without a positive number of ``tokens`` gets one row of 0 tokens in no bin.
@@ -126,7 +127,13 @@ def _pieces(distinct: DataFrame, packing: Packing) -> DataFrame:
 
 
 def _pack_shard(shard: pa.Table, packing: Packing) -> pa.Table:
-    pieces = shard.sort_by([("n_tokens", "descending"), *((name, "ascending") for name in _PIECE)])
+    by_size = shard.sort_by([("n_tokens", "descending"), *((name, "ascending") for name in _PIECE)])
+    # Duplicates need a bin each, so they go in while many have room: right after the pieces too large to share one.
+    clusters = _bits(by_size["cluster_code"])
+    members = Counter(filter(None, clusters))
+    is_alone, can_share = [members[bit] < 2 for bit in clusters], 2 * by_size["n_tokens"].to_numpy() <= packing.capacity
+    pieces = by_size.take(np.lexsort((is_alone, can_share)))
+
     described = zip(pieces["n_tokens"].to_pylist(), _bits(pieces["source_code"]), _bits(pieces["cluster_code"]))
     bins, offsets = np.array(list(best_fit(described, packing))).T
     bin_ids = pieces["shard"].to_numpy() * _BINS_PER_SHARD + bins
