@@ -17,6 +17,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from isotherm.llm.columns import or_empty
 from isotherm.llm.count_tree import CountTree, count_vectors
@@ -111,9 +112,10 @@ def _profiles(texts: DataFrame, join: JaccardJoin) -> DataFrame:
     buckets = spread(sent, "bucket").groupBy("bucket")
     replies = buckets.applyInArrow(_reply_with_rarity, "sender bigint, bucket bigint, levels binary")
 
-    profile = texts.selectExpr("key", "0L AS n_shingles", "X'' AS digest", "array(0L) AS prefix", "X'' AS shingles")
+    described = StructType.fromDDL("n_shingles bigint, digest binary, prefix array<bigint>, shingles binary")
+    profile = StructType([texts.schema["key"], *described])
     return shards.cogroup(replies.groupBy("sender")).applyInArrow(
-        lambda docs, answers: _choose_prefixes(docs, answers, join, n_shards), profile.schema.toNullable()
+        lambda docs, answers: _choose_prefixes(docs, answers, join, n_shards), profile
     )
 
 
