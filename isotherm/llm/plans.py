@@ -1,5 +1,7 @@
 """Ready-made runs of the corpus operators over a folder of tables, with the production settings."""
 
+import string
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,6 +53,19 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(pages, train_url_model(rule_labels(pages, URL_RULES)), URL_RULES)
 
 
+# What the rules alone decide; the verdict is null where the model has to.
+RULED_URLS_SQL = f"""
+WITH parts AS (
+    SELECT page_id, translate(part.host, '{string.ascii_uppercase}', '{string.ascii_lowercase}') AS host, part.path
+    FROM (SELECT page_id, regexp_extract(coalesce(url, ''), '://([^/?#]*)([^?#]*)', ['host', 'path']) AS part
+          FROM pages)
+), rules(verdict, suffix, prefix) AS (VALUES {", ".join(str(tuple(rule)) for rule in URL_RULES)})
+SELECT page_id, host, path, suffix || prefix AS rule, verdict
+FROM parts LEFT JOIN rules ON ends_with('.' || host, '.' || suffix) AND starts_with(path, prefix)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
+"""
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity. The ``held_out`` quarter gave the model no labels, so it measures the accuracy."""
     scores = score_toxicity(read_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
