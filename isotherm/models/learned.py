@@ -88,18 +88,20 @@ class TemperatureModel:
             spark.read.schema(_OFFSETS).parquet(f"{path}/station_offsets"),
         )
 
-    def predict(self, moments: DataFrame, register: DataFrame) -> DataFrame:
+    def predict(self, moments: DataFrame, register: DataFrame, how: str = "inner") -> DataFrame:
         """Add ``baseline_c`` and ``predicted_c`` to rows of a located ``station_id``, ``obs_date`` and ``obs_sec``.
 
         A row may instead bring the mean clock waves of several moments of a day, and then gets their mean prediction.
+        With ``how="left"``, the rows of other stations stay too, without a prediction.
         """
         with_waves = with_season_waves(moments if _CLOCK[0] in moments.columns else with_clock_waves(moments))
         stations = checkpoint(located(register, "elevation").join(self.offsets, "station_id", "left"))
         baselines = F.array(*(F.lit(mean).cast("double") for mean in self.monthly_means))
-        return lookup_join(with_waves, stations, ["station_id"]).select(
+        predicted = CLIMATOLOGY.prediction(self.coefficients) + F.zeroifnull("offset_c")
+        return lookup_join(with_waves, stations, ["station_id"], how).select(
             *moments.columns,
             F.element_at(baselines, F.month("obs_date")).alias("baseline_c"),
-            (CLIMATOLOGY.prediction(self.coefficients) + F.zeroifnull("offset_c")).alias("predicted_c"),
+            F.when(F.isnotnull("latitude"), predicted).alias("predicted_c"),
         )
 
     def evaluate(self, temperatures: DataFrame, register: DataFrame, period: Period) -> DataFrame:

@@ -1,6 +1,7 @@
 """Split many short series at their level shifts, by binary segmentation."""
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,8 +29,8 @@ class ShiftTest:
 def segment(series: DataFrame, key: str, test: ShiftTest = ShiftTest()) -> DataFrame:
     """To rows of ``key``, ``position`` and ``value``, add their segment's ``start`` position and mean ``level``.
 
-    Each pass cuts every segment at its most significant step, until no step passes ``test``. Windows span one
-    series, so its length must be bounded, as that of a monthly series is.
+    Each pass cuts every segment at its most significant step, until no step passes ``test``; only the series that
+    were cut go on to the next. Windows span one series, so its length must be bounded, as that of a monthly series is.
     """
     whole = Window.partitionBy(key)
     step = F.abs(F.col("value") - F.lag("value").over(whole.orderBy("position")))
@@ -37,11 +38,14 @@ def segment(series: DataFrame, key: str, test: ShiftTest = ShiftTest()) -> DataF
     series = series.withColumn("step", step).select(
         key, "position", "value", noise.alias("noise"), F.min("position").over(whole).alias("start")
     )
-    while True:
-        series = checkpoint(_cut_once(series, key, test))
-        if series.where("moved").isEmpty():
-            level = F.avg("value").over(Window.partitionBy(key, "start"))
-            return series.select(key, "position", "value", "start", level.alias("level"))
+    passes = []
+    while not (passes and series.isEmpty()):
+        was_cut = F.count_if("moved").over(whole) > 0
+        passes.append(checkpoint(_cut_once(series.repartition(key), key, test).withColumn("was_cut", was_cut)))
+        series = passes[-1].where("was_cut")
+    finished = reduce(DataFrame.unionByName, passes).where("NOT was_cut")
+    level = F.avg("value").over(Window.partitionBy(key, "start"))
+    return finished.select(key, "position", "value", "start", level.alias("level"))
 
 
 def _cut_once(series: DataFrame, key: str, test: ShiftTest) -> DataFrame:

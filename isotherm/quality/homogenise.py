@@ -11,6 +11,7 @@ from isotherm.operators.segments import ShiftTest, segment
 from isotherm.operators.summaries import monthly_means
 from isotherm.quality.spatial import Neighbourhood, daily_departures
 from isotherm.sinks.folders import write_table
+from isotherm.workspace import checkpoint
 
 _STATION_MONTH = ["station_id", "position"]
 
@@ -18,29 +19,30 @@ _STATION_MONTH = ["station_id", "position"]
 def homogenise(
     temperatures: DataFrame,
     register: DataFrame,
-    neighbourhood: Neighbourhood | None = None,
+    neighbourhood: Neighbourhood = Neighbourhood(),
     test: ShiftTest = ShiftTest(),
     passes: int = 2,
 ) -> DataFrame:
-    """Every station's monthly means with their ``segment_no``, ``adjustment_c`` and ``adjusted_c``.
+    """Every station's monthly means, with ``n_compared_days``, ``segment_no``, ``adjustment_c`` and ``adjusted_c``.
 
-    Earlier segments are moved to the level of the latest, so new readings continue the adjusted series. Stations
-    that cannot be compared keep their values. Each pass after the first corrects the neighbours by what the one
-    before found, so that a shift at one station is not blamed on those around it.
+    Earlier segments are moved to the level of the latest, so new readings continue the adjusted series. A station
+    without any compared day keeps its values, which says nothing about their quality. Each pass after the first
+    corrects the neighbours by what the one before found, so that a shift at one station is not blamed on those
+    around it.
     """
     departures = daily_departures(temperatures, register)
     departures = departures.withColumn("position", F.expr("year(obs_date) * 12 + month(obs_date)"))
-    neighbourhood = neighbourhood or Neighbourhood.suited_to(departures)
 
-    def find_segments(days: DataFrame, known_level: Column) -> DataFrame:
-        months = neighbourhood.compare(days, known_level).groupBy(*_STATION_MONTH)
-        return segment(months.agg(F.avg("excess_c").alias("value")), "station_id", test)
+    def compared_months(days: DataFrame, known_level: Column) -> DataFrame:
+        months = neighbourhood.compare(days, known_level).where("excess_c IS NOT NULL").groupBy(*_STATION_MONTH)
+        return checkpoint(months.agg(F.avg("excess_c").alias("value"), F.count("*").alias("n_compared_days")))
 
-    segments = find_segments(departures, F.lit(0.0))
+    months = compared_months(departures, F.lit(0.0))
+    segments = segment(months, "station_id", test)
     for _ in range(passes - 1):
         levelled = departures.join(segments.select(*_STATION_MONTH, "level"), _STATION_MONTH, "left")
-        segments = find_segments(levelled, F.zeroifnull("level"))
-    return _adjust(monthly_means(temperatures), segments)
+        segments = segment(compared_months(levelled, F.zeroifnull("level")), "station_id", test)
+    return _adjust(monthly_means(temperatures), segments.join(months.drop("value"), _STATION_MONTH))
 
 
 def level_shifts(series: DataFrame) -> DataFrame:
@@ -72,6 +74,7 @@ def _adjust(means: DataFrame, segments: DataFrame) -> DataFrame:
         .join(segments, _STATION_MONTH, "left")
         .select(
             *means.columns,
+            F.zeroifnull("n_compared_days").alias("n_compared_days"),
             F.greatest(F.count_if(F.expr("position = start")).over(in_order), F.lit(1)).cast("int").alias("segment_no"),
             F.zeroifnull(F.last("level", True).over(whole) - level).alias("adjustment_c"),
         )

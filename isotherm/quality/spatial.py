@@ -6,9 +6,9 @@ from the fitted climatology, so that stations at other heights or with other rep
 
 import math
 from dataclasses import dataclass
-from typing import Self
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from isotherm.functions.calendar import ALL_TIME
@@ -21,12 +21,10 @@ from isotherm.operators.summaries import STATION_DAY
 from isotherm.workspace import checkpoint
 
 _CELL_DAY = ["cell_row", "cell_col", "obs_date"]
-_CELL_CHOICES = (0.25, 0.5, 1.0, 2.0, 4.0, 8.0)
-_WANTED_PER_CELL = 1.5
 
 
 def daily_departures(temperatures: DataFrame, register: DataFrame) -> DataFrame:
-    """Per located station and day, its coordinates, ``mean_temp_c`` and its ``departure`` from the climatology."""
+    """Per station and day: ``mean_temp_c``, its ``departure`` from the climatology, and the coordinates, if any."""
     model = TemperatureModel.train(temperatures, register, ALL_TIME)
     means = (
         with_clock_waves(timed(station_readings(temperatures)))
@@ -34,61 +32,93 @@ def daily_departures(temperatures: DataFrame, register: DataFrame) -> DataFrame:
         .agg(F.avg("temp_c").alias("mean_temp_c"), *(F.avg(wave).alias(wave) for wave in ("clock_sin", "clock_cos")))
     )
     departure = F.expr("mean_temp_c - predicted_c AS departure")
-    days = model.predict(means, register).select(*STATION_DAY, "mean_temp_c", departure)
-    return checkpoint(lookup_join(days, on_globe(register), ["station_id"]))
+    days = model.predict(means, register, how="left").select(*STATION_DAY, "mean_temp_c", departure)
+    return checkpoint(lookup_join(days, on_globe(register), ["station_id"], "left"))
 
 
 @dataclass(frozen=True)
 class Neighbourhood:
-    """A station's map cell and the eight around it. Days on which too few others reported there are not compared."""
+    """A station's map cell of ``cell_degrees`` and the eight around it.
 
-    cell_degrees: float
-    min_neighbours: int = 2
+    Where fewer than ``wanted_neighbours`` others reported there on a day, the cells are doubled for that place and day
+    alone, up to ``widenings`` times. So a station's neighbours depend on nothing but its own surroundings. A day that
+    is left with fewer than ``min_neighbours`` is not compared.
+    """
 
-    @classmethod
-    def suited_to(cls, departures: DataFrame, min_neighbours: int = 2) -> Self:
-        """The smallest cells that stations commonly share on a day: fine for dense networks, coarse for sparse ones."""
-        cell_days = (F.xxhash64(*cls(size)._cell().values(), "obs_date") for size in _CELL_CHOICES)
-        n_days, *n_cells = departures.agg(F.count("*"), *map(F.approx_count_distinct, cell_days)).first()
-        shared = (size for size, n in zip(_CELL_CHOICES, n_cells) if n_days >= _WANTED_PER_CELL * n)
-        return cls(next(shared, _CELL_CHOICES[-1]), min_neighbours)
+    cell_degrees: float = 1.0
+    widenings: int = 2
+    wanted_neighbours: int = 8
+    min_neighbours: int = 2
 
     def compare(self, departures: DataFrame, known_level: Column | float = 0.0) -> DataFrame:
-        """Add ``n_neighbours``, and the ``excess_c`` of each departure over the mean of theirs.
+        """Add the ``cell_degrees`` used, ``n_neighbours``, and the ``excess_c`` of a departure over the mean of theirs.
+
+        Every day keeps its row. ``excess_c`` is null if the station has no place or too few neighbours.
 
         ``known_level`` is how much too warm a station is known to read; it is taken off before the station serves
         as a neighbour. Stations are never paired: each takes its own share out of the sum over its neighbourhood.
         """
-        days = departures.withColumns({**self._cell(), "corrected": F.col("departure") - known_level})
-        cells = days.groupBy(*_CELL_DAY).agg(F.sum("corrected").alias("total"), F.count("*").alias("n"))
-        around = (
-            cells.withColumn("cell_row", F.explode(F.expr("array(cell_row - 1, cell_row, cell_row + 1)")))
-            .withColumn("cell_col", F.explode(F.expr("array(cell_col - 1, cell_col, cell_col + 1)")))
-            .groupBy("cell_row", self._wrap(F.col("cell_col")).alias("cell_col"), "obs_date")
-            .agg(F.sum("total").alias("total"), (F.sum("n") - 1).alias("n_neighbours"))
-            .where(F.col("n_neighbours") >= self.min_neighbours)
+        days = departures.withColumns(
+            {
+                "cell_row": F.floor(F.col("latitude") / self.cell_degrees),
+                "cell_col": F.floor(F.pmod(F.col("longitude") + 180, F.lit(360)) / self.cell_degrees),
+                "corrected": F.col("departure") - known_level,
+            }
         )
-        excess = F.expr("departure - try_divide(total - corrected, n_neighbours) AS excess_c")
-        return days.join(around, _CELL_DAY).select(*departures.columns, "n_neighbours", excess)
-
-    def _cell(self) -> dict[str, Column]:
-        return {
-            "cell_row": F.floor(F.col("latitude") / self.cell_degrees),
-            "cell_col": self._wrap(F.floor((F.col("longitude") + 180) / self.cell_degrees)),
-        }
-
-    def _wrap(self, column: Column) -> Column:
-        """Make the cells on either side of the date line neighbours."""
-        return F.pmod(column, F.lit(max(math.ceil(360 / self.cell_degrees), 3)))
+        placed = days.where("cell_row IS NOT NULL").groupBy(*_CELL_DAY)
+        cells = placed.agg(F.sum("corrected").alias("total"), F.count("*").alias("n"))
+        is_enough = F.col("n_neighbours") >= max(self.wanted_neighbours, self.min_neighbours)
+
+        settled, lacking = [], cells
+        for widening in range(self.widenings + 1):
+            summed = self._sums_around(lacking.select(*_CELL_DAY), cells, widening)
+            settled.append(summed.where(is_enough))
+            lacking = summed.where(~is_enough)
+        compared = days.join(reduce(DataFrame.unionByName, settled, lacking), _CELL_DAY, "left")
+        over_theirs = F.expr("departure - try_divide(total - corrected, n_neighbours)")
+        excess = F.when(F.col("n_neighbours") >= self.min_neighbours, over_theirs).alias("excess_c")
+        return compared.fillna(0, "n_neighbours").select(*departures.columns, "cell_degrees", "n_neighbours", excess)
+
+    def _sums_around(self, asking: DataFrame, cells: DataFrame, widening: int) -> DataFrame:
+        """For each ``asking`` cell and day, the sums of ``cells`` over the nine cells around it, after ``widening``.
+
+        A cell is lent to the rows above and below, and a window slides along each row of the map.
+        """
+        degrees = self.cell_degrees * 2**widening
+        last = max(math.ceil(360 / degrees), 3) - 1
+        widened = {"row": F.shiftright("cell_row", widening), "col": F.shiftright("cell_col", widening)}
+        # The cells on either side of the date line are neighbours.
+        columns = F.expr(f"CASE col WHEN 0 THEN array(0, {last + 1}) WHEN {last} THEN array(-1, col) ELSE array(col) END")
+        lent = (
+            cells.withColumns(widened)
+            .groupBy("obs_date", "row", "col")
+            .agg(F.sum("total").alias("total"), F.sum("n").alias("n"))
+            .withColumn("row", F.explode(F.expr("array(row - 1, row, row + 1)")))
+            .withColumn("col", F.explode(columns))
+        )
+        around = Window.partitionBy("obs_date", "row").orderBy("col").rangeBetween(-1, 1)
+        summed = lent.unionByName(asking.withColumns(widened), allowMissingColumns=True).select(
+            *_CELL_DAY,
+            F.lit(float(degrees)).alias("cell_degrees"),
+            F.sum("total").over(around).alias("total"),
+            (F.sum("n").over(around) - 1).alias("n_neighbours"),
+        )
+        return summed.where("cell_row IS NOT NULL")
 
 
 def outlying_days(
-    temperatures: DataFrame, register: DataFrame, limit_c: float = 6.0, min_neighbours: int = 5
+    temperatures: DataFrame,
+    register: DataFrame,
+    limit_c: float = 6.0,
+    neighbourhood: Neighbourhood = Neighbourhood(min_neighbours=5),
 ) -> DataFrame:
-    """Station-days more than ``limit_c`` warmer or colder than the neighbours make plausible.
+    """The station-days that the neighbours do not confirm, each with a ``status``.
 
-    This finds days that are wrong throughout, which a check against the station's own adjacent readings cannot.
+    An ``outlier`` is more than ``limit_c`` warmer or colder than they make plausible. This finds days that are wrong
+    throughout, which a check against the station's own adjacent readings cannot. An ``unchecked`` day has no place or
+    too few neighbours.
     """
-    departures = daily_departures(temperatures, register)
-    compared = Neighbourhood.suited_to(departures, min_neighbours).compare(departures)
-    return compared.where(F.abs("excess_c") > limit_c).select(*STATION_DAY, "mean_temp_c", "n_neighbours", "excess_c")
+    compared = neighbourhood.compare(daily_departures(temperatures, register))
+    status = F.when(F.isnull("excess_c"), "unchecked").when(F.abs("excess_c") > limit_c, "outlier").alias("status")
+    days = compared.select(*STATION_DAY, status, "mean_temp_c", "cell_degrees", "n_neighbours", "excess_c")
+    return days.where("status IS NOT NULL")

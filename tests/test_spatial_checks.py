@@ -7,19 +7,25 @@ from datetime import date, timedelta
 import pytest
 
 from isotherm.plans import quality, stations
+from isotherm.quality.spatial import Neighbourhood
+from isotherm.sources import tables
+from isotherm.sources.literal import small_table
 from tests.support import assert_matches_sql, assert_same_rows, register_rows, write_network
 
 # Per station, the days from which its thermometer reads differently, and by how much.
 SHIFTS = {1: {date(2003, 4, 1): 2.0}, 2: {date(2001, 9, 1): -1.5, date(2004, 2, 1): 3.0}, 30: {date(2003, 1, 1): 2.0}}
-LONER = 30
+LONER, UNREGISTERED = 30, 31
 # Single days on which a station is wrong, and by how much.
 BAD_DAYS = {(5, date(2004, 5, 17)): 12.0, (6, date(2005, 1, 3)): -11.0}
 
 
-@pytest.fixture(scope="module")
-def planted_dir(tmp_path_factory):
+@pytest.fixture(scope="module", params=["close together", "spread out, and a dense cluster far away"])
+def planted_dir(request, tmp_path_factory):
     chance = random.Random(41)
     places = [(station, 58 + chance.random(), 14 + chance.random()) for station in range(1, 13)] + [(LONER, 68.0, 23.0)]
+    if "cluster" in request.param:
+        places[:12] = [(station, 57 + 0.9 * (station % 3), 13 + 0.9 * (station % 4)) for station in range(1, 13)]
+        places += [(station, 68 + station / 1000, 5.0) for station in range(13, 25)]
     days = [date(2000, 1, 1) + timedelta(number) for number in range(6 * 365)]
     # All stations share the weather, and a real step of warming in 2002.
     weather = {day: chance.gauss(0, 3) + 2 * (day.year >= 2002) for day in days}
@@ -33,6 +39,7 @@ def planted_dir(tmp_path_factory):
             value = 6 + season + weather[day] + own_level + shift + chance.gauss(0, 0.8)
             value += BAD_DAYS.get((station, day), 0)
             readings.append((station, day.isoformat(), "12:00:00", round(value, 1), "G"))
+    readings.append((UNREGISTERED, "2004-01-01", "12:00:00", 0.0, "G"))
     folder = tmp_path_factory.mktemp("planted")
     return write_network(folder, temperature_readings=readings, stations=register_rows(places))
 
@@ -43,10 +50,34 @@ def homogenised(spark, planted_dir):
     return {name: spark.read.parquet(f"{planted_dir}/out/{name}") for name in ("series", "shifts")}
 
 
-def test_exactly_the_planted_bad_days_are_outliers(spark, planted_dir):
-    outliers = quality.spatial_outlier_days(spark, planted_dir).select("station_id", "obs_date", "excess_c")
+def test_exactly_the_planted_bad_days_are_outliers_and_unchecked_days_are_listed(spark, planted_dir):
+    days = quality.spatial_outlier_days(spark, planted_dir).collect()
+    outliers = [(day.station_id, day.obs_date, day.excess_c) for day in days if day.status == "outlier"]
     assert_same_rows(outliers, [(*key, size) for key, size in BAD_DAYS.items()], tolerance=3)
 
+    unchecked = [day for day in days if day.status == "unchecked"]
+    assert all(day.n_neighbours < 5 and day.excess_c is None for day in unchecked)
+    isolated = tables.temperatures(spark, planted_dir).where(f"station_id IN ({LONER}, {UNREGISTERED})")
+    assert sum(day.station_id in (LONER, UNREGISTERED) for day in unchecked) == isolated.count()
+
+
+def test_only_those_who_lack_neighbours_look_further(spark):
+    places = {
+        (0.5, 0.5): (1.0, 2, -1.5),
+        (1.5, 1.5): (1.0, 2, 0.0),
+        (0.5, 1.5): (1.0, 2, 1.5),
+        (3.5, 3.5): (2.0, 3, 2.0),
+        (7.5, 0.5): (4.0, 4, 2.5),
+        (50.5, 179.5): (1.0, 2, -1.5),
+        (50.5, 180.0): (1.0, 2, 0.0),
+        (50.5, -179.5): (1.0, 2, 1.5),
+        (-50.0, 0.0): (4.0, 0, None),
+    }
+    rows = [(date(2000, 1, 1), *place, float(number)) for number, place in enumerate(places)]
+    departures = small_table(spark, rows, "obs_date date, latitude double, longitude double, departure double")
+    compared = Neighbourhood(wanted_neighbours=2).compare(departures).drop("obs_date", "departure")
+    assert_same_rows(compared, [(*place, *found) for place, found in places.items()])
+
 
 def test_exactly_the_planted_shifts_with_neighbours_are_found(homogenised):
     expected = [
@@ -62,6 +93,7 @@ def test_earlier_segments_are_moved_to_the_latest_level(homogenised):
     for row in homogenised["series"].collect():
         shifts = {} if row.station_id == LONER else SHIFTS.get(row.station_id, {})
         still_to_come = [size for start, size in shifts.items() if start > date(row.year, row.month, 1)]
+        assert (row.n_compared_days == 0) == (row.station_id in (LONER, UNREGISTERED))
         assert row.segment_no == 1 + len(shifts) - len(still_to_come)
         assert row.adjusted_c - row.mean_temp_c == pytest.approx(sum(still_to_come), abs=0.2 if still_to_come else 0)
 
@@ -71,5 +103,5 @@ def test_every_monthly_mean_is_kept(spark, request, network):
     data_dir = request.getfixturevalue(network)
     series = quality.homogenise_station_series(spark, data_dir)
     assert series.where("adjusted_c IS NULL OR isnan(adjusted_c)").isEmpty()
-    unadjusted = series.drop("segment_no", "adjustment_c", "adjusted_c")
+    unadjusted = series.drop("n_compared_days", "segment_no", "adjustment_c", "adjusted_c")
     assert_matches_sql(unadjusted, stations.MONTHLY_TEMPERATURES_SQL, data_dir)
