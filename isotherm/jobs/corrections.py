@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isotherm.functions import fields
-from isotherm.operators.deliveries import READING_KEY, apply_messages, latest_messages, not_yet_applied
-from isotherm.operators.joins import fits_broadcast
-from isotherm.operators.readings import key_fault, labelled
+from isotherm.functions.calendar import month_of, year_of
+from isotherm.operators.deliveries import MESSAGE_SCHEMA, READING_KEY, apply_messages, latest_messages, not_yet_applied
+from isotherm.operators.joins import fits_broadcast, lookup_join
+from isotherm.operators.readings import key_fault, labelled, station_readings
 from isotherm.operators.summaries import monthly_means
 from isotherm.sinks.tables import KeyedTable, PartitionedTable
 from isotherm.sources.tables import SCHEMAS
@@ -17,17 +18,34 @@ _STATION_MONTH = ["station_id", "year", "month"]
 _SAME_MEAN_C = 1e-10
 
 
+class Corrections(KeyedTable):
+    """The newest delivered message of each reading."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, MESSAGE_SCHEMA, READING_KEY)
+
+    def add(self, messages: DataFrame) -> None:
+        """Store those of the latest ``messages`` that are newer than the stored ones; write nothing if none is."""
+        newer = checkpoint(not_yet_applied(messages, self.read()))
+        if not newer.isEmpty():
+            self.upsert(newer)
+
+
 class TemperatureStore:
     """The temperature archive as reported, stored by year under ``path``, with a ``quarantine`` of refused messages.
 
-    Readings without a valid date are kept as year 0.
+    Deliveries are kept apart as ``corrections`` and applied on reading, so a merge writes about as much as was
+    delivered. A year is rewritten only once it has at least ``fold_rows`` corrections and ``fold_share`` times as
+    many as readings. Readings without a valid date are kept as year 0.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, fold_share: float = 0.2, fold_rows: int = 1_000_000):
         schema = f"{SCHEMAS['temperature_readings']}, message_id bigint, year int"
         self.readings = PartitionedTable(spark, f"{path}/readings", schema, ["year"])
+        self.corrections = Corrections(spark, f"{path}/corrections")
         refused = f"{SCHEMAS['temperature_deliveries']}, reason string"
         self.quarantine = KeyedTable(spark, f"{path}/quarantine", refused, ["message_id"])
+        self._fold_share, self._fold_rows = fold_share, fold_rows
 
     def create(self, temperatures: DataFrame) -> None:
         """Store the archive for the first time."""
@@ -37,30 +55,41 @@ class TemperatureStore:
         self.readings.replace_all(_with_year(temperatures.withColumns(columns)))
 
     def merge(self, deliveries: DataFrame) -> None:
-        """Apply ``deliveries``, rewriting only the years that they change, all in one step.
+        """Apply ``deliveries``, all in one step.
 
         Messages that were applied before change nothing, so a stopped or finished merge can simply be run again.
         """
         self.quarantine.upsert(deliveries.withColumn("reason", key_fault()).dropna(subset="reason").distinct())
-        stored = self.readings.read()
-        messages = checkpoint(_with_year(not_yet_applied(latest_messages(deliveries), stored)))
-        years = [row.year for row in messages.select("year").distinct().collect()]
-        if years:
-            merged = apply_messages(stored.where(F.col("year").isin(years)), self.readings.balanced(messages))
-            is_shuffled = not fits_broadcast(messages.select(*READING_KEY))
-            self.readings.replace_partitions(merged, [(year,) for year in years], balance=is_shuffled)
+        self.corrections.add(not_yet_applied(latest_messages(deliveries), self.readings.read()))
+        self._fold(self._crowded_years())
 
     def read(self) -> DataFrame:
         """All readings; ``message_id`` is null for those that no delivery has touched."""
-        return self.readings.read().drop("year")
+        return apply_messages(self.readings.read().drop("year"), self.corrections.read())
+
+    def _crowded_years(self) -> list[int]:
+        per_year = _with_year(self.corrections.read()).groupBy("year").count()
+        corrected = dict(per_year.where(F.col("count") >= self._fold_rows).collect())
+        stored = dict(self.readings.read().where(F.col("year").isin(*corrected)).groupBy("year").count().collect())
+        return [year for year, n in corrected.items() if n >= self._fold_share * stored.get(year, 0)]
+
+    def _fold(self, years: list[int]) -> None:
+        """Move the corrections of ``years`` into the readings. Stopped halfway, they apply twice, which is harmless."""
+        if not years:
+            return
+        corrections, is_folded = _with_year(self.corrections.read()), F.col("year").isin(years)
+        folded = apply_messages(self.readings.read().where(is_folded), corrections.where(is_folded))
+        self.readings.replace_partitions(folded, [(year,) for year in years])
+        self.corrections.replace_all(corrections.where(~is_folded))
 
 
 class MonthlyMeansStore:
-    """``n_readings`` and ``mean_temp_c`` per station and month, stored under ``path``."""
+    """``n_readings`` and ``mean_temp_c`` per station and month, stored under ``path`` with the corrections in them."""
 
     def __init__(self, spark: SparkSession, path: str):
         schema = "station_id bigint, year int, month int, n_readings bigint, mean_temp_c double"
         self.means = KeyedTable(spark, path, schema, _STATION_MONTH)
+        self.corrections = Corrections(spark, f"{path}/corrections")
 
     def create(self, temperatures: DataFrame) -> None:
         self.means.replace_all(monthly_means(temperatures))
@@ -68,26 +97,23 @@ class MonthlyMeansStore:
     def refresh(self, temperatures: DataFrame, deliveries: DataFrame) -> DataFrame:
         """Recompute the station-months that ``deliveries`` concern, store what changed, and list old against new.
 
-        ``temperatures`` must include all earlier deliveries, as :meth:`TemperatureStore.read` does; it may include
-        these ones too.
+        Old figures are those of ``temperatures``. New ones have these deliveries and all earlier ones applied.
         """
         messages = checkpoint(latest_messages(deliveries))
+        self.corrections.add(messages)
         affected = checkpoint(labelled(messages).select(*_STATION_MONTH, "year_month").distinct())
         # Leaving out the other months saves work only as long as it costs no shuffle of the archive.
         if fits_broadcast(affected):
             by_label = temperatures.withColumn("year_month", F.substring("obs_date", 1, 7))
             temperatures = by_label.join(F.broadcast(affected), ["station_id", "year_month"], "left_semi")
-        new = monthly_means(apply_messages(temperatures, not_yet_applied(messages, temperatures)))
-
-        changes = checkpoint(
-            affected.drop("year_month")
-            .join(self.means.read().toDF(*_STATION_MONTH, "old_n", "old_mean_c"), _STATION_MONTH, "left")
-            .join(new.toDF(*_STATION_MONTH, "new_n", "new_mean_c"), _STATION_MONTH, "left")
-            .fillna(0, ["old_n", "new_n"])
-        )
-        differing = changes.where(f"new_n <> old_n OR abs(new_mean_c - old_mean_c) > {_SAME_MEAN_C}")
-        if not differing.isEmpty():
-            self.means.upsert(differing.withColumnsRenamed({"new_n": "n_readings", "new_mean_c": "mean_temp_c"}))
+        figures = _old_and_new_means(temperatures, not_yet_applied(self.corrections.read(), temperatures))
+        listed = affected.drop("year_month").join(figures, _STATION_MONTH, "left")
+        changes = checkpoint(listed.fillna(0, ["old_n", "new_n"]))
+
+        compared = changes.join(self.means.read(), _STATION_MONTH, "left")
+        stale = compared.where(f"new_n <> zeroifnull(n_readings) OR abs(new_mean_c - mean_temp_c) > {_SAME_MEAN_C}")
+        if not stale.isEmpty():
+            self.means.upsert(stale.selectExpr(*_STATION_MONTH, "new_n AS n_readings", "new_mean_c AS mean_temp_c"))
         return changes
 
     def read(self) -> DataFrame:
@@ -95,5 +121,19 @@ class MonthlyMeansStore:
         return self.means.read().where(F.col("n_readings") > 0)
 
 
+def _old_and_new_means(temperatures: DataFrame, messages: DataFrame) -> DataFrame:
+    """Each station-month's count and mean before and after ``messages``, from one scan of ``temperatures``."""
+    replaced = messages.select(*READING_KEY, F.lit(False).alias("in_new"))
+    archived = lookup_join(temperatures.select(*READING_KEY, "temp_c"), replaced, READING_KEY, "left")
+    delivered = messages.select(*READING_KEY, "temp_c", F.lit(False).alias("in_old"))
+    readings = station_readings(archived.unionByName(delivered, allowMissingColumns=True).fillna(True))
+    figures = (
+        F.expr(f"{function}(temp_c) FILTER (WHERE in_{age}) AS {age}_{name}")
+        for age in ("old", "new")
+        for function, name in (("count", "n"), ("avg", "mean_c"))
+    )
+    return readings.groupBy("station_id", year_of(), month_of()).agg(*figures)
+
+
 def _with_year(readings: DataFrame) -> DataFrame:
     return readings.withColumn("year", F.zeroifnull(F.year(fields.to_date("obs_date"))))

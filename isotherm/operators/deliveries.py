@@ -12,6 +12,7 @@ from isotherm.operators.joins import lookup_join
 from isotherm.operators.readings import key_fault
 
 READING_KEY = ["station_id", "obs_date", "obs_time"]
+MESSAGE_SCHEMA = "station_id bigint, obs_date string, obs_time string, temp_c double, quality string, message_id bigint"
 
 
 def latest_messages(deliveries: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Loading, reloading and correcting stored tables: repeatable, in any order, and safe to stop."""
 
 import random
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from isotherm.operators.summaries import monthly_means
 from isotherm.plans import storage
 from isotherm.sources import tables
 from tests import networks
-from tests.support import assert_matches_sql, assert_same_rows, rows_of, snapshot, table
+from tests.support import assert_matches_sql, assert_same_rows, rows_of, snapshot, table, write_network
 
 
 @pytest.fixture
@@ -54,38 +55,73 @@ def test_reloading_a_year_replaces_only_that_year(spark, reported, tmp_path):
     assert_same_rows(archive.quarantine.read(), expected.quarantine.read())
 
 
-def test_deliveries_merge_in_any_order_and_any_number_of_times(spark, awkward_dir, reported, batches, tmp_path):
-    store = TemperatureStore(spark, str(tmp_path))
+@pytest.mark.parametrize("fold_rows", [5, 1_000_000])
+def test_deliveries_merge_in_any_order_and_any_number_of_times(
+    spark, awkward_dir, reported, batches, tmp_path, fold_rows
+):
+    store = TemperatureStore(spark, str(tmp_path), fold_share=0.0, fold_rows=fold_rows)
     store.create(reported[0])
     for batch in batches:
         store.merge(batch)
     assert_matches_sql(store.read(), storage.UPSERT_TEMPERATURE_DELIVERIES_SQL, awkward_dir)
 
-    merged, refused = snapshot(tmp_path / "readings"), rows_of(store.quarantine.read())
+    assert (tmp_path / "readings/version=2").exists() == (fold_rows == 5)
+    merged = snapshot(tmp_path / "readings") | snapshot(tmp_path / "corrections")
+    refused = rows_of(store.quarantine.read())
     storage.upsert_temperature_deliveries(spark, awkward_dir, output=str(tmp_path))
-    assert snapshot(tmp_path / "readings") == merged
+    assert snapshot(tmp_path / "readings") | snapshot(tmp_path / "corrections") == merged
     assert_same_rows(store.quarantine.read(), refused)
     assert 0 < len(refused) == len({row[0] for row in refused})
     with pytest.raises(FileExistsError):
         store.create(reported[0])
 
 
-def test_a_merge_stopped_at_the_last_moment_can_be_run_again(spark, awkward_dir, reported, tmp_path, monkeypatch):
-    store = TemperatureStore(spark, str(tmp_path))
+@pytest.mark.parametrize("stopped_table", ["corrections/version=1", "readings/version=2", "corrections/version=2"])
+def test_a_merge_stopped_at_any_commit_can_be_run_again(
+    spark, awkward_dir, reported, tmp_path, monkeypatch, stopped_table
+):
+    store = TemperatureStore(spark, str(tmp_path), fold_share=0.0, fold_rows=5)
     store.create(reported[0])
     before, write_marker = rows_of(store.read()), FileSystem.write_text
 
-    def stop_before_committing_readings(files, path, text):
-        if "/readings/" in path:
+    def stop_before_committing(files, path, text):
+        if stopped_table in path:
             raise InterruptedError
         write_marker(files, path, text)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(FileSystem, "write_text", stop_before_committing_readings)
+        patch.setattr(FileSystem, "write_text", stop_before_committing)
         store.merge(tables.deliveries(spark, awkward_dir))
-    assert_same_rows(store.read(), before)
+    stopped = rows_of(store.read())
     store.merge(tables.deliveries(spark, awkward_dir))
     assert_matches_sql(store.read(), storage.UPSERT_TEMPERATURE_DELIVERIES_SQL, awkward_dir)
+    assert_same_rows(stopped, before if stopped_table == "corrections/version=1" else store.read())
+
+
+def test_a_correction_in_every_year_writes_no_archive_row_again(spark, tmp_path):
+    years = range(1990, 2000)
+    archive = [(1, f"{year}-01-{day}", "06:00:00", 0.0, "G") for year in years for day in range(10, 30)]
+    corrections = [(year, datetime(2018, 7, 1), 1, f"{year}-01-10", "06:00:00", 9.0, "G") for year in years]
+    store = TemperatureStore(spark, str(tmp_path), fold_rows=1)
+    store.create(table(spark, "temperature_readings", archive))
+    stored = snapshot(tmp_path)
+
+    store.merge(table(spark, "temperature_deliveries", corrections))
+    written = [path for path in snapshot(tmp_path).keys() - stored.keys() if path.endswith(".parquet")]
+    assert spark.read.parquet(*written).count() == len(years)
+    assert dict(store.read().groupBy("temp_c").count().collect()) == {0.0: 190, 9.0: 10}
+
+
+def test_later_refreshes_keep_earlier_corrections(spark, tmp_path):
+    archive = [(1, "2000-01-01", "06:00:00", 0.0, "G"), (1, "2000-01-02", "06:00:00", 0.0, "G")]
+    first = (1, datetime(2018, 7, 1), 1, "2000-01-01", "06:00:00", 10.0, "G")
+    second = (2, datetime(2018, 7, 2), 1, "2000-01-02", "06:00:00", 20.0, "G")
+    output = str(tmp_path / "means")
+    for run, (message, mean) in enumerate([(first, 5.0), (first, 5.0), (second, 15.0)]):
+        data_dir = write_network(tmp_path / str(run), temperature_readings=archive, temperature_deliveries=[message])
+        changes = storage.refresh_station_month_means(spark, data_dir, output=output)
+        assert_same_rows(changes, [(1, 2000, 1, 2, 0.0, 2, mean)])
+        assert_same_rows(MonthlyMeansStore(spark, output).read(), [(1, 2000, 1, 2, mean)])
 
 
 def test_refreshed_means_equal_means_computed_afresh(spark, awkward_dir, reported, batches, tmp_path):
