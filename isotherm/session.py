@@ -14,6 +14,11 @@ _EVERYWHERE = {
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Lets Spark drop the checkpoints of an iterative job once no table refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Some streams keep a row per station and day for good, which outgrows the default store on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 _ON_ONE_MACHINE = {
     "spark.ui.enabled": "false",

@@ -1,6 +1,6 @@
 """Reports that stay current as readings arrive.
 
-Corrections reach back decades, so no stream has a watermark and no row is too late. State is kept small by
-aggregating instead: it grows with stations and days, not with how often they report. Every job can be stopped and
-started again on the same folder without losing or double-counting a row.
+Corrections reach back decades, so no stream has a watermark and no row is too late. Spark's state holds at most one
+row per station and day, or per station and time of day; single readings that must be kept go to tables instead. Every
+job can be stopped and started again on the same folder without losing or double-counting a row.
 """

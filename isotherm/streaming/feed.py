@@ -4,17 +4,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from isotherm.functions.calendar import HOUR_SECONDS
-from isotherm.functions.fields import finite_or_null
-from isotherm.operators.readings import dated, identified, timed
+from isotherm.functions.calendar import HOUR_SECONDS, year_of
+from isotherm.operators.deliveries import READING_KEY, latest_messages
+from isotherm.operators.readings import dated, identified
 from isotherm.operators.summaries import STATION_DAY
-from isotherm.streaming.base import StreamJob
+from isotherm.streaming.base import StreamJob, pruning_filter
+from isotherm.workspace import shared_table
 
 
 class DailyTemperature(StreamJob):
     """Per station and day: the count, lowest, highest and mean of the values that currently hold.
 
     A minimum cannot be taken back, so a corrected day is summarised again from the newest message of each moment.
+    Spark keeps no state. Messages are appended to the table ``messages``, divided by year and sorted by date, and a
+    batch reads back only the days that it touches. A message that is stored twice changes nothing.
     """
 
     SCHEMA = (
@@ -23,18 +26,25 @@ class DailyTemperature(StreamJob):
     KEYS = ("obs_date", "station_id")
 
     def start(self, deliveries: DataFrame) -> StreamingQuery:
-        newest_value = F.max_by(finite_or_null("temp_c"), "message_id").alias("temp_c")
-        moments = timed(dated(identified(deliveries))).groupBy(*STATION_DAY, "obs_sec").agg(newest_value)
+        return self._run(deliveries, "append", self._summarise_touched_days)
 
-        def per_day(holding: DataFrame) -> DataFrame:
-            return holding.groupBy(*STATION_DAY).agg(
+    def _summarise_touched_days(self, deliveries: DataFrame) -> None:
+        folder = f"{self._folder}/messages"
+        with shared_table(dated(latest_messages(deliveries)).drop("quality").select("*", year_of())) as arrived:
+            in_order = arrived.hint("rebalance", "year").sortWithinPartitions("year", "obs_date")
+            in_order.write.mode("append").partitionBy("year").parquet(folder)
+
+            stored = self._spark.read.schema(arrived.schema).parquet(folder)
+            nearby = stored.where(pruning_filter(arrived, "year") & pruning_filter(arrived, "obs_date"))
+            touched = nearby.join(arrived.select(*STATION_DAY).distinct(), list(STATION_DAY), "left_semi")
+            holding = touched.groupBy(*READING_KEY).agg(F.max_by("temp_c", "message_id").alias("temp_c"))
+            days = holding.groupBy(*STATION_DAY).agg(
                 F.count("temp_c").alias("n_readings"),
                 F.min("temp_c").alias("min_temp_c"),
                 F.max("temp_c").alias("max_temp_c"),
                 F.avg("temp_c").alias("mean_temp_c"),
             )
-
-        return self._run_rollup(moments, "obs_sec", per_day)
+            self.table.upsert(days)
 
 
 class StationSilences(StreamJob):
