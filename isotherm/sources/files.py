@@ -4,8 +4,6 @@ Spark's CSV reader is not used for these: it trims numbers, honours quotes, and
 blank for the header, whereas a station file's header is its first line.
 """
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -42,25 +40,18 @@ def read_records(spark: SparkSession, path: str, layout: Layout, *, header: bool
 
 
 def read_lines(spark: SparkSession, path: str, *, header: bool = False) -> DataFrame:
-    """The column ``line_text``. With ``header``, each file's first line is dropped, whatever it holds."""
-    lines = spark.read.text(path)
-    if not header:
-        return lines.toDF("line_text")
-
-    # Nested so that it is shipped by value, and executors need not have this package installed.
-    def drop_first_lines(batches):
-        previous = pa.array([""])
-        for batch in batches:
-            opened = batch["opened"].cast(pa.string())
-            with_previous = pa.concat_arrays([previous, opened])
-            is_later = pc.or_(pc.equal(opened, ""), pc.equal(opened, with_previous[:-1]))
-            previous = with_previous[-1:]
-            yield batch.select(["value"]).filter(is_later)
+    """The column ``line_text``. With ``header``, each file's first line is dropped, whatever it holds.
 
-    # A task sees the lines of a split in order, so a header is where the first split of another file begins.
-    opened = F.when(F.col("_metadata.file_block_start") == 0, F.col("_metadata.file_path")).otherwise("")
-    marked = lines.select("value", opened.alias("opened"))
-    return marked.mapInArrow(drop_first_lines, "value string").toDF("line_text")
+    Only a file's first split can hold its header, so only that is numbered. The others are not shuffled.
+    """
+    lines = spark.read.text(path).selectExpr(
+        "value AS line_text", "_metadata.file_path AS file", "_metadata.file_block_start AS split"
+    )
+    if not header:
+        return lines.select("line_text")
+    opening = lines.where("split = 0").withColumn("id", F.monotonically_increasing_id())
+    numbered = opening.withColumn("line_no", F.row_number().over(Window.partitionBy("file").orderBy("id")))
+    return numbered.where("line_no > 1").select("line_text").union(lines.where("split > 0").select("line_text"))
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -87,9 +78,12 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     return shifted.selectExpr("file_name", "id + shift AS line_no", "line_text")
 
 
-def stream_lines(spark: SparkSession, folder: str, max_files_per_batch: int | None = None) -> DataFrame:
+def stream_lines(
+    spark: SparkSession, folder: str, max_files_per_batch: int | None = None, *, full_paths: bool = False
+) -> DataFrame:
     """``file_name`` and ``line_text`` of the files in ``folder``, as a stream that follows new arrivals."""
     reader = spark.readStream
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return reader.text(folder).selectExpr("_metadata.file_name AS file_name", "value AS line_text")
+    name = "file_path" if full_paths else "file_name"
+    return reader.text(folder).selectExpr(f"_metadata.{name} AS file_name", "value AS line_text")

@@ -28,7 +28,8 @@ def profile_fields(lines: DataFrame, n_fields: int, min_share: float = 1.0) -> D
     profile = kinds.selectExpr(f"array({', '.join(map(counts, range(1, n_fields + 1)))}) AS profile")
     needed = F.greatest(F.expr("n_integer + n_decimal + n_date + n_text") * min_share, F.lit(1.0))
     inferred = (
-        F.when(F.col("n_integer") + F.col("n_decimal") >= needed, F.expr("if(n_decimal = 0, 'bigint', 'double')"))
+        F.when(F.col("n_integer") >= needed, "bigint")
+        .when(F.col("n_integer") + F.col("n_decimal") >= needed, "double")
         .when(F.col("n_date") >= needed, "date")
         .otherwise("string")
     )
@@ -40,8 +41,9 @@ def read_inferred(
 ) -> DataFrame:
     """Read files with the types that :func:`profile_fields` infers, naming the columns by position.
 
-    With ``min_share`` below 1, a few stray values become null instead of turning their whole column into text.
-    Times of day stay text, so the result does not depend on the day of the run.
+    By default a type is widened until it fits every value, so only blank fields become null. With ``min_share``
+    below 1, a few stray values become null instead of turning their whole column into text. Times of day stay text,
+    so the result does not depend on the day of the run.
     """
     lines = without_blanks(read_lines(spark, path, header=header))
     profile = sorted(profile_fields(lines, len(names), min_share).collect())

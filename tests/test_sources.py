@@ -9,7 +9,7 @@ from isotherm.operators.stations import coordinates
 from isotherm.sources import files
 from isotherm.sources.inference import read_inferred
 from tests.networks import HAND_STATIONS
-from tests.support import assert_same_rows, settings, write_files
+from tests.support import assert_same_rows, physical_plan, settings, write_files
 
 DAY = date(2013, 7, 1)
 NOTHING = (None,) * 5
@@ -51,6 +51,11 @@ def test_only_the_first_line_of_each_file_is_a_header(spark, tmp_path, any_split
     assert files.read_precipitation(spark, folder, header=False).count() == 163
 
 
+def test_headers_are_dropped_without_python(spark, tmp_path):
+    plan = physical_plan(files.read_precipitation(spark, write_files(tmp_path, rain=["header"])))
+    assert "Arrow" not in plan and "Python" not in plan
+
+
 def test_compressed_files_and_windows_line_ends(spark, tmp_path):
     (tmp_path / "rain.csv.gz").write_bytes(gzip.compress(b"header\r\n1;2013-07-01;00:00:00;0.5;G\r\n"))
     assert_same_rows(files.read_precipitation(spark, str(tmp_path)), [(1, DAY, 0, 0.5, "G")])
@@ -90,3 +95,15 @@ def test_inferred_types(spark, tmp_path, min_share, amount_type, amounts):
     assert read.dtypes == list(zip(names, ["bigint", "date", "string", amount_type, "string"]))
     times = ["06:00:00", "07:00:00", "08:00:00"]
     assert_same_rows(read, zip([-1, 2, 3], [DAY, None, DAY], times, amounts, [None] * 3))
+
+
+def test_inference_widens_types_and_loses_no_field(spark, tmp_path):
+    lines = ["61;2013-07-01;3;1"] * 9 + ["S61;14/07/2013;3,1;1.5"]
+    read = read_inferred(spark, write_files(tmp_path, rain=lines), ["station", "day", "amount", "height"])
+    assert_same_rows(read, [("61", "2013-07-01", "3", 1.0)] * 9 + [("S61", "14/07/2013", "3,1", 1.5)])
+
+
+def test_a_stray_decimal_does_not_outvote_long_integers(spark, tmp_path):
+    stations = [10**17 + 1, 10**17 + 2]
+    read = read_inferred(spark, write_files(tmp_path, rain=[*stations, "1.5"]), ["station"], min_share=0.6)
+    assert_same_rows(read, [(station,) for station in (*stations, None)])
