@@ -55,22 +55,24 @@ def forecast_all_stations(
     Weighing each station for each other one is quadratic. But the forecast varies smoothly over the map, so it is
     computed exactly at 16 probes of every occupied map cell, and stations interpolate between their cell's corners.
     A cell where that interpolation misses any probe by more than half the tolerance is quartered and probed again.
-    The number of probes depends on the area covered, not on the number of stations in it.
+    The number of probes depends on the area covered, not on the number of stations in it. It is an error if even
+    the smallest cells miss the tolerance.
     """
     stations = checkpoint(located(register))
     sources = checkpoint(_sources(temperatures, stations, target, bandwidths))
     cell_degrees = 2.0 ** math.floor(math.log2(math.degrees(min(bandwidths.km / EARTH_RADIUS_KM, 1) / 4)))
-    finished = []
+    finished, limit = [], tolerance_c / 2
     while True:
         pending = _place_in_cells(stations, cell_degrees)
         fits = _probe_cells(pending.select(*_CELL).distinct(), cell_degrees, sources, target, bandwidths)
-        limit = tolerance_c / 2 if cell_degrees > _SMALLEST_CELL_DEGREES else math.inf
         smooth = lookup_join(pending, fits.where(F.col("misfit") <= limit), _CELL)
         finished.append(smooth.select("station_id", "target_hour", _between_corners().alias("forecast_c")))
 
         uneven = fits.where(F.col("misfit") > limit).select(*_CELL)
         if uneven.isEmpty():
             return reduce(DataFrame.unionByName, finished)
+        if cell_degrees <= _SMALLEST_CELL_DEGREES:
+            raise ValueError(f"the forecast varies too sharply over the map to interpolate it within {tolerance_c}")
         stations = checkpoint(lookup_join(pending, uneven, _CELL, "left_semi"))
         cell_degrees /= 2
 

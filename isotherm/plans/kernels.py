@@ -7,6 +7,7 @@ from isotherm.forecast.explain import reading_weights
 from isotherm.forecast.settings import DEFAULT_BANDWIDTHS, DEFAULT_TARGET
 from isotherm.forecast.tallies import tally
 from isotherm.functions.calendar import HOUR_SECONDS, clock_gap, date_literal, season_gap
+from isotherm.operators.joins import lookup_join
 from isotherm.operators.readings import station_readings, timed
 from isotherm.operators.stations import coordinates, located
 from isotherm.plans import sql
@@ -16,7 +17,7 @@ from isotherm.sources.literal import small_table
 NOON = 12
 
 _PAST = f"(FROM {sql.STATION_TEMPERATURES} WHERE obs_date < DATE '2013-11-05')"
-_PER_TIME = f"(SELECT obs_sec, count(*) AS n_readings FROM {_PAST} WHERE obs_sec IS NOT NULL GROUP BY ALL)"
+_PER_TIME = f"(SELECT obs_sec, count(*) AS n_readings FROM {sql.HISTORY} GROUP BY ALL)"
 
 
 def station_distances(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,22 +34,23 @@ def distance_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per located station with history: its number of readings, and the distance kernel that each of them gets."""
     kernel = DEFAULT_BANDWIDTHS.distance_kernel(DEFAULT_TARGET.distance())
     stations = located(tables.register(spark, data_dir)).select("station_id", kernel.alias("k_dist"))
-    return _count(_past(spark, data_dir), "station_id").join(stations, "station_id")
+    return _count(_history(spark, data_dir), "station_id").join(stations, "station_id")
 
 
 DISTANCE_WEIGHTS_SQL = f"""
-SELECT station_id, count(*) AS n_readings, {sql.K_DIST} AS k_dist
-FROM {_PAST} JOIN {sql.LOCATED} USING (station_id) GROUP BY ALL
+SELECT station_id, count(*) AS n_readings, {sql.K_DIST} AS k_dist FROM {sql.HISTORY} GROUP BY ALL
 """
 
 
 def season_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day of the history: its number of readings and its seasonal distance from the target day."""
     gap = season_gap(F.col("obs_date"), date_literal(DEFAULT_TARGET.day))
-    return _count(_past(spark, data_dir), "obs_date").withColumn("day_gap", gap)
+    return _count(_history(spark, data_dir), "obs_date").withColumn("day_gap", gap)
 
 
-SEASON_GAPS_SQL = f"SELECT obs_date, count(*) AS n_readings, {sql.day_gap()}::INT AS day_gap FROM {_PAST} GROUP BY ALL"
+SEASON_GAPS_SQL = f"""
+SELECT obs_date, count(*) AS n_readings, {sql.day_gap()}::INT AS day_gap FROM {sql.HISTORY} GROUP BY ALL
+"""
 
 
 def season_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,12 +136,18 @@ def _past(spark: SparkSession, data_dir: str) -> DataFrame:
     return station_readings(tables.temperatures(spark, data_dir), period=DEFAULT_TARGET.history)
 
 
+def _history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The past readings that the forecast can use: those with a valid time and a located station."""
+    stations = located(tables.register(spark, data_dir)).select("station_id")
+    return lookup_join(timed(_past(spark, data_dir)), stations, ["station_id"], "left_semi")
+
+
 def _count(readings: DataFrame, key: str) -> DataFrame:
     return readings.groupBy(key).agg(F.count("*").alias("n_readings"))
 
 
 def _per_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    return timed(_count(_past(spark, data_dir), "obs_time")).select("obs_sec", "n_readings")
+    return _count(_history(spark, data_dir), "obs_sec")
 
 
 def _noon_weights(spark: SparkSession, data_dir: str, weight: str) -> DataFrame:

@@ -166,3 +166,9 @@ def test_forecast_at_all_stations_takes_its_probes_in_several_passes(spark, samp
 def test_forecast_at_all_stations_is_null_without_history(spark, inputs):
     forecast = maps.forecast_all_stations(table(spark, "temperature_readings", []), inputs[1], TARGET)
     assert_same_rows(forecast, [(station, hour, None) for station in PLACES for hour in TARGET.hours])
+
+
+def test_forecast_at_all_stations_fails_rather_than_miss_its_tolerance(inputs, monkeypatch):
+    monkeypatch.setattr(maps, "_SMALLEST_CELL_DEGREES", 90.0)
+    with pytest.raises(ValueError, match="too sharply"):
+        maps.forecast_all_stations(*inputs, TARGET, tolerance_c=1e-12)
