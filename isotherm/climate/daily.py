@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from isotherm.functions.calendar import HOUR_SECONDS, day_of_moment, year_of
 from isotherm.operators.readings import above, at_moments, dated, identified, measured, station_readings
 from isotherm.operators.summaries import STATION_DAY, daily_totals, runs_of_days, settled
-from isotherm.operators.timeline import block_order, in_blocks, on_days_around
+from isotherm.operators.timeline import block_order, moments_in_blocks
 
 # The customary limits of a frost day, a summer day and a wet day.
 FROST_C = 0.0
@@ -84,12 +84,8 @@ def precipitation_by_phase(temperatures: DataFrame, precipitation: DataFrame, ma
     """
     max_age = max_age_hours * HOUR_SECONDS
     water = at_moments(above(precipitation, 0.0, "precip_mm")).select("station_id", "moment", "precip_mm")
-    warmth = on_days_around(at_moments(measured(temperatures)), water, look_back=max_age, look_ahead=0)
-    series = (
-        warmth.unionByName(water, allowMissingColumns=True)
-        .groupBy("station_id", "moment")
-        .agg(F.min("temp_c").alias("temp_c"), F.count("precip_mm").alias("n"), F.sum("precip_mm").alias("precip_mm"))
-    )
+    readings = at_moments(measured(temperatures)).unionByName(water, allowMissingColumns=True)
+    per_moment = F.min("temp_c").alias("temp_c"), F.count("precip_mm").alias("n"), F.sum("precip_mm").alias("precip_mm")
     so_far = block_order().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     last_temperature = F.last("temp_c", ignorenulls=True).over(so_far)
     last_measured = F.max(F.when(F.isnotnull("temp_c"), F.col("moment"))).over(so_far)
@@ -97,7 +93,7 @@ def precipitation_by_phase(temperatures: DataFrame, precipitation: DataFrame, ma
         F.col("moment") - last_measured <= max_age, F.when(last_temperature <= FROST_C, "snow").otherwise("rain")
     ).otherwise("unknown")
     return (
-        in_blocks(series, look_back=max_age, look_ahead=0)
+        moments_in_blocks(readings, max_age, 0, *per_moment)
         .withColumn("phase", phase)
         .where("owned AND n > 0")
         .groupBy("station_id", year_of(day_of_moment(F.col("moment"))), "phase")

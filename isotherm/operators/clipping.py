@@ -21,23 +21,18 @@ def clipped_means(
     """Per group of non-null ``keys``: ``n_start`` rows, and the ``n_kept`` and ``mean`` of ``value`` after clipping.
 
     Each pass discards the values more than ``deviations`` population standard deviations from the mean of those
-    left. Groups become histograms first. One with up to about ``max_packed_values`` distinct values is packed into
+    left. Groups become histograms first. One with up to ``max_packed_values`` distinct values is packed into
     a row and makes all its passes there; a larger one stays distributed and takes a Spark job per pass.
     """
     if deviations < 1:
         raise ValueError("clipping within one standard deviation could discard a whole group")
     keys = list(keys)
-    variety = rows.groupBy(*keys).agg(F.approx_count_distinct("value", 0.1).alias("n_values"))
-    large = checkpoint(variety.where(F.col("n_values") > max_packed_values).select(*keys))
+    histogram = checkpoint(rows.groupBy(*keys, "value").agg(F.count("*").alias("n")))
+    large = checkpoint(histogram.groupBy(*keys).count().where(F.col("count") > max_packed_values).select(*keys))
     if large.isEmpty():
-        return _clip_packed(_histogram(rows, keys), keys, deviations)
-    packed = _clip_packed(_histogram(lookup_join(rows, large, keys, "left_anti"), keys), keys, deviations)
-    distributed = _clip_distributed(_histogram(lookup_join(rows, large, keys, "left_semi"), keys), keys, deviations)
-    return packed.unionByName(distributed)
-
-
-def _histogram(rows: DataFrame, keys: list[str]) -> DataFrame:
-    return rows.groupBy(*keys, "value").agg(F.count("*").alias("n"))
+        return _clip_packed(histogram, keys, deviations)
+    packed = _clip_packed(lookup_join(histogram, large, keys, "left_anti"), keys, deviations)
+    return packed.unionByName(_clip_distributed(lookup_join(histogram, large, keys, "left_semi"), keys, deviations))
 
 
 def _clip_packed(histogram: DataFrame, keys: list[str], deviations: float) -> DataFrame:

@@ -1,40 +1,31 @@
 """Look at a station's neighbouring moments without gathering its whole series in one task."""
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from isotherm.functions.calendar import DAY_SECONDS
-from isotherm.operators.joins import lookup_join
-from isotherm.workspace import checkpoint
 
 BLOCK_SECONDS = 32 * DAY_SECONDS
 
 
-def on_days_around(readings: DataFrame, anchors: DataFrame, look_back: int, look_ahead: int) -> DataFrame:
-    """Of ``readings``, the station-days that reach within those seconds before or after a ``moment`` of ``anchors``.
-
-    Where only a few moments need their neighbours, this spares the other readings being grouped and sorted. Days are
-    matched by fingerprint, and a collision merely keeps a day too many.
-    """
-    first, last = (F.floor(edge / DAY_SECONDS) for edge in (F.col("moment") - look_back, F.col("moment") + look_ahead))
-    days = anchors.select("station_id", F.explode(F.sequence(first, last)).alias("day_no"))
-    wanted = checkpoint(days.select(F.xxhash64("station_id", "day_no").alias("day_key")).distinct())
-    keyed = readings.withColumn("day_key", F.xxhash64("station_id", F.unix_date("obs_date").cast("bigint")))
-    return lookup_join(keyed, wanted, ["day_key"], "left_semi").drop("day_key")
-
-
 def in_blocks(series: DataFrame, look_back: int, look_ahead: int) -> DataFrame:
-    """Cut series with one row per ``station_id`` and ``moment`` into overlapping blocks of time.
+    """Cut series of rows with a ``station_id`` and a ``moment`` into overlapping blocks of time.
 
     Each block also gets a copy of the rows up to ``look_back`` seconds before and ``look_ahead`` seconds after it,
     so :func:`block_order` shows each of its own rows everything within that reach. Keep the rows marked ``owned``
-    once the window has been applied. A block is bounded by its number of seconds, however busy the station is.
+    once the window has been applied. The busiest station is thus spread over some twelve blocks a year.
     """
     moment = F.col("moment")
     first, own, last = (F.floor(edge / BLOCK_SECONDS) for edge in (moment - look_ahead, moment, moment + look_back))
     return series.withColumn("block", F.explode(F.sequence(first, last))).withColumn("owned", F.col("block") == own)
 
 
+def moments_in_blocks(readings: DataFrame, look_back: int, look_ahead: int, *aggregates: Column) -> DataFrame:
+    """:func:`in_blocks` with one row of ``aggregates`` per moment. One shuffle serves these and the windows."""
+    blocks = in_blocks(readings, look_back, look_ahead).repartition("station_id", "block")
+    return blocks.groupBy("station_id", "block", "moment", "owned").agg(*aggregates)
+
+
 def block_order(*, reverse: bool = False) -> WindowSpec:
     """The rows of one block of :func:`in_blocks`, oldest first or, with ``reverse``, newest first."""
     return Window.partitionBy("station_id", "block").orderBy(F.desc("moment") if reverse else F.asc("moment"))

@@ -8,7 +8,7 @@ from isotherm.forecast.point import forecast_point
 from isotherm.forecast.requests import forecast_requests
 from isotherm.plans import sql
 from isotherm.sources import tables
-from isotherm.workspace import checkpoint, new_folder
+from isotherm.workspace import checkpoint, output_folder
 
 
 def forecast_sum_kernel(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
@@ -116,7 +116,7 @@ WHERE miss IS NOT NULL GROUP BY ALL
 def forecast_bandwidth_search(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """The product kernel's error in 2013 for 27 combinations of bandwidths; the best is saved in ``output``."""
     scores = checkpoint(evaluation.search_bandwidths(*_inputs(spark, data_dir)))
-    evaluation.save_best_bandwidths(scores, output or new_folder(spark, "bandwidths"))
+    evaluation.save_best_bandwidths(scores, output_folder(spark, output, "bandwidths"))
     return scores
 
 

@@ -10,7 +10,7 @@ from isotherm.plans import sql
 from isotherm.sources.inference import profile_fields
 from isotherm.sources.layouts import PRECIPITATION, STATION_COORDINATES, STATIONS, Field, parse_lines
 from isotherm.sources.tables import read_table
-from isotherm.workspace import new_folder
+from isotherm.workspace import output_folder
 
 
 def load_station_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +62,7 @@ def validate_reading_files(
 ) -> DataFrame:
     """Store the good reading lines as typed tables in ``output``, quarantine the rest, and list those with reasons."""
     lines = (read_table(spark, data_dir, name) for name in ("temperature_lines", "precipitation_lines"))
-    return validate_lines(*lines, output or new_folder(spark, "validated"), strict=strict).drop("line_text")
+    return validate_lines(*lines, output_folder(spark, output, "validated"), strict=strict).drop("line_text")
 
 
 VALIDATE_READING_FILES_SQL = f"""

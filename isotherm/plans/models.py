@@ -9,7 +9,7 @@ from isotherm.models.regions import climate_regions
 from isotherm.models.seasonal import seasonal_regression
 from isotherm.plans import sql
 from isotherm.sources import tables
-from isotherm.workspace import new_folder
+from isotherm.workspace import output_folder
 
 
 def fit_seasonal_regression(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,7 +20,7 @@ def fit_seasonal_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 def learned_temperature_forecast(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Train on the readings before 5 November 2013, save the model in ``output``, and let it predict all later ones."""
     temperatures, register = tables.temperatures(spark, data_dir), tables.register(spark, data_dir)
-    path = output or new_folder(spark, "temperature-model")
+    path = output_folder(spark, output, "temperature-model")
     TemperatureModel.train(temperatures, register, DEFAULT_TARGET.history).save(path)
     return TemperatureModel.load(spark, path).evaluate(temperatures, register, Period(first=DEFAULT_TARGET.day))
 

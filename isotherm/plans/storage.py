@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isotherm.forecast.settings import DEFAULT_TARGET
+from isotherm.functions.calendar import month_of, year_of
 from isotherm.functions.fields import finite_or_null
 from isotherm.jobs.archive import ReadingArchive
 from isotherm.jobs.corrections import MonthlyMeansStore, TemperatureStore
@@ -11,17 +12,17 @@ from isotherm.jobs.enrichment import attach_coordinates
 from isotherm.operators.readings import dated, identified, measured
 from isotherm.plans import reports, sql
 from isotherm.reports import temperature
-from isotherm.reports.defaults import CLIMATE_PERIOD
+from isotherm.reports.defaults import CLIMATE_PERIOD, WARM_C
 from isotherm.sinks.folders import write_table
 from isotherm.sinks.text import read_numbered_report, read_report, write_single_file
 from isotherm.sources import tables
-from isotherm.workspace import new_folder, shared_table
+from isotherm.workspace import output_folder, shared_table
 
 
 def export_report_file(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Publish each station's yearly maxima of 1950-2014 as one sorted file, and return its numbered lines."""
     report = temperature.station_year_max(identified(measured(tables.temperatures(spark, data_dir))), CLIMATE_PERIOD)
-    folder = output or new_folder(spark, "station-year-maxima")
+    folder = output_folder(spark, output, "station-year-maxima")
     write_single_file(report, folder)
     return read_numbered_report(spark, folder, report.schema)
 
@@ -36,7 +37,7 @@ FROM {sql.STATION_TEMPERATURES} WHERE year BETWEEN 1950 AND 2014 GROUP BY year,
 def export_yearly_extremes(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Publish the yearly extremes as one file, hottest year first, and return its rows."""
     report = reports.yearly_extremes(spark, data_dir)
-    folder = output or new_folder(spark, "yearly-extremes")
+    folder = output_folder(spark, output, "yearly-extremes")
     write_single_file(report, folder)
     return read_report(spark, folder, report.schema)
 
@@ -46,16 +47,18 @@ EXPORT_YEARLY_EXTREMES_SQL = reports.YEARLY_EXTREMES_SQL
 
 def yearbook(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Store each year's extremes, warm readings and most warm stations in a month, parsing the archive only once."""
-    typed = dated(measured(tables.temperatures(spark, data_dir)), CLIMATE_PERIOD)
-    with shared_table(typed.select("station_id", "obs_date", "temp_c")) as readings:
-        counts = temperature.monthly_warm_readings(readings).groupBy("year")
-        stations = temperature.monthly_warm_stations(readings).groupBy("year")
-        years = (
-            temperature.yearly_extremes(readings)
-            .join(counts.agg(F.sum("n_readings").alias("n_warm_readings")), "year", "left")
-            .join(stations.agg(F.max("n_stations").alias("most_warm_stations")), "year", "left")
+    readings = dated(measured(tables.temperatures(spark, data_dir)), CLIMATE_PERIOD)
+    summaries = readings.groupBy("station_id", year_of(), month_of()).agg(
+        F.min("temp_c").alias("low"), F.max("temp_c").alias("high"), F.count_if(F.col("temp_c") > WARM_C).alias("warm")
+    )
+    with shared_table(summaries) as station_months:
+        extremes = station_months.groupBy("year").agg(
+            F.min("low").alias("min_temp_c"), F.max("high").alias("max_temp_c"), F.sum("warm").alias("n_warm_readings")
         )
-        return write_table(years.fillna(0), output or new_folder(spark, "yearbook"))
+        warm_months = identified(station_months).where("warm > 0").groupBy("year", "month").count()
+        most_warm = warm_months.groupBy("year").agg(F.max("count").alias("most_warm_stations"))
+        years = extremes.join(most_warm, "year", "left")
+        return write_table(years.fillna(0), output_folder(spark, output, "yearbook"))
 
 
 YEARBOOK_SQL = f"""
@@ -73,7 +76,7 @@ def readings_with_coordinates(
 ) -> DataFrame:
     """The temperatures before 5 November 2013 with their coordinates; those of unknown stations go to ``output``."""
     history = dated(tables.temperatures(spark, data_dir), DEFAULT_TARGET.history)
-    side_table = output or new_folder(spark, "unknown-stations")
+    side_table = output_folder(spark, output, "unknown-stations")
     placed = attach_coordinates(history, tables.register(spark, data_dir), side_table, strict=strict)
     return placed.withColumn("temp_c", finite_or_null("temp_c")).drop("quality")
 
@@ -88,7 +91,7 @@ def archive_readings_by_year(
     spark: SparkSession, data_dir: str, *, output: str | None = None, year: int | None = None
 ) -> DataFrame:
     """Store both archives as one typed table by measure and year, or reload one ``year``, and list what it holds."""
-    archive = ReadingArchive(spark, output or new_folder(spark, "archive"))
+    archive = ReadingArchive(spark, output_folder(spark, output, "archive"))
     readings = tables.temperatures(spark, data_dir), tables.precipitation(spark, data_dir)
     if year is None:
         archive.load(*readings)
@@ -106,7 +109,7 @@ FROM {sql.BOTH_MEASURES} WHERE station_id IS NOT NULL AND moment IS NOT NULL AND
 
 def upsert_temperature_deliveries(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Store the temperature archive unless that is done, merge the deliveries into it, and return all its rows."""
-    store = TemperatureStore(spark, output or new_folder(spark, "temperatures"))
+    store = TemperatureStore(spark, output_folder(spark, output, "temperatures"))
     if not store.readings.exists():
         store.create(tables.temperatures(spark, data_dir))
     store.merge(tables.deliveries(spark, data_dir))
@@ -125,7 +128,7 @@ SELECT station_id, date_text AS obs_date, obs_time, temp_c, quality, message_id
 def refresh_station_month_means(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Store the archive's monthly means unless that is done, apply the deliveries, and list old against new."""
     temperatures = tables.temperatures(spark, data_dir)
-    store = MonthlyMeansStore(spark, output or new_folder(spark, "monthly-means"))
+    store = MonthlyMeansStore(spark, output_folder(spark, output, "monthly-means"))
     if not store.means.exists():
         store.create(temperatures)
     return store.refresh(temperatures, tables.deliveries(spark, data_dir))

@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from isotherm.functions import fields
 from isotherm.functions.calendar import date_and_time
 from isotherm.operators.joins import lookup_join
-from isotherm.operators.readings import at_moments, clock_column, stack_measures, station_readings
+from isotherm.operators.readings import at_moments, stack_measures, station_readings
 from isotherm.operators.stations import current_entries
-from isotherm.workspace import checkpoint
 
 APPROVED_FLAG = "G"
 
@@ -59,17 +58,13 @@ def missing_months(temperatures: DataFrame) -> DataFrame:
 def duplicate_readings(temperatures: DataFrame, precipitation: DataFrame) -> DataFrame:
     """The moments that a station reported more than once; ``n_values`` above 1 means that the values conflict.
 
-    Nearly all moments occur once, so grouping them saves nothing. Only an eight-byte fingerprint of each is shuffled
-    to find the suspects, and just those are then grouped by their real keys.
+    A moment has only a handful of different values, and gathering them saves the second shuffle of a distinct count.
     """
-    reported = stack_measures(temperatures, precipitation)
-    fingerprint = F.xxhash64("measure", "station_id", "obs_date", clock_column(reported))
-    reported = reported.withColumn("fingerprint", fingerprint)
-    repeated = checkpoint(reported.groupBy("fingerprint").count().where("count > 1").select("fingerprint"))
-    readings = at_moments(lookup_join(reported, repeated, ["fingerprint"], "left_semi"))
+    readings = at_moments(stack_measures(temperatures, precipitation))
     findings = {
         "n_rows": F.count("*"),
-        "n_values": F.count_distinct("value"),
+        # Adding 0 turns -0.0 into 0.0.
+        "n_values": F.size(F.collect_set(F.col("value") + 0.0)).cast("bigint"),
         "min_value": F.min("value"),
         "max_value": F.max("value"),
     }

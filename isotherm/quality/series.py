@@ -1,13 +1,13 @@
 """Check and repair temperatures by their neighbours in time."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from isotherm.functions.calendar import HOUR_SECONDS, date_and_time
 from isotherm.functions.fields import finite_or_null
 from isotherm.operators.readings import at_moments, measured
 from isotherm.operators.summaries import settled
-from isotherm.operators.timeline import block_order, in_blocks, on_days_around
+from isotherm.operators.timeline import block_order, in_blocks, moments_in_blocks
 
 
 def temperature_spikes(temperatures: DataFrame, jump_c: float = 8.0, reach_hours: int = 12) -> DataFrame:
@@ -26,22 +26,26 @@ def temperature_spikes(temperatures: DataFrame, jump_c: float = 8.0, reach_hours
             "until": F.lead("moment").over(in_order) - moment,
         }
     )
-    jump = F.expr("greatest(temp_c - greatest(previous_c, next_c), least(previous_c, next_c) - temp_c)")
     within_reach = F.col("owned") & (F.col("since") <= reach) & (F.col("until") <= reach)
-    # The plain comparison spares nearly all rows the much dearer decimal arithmetic.
-    spikes = compared.where(within_reach & (jump > jump_c - 1) & (settled(jump) > jump_c))
+    spikes = compared.where(within_reach & is_spike(jump_c))
     return spikes.select("station_id", *date_and_time(F.col("moment")), "temp_c", "previous_c", "next_c")
 
 
+def is_spike(jump_c: float) -> Column:
+    """Whether ``temp_c`` is more than ``jump_c`` above, or below, both ``previous_c`` and ``next_c``."""
+    jump = F.expr("greatest(temp_c - greatest(previous_c, next_c), least(previous_c, next_c) - temp_c)")
+    # The plain comparison spares nearly all rows the much dearer decimal arithmetic.
+    return F.isnotnull("previous_c") & F.isnotnull("next_c") & (jump > jump_c - 1) & (settled(jump) > jump_c)
+
+
 def fill_missing_temperatures(temperatures: DataFrame, reach_hours: int = 24) -> DataFrame:
     """For each moment reported without any value, ``filled_c``: the line between the measured moments around it.
 
     It is null unless both lie within ``reach_hours``. A moment measured several times counts with its mean.
     """
     reach = reach_hours * HOUR_SECONDS
-    readings = temperatures.withColumn("temp_c", finite_or_null("temp_c"))
-    nearby = on_days_around(at_moments(readings), at_moments(readings.where(F.isnull("temp_c"))), reach, reach)
-    series = nearby.groupBy("station_id", "moment").agg(F.avg("temp_c").alias("temp_c"))
+    readings = at_moments(temperatures.withColumn("temp_c", finite_or_null("temp_c")))
+    series = moments_in_blocks(readings, reach, reach, F.avg("temp_c").alias("temp_c"))
 
     # Looking back through the reversed series is linear, whereas a frame that is open ahead is rescanned per row.
     measurement = F.last(F.when(F.isnotnull("temp_c"), F.struct("moment", "temp_c")), ignorenulls=True)
@@ -53,5 +57,5 @@ def fill_missing_temperatures(temperatures: DataFrame, reach_hours: int = 24) ->
         f"if(moment - before.moment <= {reach} AND after.moment - moment <= {reach}, before.temp_c"
         " + (after.temp_c - before.temp_c) * (moment - before.moment) / (after.moment - before.moment), NULL)"
     )
-    gaps = in_blocks(series, reach, reach).withColumns(neighbours).where("owned AND temp_c IS NULL")
+    gaps = series.withColumns(neighbours).where("owned AND temp_c IS NULL")
     return gaps.select("station_id", *date_and_time(F.col("moment")), filled.alias("filled_c"))

@@ -1,5 +1,6 @@
 """Intermediate results that outlive an executor: they go to the shared folder named by ``spark.checkpoint.dir``."""
 
+import logging
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -11,6 +12,8 @@ from isotherm.filesystem import FileSystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+logger = logging.getLogger(__name__)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may fall back on a temporary one."""
@@ -28,6 +31,14 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, chosen: str | None, purpose: str) -> str:
+    """The ``chosen`` folder, or else a new one in the shared folder, whose path is logged."""
+    if not chosen:
+        chosen = new_folder(spark, purpose)
+        logger.info("writing %s to %s", purpose, chosen)
+    return chosen
+
+
 def checkpoint(table: DataFrame) -> DataFrame:
     """Compute ``table`` now and cut its lineage, so that later steps neither repeat nor lose the work."""
     shared_folder(table.sparkSession)

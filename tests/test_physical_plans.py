@@ -1,5 +1,7 @@
 """The properties of the physical plans that matter on a large archive."""
 
+from collections import defaultdict
+
 import pytest
 
 from isotherm.forecast.settings import DEFAULT_BANDWIDTHS, DEFAULT_TARGET
@@ -21,6 +23,13 @@ SINGLE_SCAN = [
     "temperature_spikes",
     "yearly_extremes_stacked",
 ]
+READ_ONCE = [
+    "clipped_station_means",
+    "duplicate_readings",
+    "fill_missing_temperatures",
+    "precipitation_by_phase",
+    "yearbook",
+]
 
 
 def temperature_scans(plan: str) -> list[str]:
@@ -34,6 +43,30 @@ def test_returned_plan_has_one_temperature_scan_and_no_python_or_nested_loops(sp
     assert not any(operator in plan for operator in ("Python", "InArrow", "InPandas", "NestedLoop", "Cartesian"))
 
 
+@pytest.mark.parametrize("broadcasts", [True, False])
+@pytest.mark.parametrize("name", READ_ONCE)
+def test_all_jobs_of_a_plan_together_read_each_reading_once(spark, request, monkeypatch, sample_dir, name, broadcasts):
+    read_table, rows_read = tables.read_table, defaultdict(lambda: spark.sparkContext.accumulator(0))
+
+    def counted_table(session, data_dir, table):
+        rows, counter = read_table(session, data_dir, table), rows_read[table]
+
+        def count(batches):
+            for batch in batches:
+                counter.add(len(batch))
+                yield batch
+
+        return rows.mapInArrow(count, rows.schema)
+
+    if not broadcasts:
+        request.getfixturevalue("no_broadcasts")
+    monkeypatch.setattr(tables, "read_table", counted_table)
+    PLANS[name](spark, sample_dir).write.format("noop").mode("append").save()
+    assert rows_read
+    for table, counter in rows_read.items():
+        assert counter.value == read_table(spark, sample_dir, table).count()
+
+
 def test_period_threshold_and_columns_reach_the_scan(spark, sample_dir):
     (scan,) = temperature_scans(physical_plan(PLANS["monthly_warm_readings"](spark, sample_dir)))
     assert "GreaterThanOrEqual(obs_date,1950-01-01)" in scan
