@@ -17,6 +17,7 @@ from isotherm.forecast.settings import DEFAULT_BANDWIDTHS, DEFAULT_TARGET, Bandw
 from isotherm.functions.calendar import Period
 from isotherm.jobs.climate_questions import Questions, answer_climate_questions
 from isotherm.jobs.forecast_files import forecast_from_files
+from isotherm.jobs.publication import QualityControl, publish_temperatures
 from isotherm.jobs.report_batches import RawFiles, run_positional_reports, run_typed_reports
 from isotherm.jobs.validation import validate_lines
 from isotherm.plans.catalog import PLANS
@@ -98,6 +99,11 @@ def _run_validation(spark: SparkSession, options: argparse.Namespace) -> None:
     quarantine.groupBy("measure", "reason").count().orderBy("measure", "reason").show()
 
 
+def _run_publication(spark: SparkSession, options: argparse.Namespace) -> None:
+    control = QualityControl(tuple(options.flags), options.jump, options.reach)
+    publish_temperatures(tables.temperatures(spark, options.data), options.output, control).show()
+
+
 def _run_forecast(spark: SparkSession, options: argparse.Namespace) -> None:
     try:
         target = Target(options.latitude, options.longitude, options.day, tuple(options.hours))
@@ -162,6 +168,12 @@ def _parser() -> argparse.ArgumentParser:
     validate = command("validate", _run_validation, summary, "temperatures", "precipitation", "output")
     validate.add_argument("--strict", action="store_true", help="store no readings if any line is rejected")
 
+    summary = "publish the temperatures that pass quality control, with daily and monthly tables"
+    publish, usual = command("publish", _run_publication, summary, "data", "output"), QualityControl()
+    publish.add_argument("--flags", nargs="+", default=usual.accepted_flags, help="the accepted quality flags")
+    publish.add_argument("--jump", type=float, default=usual.jump_c, metavar="DEGREES", help="a spike jumps further")
+    publish.add_argument("--reach", type=int, default=usual.reach_hours, metavar="HOURS", help="to a spike's neighbours")
+
     forecast = command("forecast", _run_forecast, "forecast from raw files", "temperatures", "stations", "output")
     forecast.add_argument("--latitude", type=float, default=DEFAULT_TARGET.latitude)
     forecast.add_argument("--longitude", type=float, default=DEFAULT_TARGET.longitude)

@@ -4,12 +4,14 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from isotherm.climate.daily import WET_MM
-from isotherm.functions.calendar import year_of
-from isotherm.operators.readings import station_readings
+from isotherm.functions.calendar import month_of, year_of
+from isotherm.functions.distributions import gamma_probability, gamma_shape, normal_quantile
+from isotherm.functions.fields import finite_or_null
+from isotherm.operators.readings import above, date_or_null, identified, station_readings
 from isotherm.operators.summaries import STATION_DAY, daily_totals, runs_of_days, settled
 
 
@@ -32,16 +34,64 @@ def dry_spells(precipitation: DataFrame, min_days: int = 10) -> DataFrame:
     return runs_of_days(dry_days, min_days, F.sum("precip_mm").alias("precip_mm"))
 
 
-def return_levels(precipitation: DataFrame, periods: Sequence[int] = (10, 50), min_years: int = 5) -> DataFrame:
-    """Per station with ``min_years``, the daily total to expect once in each of ``periods`` years.
+def precipitation_index(
+    precipitation: DataFrame, months: int = 3, min_days: int = 25, min_totals: int = 10
+) -> DataFrame:
+    """The standardised precipitation index ``spi`` of every stretch of ``months`` months (McKee and others 1993).
 
-    A Gumbel distribution is fitted to the station's yearly wettest days by their mean and standard deviation.
+    Each month must have ``min_days`` measured days. The ``total_mm`` of a stretch is ranked within a gamma
+    distribution fitted to the station's ``n_years`` stretches that end in the same calendar month, and given as a
+    standard score from -3 (dry) to 3 (wet). It is null without ``min_totals`` different positive totals.
     """
-    wettest = daily_totals(precipitation).groupBy("station_id", year_of()).agg(F.max("precip_mm").alias("mm"))
+    covered = (
+        daily_totals(above(precipitation, 0.0, "precip_mm", inclusive=True))
+        .repartition("station_id")
+        .groupBy("station_id", year_of(), month_of())
+        .agg(F.count("*").alias("n_days"), F.sum("precip_mm").alias("mm"))
+        .where(F.col("n_days") >= min_days)
+    )
+    stretch = Window.partitionBy("station_id").orderBy(F.expr("year * 12 + month")).rangeBetween(1 - months, 0)
+    whole_total = F.when(F.count("*").over(stretch) == months, settled(F.sum("mm").over(stretch)))
+    totals = covered.withColumn("total_mm", whole_total).where("total_mm IS NOT NULL")
+
+    peers, positive = Window.partitionBy("station_id", "month"), F.nullif("total_mm", F.lit(0.0))
+    counted = totals.withColumns(
+        {
+            "n_years": F.count("*").over(peers),
+            "dry_share": F.avg(positive.isNull().cast("double")).over(peers),
+            "variety": F.size(F.collect_set(positive).over(peers)),
+            "ratio": positive / F.avg(positive).over(peers),
+        }
+    )
+    # Written so that every term is positive, which keeps the spread accurate when the totals are nearly equal.
+    fitted = counted.withColumn("shape", gamma_shape(F.avg(F.expr("ratio - 1 - ln(ratio)")).over(peers)))
+    below = gamma_probability(F.col("shape"), F.expr("shape * zeroifnull(ratio)"))
+    ranked = fitted.withColumn("rank", F.col("dry_share") + (1 - F.col("dry_share")) * below)
+    clipped = F.greatest(F.least(normal_quantile(F.col("rank")), F.lit(3.0)), F.lit(-3.0))
+    spi = F.when(F.col("variety") >= min_totals, clipped).alias("spi")
+    return ranked.select("station_id", "year", "month", "total_mm", "n_years", spi)
+
+
+def return_levels(
+    precipitation: DataFrame, periods: Sequence[int] = (10, 50), min_days: int = 330, min_years: int = 5
+) -> DataFrame:
+    """For every station: ``n_years_seen``, ``n_years_used``, and the daily total to expect once in each of ``periods``.
+
+    A Gumbel distribution is fitted to the station's yearly wettest days by their mean and standard deviation. A year
+    with gaps may have missed its wettest day, so only years with ``min_days`` measured days are used. The levels are
+    null if there are fewer than ``min_years`` of them.
+    """
+    readings = identified(precipitation).withColumn("obs_date", date_or_null(precipitation))
+    days = readings.groupBy(*STATION_DAY).agg(F.sum(finite_or_null("precip_mm")).alias("mm"))
+    years = days.groupBy("station_id", year_of()).agg(
+        F.expr("count_if(obs_date IS NOT NULL AND mm IS NOT NULL) AS n_days"), F.max("mm").alias("mm")
+    )
+    wettest = F.when(F.col("n_days") >= max(min_days, 1), F.col("mm"))
 
-    def level(years: int) -> Column:
-        deviations = -math.sqrt(6) / math.pi * (np.euler_gamma + math.log(math.log(years / (years - 1))))
-        return (F.avg("mm") + deviations * F.stddev_samp("mm")).alias(f"once_in_{years}_years_mm")
+    def level(period: int) -> Column:
+        deviations = -math.sqrt(6) / math.pi * (np.euler_gamma + math.log(math.log(period / (period - 1))))
+        fitted = F.avg(wettest) + deviations * F.stddev_samp(wettest)
+        return F.when(F.count(wettest) >= min_years, fitted).alias(f"once_in_{period}_years_mm")
 
-    fitted = wettest.groupBy("station_id").agg(F.count("*").alias("n_years"), *map(level, periods))
-    return fitted.where(F.col("n_years") >= min_years)
+    counts = F.count_if(F.col("n_days") > 0).alias("n_years_seen"), F.count(wettest).alias("n_years_used")
+    return years.groupBy("station_id").agg(*counts, *map(level, periods))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from isotherm.climate import daily, monthly, records, risks, robust
+from isotherm.climate import daily, gridded, monthly, records, risks, robust
 from isotherm.plans import network, sql
 from isotherm.sources import tables
 
@@ -113,18 +113,78 @@ GROUP BY ALL
 
 
 def precipitation_return_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily precipitation to expect once in 10 and once in 50 years, at stations with five years or more."""
-    return risks.return_levels(tables.precipitation(spark, data_dir))
+    """The daily precipitation to expect once in 10 and once in 50 years at each station, from its complete years."""
+    return risks.return_levels(tables.all_precipitation(spark, data_dir))
 
 
+_ALL_PRECIPITATION = f"""(
+SELECT station_id, {sql.date("obs_date")} AS day, {sql.finite("precip_mm")} AS mm
+FROM (FROM precipitation_readings UNION ALL FROM gauge_readings) WHERE station_id IS NOT NULL)"""
 PRECIPITATION_RETURN_LEVELS_SQL = f"""
-WITH days AS (SELECT station_id, year, obs_date, sum(precip_mm) AS mm FROM {sql.STATION_PRECIPITATION} GROUP BY ALL),
-     fits AS (SELECT station_id, count(*) AS n_years, stddev_samp(peak) * sqrt(6) / pi() AS scale,
+WITH days AS (SELECT station_id, day, sum(mm) AS total FROM {_ALL_PRECIPITATION}
+              WHERE day IS NOT NULL AND mm IS NOT NULL GROUP BY ALL),
+     years AS (SELECT station_id, if(count(*) >= 330, max(total), NULL) AS peak FROM days
+               GROUP BY station_id, year(day)),
+     fits AS (SELECT station_id, count(*) AS seen, count(peak) AS used,
+                     if(used >= 5, stddev_samp(peak) * sqrt(6) / pi(), NULL) AS scale,
                      avg(peak) - 0.5772156649015329 * scale AS location
-              FROM (SELECT station_id, year, max(mm) AS peak FROM days GROUP BY ALL) GROUP BY station_id)
-SELECT station_id, n_years, location - scale * ln(-ln(0.9)) AS once_in_10_years_mm,
-       location - scale * ln(-ln(0.98)) AS once_in_50_years_mm
-FROM fits WHERE n_years >= 5
+              FROM years GROUP BY station_id)
+SELECT station_id, coalesce(seen, 0) AS n_years_seen, coalesce(used, 0) AS n_years_used,
+       location - scale * ln(-ln(0.9)) AS once_in_10_years_mm, location - scale * ln(-ln(0.98)) AS once_in_50_years_mm
+FROM (SELECT DISTINCT station_id FROM {_ALL_PRECIPITATION}) LEFT JOIN fits USING (station_id)
+"""
+
+
+def standardised_precipitation_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How unusually dry or wet every three-month period was at each station, from -3 to 3."""
+    return risks.precipitation_index(tables.all_precipitation(spark, data_dir))
+
+
+THREE_MONTH_TOTALS_SQL = f"""
+WITH covered AS (SELECT station_id, date_trunc('month', day) AS start, sum(mm) AS mm FROM {_ALL_PRECIPITATION}
+                 WHERE mm >= 0 GROUP BY ALL HAVING count(DISTINCT day) >= 25)
+SELECT a.station_id, year(a.start)::INT AS year, month(a.start)::INT AS month, round(a.mm + b.mm + c.mm, 6) AS total_mm,
+       count(*) OVER (PARTITION BY a.station_id, month(a.start)) AS n_years
+FROM covered a JOIN covered b ON a.station_id = b.station_id AND b.start = a.start - INTERVAL 1 MONTH
+JOIN covered c ON a.station_id = c.station_id AND c.start = a.start - INTERVAL 2 MONTH
+"""
+
+
+def heavy_precipitation_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Storms: touching one-degree cells and days with at least 10 mm, with their duration, extent and peak."""
+    return gridded.heavy_precipitation_events(tables.precipitation(spark, data_dir), tables.register(spark, data_dir))
+
+
+_CELLS = f"(SELECT station_id, floor(latitude)::INT AS lat, floor(longitude)::INT AS lon FROM {sql.ON_GLOBE})"
+HEAVY_PRECIPITATION_EVENTS_SQL = f"""
+WITH RECURSIVE heavy AS (
+    SELECT obs_date, lat, lon, avg(total) AS mm, row_number() OVER (ORDER BY obs_date, lat, lon) AS id
+    FROM (SELECT station_id, obs_date, sum(precip_mm) AS total FROM {sql.STATION_PRECIPITATION} GROUP BY ALL)
+    JOIN {_CELLS} USING (station_id) GROUP BY obs_date, lat, lon HAVING round(mm, 6) >= 10),
+links AS (SELECT a.id AS one, b.id AS other FROM heavy a, range(-1, 2) steps(step), heavy b
+          WHERE b.obs_date = a.obs_date + step::INT AND abs(a.lat - b.lat) <= 1 AND abs(a.lon - b.lon) <= 1),
+reached AS (SELECT one AS id, one AS root FROM links GROUP BY one HAVING one = min(other)
+            UNION SELECT other, root FROM reached JOIN links ON id = one)
+SELECT arg_min(obs_date, id) AS first_date, arg_min(lat, id) AS first_lat, arg_min(lon, id) AS first_lon,
+       max(obs_date) AS last_date, count(DISTINCT (lat, lon)) AS n_cells, count(*) AS n_cell_days, max(mm) AS peak_mm
+FROM heavy JOIN (SELECT id, min(root) AS event FROM reached GROUP BY id) USING (id) GROUP BY event
+"""
+
+
+def temperature_correlation_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How alike the temperature anomalies of one day are at each distance, in bands of 100 km."""
+    return gridded.correlation_by_distance(tables.temperatures(spark, data_dir), tables.register(spark, data_dir))
+
+
+TEMPERATURE_CORRELATION_BY_DISTANCE_SQL = f"""
+WITH days AS (SELECT station_id, obs_date, avg(temp_c) - avg(avg(temp_c)) OVER (PARTITION BY station_id, month) AS own
+              FROM {sql.STATION_TEMPERATURES} GROUP BY station_id, month, obs_date),
+     cells AS (SELECT obs_date, lat + 0.5 AS y, lon + 0.5 AS x, avg(own) AS v
+               FROM days JOIN {_CELLS} USING (station_id) GROUP BY ALL)
+SELECT (floor({sql.km("a.y", "a.x", "b.y", "b.x")} / 100) * 100)::INT AS band_km, count(*) AS n_pairs,
+       avg((a.v - b.v) ^ 2 / 2) AS semivariance,
+       if(sum(a.v ^ 2 + b.v ^ 2) >= 1e-9, 2 * sum(a.v * b.v) / sum(a.v ^ 2 + b.v ^ 2), NULL) AS correlation
+FROM cells a JOIN cells b ON a.obs_date = b.obs_date AND (a.y, a.x) < (b.y, b.x) GROUP BY band_km
 """
 
 

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from isotherm.jobs.publication import REASONS, publish_temperatures
 from isotherm.plans import sql
 from isotherm.quality import audit, series, spatial
 from isotherm.quality.homogenise import homogenise, write_homogenised
 from isotherm.sources import tables
-from isotherm.workspace import new_folder
+from isotherm.workspace import output_folder
 
 
 def station_reading_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,12 +90,42 @@ ASOF LEFT JOIN measured b ON g.station_id = b.station_id AND g.moment < b.moment
 """
 
 
+def publish_checked_temperatures(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Publish the readings that pass quality control in ``output``, and account for each station-month's rows."""
+    folder = output_folder(spark, output, "checked-temperatures")
+    return publish_temperatures(tables.temperatures(spark, data_dir), folder)
+
+
+PUBLISH_CHECKED_TEMPERATURES_SQL = f"""
+WITH flagged AS (SELECT *, CASE WHEN station_id IS NULL OR moment IS NULL OR temp_c IS NULL THEN 'malformed'
+                                WHEN quality IS DISTINCT FROM 'G' THEN 'unapproved' END AS fault
+                 FROM {sql.TEMPERATURES}),
+     moments AS (SELECT station_id, obs_date, moment, count(*) AS n, min(temp_c) AS v, v < max(temp_c) AS differ
+                 FROM flagged WHERE fault IS NULL GROUP BY station_id, obs_date, moment),
+     series AS (SELECT station_id, obs_date, v, round(v - lag(v) OVER w, 6) AS up, round(v - lead(v) OVER w, 6) AS down,
+                       moment - lag(moment) OVER w <= 43200 AND lead(moment) OVER w - moment <= 43200
+                       AND (up > 8 AND down > 8 OR up < -8 AND down < -8) AS jumps
+                FROM moments WHERE NOT differ WINDOW w AS (PARTITION BY station_id ORDER BY moment)),
+     outcomes(station_id, obs_date, outcome, n, low, high, mean) AS (
+         SELECT station_id, obs_date, fault, 1, NULL, NULL, NULL FROM flagged
+         UNION ALL SELECT station_id, obs_date, if(differ, 'conflict', 'repeat'), if(differ, n, n - 1), NULL, NULL, NULL
+                   FROM moments
+         UNION ALL SELECT station_id, obs_date, 'spike', 1, NULL, NULL, NULL FROM series WHERE jumps
+         UNION ALL SELECT station_id, obs_date, 'kept', count(*), min(v), max(v), avg(v) FROM series
+                   WHERE jumps IS NOT TRUE GROUP BY station_id, obs_date)
+SELECT station_id, year(obs_date)::INT AS year, month(obs_date)::INT AS month,
+       {", ".join(f"sum(if(outcome = '{name}', n, 0))::BIGINT AS n_{name}" for name in (*REASONS, "kept"))},
+       count(mean) AS n_days, min(low) AS min_temp_c, max(high) AS max_temp_c, avg(mean) AS mean_temp_c
+FROM outcomes GROUP BY ALL
+"""
+
+
 def spatial_outlier_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Station-days more than 6 degrees off from what the neighbours measured, allowing for place and season."""
+    """Station-days more than 6 degrees off from what the neighbours measured, and those that could not be checked."""
     return spatial.outlying_days(tables.temperatures(spark, data_dir), tables.register(spark, data_dir))
 
 
 def homogenise_station_series(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Monthly means adjusted for level shifts; ``output`` receives them and the list of shifts."""
     adjusted = homogenise(tables.temperatures(spark, data_dir), tables.register(spark, data_dir))
-    return write_homogenised(adjusted, output or new_folder(spark, "homogenised"))
+    return write_homogenised(adjusted, output_folder(spark, output, "homogenised"))

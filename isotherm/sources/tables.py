@@ -15,6 +15,7 @@ _LINE = "line_id bigint, file_name string, line_no bigint, line_text string"
 SCHEMAS = {
     "temperature_readings": _READING.format("temp_c"),
     "precipitation_readings": _READING.format("precip_mm"),
+    "gauge_readings": _READING.format("precip_mm"),
     "temperature_deliveries": "message_id bigint, received_at timestamp_ntz, " + _READING.format("temp_c"),
     "stations": "entry_no bigint, " + _STATION,
     "region_stations": _STATION,
@@ -45,6 +46,11 @@ def precipitation(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "precipitation_readings")
 
 
+def all_precipitation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The precipitation archive together with the long records of the hand-read gauges."""
+    return precipitation(spark, data_dir).unionByName(read_table(spark, data_dir, "gauge_readings"))
+
+
 def deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed of new and corrected temperatures; for one reading, a greater ``message_id`` is newer."""
     return read_table(spark, data_dir, "temperature_deliveries")

@@ -55,4 +55,5 @@ def test_only_estimates_and_models_lack_sql():
         "homogenise_station_series",
         "learned_temperature_forecast",
         "spatial_outlier_days",
+        "standardised_precipitation_index",
     }
