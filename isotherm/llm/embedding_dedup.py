@@ -7,12 +7,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.functions.expressions import double_array
 from isotherm.llm.columns import let
-from isotherm.llm.tiles import Items, compare_tiles
+from isotherm.llm.tiles import Items, Tiling
 
 # Far above the rounding error of a rotation. A cosine this close to the threshold is decided on the raw vectors.
 _SLACK = 1e-9
@@ -58,11 +58,10 @@ def embedding_classes(
     originals = items.rows.select("node", "group", "length", "vector").join(items.originals["node", "copies"], "node")
     basis = _principal_axes(items.rows.where("digest IS NOT NULL"))
     candidates = _in_slabs(originals, basis[:, 0], join).withColumn("weight", F.lit(1))
-    links = compare_tiles(
-        candidates, ["group", "length"], join.tile_rows, lambda left, right: _compare(left, right, basis, join)
-    )
+    tiling = Tiling(["group", "length"], join.tile_rows, lambda left, right: _compare(left, right, basis, join))
+    classes = items.classes(tiling.all_links(candidates))
     kept = F.coalesce(F.col("key") == F.col("component_id"), F.lit(False))
-    return items.classes(links).select(F.col("key").alias(key), "n_links", "component_id", kept.alias("kept"))
+    return classes.select(F.col("key").alias(key), "n_links", "component_id", kept.alias("kept"))
 
 
 def _principal_axes(rows: DataFrame) -> np.ndarray:
@@ -88,10 +87,10 @@ def _second_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def _in_slabs(rows: DataFrame, axis: np.ndarray, join: CosineJoin) -> DataFrame:
     """Add ``band``: a slab along the first axis, so thick that linked vectors lie in the same or adjacent slabs."""
 
-    def total(values):
+    def total(values: Column) -> Column:
         return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
 
-    def along_axis(scaled):
+    def along_axis(scaled: Column) -> Column:
         products = F.zip_with(scaled, double_array(axis), lambda x, y: F.coalesce(x * y, F.lit(0.0)))
         return F.try_divide(total(products), F.sqrt(total(F.transform(scaled, lambda x: x * x))))
 

@@ -2,7 +2,7 @@
 
 1. Every shingle is counted over the whole corpus. Two similar sets must share one of their rarest shingles, so these
    lead each document to one neighbourhood that holds all its partners.
-2. Neighbourhoods are dealt into tiles. In each, an R-tree over count vectors proposes the pairs that may overlap enough.
+2. Neighbourhoods are dealt into tiles. In each, an R-tree over count vectors proposes the pairs that may link.
 3. The surviving pairs are verified on their whole sets.
 
 Shingles are compared by 64-bit hashes.
@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from isotherm.llm.columns import or_empty
 from isotherm.llm.count_tree import CountTree, count_vectors
-from isotherm.llm.tiles import Items, compare_tiles
+from isotherm.llm.tiles import Items, Tiling
 from isotherm.operators.components import connected_components
 from isotherm.operators.partitioning import spread
 from isotherm.workspace import carry_over
@@ -70,7 +70,11 @@ class JaccardJoin:
 
 
 def jaccard_classes(
-    docs: DataFrame, join: JaccardJoin = JaccardJoin(), key: str = "doc_id", text: str = "text"
+    docs: DataFrame,
+    join: JaccardJoin = JaccardJoin(),
+    key: str = "doc_id",
+    text: str = "text",
+    count_links: bool = True,
 ) -> DataFrame:
     """Per input row: ``key``, ``n_shingles``, ``component_id`` (the least key reachable by links) and ``n_links``.
 
@@ -78,6 +82,9 @@ def jaccard_classes(
     shingle is one shingle; a null or blank one has none and links with nothing. A pair exactly on the threshold
     links. Every row is a document of its own, so repeated rows link with each other; a null key never names a class.
     Other columns are ignored, and an empty table gives an empty one.
+
+    Counting links takes a comparison for each pair of different near copies. Without ``count_links``, ``n_links`` is
+    left out, and the members of a large group are compared only until they are known to be connected.
     """
     items = Items(_profiles(docs.select(F.col(key).alias("key"), or_empty(text).cast("binary").alias("text")), join))
     sets = items.rows.where("digest IS NOT NULL").select("node", "n_shingles", "prefix", "shingles")
@@ -90,11 +97,13 @@ def jaccard_classes(
         originals.join(_neighbourhoods(originals), "node").select("node", "copies", "label", weight, size_band)
     )
     n_blocks = 2 * (placed.agg(F.sum("weight")).first()[0] or 0) // join.tile_shingles + 1
-    blocks = placed.withColumn("block", F.pmod(F.xxhash64("label"), F.lit(n_blocks)))
+    blocks = placed.withColumn("block", F.pmod(F.xxhash64("label"), F.lit(n_blocks))).drop("label")
     candidates = blocks.join(sets.select("node", "shingles"), "node")
 
-    links = compare_tiles(candidates, ["block"], join.tile_shingles, lambda left, right: _compare(left, right, join))
-    return items.classes(links).select(F.col("key").alias(key), "n_shingles", "component_id", "n_links")
+    tiling = Tiling(["block"], join.tile_shingles, lambda left, right: _compare(left, right, join))
+    links = tiling.all_links(candidates) if count_links else tiling.spanning_links(candidates)
+    classes = items.classes(links).select(F.col("key").alias(key), "n_shingles", "component_id", "n_links")
+    return classes if count_links else classes.drop("n_links")
 
 
 def _profiles(texts: DataFrame, join: JaccardJoin) -> DataFrame:

@@ -5,11 +5,12 @@ it is connected to, so a large group of near copies costs comparisons but no flo
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from isotherm.llm.columns import quotient
@@ -21,6 +22,8 @@ from isotherm.workspace import carry_over
 # Given two tiles, a boolean matrix that says which rows of the first link with which of the second.
 Comparison = Callable[[pa.Table, pa.Table], np.ndarray]
 
+_LINKS = "node bigint, root bigint, n_links bigint"
+
 
 class Items:
     """Rows with a ``key`` and a ``digest`` of their content, which is null for those that can link with nothing.
@@ -38,9 +41,8 @@ class Items:
 
     def classes(self, links: DataFrame) -> DataFrame:
         """All rows with ``n_links`` and ``component_id``, the least key reachable through ``links`` and copies."""
-        edges = links.where("node <> root").selectExpr("node AS a", "root AS b")
         degrees = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-        joined = self.originals.join(degrees, "node", "left").join(connected_components(edges), "node", "left")
+        joined = self.originals.join(degrees, "node", "left").join(_components(links), "node", "left")
         labelled = carry_over(
             joined.selectExpr(
                 "digest", "least_key", "coalesce(label, node) AS label", "coalesce(n_links, 0) + copies - 1 AS n_links"
@@ -54,35 +56,81 @@ class Items:
         )
 
 
-def compare_tiles(items: DataFrame, block: Sequence[str], tile_weight: int, compare: Comparison) -> DataFrame:
-    """Compare the items of each ``block`` whose ``band`` differs by at most 1, each such pair in exactly one task.
+@dataclass(frozen=True)
+class Tiling:
+    """Items can link if they agree in ``block`` and their ``band`` differs by at most 1.
 
-    ``items`` also have ``node``, ``copies``, ``weight`` and what ``compare`` needs. A task holds two tiles of about
-    ``tile_weight``, however large a block is. The result has ``node``, ``root`` and ``n_links`` per item and task.
+    They also have ``node``, ``copies``, ``weight`` and what ``compare`` needs. A task holds two tiles of about
+    ``tile_weight``, however large a block is. Results have ``node``, ``root`` and ``n_links`` per item and task.
     """
-    weighed = items.withColumn("weight", F.least("weight", F.lit(tile_weight)))
-    placed = lookup_join(weighed, carry_over(_layout(weighed, block, tile_weight)), [*block, "band"])
-    tile = quotient(F.col("band_start") + F.pmod(F.xxhash64("node"), F.col("band_weight")), tile_weight)
-    paired = placed.select(*items.columns, tile.alias("tile"), F.explode(F.sequence("lowest", "highest")).alias("other"))
-    tasks = paired.withColumns({"first": F.least("tile", "other"), "second": F.greatest("tile", "other")})
-    by_task = spread(tasks, *block, "first", "second").groupBy(*block, "first", "second")
-    schema = "node bigint, root bigint, n_links bigint"
-    return carry_over(by_task.applyInArrow(lambda task: _link_tiles(task, compare), schema))
-
-
-def _layout(items: DataFrame, block: Sequence[str], tile_weight: int) -> DataFrame:
-    """Lay each block's bands end to end by weight, and find the range of tiles that holds a band's neighbours."""
-    in_order = Window.partitionBy(*block).orderBy("band")
-    neighbours = in_order.rangeBetween(-1, 1)
-    bands = items.groupBy(*block, "band").agg(F.sum("weight").alias("band_weight"))
-    laid = bands.withColumn("band_start", F.sum("band_weight").over(in_order) - F.col("band_weight"))
-    last = F.col("band_start") + F.col("band_weight") - 1
-    return laid.withColumns(
-        {
-            "lowest": quotient(F.min("band_start").over(neighbours), tile_weight),
-            "highest": quotient(F.max(last).over(neighbours), tile_weight),
+
+    block: Sequence[str]
+    tile_weight: int
+    compare: Comparison
+
+    def all_links(self, items: DataFrame) -> DataFrame:
+        """Compare every pair that can link, each in exactly one task."""
+        return self._compare_tiles(items.withColumn("settled", F.lit(False)))
+
+    def spanning_links(self, items: DataFrame) -> DataFrame:
+        """Find enough links to give the same classes as :meth:`all_links`, but not to count them.
+
+        Each tile first meets only itself and the next, which connects a large group of near copies in linear time.
+        Each block's largest group is then settled, and only the items outside it still need to meet all others.
+        """
+        nearby = self._compare_tiles(items.withColumn("settled", F.lit(False)), reach=1)
+        weights = items.groupBy(*self.block).agg(F.sum("weight").alias("weight"))
+        crowded = carry_over(weights.where(F.col("weight") > 2 * self.tile_weight).drop("weight"))
+        if crowded.isEmpty():
+            return nearby
+        unfinished = lookup_join(items, crowded, self.block, "left_semi")
+        labels = _components(nearby.join(unfinished, "node", "left_semi"))
+        labelled = unfinished.join(carry_over(labels), "node", "left")
+        groups = labelled.groupBy(*self.block, "label").agg(F.count("label").alias("size"))
+        largest = carry_over(groups.groupBy(*self.block).agg(F.max_by("label", "size").alias("largest")))
+        settled = F.coalesce(F.col("label") == F.col("largest"), F.lit(False))
+        marked = lookup_join(labelled, largest, self.block).withColumn("settled", settled)
+        return nearby.union(self._compare_tiles(marked))
+
+    def _compare_tiles(self, items: DataFrame, reach: int | None = None) -> DataFrame:
+        """Skip the pairs of ``settled`` items, and of tiles more than ``reach`` apart."""
+
+        def partners(kind: str) -> Column:
+            lowest, highest = F.col(f"first_{kind}_tile"), F.col(f"last_{kind}_tile")
+            exist = lowest.isNotNull()
+            if reach is not None:
+                lowest, highest = F.greatest(lowest, F.col("tile") - reach), F.least(highest, F.col("tile") + reach)
+            return F.when(exist, F.sequence(lowest, highest)).otherwise(F.array())
+
+        weighed = items.withColumn("weight", F.least("weight", F.lit(self.tile_weight)))
+        position = F.col("band_start") + F.pmod(F.xxhash64("node"), F.col("band_weight"))
+        among_settled = F.when(F.col("settled"), F.array()).otherwise(partners("settled"))
+        paired = (
+            lookup_join(weighed, carry_over(self._layout(weighed)), [*self.block, "settled", "band"])
+            .withColumn("tile", quotient(position, self.tile_weight))
+            .withColumn("other", F.explode(F.array_union(partners("open"), among_settled)))
+            .selectExpr(*items.columns, "tile", "least(tile, other) AS first", "greatest(tile, other) AS second")
+        )
+        task, compare = [*self.block, "first", "second"], self.compare
+        tasks = spread(paired, *task).groupBy(*task)
+        return carry_over(tasks.applyInArrow(lambda rows: _link_tiles(rows, compare), _LINKS))
+
+    def _layout(self, items: DataFrame) -> DataFrame:
+        """Lay each block's bands end to end by weight, settled items last, and find the tiles that a band can meet."""
+        in_order = Window.partitionBy(*self.block).orderBy("settled", "band")
+        neighbours = Window.partitionBy(*self.block).orderBy("band").rangeBetween(-1, 1)
+        start, weight = F.col("band_start"), F.col("band_weight")
+        tiles = {
+            f"{edge}_{kind}_tile": quotient(extreme(F.when(chosen, position)).over(neighbours), self.tile_weight)
+            for kind, chosen in (("open", ~F.col("settled")), ("settled", F.col("settled")))
+            for edge, extreme, position in (("first", F.min, start), ("last", F.max, start + weight - 1))
         }
-    )
+        bands = items.groupBy(*self.block, "settled", "band").agg(F.sum("weight").alias("band_weight"))
+        return bands.withColumn("band_start", F.sum(weight).over(in_order) - weight).withColumns(tiles)
+
+
+def _components(links: DataFrame) -> DataFrame:
+    return connected_components(links.where("node <> root").selectExpr("node AS a", "root AS b"))
 
 
 def _link_tiles(task: pa.Table, compare: Comparison) -> pa.Table:

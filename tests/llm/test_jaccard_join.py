@@ -53,6 +53,11 @@ def test_many_shards_and_tiles_without_broadcasts(spark, tangled, no_broadcasts)
     assert_same_rows(jaccard_classes(small_table(spark, tangled, DOCS), join), brute_force(tangled))
 
 
+def test_skipping_connected_pairs_gives_the_same_classes(spark, tangled):
+    classes = jaccard_classes(small_table(spark, tangled, DOCS), JaccardJoin(tile_shingles=3000), count_links=False)
+    assert_same_rows(classes, [row[:3] for row in brute_force(tangled)])
+
+
 def test_other_shingles_and_threshold(spark, tangled):
     join = JaccardJoin(shingle_words=2, min_percent=50, groups=8)
     assert_same_rows(jaccard_classes(small_table(spark, tangled, DOCS), join), brute_force(tangled, 2, 50))
