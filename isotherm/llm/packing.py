@@ -35,7 +35,7 @@ class Packing:
 
 @dataclass
 class _Bin:
-    """``clusters`` is a bitmap of the clusters inside, and ``full_sources`` of the sources that have had their share."""
+    """``clusters`` is a bitmap of the clusters inside, and ``full_sources`` of the sources at their limit."""
 
     clusters: int = 0
     full_sources: int = 0

@@ -34,6 +34,7 @@ _SHAPES = (
     r"^[1-9][0-9]{0,2}(?:[ .][0-9]{3})++$",
     r"^[0-9]{3}-[0-9]{2}-[0-9]{4}$",
 )
+_COUNTED_PARTS = ("[0-9]+", r"\x20", "-", r"\.", "[()]", "[:/]", r"\p{L}")
 _CALIBRATION_ONE_IN = 4
 _MARGIN_DECIMALS = 2
 _DEFAULT_THRESHOLD = 0.5
@@ -200,7 +201,7 @@ def _features(span: Column) -> Column:
         *(span.generator == number for number in range(len(GENERATORS))),
         span.end - span.start,
         F.length(_digits(span.value)),
-        *(F.regexp_count(span.value, F.lit(part)) for part in ("[0-9]+", r"\x20", "-", r"\.", "[()]", "[:/]", r"\p{L}")),
+        *(F.regexp_count(span.value, F.lit(part)) for part in _COUNTED_PARTS),
         span.value.rlike(r"^[+(0]"),
         _passes_luhn(span.value),
         *(span.value.rlike(shape) for shape in _SHAPES),

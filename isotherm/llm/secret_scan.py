@@ -52,7 +52,9 @@ FORMAT_RULES = (
         "private_key",
         r"-----BEGIN [A-Z ]{0,16}PRIVATE KEY-----(?:[^-]++|-(?!----))*+(?:-----END [A-Z ]{0,16}PRIVATE KEY-----)?",
     ),
-    SecretRule("service_token", r"(?=[gxsrA])\b(?:gh[pousr]_|github_pat_|glpat-|xox[abps]-|[sr]k_live_|AIza)[\w-]{20,}"),
+    SecretRule(
+        "service_token", r"(?=[gxsrA])\b(?:gh[pousr]_|github_pat_|glpat-|xox[abps]-|[sr]k_live_|AIza)[\w-]{20,}"
+    ),
     SecretRule("web_token", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}"),
     SecretRule("bearer", r"Bearer [\w.~+/-]{20,}=*", confirm="[0-9]"),
     SecretRule("url_password", r"(?<=://)[^\s/:@]++:[^\s/@]{3,}+(?=@)"),

@@ -6,9 +6,11 @@ the segments that are *characteristic* of its class, so ordinary wording cancels
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +30,7 @@ _PASSAGE_WINDOWS = 16
 _SAVINGS = (1, 2, 3)
 _N_EVIDENCE = 5
 _FOLDS = 4
+_COUNTED_BYTES = 4 * 2**20
 _NEVER_TOXIC = (-50.0, 0.0, 0.0, 0.0, 0.0)
 _PUNCTUATION_TO_SPACE = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256))
 _COUNTS = [f"{name}_{fold}" for fold in range(_FOLDS) for name in ("ordinary", "toxic")]
@@ -142,8 +145,8 @@ def _count_segments(sample: DataFrame, training: DictionaryTraining) -> tuple[np
     return table["segment"].to_numpy(), counts.reshape(-1, _FOLDS, 2), totals
 
 
-def _count_batches(batches: Iterator[pa.RecordBatch], rows_at_once: int = 1024) -> Iterator[pa.RecordBatch]:
-    for batch in (whole.slice(at, rows_at_once) for whole in batches for at in range(0, len(whole), rows_at_once)):
+def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in chain.from_iterable(map(_slices, batches)):
         per_text = [_distinct_segments(_normalised(text)) for text in batch["text"]]
         column = 2 * batch["fold"].to_numpy() + batch["toxic"].to_numpy(zero_copy_only=False)
         tagged = np.concatenate(per_text) * len(_COUNTS) + np.repeat(column, list(map(len, per_text)))
@@ -154,6 +157,12 @@ def _count_batches(batches: Iterator[pa.RecordBatch], rows_at_once: int = 1024)
         yield pa.record_batch([segments, *counts], ["segment", *_COUNTS])
 
 
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Counting takes many times the memory of the texts, so it goes a few megabytes at a time."""
+    _, starts = np.unique(np.cumsum(pc.binary_length(batch["text"])) // _COUNTED_BYTES, return_index=True)
+    return (batch[start:end] for start, end in pairwise([*starts, len(batch)]))
+
+
 def _distinct_segments(text: bytes) -> np.ndarray:
     """Each segment as a little-endian number."""
     words = np.ndarray(max(len(text) - _SEGMENT_BYTES + 1, 0), "<i8", text + bytes(8), strides=1)
@@ -192,7 +201,8 @@ def _calibrate(examples: DataFrame, by_fold: list[Dictionaries]) -> tuple[int, t
                 evidence[row] = [_evidence(savings >= saving) for saving in _SAVINGS]
         return pa.array(evidence.round(1).tolist(), pa.list_(pa.list_(pa.float64())))
 
-    judged = examples.select("family", "toxic", F.posexplode(evidence_by_saving("text", "fold")).alias("at", "evidence"))
+    each_saving = F.posexplode(evidence_by_saving("text", "fold")).alias("at", "evidence")
+    judged = examples.select("family", "toxic", each_saving)
     histogram = sorted(judged.groupBy("at", "evidence", "toxic").agg(F.count_distinct("family")).collect())
     if not any(row.toxic for row in histogram):
         return _SAVINGS[0], _NEVER_TOXIC

@@ -35,8 +35,8 @@ def test_shortages_go_to_siblings_before_ancestors(spark):
 
 
 def test_tied_siblings_share_the_budget_exactly(spark):
-    counts = tokens_per_source(spark, {f"web/en/{name}": 50 for name in "abc"}, Recipe({"source": {}}, total_tokens=100))
-    assert counts == {"a": 33, "b": 34, "c": 33}
+    supplies = {f"web/en/{name}": 50 for name in "abc"}
+    assert tokens_per_source(spark, supplies, Recipe({"source": {}}, total_tokens=100)) == {"a": 33, "b": 34, "c": 33}
 
 
 def test_each_leaf_gives_the_shortest_prefix_of_its_epochs_that_fills_its_budget(spark, no_broadcasts):

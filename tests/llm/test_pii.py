@@ -68,7 +68,7 @@ def untrained(spark):
 def test_held_out_texts_are_redacted_by_format_and_context(spark, model):
     held_out = annotated(7, 300)
     docs = small_table(spark, enumerate(text for text, _ in held_out), DOCS)
-    expected = [text[: spans[0]["start"]] + "#" + text[spans[0]["end"] :] if spans else text for text, spans in held_out]
+    expected = [text[: at[0]["start"]] + "#" + text[at[0]["end"] :] if at else text for text, at in held_out]
     assert_same_rows(find_personal_data(docs, model, placeholder="#").drop("spans"), enumerate(expected))
 
 

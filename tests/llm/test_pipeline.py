@@ -67,7 +67,8 @@ def test_packing_places_every_token(apply_to_odd_rows):
     expected = Counter()
     for doc_id, text, *_ in ODD:
         expected[doc_id] += len((text or "").split())
-    assert_same_rows(apply_to_odd_rows(corpus_pipeline.pack_sequences).groupBy("doc_id").sum("n_tokens"), expected.items())
+    pieces = apply_to_odd_rows(corpus_pipeline.pack_sequences)
+    assert_same_rows(pieces.groupBy("doc_id").sum("n_tokens"), expected.items())
 
 
 def test_empty_table(spark, corpus_dir):

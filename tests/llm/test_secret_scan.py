@@ -89,7 +89,7 @@ def test_only_unseen_pairs_of_content_and_rule_are_scanned(spark, tmp_path):
 
 
 def test_odd_rows(spark, ledger):
-    rows = [(1, None, ""), (2, "", ""), (3, HEX, "hex:0:32"), (3, HEX, "hex:0:32"), (3, "x", ""), (None, HEX, "hex:0:32")]
+    rows = [(1, None, ""), (2, "", ""), *[(3, HEX, "hex:0:32")] * 2, (3, "x", ""), (None, HEX, "hex:0:32")]
     docs = with_clashing_columns(small_table(spark, [row[:2] for row in rows], DOCS), "blob", "version", "secrets")
     scanned = ledger.scan(docs)
     assert scanned.columns == docs.columns

@@ -23,7 +23,8 @@ def labelled(seed, count):
     chance, rows = random.Random(seed), []
     for flaw in chance.choices([None, None, None, "host", "parameters", "suffix"], k=count):
         name = f"{chance.getrandbits(64):x}" if flaw == "host" else "".join(words(chance, 2))
-        query = "&".join(f"{word}=1" for word in words(chance, chance.randint(*(5, 8) if flaw == "parameters" else (0, 2))))
+        n_parameters = chance.randint(5, 8) if flaw == "parameters" else chance.randint(0, 2)
+        query = "&".join(f"{word}=1" for word in words(chance, n_parameters))
         path = "/".join(words(chance, chance.randint(0, 4)))
         rows.append((f"https://{name}.{'bad' if flaw == 'suffix' else 'org'}/{path}?{query}", flaw is not None))
     return rows
@@ -89,7 +90,8 @@ def test_entropy(spark):
 def test_trees_learn_an_interaction_from_a_sample_that_partitioning_does_not_change(spark):
     points = np.random.default_rng(14).random((3000, 3)).round(1).tolist()
     rows = [(point, point[0] > 0.65 if point[1] > 0.35 else point[0] < 0.25) for point in points]
-    examples = small_table(spark, rows, "features array<double>, label boolean").withColumn("draw", F.xxhash64("features"))
+    examples = small_table(spark, rows, "features array<double>, label boolean")
+    examples = examples.withColumn("draw", F.xxhash64("features"))
     trees = fit_trees(examples, Boosting(max_examples=1000))
     assert trees == fit_trees(examples.repartition(7), Boosting(max_examples=1000))
     assert examples.where((trees.margin(F.col("features")) > 0) != F.col("label")).isEmpty()
