@@ -3,8 +3,12 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus's tables, and works on all that
 its predecessor kept. All but the last return the columns of ``documents``; other input columns are ignored. An empty
 table gives an empty one.
+
+Run it as ``spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +17,8 @@ from isotherm.llm.jaccard_join import jaccard_classes
 from isotherm.llm.secret_scan import SecretLedger
 from isotherm.llm.spans import redact
 from isotherm.llm.tables import read_table
+from isotherm.session import start_session
+from isotherm.sinks.folders import refuse_existing, write_table
 from isotherm.workspace import carry_over, new_folder
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -32,7 +38,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """
     rank = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64(*COLUMNS).alias("content"))
     ranked = docs.select(*COLUMNS, rank.alias("rank"))
-    leaders = jaccard_classes(ranked, key="rank").where("rank = component_id").select("rank").distinct()
+    classes = jaccard_classes(ranked, key="rank", count_links=False)
+    leaders = classes.where("rank = component_id").select("rank").distinct()
     return ranked.dropDuplicates(["rank"]).join(leaders, "rank").select(*COLUMNS)
 
 
@@ -69,3 +76,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = carry_over(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    options = parser.parse_args()
+    spark = start_session("isotherm corpus pipeline")
+    refuse_existing(spark, options.output)
+    write_table(run(spark, options.data), options.output)
+
+
+if __name__ == "__main__":
+    main()
