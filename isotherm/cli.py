@@ -172,7 +172,7 @@ def _parser() -> argparse.ArgumentParser:
     publish, usual = command("publish", _run_publication, summary, "data", "output"), QualityControl()
     publish.add_argument("--flags", nargs="+", default=usual.accepted_flags, help="the accepted quality flags")
     publish.add_argument("--jump", type=float, default=usual.jump_c, metavar="DEGREES", help="a spike jumps further")
-    publish.add_argument("--reach", type=int, default=usual.reach_hours, metavar="HOURS", help="to a spike's neighbours")
+    publish.add_argument("--reach", type=int, default=usual.reach_hours, metavar="HOURS", help="neighbours lie within")
 
     forecast = command("forecast", _run_forecast, "forecast from raw files", "temperatures", "stations", "output")
     forecast.add_argument("--latitude", type=float, default=DEFAULT_TARGET.latitude)

@@ -49,7 +49,8 @@ def _normal_probability(score: Column) -> Column:
 def _log_gamma(x: Column) -> Column:
     """Stirling's series, taken four steps further up where it is accurate."""
     y = x + 4
-    stirling = (y - 0.5) * F.log(y) - y + math.log(2 * math.pi) / 2 + _polynomial((1 / 12, -1 / 360, 1 / 1260), y**-2) / y
+    corrections = _polynomial((1 / 12, -1 / 360, 1 / 1260), y**-2) / y
+    stirling = (y - 0.5) * F.log(y) - y + math.log(2 * math.pi) / 2 + corrections
     return stirling - F.log(x * (x + 1) * (x + 2) * (x + 3))
 
 

@@ -95,7 +95,8 @@ def _judged_in_series(readings: DataFrame, control: QualityControl) -> DataFrame
         gap = F.abs(F.lag("moment", offset).over(in_order) - F.col("moment"))
         return F.when(gap <= reach, F.lag("temp_c", offset).over(in_order))
 
-    compared = blocks.withColumn("outcome", by_moment).withColumns({"previous_c": neighbour(1), "next_c": neighbour(-1)})
+    marked = blocks.withColumn("outcome", by_moment)
+    compared = marked.withColumns({"previous_c": neighbour(1), "next_c": neighbour(-1)})
     outcome = F.when((F.col("outcome") == _KEPT) & is_spike(control.jump_c), "spike").otherwise(F.col("outcome"))
     return compared.where("owned").withColumn("outcome", outcome)
 

@@ -88,13 +88,13 @@ class Neighbourhood:
         last = max(math.ceil(360 / degrees), 3) - 1
         widened = {"row": F.shiftright("cell_row", widening), "col": F.shiftright("cell_col", widening)}
         # The cells on either side of the date line are neighbours.
-        columns = F.expr(f"CASE col WHEN 0 THEN array(0, {last + 1}) WHEN {last} THEN array(-1, col) ELSE array(col) END")
+        columns = f"CASE col WHEN 0 THEN array(0, {last + 1}) WHEN {last} THEN array(-1, col) ELSE array(col) END"
         lent = (
             cells.withColumns(widened)
             .groupBy("obs_date", "row", "col")
             .agg(F.sum("total").alias("total"), F.sum("n").alias("n"))
             .withColumn("row", F.explode(F.expr("array(row - 1, row, row + 1)")))
-            .withColumn("col", F.explode(columns))
+            .withColumn("col", F.explode(F.expr(columns)))
         )
         around = Window.partitionBy("obs_date", "row").orderBy("col").rangeBetween(-1, 1)
         summed = lent.unionByName(asking.withColumns(widened), allowMissingColumns=True).select(

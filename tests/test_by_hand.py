@@ -75,7 +75,7 @@ def test_duplicate_readings(check):
 
 def test_station_reading_audit(check):
     entry = 1, None, 2.0, *PLACE
-    stations = [(1, *entry, "1900-01-01", "2100-01-01", 0.0), (2, *entry, "2000-01-01 18:00:00", "2000-01-02 00:00", 0.0)]
+    stations = [(1, *entry, "1900-01-01", "2100-01-01", 0.0), (2, *entry, "2000-01-01 18:00:00", "2000-01-02", 0.0)]
     warmth = [*on(1, "1999-12-31", 1, 1, 1, 1), (1, "2000-02-30", "24:00:00", math.nan, "g")]
     expected = [("temperature", 1, True, 5, 1, 1, 1, 1, 2), ("precipitation", None, False, 1, 1, 1, 1, 1, 0)]
     check("station_reading_audit", expected, warmth, [(None,) * 5], stations=stations)
@@ -115,7 +115,8 @@ def test_station_degree_days(check):
 
 def test_precipitation_return_levels(check):
     def years(station, *peaks, days=330):
-        return [row for n, peak in enumerate(peaks) for row in on(station, f"{2000 + n}-01-01", peak, *[0] * (days - 1))]
+        dry = [0] * (days - 1)
+        return [row for year, peak in enumerate(peaks, 2000) for row in on(station, f"{year}-01-01", peak, *dry)]
 
     # Peaks with a mean of 30 and a standard deviation of 10. The Gumbel frequency factors, in standard deviations
     # above the mean, are 1.3046 for 10 years and 2.5923 for 50.
@@ -175,7 +176,8 @@ def test_yearly_extremes_located(check):
 
 
 def test_forecast_top_stations(check):
-    warmth = [row for station in range(1, 13) for row in on(station, "2013-11-04", station, 99)] + on(12, "2013-11-04", 0)
+    warmth = [row for station in range(1, 13) for row in on(station, "2013-11-04", station, 99)]
+    warmth += on(12, "2013-11-04", 0)
     ranking = [(12, 2 / 13, 6.0), *((station, 1 / 13, float(station)) for station in range(1, 10))]
     expected = [(hour, rank, *entry) for hour in HOURS for rank, entry in enumerate(ranking, 1)]
     check("forecast_top_stations", expected, warmth, places=[(station, *PLACE) for station in range(1, 13)])

@@ -41,7 +41,8 @@ def varied_dir(tmp_path_factory):
         for year in range(1980, 1989 if station == 2 else 2010):
             total = chance.gammavariate(shape, 100 / shape) * (station != 1 or year % 4 > 0)
             total *= 9 if (station, year) == (3, 1999) else 1
-            days = [f"{month}-{day:02d}" for month in (f"{year - 1}-12", f"{year}-01", f"{year}-02") for day in range(1, 26)]
+            months = f"{year - 1}-12", f"{year}-01", f"{year}-02"
+            days = [f"{month}-{day:02d}" for month in months for day in range(1, 26)]
             readings += [(station, day, None, total / 75, None) for day in days[year == 2005 :]]
             readings.append((station, days[0], None, -1.0, None))
     folder = tmp_path_factory.mktemp("varied")
