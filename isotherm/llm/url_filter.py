@@ -141,8 +141,12 @@ def _digit_ratio(text: Column) -> Column:
 def entropy(text: Column) -> Column:
     """The Shannon entropy of a text's characters, in bits; 0 for an empty text."""
 
-    def add_term(total: Column, character: Column) -> Column:
-        share = 1 - F.length(F.replace(text, character)) / F.length(text)
-        return total - let(share, lambda p: p * F.log2(p))
+    def run_ends(ordered: Column) -> Column:
+        ends = F.transform(ordered, lambda own, i: F.when(~own.eqNullSafe(F.get(ordered, i + 1)), i + 1))
+        return F.array_compact(ends)
 
-    return F.aggregate(F.array_remove(F.array_distinct(F.split(text, "")), ""), F.lit(0.0), add_term)
+    def shares(ends: Column) -> Column:
+        return F.transform(ends, lambda end, i: (end - F.zeroifnull(F.get(ends, i - 1))) / F.element_at(ends, -1))
+
+    per_character = let(let(F.sort_array(F.split(text, "")), run_ends), shares)
+    return F.aggregate(per_character, F.lit(0.0), lambda total, share: total - share * F.log2(share))
