@@ -33,6 +33,7 @@ class _VersionedTable:
         self._spark, self._path, self._schema = spark, path, schema
         self._columns = StructType.fromDDL(schema).names
         self._files = FileSystem(spark, path)
+        self._last_written = 0
 
     def exists(self) -> bool:
         return bool(self._versions())
@@ -46,7 +47,7 @@ class _VersionedTable:
     def _versions(self) -> list[_Version]:
         """The committed versions, newest first, back to the last one that holds the whole table."""
         versions = []
-        for number in reversed(self._numbers()):
+        for number in range(self._newest_number(), 0, -1):
             marker = f"{self._folder(number)}/{_MARKER}"
             if self._files.exists(marker):
                 versions.append(_Version(number, **json.loads(self._files.read_text(marker))))
@@ -55,7 +56,7 @@ class _VersionedTable:
         return versions
 
     def _commit(self, writer: DataFrameWriter, **description) -> int:
-        number = max(self._numbers(), default=0) + 1
+        number = self._last_written = self._newest_number() + 1
         writer.parquet(self._folder(number))
         self._files.write_text(f"{self._folder(number)}/{_MARKER}", json.dumps(description))
         return number
@@ -67,6 +68,15 @@ class _VersionedTable:
             return small_table(self._spark, [], schema)
         return self._spark.read.schema(schema).option("basePath", self._path).parquet(*map(self._folder, numbers))
 
+    def _newest_number(self) -> int:
+        """A writer goes on from its own last version. Listing all would take ever longer under a stream."""
+        number = self._last_written
+        if not self._files.exists(self._folder(number)):
+            return max(self._numbers(), default=0)
+        while self._files.exists(self._folder(number + 1)):
+            number += 1
+        return number
+
     def _numbers(self) -> list[int]:
         return sorted(int(name.removeprefix(_PREFIX)) for name in self._files.names(self._path, _PREFIX))
 

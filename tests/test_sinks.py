@@ -93,6 +93,15 @@ def test_upserts_win_by_age_and_are_folded(spark, tmp_path):
     assert not any(f"{folder}/" in file for folder in table.obsolete_folders() for file in table.read().inputFiles())
 
 
+def test_a_writer_lists_no_old_versions_and_sees_those_of_its_successor(spark, tmp_path, monkeypatch):
+    first, second = (KeyedTable(spark, str(tmp_path), SCHEMA, ["key"]) for _ in range(2))
+    first.upsert(small_table(spark, [(1, "a")], SCHEMA))
+    second.upsert(small_table(spark, [(2, "b")], SCHEMA))
+    monkeypatch.delattr(FileSystem, "names")
+    first.upsert(small_table(spark, [(3, "c")], SCHEMA))
+    assert_same_rows(second.read(), [(1, "a"), (2, "b"), (3, "c")])
+
+
 def test_a_stopped_update_leaves_the_table_as_it_was(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
     table.replace_all(small_table(spark, [(1, "a")], SCHEMA))
