@@ -1,10 +1,15 @@
 """Forecasts for a table of requests, each with its own place and day."""
 
+from datetime import date
+from functools import reduce
+from itertools import batched
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.forecast.settings import DEFAULT_BANDWIDTHS, DEFAULT_TARGET, Bandwidths, Target
-from isotherm.forecast.tallies import estimates, pool, tally, weigh, weigh_hours
+from isotherm.forecast.tallies import estimates, pool, weigh, weigh_hours
+from isotherm.functions.calendar import Period, date_literal
 from isotherm.functions.fields import finite_or_null, to_date
 from isotherm.functions.geo import distance_km
 from isotherm.operators.joins import lookup_join
@@ -12,6 +17,8 @@ from isotherm.operators.readings import clock_column, station_readings, timed
 from isotherm.operators.stations import located
 
 _ASKED = ["target_lat", "target_lon", "target_date"]
+# Four sums a day keep an aggregate within the hundred fields for which Spark generates code.
+_DAYS_PER_SCAN = 24
 
 
 def forecast_requests(
@@ -23,8 +30,8 @@ def forecast_requests(
 ) -> DataFrame:
     """``sum_c`` and ``product_c`` per ``request_id`` and hour; null without a place, a valid day or any history.
 
-    One scan serves all requests. Readings are tallied once per distinct requested day, and only those tallies meet
-    the day's requests, so further places on the same day cost nothing per reading. Equal requests share one answer.
+    One scan tallies the readings for up to 24 requested days, and only those tallies meet the days' requests, so
+    further places on the same day cost nothing per reading. Equal requests share one answer.
     """
     clock = Target(hours=hours)
     asked = requests.withColumn("target_date", F.col("target_date").cast("string")).select(
@@ -46,12 +53,24 @@ def forecast_requests(
 
 def _profiles_per_day(temperatures: DataFrame, targets: DataFrame, bandwidths: Bandwidths) -> DataFrame:
     """One season-weighted tally per station, time of day and requested day. The calendar bounds the list of days."""
-    requested_days = targets.agg(F.collect_set("target_date")).scalar()
-    history = (
-        station_readings(temperatures)
-        .withColumn("requested_days", requested_days)
-        .withColumn("target_date", F.explode("requested_days"))
-        .where(F.col("obs_date") < F.col("target_date"))
-    )
-    k_date = bandwidths.season_kernel(F.col("target_date"))
-    return timed(tally(history, [k_date], "station_id", clock_column(temperatures), "target_date"))
+    days = [row.target_date for row in targets.select("target_date").distinct().collect()] or [date.min]
+    scans = (_tally_for(temperatures, some, bandwidths) for some in batched(sorted(days), _DAYS_PER_SCAN))
+    return timed(reduce(DataFrame.unionByName, scans))
+
+
+def _tally_for(temperatures: DataFrame, days: tuple[date, ...], bandwidths: Bandwidths) -> DataFrame:
+    """The ``days`` are columns of one aggregate, so no reading is repeated. A kernel is null from its own day on."""
+
+    def sums(day: date, kernel: str) -> str:
+        weights = (f"sum({kernel}) AS {how}_w, sum({kernel} * temp_c) AS {how}_wt" for how in ("sum", "product"))
+        total = f"sum(nvl2({kernel}, temp_c, NULL)) AS total"
+        return f"struct(DATE '{day}' AS target_date, count({kernel}) AS n, {total}, {', '.join(weights)})"
+
+    kernels = {
+        f"kernel{number}": F.when(F.col("obs_date") < day, bandwidths.season_kernel(day))
+        for number, day in enumerate(map(date_literal, days))
+    }
+    history = station_readings(temperatures, period=Period(last=days[-1])).withColumns(kernels)
+    keys = "station_id", clock_column(temperatures)
+    tallies = history.groupBy(*keys).agg(F.expr(f"array({', '.join(map(sums, days, kernels))}) AS tallies"))
+    return tallies.select(*keys, F.inline("tallies")).where("n > 0")
