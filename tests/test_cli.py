@@ -89,3 +89,10 @@ def test_stream_catches_up(run, tmp_path):
     write_rows(tmp_path / "in/a.parquet", "precipitation_readings", networks.by_hand()["precipitation_readings"])
     _, printed = run("stream region-monthly-precip --landing {tmp}/in --data {data} --output {tmp}/out --catch-up")
     assert "135.0" in printed
+
+
+@pytest.mark.parametrize(("flags", "anything_kept"), [("G Y", True), ("X", False)])
+def test_publication_accepts_the_given_flags(spark, run, tmp_path, flags, anything_kept):
+    assert run("publish --data {data} --output {tmp}/out --flags " + flags)[0] == 0
+    assert [path.name for path in data_files(tmp_path / "out")] == ["daily", "monthly", "quarantine", "readings"]
+    assert spark.read.parquet(f"{tmp_path}/out/readings").isEmpty() != anything_kept
