@@ -113,7 +113,8 @@ def _profiles(texts: DataFrame, join: JaccardJoin) -> DataFrame:
     byte of rarity back for each. A shingle that is in every document thus costs a bucket only one entry per shard.
     """
     n_shards = (texts.agg(F.sum(F.length("text") + _ROW_BYTES)).first()[0] or 0) // join.shard_bytes + 1
-    shard = F.pmod(F.xxhash64("key", "text"), F.lit(n_shards))
+    # The input partition spreads even rows that are equal in every column, and is the same when a task runs again.
+    shard = F.pmod(F.xxhash64("key", "text", F.spark_partition_id()), F.lit(n_shards))
     shards = spread(texts.withColumn("shard", shard), "shard").groupBy("shard")
 
     packed = "bucket bigint, sender bigint, codes binary, counts binary"
@@ -164,9 +165,12 @@ def _choose_prefixes(docs: pa.Table, replies: pa.Table, join: JaccardJoin, n_buc
     """A prefix is a set's first shingles in the order of rarity and hash, less those that no other document has."""
     sets, slots = _shingle_shard(docs, join, n_buckets)
     sizes = np.array(list(map(len, sets)), np.int64)
-    levels = _unpacked(replies.sort_by("bucket")["levels"], np.uint8)[np.unique(slots, return_inverse=True)[1]]
+    sent, order = np.unique(slots, return_inverse=True)
+    levels = _unpacked(replies.sort_by("bucket")["levels"], np.uint8)
+    if len(levels) != len(sent):
+        raise RuntimeError("the documents changed between two readings; store them before joining")
     prefixes, contents = [], []
-    for shingles, own_levels in zip(sets, np.split(levels, sizes.cumsum()[:-1])):
+    for shingles, own_levels in zip(sets, np.split(levels[order], sizes.cumsum()[:-1])):
         rarest = np.argsort(own_levels, kind="stable")[: join.prefix_length(len(shingles))]
         prefixes.append(shingles[rarest[own_levels[rarest] > 0]].view(np.int64))
         contents.append(shingles.tobytes() if len(prefixes[-1]) else None)

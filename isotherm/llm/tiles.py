@@ -51,9 +51,8 @@ class Items:
         # Both sides of these joins are stored, so adaptive execution is free to split a very large class.
         names = carry_over(labelled.groupBy("label").agg(F.min("least_key").alias("component_id")))
         by_digest = labelled.join(names, "label").select("digest", "n_links", "component_id")
-        return self.rows.join(by_digest, "digest", "left").withColumns(
-            {"n_links": F.coalesce("n_links", F.lit(0)), "component_id": F.coalesce("component_id", "key")}
-        )
+        alone = self.rows.where("digest IS NULL").selectExpr("*", "0L AS n_links", "key AS component_id")
+        return self.rows.join(by_digest, "digest").unionByName(alone)
 
 
 @dataclass(frozen=True)
