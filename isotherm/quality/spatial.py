@@ -110,7 +110,7 @@ def outlying_days(
     temperatures: DataFrame,
     register: DataFrame,
     limit_c: float = 6.0,
-    neighbourhood: Neighbourhood = Neighbourhood(min_neighbours=5),
+    neighbourhood: Neighbourhood = Neighbourhood(min_neighbours=3),
 ) -> DataFrame:
     """The station-days that the neighbours do not confirm, each with a ``status``.
 

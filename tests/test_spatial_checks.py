@@ -56,7 +56,7 @@ def test_exactly_the_planted_bad_days_are_outliers_and_unchecked_days_are_listed
     assert_same_rows(outliers, [(*key, size) for key, size in BAD_DAYS.items()], tolerance=3)
 
     unchecked = [day for day in days if day.status == "unchecked"]
-    assert all(day.n_neighbours < 5 and day.excess_c is None for day in unchecked)
+    assert all(day.n_neighbours < 3 and day.excess_c is None for day in unchecked)
     isolated = tables.temperatures(spark, planted_dir).where(f"station_id IN ({LONER}, {UNREGISTERED})")
     assert sum(day.station_id in (LONER, UNREGISTERED) for day in unchecked) == isolated.count()
 
