@@ -7,7 +7,7 @@ declare to be a menu, an advert and so on goes too, since rotating adverts and r
 import re
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, compress
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -28,7 +28,8 @@ _FURNITURE_WORDS = frozenset(
 _NEVER_FURNITURE = frozenset("body code h1 h2 h3 h4 h5 h6 html main".split())
 _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _LABEL_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_MENU_LINKS, _MENU_LINK_SHARE = 2, 0.8
+# An unnamed menu is several links with no more between them than separators or a short caption.
+_MENU_LINKS, _MENU_LINK_SHARE, _MENU_CAPTION_CHARS = 2, 0.6, 20
 
 
 @dataclass(frozen=True)
@@ -105,15 +106,26 @@ def main_text(page: Outline, template: Collection[int]) -> tuple[str, int]:
 
 
 def _remaining_text(page: Outline, removed: list[Element]) -> str:
-    """What is left of the page's articles; failing that of its main region, and failing that of the whole page."""
     kept = [text if not gone else "" for text, gone in zip(page.fragments, _coverage(page, removed))]
-    for name in ("article", "main"):
-        regions = [element for element in page.elements if element.name == name]
-        if words := "".join(text for text, inside in zip(kept, _coverage(page, regions)) if inside).split():
+    for region in _likely_regions(page, kept):
+        if words := "".join(compress(kept, _coverage(page, region))).split():
             return " ".join(words)
     return " ".join("".join(kept).split())
 
 
+def _likely_regions(page: Outline, kept: list[str]) -> Iterator[list[Element]]:
+    """The page's articles; then its main element; then the innermost element with the title and most other text."""
+
+    def named(name: str) -> list[Element]:
+        return [element for element in page.elements if element.name == name]
+
+    yield named("article")
+    yield named("main")
+    lengths = (0 if in_title else len(text.strip()) for text, in_title in zip(kept, _coverage(page, named("h1"))))
+    before = list(accumulate(lengths, initial=0))
+    yield [e for e in page.elements if e.has_title and 2 * (before[e.end] - before[e.start]) > before[-1]][:1]
+
+
 def _coverage(page: Outline, elements: list[Element]) -> Iterator[int]:
     """For each fragment, the number of ``elements`` that span it."""
     changes = [0] * (len(page.fragments) + 1)
@@ -134,5 +146,9 @@ def _is_furniture(element: Element, page: Outline) -> bool:
     words = {word.lower() for word in _LABEL_WORD.findall(labels)}
     if "hidden" in attributes or words & _FURNITURE_WORDS:
         return True
-    is_menu = element.n_links >= _MENU_LINKS and element.n_link_chars >= _MENU_LINK_SHARE * element.n_chars
-    return not element.in_article and (is_menu or "header" in (element.name, *words))
+    return not element.in_article and (_is_menu(element) or "header" in (element.name, *words))
+
+
+def _is_menu(element: Element) -> bool:
+    is_mostly_links = element.n_links >= _MENU_LINKS and element.n_link_chars >= _MENU_LINK_SHARE * element.n_chars
+    return element.is_block and is_mostly_links and element.longest_unlinked <= _MENU_CAPTION_CHARS

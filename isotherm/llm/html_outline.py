@@ -53,6 +53,7 @@ class Element:
     n_chars: int = 0
     n_link_chars: int = 0
     n_links: int = 0
+    longest_unlinked: int = 0
     has_title: bool = False
     has_main: bool = False
     parts: list[str] = field(default_factory=list)
@@ -63,7 +64,10 @@ class Element:
 
 
 class Outline:
-    """A page's decoded text ``fragments``, with a space at each block's edge, and its ``elements`` that hold text."""
+    """A page's decoded text ``fragments``, with a space at each block's edge, and its ``elements`` that hold text.
+
+    Elements are listed as they end, so inner ones come first.
+    """
 
     def __init__(self, html: str):
         self.fragments: list[str] = []
@@ -88,8 +92,10 @@ class Outline:
             text = unescape(_OVERLONG_REFERENCE.sub(r"&#\1", text))
         self.fragments.append(text)
         if stripped := text.strip():
-            self._open[-1].parts.append(stripped)
-            self._open[-1].n_chars += len(stripped)
+            holder = self._open[-1]
+            holder.parts.append(stripped)
+            holder.n_chars += len(stripped)
+            holder.longest_unlinked = max(holder.longest_unlinked, len(stripped))
 
     def _start_tag(self, name: str, attributes: str) -> None:
         if name in _IMPLIED_ENDS:
@@ -127,11 +133,12 @@ class Outline:
         content = "\0".join([element.name, *element.parts]).encode()
         element.end, element.digest = len(self.fragments), xxhash.xxh3_64_intdigest(content, element.in_article) >> 1
         if element.name == "a":
-            element.n_links, element.n_link_chars = 1, element.n_chars
+            element.n_links, element.n_link_chars, element.longest_unlinked = 1, element.n_chars, 0
         parent.parts.append(str(element.digest))
         parent.n_chars += element.n_chars
         parent.n_link_chars += element.n_link_chars
         parent.n_links += element.n_links
+        parent.longest_unlinked = max(parent.longest_unlinked, element.longest_unlinked)
         parent.has_title |= element.has_title or element.name == "h1"
         parent.has_main |= element.has_main or element.name == "main"
         self.elements.append(element)

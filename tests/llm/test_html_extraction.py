@@ -32,6 +32,8 @@ def texts_of(spark, pages):
         ("<main>text<section class=comments><article>reply</article></section></main>out", "text"),
         ("<form><div class=with-sidebar><h1>Title</h1>the whole page</div></form>", "Title the whole page"),
         ("<div><a>Home</a> <a>About</a></div><ul><li class=ad>buy<li>see <a>this</a></ul>", "see this"),
+        ("<div><div>" + "<a>A link</a>" * 50 + "</div>One sentence among links.</div>", "One sentence among links."),
+        ("<div>Offer</div><div><div><h1>A long title</h1></div><p>its story</div><p>Hi", "A long title its story"),
         ("<table><tr><td class=menu>m<td>one<tr><td>two</table><svg/>three", "one two three"),
         ("<div>" * 30_000 + "deep" + "</span>" * 30_000, "deep"),
         ("&#" + "9" * 5000 + ";", "\ufffd"),
