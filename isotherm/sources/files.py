@@ -12,6 +12,9 @@ from isotherm.sources import layouts
 from isotherm.sources.layouts import Layout, parse_lines, without_blanks
 from isotherm.workspace import checkpoint
 
+# Files up to the usual size of a split are numbered whole.
+_SMALL_FILE_BYTES = 128 * 1024 * 1024
+
 
 def read_temperatures(spark: SparkSession, path: str, *, header: bool = False) -> DataFrame:
     """Typed temperature readings, one per line that is not blank."""
@@ -42,16 +45,17 @@ def read_records(spark: SparkSession, path: str, layout: Layout, *, header: bool
 def read_lines(spark: SparkSession, path: str, *, header: bool = False) -> DataFrame:
     """The column ``line_text``. With ``header``, each file's first line is dropped, whatever it holds.
 
-    Only a file's first split can hold its header, so only that is numbered. The others are not shuffled.
+    Only a file's first split can hold its header, so the other splits of a large file are never shuffled. They come
+    from a second scan, which does not open the small files.
     """
-    lines = spark.read.text(path).selectExpr(
-        "value AS line_text", "_metadata.file_path AS file", "_metadata.file_block_start AS split"
-    )
+    lines = spark.read.text(path).selectExpr("value AS line_text", "_metadata.*")
     if not header:
         return lines.select("line_text")
-    opening = lines.where("split = 0").withColumn("id", F.monotonically_increasing_id())
-    numbered = opening.withColumn("line_no", F.row_number().over(Window.partitionBy("file").orderBy("id")))
-    return numbered.where("line_no > 1").select("line_text").union(lines.where("split > 0").select("line_text"))
+    is_past_header = (F.col("file_size") > _SMALL_FILE_BYTES) & (F.col("file_block_start") > 0)
+    opening = lines.where(~is_past_header).withColumn("id", F.monotonically_increasing_id())
+    line_no = F.row_number().over(Window.partitionBy("file_path").orderBy("file_block_start", "id"))
+    after_header = opening.withColumn("line_no", line_no).where("line_no > 1")
+    return after_header.select("line_text").union(lines.where(is_past_header).select("line_text"))
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:

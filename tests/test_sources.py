@@ -17,8 +17,8 @@ NOTHING = (None,) * 5
 
 @pytest.fixture(params=["whole files", "tiny splits"])
 def any_splits(request, spark):
-    """Once with many files per task, and once with many tasks and Arrow batches per file."""
-    tiny = {"spark.sql.files.maxPartitionBytes": 200, "spark.sql.execution.arrow.maxRecordsPerBatch": 2}
+    """Once with many files per task, and once with many tasks per file."""
+    tiny = {"spark.sql.files.maxPartitionBytes": 200}
     packed = {"spark.sql.files.minPartitionNum": 1}
     splits = tiny if request.param == "tiny splits" else packed
     with settings(spark, {"spark.sql.files.openCostInBytes": 0, **splits}):
@@ -38,7 +38,10 @@ def test_a_bad_field_is_null_and_spares_the_rest_of_its_line(spark, tmp_path):
     assert_same_rows(files.read_temperatures(spark, folder), expected.values())
 
 
-def test_only_the_first_line_of_each_file_is_a_header(spark, tmp_path, any_splits):
+@pytest.mark.parametrize("small_bytes", [100, 10**6])
+def test_only_the_first_line_of_each_file_is_a_header(spark, tmp_path, any_splits, monkeypatch, small_bytes):
+    monkeypatch.setattr(files, "_SMALL_FILE_BYTES", small_bytes)
+
     def lines(first):
         return [f"{station};2013-07-01;00:00:00;1;G" for station in range(first, first + 40)]
 
