@@ -150,4 +150,4 @@ def _share_out(nodes: DataFrame, parent: list[str], name: str) -> DataFrame:
     rated = nodes.withColumn("rate", (F.col("budget") - used_up) / F.sum("weight").over(in_reverse))
     parts = rated.withColumn("part", F.least("capacity", F.max("rate").over(siblings) * F.col("weight")))
     summed = parts.withColumn("so_far", F.round(F.sum("part").over(in_order)).cast("bigint"))
-    return summed.withColumn("budget", F.col("so_far") - F.lag("so_far", 1, 0).over(in_order))
+    return summed.withColumn("budget", F.least("capacity", F.col("so_far") - F.lag("so_far", 1, 0).over(in_order)))
