@@ -3,24 +3,29 @@
 import json
 import logging
 from collections.abc import Callable
+from contextlib import nullcontext
 from dataclasses import asdict, dataclass
 from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isotherm.filesystem import FileSystem
-from isotherm.functions.calendar import Period
+from isotherm.functions.calendar import Period, date_literal, month_of, year_of
+from isotherm.functions.expressions import computed_once
 from isotherm.jobs.report_batches import summarise
-from isotherm.reports import defaults, heat_and_rain, precipitation, temperature
+from isotherm.operators.readings import date_or_null, identified, measured
+from isotherm.reports import defaults, heat_and_rain, precipitation
 from isotherm.sinks.folders import publishing
 from isotherm.sinks.text import read_report, write_parts
 from isotherm.sources import tables
+from isotherm.workspace import shared_table
 
 logger = logging.getLogger(__name__)
 
 _RUNS = "_runs"
 _WRITTEN_BY = "_WRITTEN_BY_RUN"
+_LAST_ON_TEMPERATURES = "station_extremes_in_bands"
 
 
 @dataclass(frozen=True)
@@ -32,14 +37,34 @@ class Questions:
     hot_band_c: tuple[float, float] = defaults.HOT_BAND_C
     wet_band_mm: tuple[float, float] = defaults.WET_BAND_MM
 
-    def reports(self, warmth: DataFrame, water: DataFrame, region: DataFrame) -> dict[str, DataFrame]:
-        bands = (self.hot_band_c, self.wet_band_mm)
+    def station_months(self, temperatures: DataFrame) -> DataFrame:
+        """All that the reports need of the temperatures, from one scan. Null stations and months are kept."""
+
+        def within(period: Period) -> Column:
+            return F.col("obs_date").between(date_literal(period.first), date_literal(period.last))
+
+        readings = measured(temperatures).withColumn("obs_date", computed_once(date_or_null(temperatures)))
+        periods = within(self.climate_period).alias("for_climate"), within(self.means_period).alias("for_means")
+        return readings.groupBy("station_id", year_of(), month_of(), *periods).agg(
+            F.min("temp_c").alias("low"),
+            F.max("temp_c").alias("high"),
+            F.avg("temp_c").alias("mean_temp_c"),
+            F.count_if(F.col("temp_c") > self.warm_c).alias("n_warm"),
+        )
+
+    def reports(self, station_months: DataFrame, water: DataFrame, region: DataFrame) -> dict[str, DataFrame]:
+        """The reports of these names in :mod:`isotherm.reports`, in the order in which they are written."""
+        climate, month = station_months.where("for_climate"), ["year", "month"]
+        years = climate.groupBy("year").agg(F.min("low").alias("min_temp_c"), F.max("high").alias("max_temp_c"))
+        warm = climate.where("n_warm > 0")
+        means = identified(station_months).where("for_means").select(*month, "station_id", "mean_temp_c")
+        highs, bands = station_months.withColumnRenamed("high", "temp_c"), (self.hot_band_c, self.wet_band_mm)
         return {
-            "yearly_extremes": temperature.yearly_extremes(warmth, self.climate_period),
-            "monthly_warm_readings": temperature.monthly_warm_readings(warmth, self.climate_period, self.warm_c),
-            "monthly_warm_stations": temperature.monthly_warm_stations(warmth, self.climate_period, self.warm_c),
-            "station_month_mean": temperature.station_month_mean(warmth, self.means_period),
-            "station_extremes_in_bands": heat_and_rain.station_extremes_in_bands(warmth, water, *bands),
+            "yearly_extremes": years.orderBy(F.desc("max_temp_c"), "year"),
+            "monthly_warm_readings": warm.groupBy(*month).agg(F.sum("n_warm").alias("n_readings")),
+            "monthly_warm_stations": identified(warm).groupBy(*month).agg(F.count("*").alias("n_stations")),
+            "station_month_mean": means.orderBy(F.desc("mean_temp_c"), *month, "station_id"),
+            _LAST_ON_TEMPERATURES: heat_and_rain.station_extremes_in_bands(highs, water, *bands),
             "region_monthly_precip": precipitation.region_monthly_precip(water, region, self.region_period),
         }
 
@@ -59,20 +84,22 @@ def answer_climate_questions(
     """
     files = FileSystem(spark, output)
     run_no = _register_run(files, output, {"data_dir": data_dir, **asdict(questions)})
-    inputs = (read(spark, data_dir) for read in (tables.temperatures, tables.precipitation, tables.region))
+    water, region = tables.precipitation(spark, data_dir), tables.region(spark, data_dir)
+    share = nullcontext if files.exists(f"{output}/{_LAST_ON_TEMPERATURES}") else shared_table
     written, written_by = {}, {}
-    for name, report in questions.reports(*inputs).items():
-        folder = f"{output}/{name}"
-        if files.exists(f"{folder}/{_WRITTEN_BY}"):
-            logger.info("keeping the finished report %s", name)
-        else:
-            with publishing(spark, folder) as staged:
-                write_parts(report, staged)
-                if before_publishing:
-                    before_publishing(name, read_report(spark, staged, report.schema))
-                files.write_text(f"{staged}/{_WRITTEN_BY}", str(run_no))
-        written[name] = read_report(spark, folder, report.schema)
-        written_by[name] = int(files.read_text(f"{folder}/{_WRITTEN_BY}"))
+    with share(questions.station_months(tables.temperatures(spark, data_dir))) as station_months:
+        for name, report in questions.reports(station_months, water, region).items():
+            folder = f"{output}/{name}"
+            if files.exists(f"{folder}/{_WRITTEN_BY}"):
+                logger.info("keeping the finished report %s", name)
+            else:
+                with publishing(spark, folder) as staged:
+                    write_parts(report, staged)
+                    if before_publishing:
+                        before_publishing(name, read_report(spark, staged, report.schema))
+                    files.write_text(f"{staged}/{_WRITTEN_BY}", str(run_no))
+            written[name] = read_report(spark, folder, report.schema)
+            written_by[name] = int(files.read_text(f"{folder}/{_WRITTEN_BY}"))
 
     run_of = F.create_map(*map(F.lit, chain.from_iterable(written_by.items())))
     return summarise(written).select("report", run_of[F.col("report")].alias("run_no"), "n_rows")

@@ -5,8 +5,10 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
+from isotherm.climate.gridded import correlation_by_distance
 from isotherm.operators.timeline import BLOCK_SECONDS
 from isotherm.plans.catalog import PLANS
+from isotherm.sources import tables
 from tests.support import assert_same_rows, register_rows, write_network
 
 # A midnight at which one block of the windows over readings ends and the next begins.
@@ -203,12 +205,14 @@ def test_heavy_precipitation_events(check):
     check("heavy_precipitation_events", expected, water=water, places=places)
 
 
-def test_temperature_correlation_by_distance(check):
+def test_temperature_correlation_by_distance(spark, check, tmp_path):
     # Cells 111, 222 and 333 km apart, with anomalies of (-1, 1), (-2, 2) and (1, -1).
     places = [(1, 0.0, 0.0), (2, 1.9, 0.9), (3, 3.5, 0.5)]
     warmth = on(1, "2000-01-01", 0, [1, 3]) + on(2, "2000-01-01", 10, 14) + on(3, "2000-01-01", 7, 5)
     expected = [(100, 2, 0.5, 0.8), (200, 2, 4.5, -0.8), (300, 2, 2.0, -1.0)]
     check("temperature_correlation_by_distance", expected, warmth, places=places)
+    written = tables.temperatures(spark, str(tmp_path)), tables.register(spark, str(tmp_path))
+    assert_same_rows(correlation_by_distance(*written, tile_cells=2), expected)
 
 
 def test_published_tables_account_for_every_row(spark, tmp_path):

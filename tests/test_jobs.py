@@ -12,11 +12,12 @@ from isotherm.jobs.forecast_files import forecast_from_files
 from isotherm.jobs.report_batches import RawFiles, run_positional_reports, run_typed_reports
 from isotherm.jobs.validation import validate_lines
 from isotherm.plans import ingest, storage
+from isotherm.plans.catalog import PLANS, statement
 from isotherm.sources import tables
 from isotherm.sources.files import read_numbered_lines
 from tests import networks
 from tests.networks import HAND_REPORTS
-from tests.support import assert_same_rows, data_files, snapshot, write_files, write_network
+from tests.support import assert_matches_sql, assert_same_rows, data_files, snapshot, write_files, write_network
 
 HEADER = "station;day;time;amount;flag"
 
@@ -143,6 +144,13 @@ def test_questions_resume_after_a_stop_without_touching_finished_reports(spark,
         assert_report(tmp_path / name, name, ordered=not name.startswith("monthly"))
 
 
+def test_questions_answered_from_one_summary_equal_the_separate_reports(spark, awkward_dir):
+    station_months = Questions().station_months(tables.temperatures(spark, awkward_dir))
+    others = tables.precipitation(spark, awkward_dir), tables.region(spark, awkward_dir)
+    for name, report in Questions().reports(station_months, *others).items():
+        assert_matches_sql(report, statement(PLANS[name]), awkward_dir)
+
+
 def test_validation_accepts_or_rejects_every_line_once(spark, awkward_dir, tmp_path):
     ingest.validate_reading_files(spark, awkward_dir, output=str(tmp_path / "out"))
     quarantine = spark.read.parquet(str(tmp_path / "out/quarantine"))
