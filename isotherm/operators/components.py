@@ -36,7 +36,8 @@ def _merge_neighbours(edges: DataFrame, seed: int) -> DataFrame:
 
     lower = F.when(rank("a") < rank("b"), F.col("a")).otherwise(F.col("b"))
     ends = edges.select(F.explode(F.array("a", "b")).alias("node"), lower.alias("label"))
-    merged = ends.groupBy("node").agg(F.min_by("label", rank("label")).alias("label"))
+    # Stored, so that adaptive execution is free to split the join on a label that very many nodes chose.
+    merged = carry_over(ends.groupBy("node").agg(F.min_by("label", rank("label")).alias("label")))
     # Following the neighbour's own choice as well nearly halves the number of passes.
     return checkpoint(_relabel(merged, "label", merged))
 
