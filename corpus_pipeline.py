@@ -17,6 +17,7 @@ from isotherm.llm.jaccard_join import jaccard_classes
 from isotherm.llm.secret_scan import SecretLedger
 from isotherm.llm.spans import redact
 from isotherm.llm.tables import read_table
+from isotherm.operators.joins import lookup_join
 from isotherm.session import start_session
 from isotherm.sinks.folders import refuse_existing, write_table
 from isotherm.workspace import carry_over, new_folder
@@ -36,11 +37,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Null and blank texts duplicate nothing and stay. Rows that are equal in every column become one, and rows that
     only share an id are different documents.
     """
-    rank = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64(*COLUMNS).alias("content"))
-    ranked = docs.select(*COLUMNS, rank.alias("rank"))
-    classes = jaccard_classes(ranked, key="rank", count_links=False)
-    leaders = classes.where("rank = component_id").select("rank").distinct()
-    return ranked.dropDuplicates(["rank"]).join(leaders, "rank").select(*COLUMNS)
+    identity = {"unnamed": F.isnull("doc_id"), "id": F.zeroifnull("doc_id"), "content": F.xxhash64(*COLUMNS)}
+    rows, keys = docs.select(*COLUMNS).withColumns(identity), list(identity)
+    classes = jaccard_classes(rows.withColumn("rank", F.struct(*keys)), key="rank", count_links=False)
+    fates = classes.selectExpr("rank.*", "rank = component_id AS stays").groupBy(*keys, "stays").count()
+    # Most rows stay as they are, so only the exceptions are looked up.
+    exceptions = carry_over(fates.where("NOT stays OR count > 1"))
+    repeated = lookup_join(rows, exceptions.where("stays"), keys, "left_semi").dropDuplicates(keys)
+    return lookup_join(rows, exceptions, keys, "left_anti").unionByName(repeated).select(*COLUMNS)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
