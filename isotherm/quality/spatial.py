@@ -15,12 +15,14 @@ from isotherm.functions.calendar import ALL_TIME
 from isotherm.models.learned import TemperatureModel
 from isotherm.models.least_squares import with_clock_waves
 from isotherm.operators.joins import lookup_join
+from isotherm.operators.partitioning import spread
 from isotherm.operators.readings import station_readings, timed
 from isotherm.operators.stations import on_globe
 from isotherm.operators.summaries import STATION_DAY
 from isotherm.workspace import checkpoint
 
 _CELL_DAY = ["cell_row", "cell_col", "obs_date"]
+_AROUND = "struct<cell_degrees: double, total: double, n_neighbours: bigint>"
 
 
 def daily_departures(temperatures: DataFrame, register: DataFrame) -> DataFrame:
@@ -67,43 +69,37 @@ class Neighbourhood:
         )
         placed = days.where("cell_row IS NOT NULL").groupBy(*_CELL_DAY)
         cells = placed.agg(F.sum("corrected").alias("total"), F.count("*").alias("n"))
-        is_enough = F.col("n_neighbours") >= max(self.wanted_neighbours, self.min_neighbours)
-
-        settled, lacking = [], cells
-        for widening in range(self.widenings + 1):
-            summed = self._sums_around(lacking.select(*_CELL_DAY), cells, widening)
-            settled.append(summed.where(is_enough))
-            lacking = summed.where(~is_enough)
-        compared = days.join(reduce(DataFrame.unionByName, settled, lacking), _CELL_DAY, "left")
+        # A day has no more cells than the map, so one shuffle by day can serve every widening.
+        unsettled = spread(cells, "obs_date").withColumn("around", F.lit(None).cast(_AROUND))
+        sums = reduce(self._look_around, range(self.widenings + 1), unsettled).select(*_CELL_DAY, "around.*")
+
+        compared = days.join(sums, _CELL_DAY, "left")
         over_theirs = F.expr("departure - try_divide(total - corrected, n_neighbours)")
         excess = F.when(F.col("n_neighbours") >= self.min_neighbours, over_theirs).alias("excess_c")
         return compared.fillna(0, "n_neighbours").select(*departures.columns, "cell_degrees", "n_neighbours", excess)
 
-    def _sums_around(self, asking: DataFrame, cells: DataFrame, widening: int) -> DataFrame:
-        """For each ``asking`` cell and day, the sums of ``cells`` over the nine cells around it, after ``widening``.
+    def _look_around(self, cells: DataFrame, widening: int) -> DataFrame:
+        """Set ``around`` to the sums over the nine cells of this ``widening``, unless it has enough neighbours already.
 
         A cell is lent to the rows above and below, and a window slides along each row of the map.
         """
         degrees = self.cell_degrees * 2**widening
         last = max(math.ceil(360 / degrees), 3) - 1
-        widened = {"row": F.shiftright("cell_row", widening), "col": F.shiftright("cell_col", widening)}
+        row, col = F.shiftright("cell_row", widening), F.shiftright("cell_col", widening)
         # The cells on either side of the date line are neighbours.
-        columns = f"CASE col WHEN 0 THEN array(0, {last + 1}) WHEN {last} THEN array(-1, col) ELSE array(col) END"
-        lent = (
-            cells.withColumns(widened)
-            .groupBy("obs_date", "row", "col")
-            .agg(F.sum("total").alias("total"), F.sum("n").alias("n"))
-            .withColumn("row", F.explode(F.expr("array(row - 1, row, row + 1)")))
-            .withColumn("col", F.explode(F.expr(columns)))
-        )
-        around = Window.partitionBy("obs_date", "row").orderBy("col").rangeBetween(-1, 1)
-        summed = lent.unionByName(asking.withColumns(widened), allowMissingColumns=True).select(
-            *_CELL_DAY,
+        beyond = F.when(col == 0, last + 1).when(col == last, -1)
+        columns = F.when(beyond.isNull(), F.array(col)).otherwise(F.array(col, beyond))
+        lent = cells.withColumn("row", F.explode(F.array(row - 1, row, row + 1))).withColumn("col", F.explode(columns))
+
+        nearby = Window.partitionBy("obs_date", "row").orderBy("col").rangeBetween(-1, 1)
+        wider = F.struct(
             F.lit(float(degrees)).alias("cell_degrees"),
-            F.sum("total").over(around).alias("total"),
-            (F.sum("n").over(around) - 1).alias("n_neighbours"),
+            F.sum("total").over(nearby).alias("total"),
+            (F.sum("n").over(nearby) - 1).alias("n_neighbours"),
         )
-        return summed.where("cell_row IS NOT NULL")
+        is_enough = F.col("around.n_neighbours") >= max(self.wanted_neighbours, self.min_neighbours)
+        looked = lent.withColumn("around", F.when(is_enough, F.col("around")).otherwise(wider))
+        return looked.where((F.col("row") == row) & (F.col("col") == col)).select(*cells.columns)
 
 
 def outlying_days(

@@ -10,7 +10,7 @@ from isotherm.plans import quality, stations
 from isotherm.quality.spatial import Neighbourhood
 from isotherm.sources import tables
 from isotherm.sources.literal import small_table
-from tests.support import assert_matches_sql, assert_same_rows, register_rows, write_network
+from tests.support import assert_matches_sql, assert_same_rows, physical_plan, register_rows, write_network
 
 # Per station, the days from which its thermometer reads differently, and by how much.
 SHIFTS = {1: {date(2003, 4, 1): 2.0}, 2: {date(2001, 9, 1): -1.5, date(2004, 2, 1): 3.0}, 30: {date(2003, 1, 1): 2.0}}
@@ -76,6 +76,7 @@ def test_only_those_who_lack_neighbours_look_further(spark):
     rows = [(date(2000, 1, 1), *place, float(number)) for number, place in enumerate(places)]
     departures = small_table(spark, rows, "obs_date date, latitude double, longitude double, departure double")
     compared = Neighbourhood(wanted_neighbours=2).compare(departures).drop("obs_date", "departure")
+    assert physical_plan(compared).count("Window [") == 3, "each width is summed once"
     assert_same_rows(compared, [(*place, *found) for place, found in places.items()])
 
 
