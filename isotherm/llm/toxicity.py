@@ -30,6 +30,9 @@ _PASSAGE_WINDOWS = 16
 _SAVINGS = (1, 2, 3)
 _N_EVIDENCE = 5
 _FOLDS = 4
+# A segment counts this often per text at most. A stem that recurs in several insults thus stands out among few labels,
+# but a line that one text repeats does not.
+_MAX_REPEATS = 3
 _COUNTED_BYTES = 4 * 2**20
 _NEVER_TOXIC = (-50.0, 0.0, 0.0, 0.0, 0.0)
 _PUNCTUATION_TO_SPACE = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256))
@@ -40,14 +43,14 @@ _COUNTS = [f"{name}_{fold}" for fold in range(_FOLDS) for name in ("ordinary", "
 class DictionaryTraining:
     """Dictionaries learn from at most ``max_documents`` texts, and hold at most ``max_segments`` segments each.
 
-    A segment is characteristic of a class if it is ``min_ratio`` times as common there as in the other, and the
-    likelihood-ratio statistic of that difference is at least ``min_significance``.
+    A segment is characteristic of a class if it is ``min_ratio`` times as common there as in the other, the
+    likelihood-ratio statistic of that difference is at least ``min_significance``, and no one text can account for it.
     """
 
     max_documents: int = 20_000
     max_segments: int = 4096
     min_ratio: float = 7.0
-    min_significance: float = 15.0
+    min_significance: float = 20.0
 
 
 @dataclass(frozen=True)
@@ -79,7 +82,7 @@ class ToxicityModel:
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
-            evidence = [_evidence(savings >= self.min_saving) for savings in self.dictionaries.savings(texts)]
+            evidence = [_evidence(savings, self.min_saving) for savings in self.dictionaries.savings(texts)]
             return pa.array(sigmoid((np.reshape(evidence, (-1, _N_EVIDENCE)) * self.weights).sum(axis=1)))
 
         return toxicity(or_empty(text))
@@ -125,7 +128,7 @@ def _sample(examples: DataFrame, max_documents: int) -> DataFrame:
 
 
 def _count_segments(sample: DataFrame, training: DictionaryTraining) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The promising segments; in how many texts each occurs, by fold and class; and those counts over all segments."""
+    """The promising segments; how often each occurs, by fold and class; and those counts over all segments."""
     schema = ", ".join(f"{name} bigint" for name in ("segment", *_COUNTS))
     sums = [F.sum(name).alias(name) for name in _COUNTS]
     counted = sample.mapInArrow(_count_batches, schema).groupBy("segment").agg(*sums).persist()
@@ -147,7 +150,7 @@ def _count_segments(sample: DataFrame, training: DictionaryTraining) -> tuple[np
 
 def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in chain.from_iterable(map(_slices, batches)):
-        per_text = [_distinct_segments(_normalised(text)) for text in batch["text"]]
+        per_text = [_counted_segments(_normalised(text)) for text in batch["text"]]
         column = 2 * batch["fold"].to_numpy() + batch["toxic"].to_numpy(zero_copy_only=False)
         tagged = np.concatenate(per_text) * len(_COUNTS) + np.repeat(column, list(map(len, per_text)))
         cells, n_texts = np.unique(tagged, return_counts=True)
@@ -163,11 +166,12 @@ def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     return (batch[start:end] for start, end in pairwise([*starts, len(batch)]))
 
 
-def _distinct_segments(text: bytes) -> np.ndarray:
-    """Each segment as a little-endian number."""
+def _counted_segments(text: bytes) -> np.ndarray:
+    """Each segment as a little-endian number, as often as it counts."""
     words = np.ndarray(max(len(text) - _SEGMENT_BYTES + 1, 0), "<i8", text + bytes(8), strides=1)
     segments = np.sort(words & (256**_SEGMENT_BYTES - 1))
-    return segments[np.diff(segments, prepend=-1) != 0]
+    first, later = segments[:_MAX_REPEATS], segments[_MAX_REPEATS:]
+    return np.concatenate([first, later[later != segments[:-_MAX_REPEATS]]])
 
 
 def _dictionaries(
@@ -180,7 +184,7 @@ def _dictionaries(
     rates = counts / shares
 
     def content(side: int) -> bytes:
-        typical = rates[:, side] >= training.min_ratio * rates[:, 1 - side]
+        typical = (rates[:, side] >= training.min_ratio * rates[:, 1 - side]) & (counts[:, side] > _MAX_REPEATS)
         chosen = np.flatnonzero(typical & (significance >= training.min_significance))
         # The best come last, where a match is nearest to the window and so cheapest.
         best = segments[chosen[np.argsort(significance[chosen], kind="stable")][-training.max_segments :]]
@@ -198,7 +202,7 @@ def _calibrate(examples: DataFrame, by_fold: list[Dictionaries]) -> tuple[int, t
         for fold, dictionaries in enumerate(by_fold):
             rows = np.flatnonzero(folds.to_numpy() == fold)
             for row, savings in zip(rows, dictionaries.savings(texts.take(rows))):
-                evidence[row] = [_evidence(savings >= saving) for saving in _SAVINGS]
+                evidence[row] = [_evidence(savings, saving) for saving in _SAVINGS]
         return pa.array(evidence.round(1).tolist(), pa.list_(pa.list_(pa.float64())))
 
     each_saving = F.posexplode(evidence_by_saving("text", "fold")).alias("at", "evidence")
@@ -212,12 +216,16 @@ def _calibrate(examples: DataFrame, by_fold: list[Dictionaries]) -> tuple[int, t
     return _SAVINGS[best], tuple(fits[best][0].tolist())
 
 
-def _evidence(is_toxic: np.ndarray) -> list[float]:
-    """A constant; whether any window is toxic; and then how many are, the most in one passage, and out of how many."""
-    if not is_toxic.any():
+def _evidence(savings: np.ndarray, min_saving: int) -> list[float]:
+    """A constant; whether any window is toxic; what those save in all and in one passage; and the number of windows.
+
+    Adding up savings, not windows, tells several insults in a row from one chance match.
+    """
+    strengths = np.where(savings >= min_saving, savings / min_saving, 0)
+    if not strengths.any():
         return [1.0, 0.0, 0.0, 0.0, 0.0]
-    densest = np.convolve(is_toxic, np.ones(_PASSAGE_WINDOWS)).max()
-    return [1.0, 1.0, *np.log([is_toxic.sum(), densest, len(is_toxic)])]
+    densest = np.convolve(strengths, np.ones(_PASSAGE_WINDOWS)).max()
+    return [1.0, 1.0, *np.log([strengths.sum(), densest, len(savings)])]
 
 
 def _normalised(text: pa.Scalar) -> bytes:

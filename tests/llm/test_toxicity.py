@@ -47,6 +47,19 @@ def test_a_passage_is_found_anywhere_in_a_very_long_text_and_in_any_case(spark,
     assert ordinary < 0.3 <= min(toxic)
 
 
+def test_a_stem_is_learned_from_three_texts_but_a_line_repeated_in_one_is_not(spark):
+    chance = random.Random(18)
+
+    def with_rare_insults():
+        return " ".join(f"{prose(chance, 20)} grozzl{prose(chance, 1)}" for _ in range(3))
+
+    rare = [(with_rare_insults(), 1) for _ in range(3)]
+    signed = ("snorkwit " + "Kindly, Quentin. " * 50, 1)
+    trained = train_toxicity_model(small_table(spark, [*rude_or_not(19, 200), *rare, signed], LABELLED))
+    unseen, signature = scores(spark, trained, [with_rare_insults(), "Kindly, Quentin. " * 50])
+    assert signature < 0.3 <= unseen
+
+
 def test_odd_rows(spark, model):
     docs = small_table(spark, [(1, None), (2, ""), (None, "😀\0"), (3, "ba de"), (3, "ba de")], DOCS)
     keys, found = zip(*rows_of(score_toxicity(with_clashing_columns(docs, "score"), model)))
@@ -68,4 +81,4 @@ def test_sample_corpus(spark, larger_sample_dir):
         assert held_out == (zlib.crc32(str(doc_id).encode()) % 4 == 2) and predicted == (score >= 0.3)
     labels = rows_of(read_table(spark, larger_sample_dir, "labels").select("doc_id", "toxic"))
     toxic, predicted = np.array([(label, scored[doc_id][2]) for doc_id, label in labels if scored[doc_id][0]]).T
-    assert predicted[toxic == 1].mean() >= 0.6 and predicted[toxic == 0].mean() <= 0.03
+    assert predicted[toxic == 1].mean() >= 0.7 and predicted[toxic == 0].mean() <= 0.03
