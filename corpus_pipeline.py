@@ -4,7 +4,7 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of th
 its predecessor kept. All but the last return the columns of ``documents``; other input columns are ignored. An empty
 table gives an empty one.
 
-Run it as ``spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER``.
+Run it as ``spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER``. The same command resumes a stopped run.
 """
 
 import argparse
@@ -12,6 +12,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from isotherm.filesystem import FileSystem
 from isotherm.llm import plans
 from isotherm.llm.jaccard_join import jaccard_classes
 from isotherm.llm.secret_scan import SecretLedger
@@ -19,8 +20,8 @@ from isotherm.llm.spans import redact
 from isotherm.llm.tables import read_table
 from isotherm.operators.joins import lookup_join
 from isotherm.session import start_session
-from isotherm.sinks.folders import refuse_existing, write_table
-from isotherm.workspace import carry_over, new_folder
+from isotherm.sinks.folders import write_table
+from isotherm.workspace import carry_over, new_folder, output_folder
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -74,22 +75,34 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the corpus. Each result is written as Parquet to the shared folder and read back."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the corpus. Each result is written as Parquet to ``<output>/<stage>`` and read back.
+
+    ``output`` is by default a new folder in the shared one. A stage's table appears only once it is complete, so a
+    stopped run resumes with its first missing stage. A folder that was begun for another ``sf_dir`` is refused.
+    """
+    output = output_folder(spark, output, "corpus")
+    files, origin = FileSystem(spark, output), f"{output}/_origin"
+    if not files.exists(origin):
+        if any(files.exists(f"{output}/{name}") for name, _ in STAGES):
+            raise FileExistsError(f"{output} holds tables that this pipeline did not write")
+        files.write_text(origin, str(sf_dir))
+    elif (begun_for := files.read_text(origin)) != str(sf_dir):
+        raise FileExistsError(f"{output} was begun for the corpus {begun_for}")
+
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = carry_over(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        table = f"{output}/{name}"
+        docs = spark.read.parquet(table) if files.exists(table) else write_table(stage(spark, docs, sf_dir), table)
     return docs
 
 
 def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data", help="the folder with documents.parquet and labels.parquet")
-    parser.add_argument("output", help="a new folder for the packed pieces")
+    parser.add_argument("output", help="the folder for each stage's table; the packed pieces are in packing/")
     options = parser.parse_args()
-    spark = start_session("isotherm corpus pipeline")
-    refuse_existing(spark, options.output)
-    write_table(run(spark, options.data), options.output)
+    run(start_session("isotherm corpus pipeline"), options.data, options.output)
 
 
 if __name__ == "__main__":
