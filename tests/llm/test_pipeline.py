@@ -9,7 +9,7 @@ import corpus_pipeline
 from isotherm.llm.tables import SCHEMAS, read_table
 from isotherm.sources.literal import small_table
 from tests.llm.corpus import prose, rude_or_not, with_clashing_columns
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, snapshot
 
 STORY, LONG_STORY = prose(random.Random(21), 200), prose(random.Random(22), 60_000)
 LABELLED = rude_or_not(23, 400)
@@ -87,3 +87,26 @@ def test_whole_run(spark, corpus_dir):
     assert len(packed) > 200 and not packed & {*toxic, 1005, 1006, 1009}
     leaks = [piece for piece in pieces if piece.doc_id == 1008]
     assert [piece.n_tokens for piece in leaks] == [3, 3] and leaks[0].bin_id != leaks[1].bin_id
+
+
+def test_a_stopped_run_resumes_with_its_first_missing_stage(spark, corpus_dir, tmp_path, monkeypatch):
+    def run_with(condition):
+        stages = {"french": "lang = 'fr'", "checked": condition}
+        filters = [(name, lambda _, docs, __, kept=kept: docs.where(kept)) for name, kept in stages.items()]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", filters)
+        return corpus_pipeline.run(spark, corpus_dir, str(tmp_path))
+
+    with pytest.raises(Exception, match="stopped while writing"):
+        run_with("raise_error('stopped while writing') IS NULL")
+    finished = snapshot(tmp_path / "french")
+    assert finished and not (tmp_path / "checked").exists()
+    assert_same_rows(run_with("true"), [LEAK])
+    assert snapshot(tmp_path / "french") == finished
+    with pytest.raises(FileExistsError, match="begun for"):
+        corpus_pipeline.run(spark, f"{corpus_dir}-other", str(tmp_path))
+
+
+def test_a_foreign_table_is_not_taken_for_a_finished_stage(spark, corpus_dir, tmp_path):
+    (tmp_path / "secrets").mkdir()
+    with pytest.raises(FileExistsError, match="did not write"):
+        corpus_pipeline.run(spark, corpus_dir, str(tmp_path))
