@@ -79,7 +79,7 @@ def _judged_in_series(readings: DataFrame, control: QualityControl) -> DataFrame
     """Find conflicts, repeats and spikes, with one shuffle into blocks of time."""
     reach = control.reach_hours * HOUR_SECONDS
     timed = readings.withColumn("moment", moment(F.col("obs_date"), F.col("obs_sec")))
-    blocks = in_blocks(timed, reach, reach).repartition("station_id", "block")
+    blocks = in_blocks(timed, reach, reach)
 
     same_moment = Window.partitionBy("station_id", "block", "moment").orderBy("quality")
     all_of_them = same_moment.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

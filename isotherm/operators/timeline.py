@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from isotherm.functions.calendar import DAY_SECONDS
+from isotherm.operators.partitioning import spread_by_size
 
 BLOCK_SECONDS = 32 * DAY_SECONDS
 
@@ -13,19 +14,38 @@ def in_blocks(series: DataFrame, look_back: int, look_ahead: int) -> DataFrame:
 
     Each block also gets a copy of the rows up to ``look_back`` seconds before and ``look_ahead`` seconds after it,
     so :func:`block_order` shows each of its own rows everything within that reach. Keep the rows marked ``owned``
-    once the window has been applied. The busiest station is thus spread over some twelve blocks a year.
+    once the window has been applied. The busiest station is thus spread over some twelve blocks a year, and a
+    larger archive over more tasks.
     """
     moment = F.col("moment")
-    first, own, last = (F.floor(edge / BLOCK_SECONDS) for edge in (moment - look_ahead, moment, moment + look_back))
-    return series.withColumn("block", F.explode(F.sequence(first, last))).withColumn("owned", F.col("block") == own)
+    blocks = series.withColumn("block", F.explode(F.sequence(_block(moment - look_ahead), _block(moment + look_back))))
+    return _with_owned(spread_by_size(blocks, "station_id", "block"))
 
 
 def moments_in_blocks(readings: DataFrame, look_back: int, look_ahead: int, *aggregates: Column) -> DataFrame:
     """:func:`in_blocks` with one row of ``aggregates`` per moment. One shuffle serves these and the windows."""
-    blocks = in_blocks(readings, look_back, look_ahead).repartition("station_id", "block")
-    return blocks.groupBy("station_id", "block", "moment", "owned").agg(*aggregates)
+    blocks = in_blocks(readings, look_back, look_ahead)
+    return _with_owned(blocks.groupBy("station_id", "block", "moment").agg(*aggregates))
 
 
 def block_order(*, reverse: bool = False) -> WindowSpec:
     """The rows of one block of :func:`in_blocks`, oldest first or, with ``reverse``, newest first."""
     return Window.partitionBy("station_id", "block").orderBy(F.desc("moment") if reverse else F.asc("moment"))
+
+
+def previous_known(column: str) -> Column:
+    """The value of ``column`` in the block's nearest earlier row that has one."""
+    return F.expr(f"lag(`{column}`) IGNORE NULLS").over(block_order())
+
+
+def next_known(column: str) -> Column:
+    """Like :func:`previous_known`, looking ahead. It needs no second sort and, unlike an open frame, is linear."""
+    return F.expr(f"lead(`{column}`) IGNORE NULLS").over(block_order())
+
+
+def _block(moment: Column) -> Column:
+    return F.floor(moment / BLOCK_SECONDS)
+
+
+def _with_owned(blocks: DataFrame) -> DataFrame:
+    return blocks.withColumn("owned", F.col("block") == _block(F.col("moment")))

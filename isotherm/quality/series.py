@@ -1,13 +1,13 @@
 """Check and repair temperatures by their neighbours in time."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.functions.calendar import HOUR_SECONDS, date_and_time
 from isotherm.functions.fields import finite_or_null
 from isotherm.operators.readings import at_moments, measured
 from isotherm.operators.summaries import settled
-from isotherm.operators.timeline import block_order, in_blocks, moments_in_blocks
+from isotherm.operators.timeline import block_order, moments_in_blocks, next_known, previous_known
 
 
 def temperature_spikes(temperatures: DataFrame, jump_c: float = 8.0, reach_hours: int = 12) -> DataFrame:
@@ -16,9 +16,9 @@ def temperature_spikes(temperatures: DataFrame, jump_c: float = 8.0, reach_hours
     Both neighbours must lie within ``reach_hours``. A moment reported several times counts with its highest value.
     """
     reach = reach_hours * HOUR_SECONDS
-    series = at_moments(measured(temperatures)).groupBy("station_id", "moment").agg(F.max("temp_c").alias("temp_c"))
+    series = moments_in_blocks(at_moments(measured(temperatures)), reach, reach, F.max("temp_c").alias("temp_c"))
     in_order, moment = block_order(), F.col("moment")
-    compared = in_blocks(series, reach, reach).withColumns(
+    compared = series.withColumns(
         {
             "previous_c": F.lag("temp_c").over(in_order),
             "next_c": F.lead("temp_c").over(in_order),
@@ -47,15 +47,16 @@ def fill_missing_temperatures(temperatures: DataFrame, reach_hours: int = 24) ->
     readings = at_moments(temperatures.withColumn("temp_c", finite_or_null("temp_c")))
     series = moments_in_blocks(readings, reach, reach, F.avg("temp_c").alias("temp_c"))
 
-    # Looking back through the reversed series is linear, whereas a frame that is open ahead is rescanned per row.
-    measurement = F.last(F.when(F.isnotnull("temp_c"), F.struct("moment", "temp_c")), ignorenulls=True)
+    series = series.withColumn("measured_at", F.when(F.isnotnull("temp_c"), F.col("moment")))
     neighbours = {
-        name: measurement.over(block_order(reverse=reverse).rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        for name, reverse in (("before", False), ("after", True))
+        "previous_at": previous_known("measured_at"),
+        "previous_c": previous_known("temp_c"),
+        "next_at": next_known("measured_at"),
+        "next_c": next_known("temp_c"),
     }
     filled = F.expr(
-        f"if(moment - before.moment <= {reach} AND after.moment - moment <= {reach}, before.temp_c"
-        " + (after.temp_c - before.temp_c) * (moment - before.moment) / (after.moment - before.moment), NULL)"
+        f"if(moment - previous_at <= {reach} AND next_at - moment <= {reach},"
+        " previous_c + (next_c - previous_c) * (moment - previous_at) / (next_at - previous_at), NULL)"
     )
     gaps = series.withColumns(neighbours).where("owned AND temp_c IS NULL")
     return gaps.select("station_id", *date_and_time(F.col("moment")), filled.alias("filled_c"))
