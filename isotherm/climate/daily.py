@@ -80,7 +80,8 @@ def precipitation_by_phase(temperatures: DataFrame, precipitation: DataFrame, ma
     """Each station's yearly precipitation split into snow, rain and unknown by the temperature last measured there.
 
     A temperature counts for ``max_age_hours``; of several at one moment the lowest does. Both kinds of reading are
-    merged into one series and the temperature is carried forward, which avoids a range join.
+    merged into one series and the temperature is carried forward, which avoids a range join. Both tables count
+    towards the number of tasks that share the series.
     """
     max_age = max_age_hours * HOUR_SECONDS
     water = at_moments(above(precipitation, 0.0, "precip_mm")).select("station_id", "moment", "precip_mm")

@@ -43,3 +43,8 @@ def test_more_temperatures_get_more_tasks(block_tasks, name):
 def test_neighbours_on_both_sides_take_one_shuffle_and_one_sort(spark, awkward_dir, name):
     plan = physical_plan(PLANS[name](spark, awkward_dir))
     assert (plan.count("Exchange"), plan.count("Sort [")) == (1, 1)
+
+
+def test_more_readings_get_more_tasks_to_tell_snow_from_rain(block_tasks):
+    few, many = block_tasks("precipitation_by_phase")
+    assert many >= 3 * few
