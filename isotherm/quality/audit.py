@@ -8,6 +8,7 @@ from isotherm.functions.calendar import date_and_time
 from isotherm.operators.joins import lookup_join
 from isotherm.operators.readings import at_moments, stack_measures, station_readings
 from isotherm.operators.stations import current_entries
+from isotherm.operators.timeline import in_blocks
 
 APPROVED_FLAG = "G"
 
@@ -58,9 +59,13 @@ def missing_months(temperatures: DataFrame) -> DataFrame:
 def duplicate_readings(temperatures: DataFrame, precipitation: DataFrame) -> DataFrame:
     """The moments that a station reported more than once; ``n_values`` above 1 means that the values conflict.
 
-    A moment has only a handful of different values, and gathering them saves the second shuffle of a distinct count.
+    Nearly every moment is reported once, so grouping ahead of the shuffle would only widen the rows. The bare readings
+    are counted in their blocks, and values are gathered for the repeated moments alone, which have a handful each.
     """
     readings = at_moments(stack_measures(temperatures, precipitation))
+    # A sort is fastest when its first key tells most rows apart.
+    same_moment = "moment", "station_id", "block", "measure"
+    counted = in_blocks(readings, 0, 0).withColumn("n", F.count("*").over(Window.partitionBy(*same_moment)))
     findings = {
         "n_rows": F.count("*"),
         # Adding 0 turns -0.0 into 0.0.
@@ -69,9 +74,9 @@ def duplicate_readings(temperatures: DataFrame, precipitation: DataFrame) -> Dat
         "max_value": F.max("value"),
     }
     return (
-        readings.withColumn("value", fields.finite_or_null("value"))
-        .groupBy("measure", "station_id", "moment")
+        counted.where(F.col("n") > 1)
+        .withColumn("value", fields.finite_or_null("value"))
+        .groupBy(*same_moment)
         .agg(*(finding.alias(name) for name, finding in findings.items()))
-        .where(F.col("n_rows") > 1)
         .select("measure", "station_id", *date_and_time(F.col("moment")), *findings)
     )

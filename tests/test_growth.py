@@ -48,3 +48,9 @@ def test_neighbours_on_both_sides_take_one_shuffle_and_one_sort(spark, awkward_d
 def test_more_readings_get_more_tasks_to_tell_snow_from_rain(block_tasks):
     few, many = block_tasks("precipitation_by_phase")
     assert many >= 3 * few
+
+
+def test_duplicates_are_found_from_one_shuffle_of_bare_readings(spark, awkward_dir):
+    after_shuffle, before_shuffle = physical_plan(PLANS["duplicate_readings"](spark, awkward_dir)).split("Exchange")
+    assert "collect_set" in after_shuffle
+    assert "Aggregate" not in before_shuffle
