@@ -8,7 +8,7 @@ from isotherm.functions.calendar import month_of, year_of
 from isotherm.operators.deliveries import MESSAGE_SCHEMA, READING_KEY, apply_messages, latest_messages, not_yet_applied
 from isotherm.operators.joins import fits_broadcast, lookup_join
 from isotherm.operators.readings import key_fault, labelled, station_readings
-from isotherm.operators.summaries import monthly_means
+from isotherm.operators.summaries import STATION_DAY, monthly_means
 from isotherm.sinks.tables import KeyedTable, PartitionedTable
 from isotherm.sources.tables import SCHEMAS
 from isotherm.workspace import checkpoint
@@ -122,9 +122,10 @@ class MonthlyMeansStore:
 
 
 def _old_and_new_means(temperatures: DataFrame, messages: DataFrame) -> DataFrame:
-    """Each station-month's count and mean before and after ``messages``, from one scan of ``temperatures``."""
+    """Each station-month's count and mean before and after ``messages``; days without any are summed in place."""
     replaced = messages.select(*READING_KEY, F.lit(False).alias("in_new"))
-    archived = lookup_join(temperatures.select(*READING_KEY, "temp_c"), replaced, READING_KEY, "left")
+    values = temperatures.select(*READING_KEY, "temp_c")
+    archived = lookup_join(values, replaced, READING_KEY, "left", sieve_by=STATION_DAY)
     delivered = messages.select(*READING_KEY, "temp_c", F.lit(False).alias("in_old"))
     readings = station_readings(archived.unionByName(delivered, allowMissingColumns=True).fillna(True))
     figures = (

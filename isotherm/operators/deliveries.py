@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from isotherm.functions import fields
 from isotherm.operators.joins import lookup_join
 from isotherm.operators.readings import key_fault
+from isotherm.operators.summaries import STATION_DAY
 
 READING_KEY = ["station_id", "obs_date", "obs_time"]
 MESSAGE_SCHEMA = "station_id bigint, obs_date string, obs_time string, temp_c double, quality string, message_id bigint"
@@ -39,5 +40,5 @@ def not_yet_applied(messages: DataFrame, readings: DataFrame) -> DataFrame:
 
 def apply_messages(readings: DataFrame, messages: DataFrame) -> DataFrame:
     """Let each message replace all rows of its reading, or add it. Rows with null or invalid keys stay."""
-    untouched = lookup_join(readings, messages.select(*READING_KEY), READING_KEY, "left_anti")
+    untouched = lookup_join(readings, messages.select(*READING_KEY), READING_KEY, "left_anti", sieve_by=STATION_DAY)
     return untouched.unionByName(messages, allowMissingColumns=True)

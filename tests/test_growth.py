@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
+from isotherm.operators import joins
 from isotherm.plans.catalog import PLANS
 from tests.support import physical_plan, settings, write_network
 
@@ -54,3 +55,17 @@ def test_duplicates_are_found_from_one_shuffle_of_bare_readings(spark, awkward_d
     after_shuffle, before_shuffle = physical_plan(PLANS["duplicate_readings"](spark, awkward_dir)).split("Exchange")
     assert "collect_set" in after_shuffle
     assert "Aggregate" not in before_shuffle
+
+
+@pytest.mark.parametrize("name", ["refresh_station_month_means", "upsert_temperature_deliveries"])
+def test_only_corrected_days_are_shuffled_to_meet_their_corrections(spark, tmp_path, no_broadcasts, monkeypatch, name):
+    salted_join, shuffled = joins._salted_join, []
+
+    def counted_join(facts, *others):
+        shuffled.append(facts.count())
+        return salted_join(facts, *others)
+
+    monkeypatch.setattr(joins, "_salted_join", counted_join)
+    messages = [(station, datetime(2018, 7, 1), station, "2000-01-10", "06:00:00", 9.0, "G") for station in range(5)]
+    PLANS[name](spark, write_network(tmp_path, temperature_readings=readings(5), temperature_deliveries=messages))
+    assert shuffled == [5 * 4]

@@ -8,6 +8,7 @@ from itertools import accumulate, pairwise
 import pytest
 from pyspark.sql import functions as F
 
+from isotherm.operators import joins
 from isotherm.operators.clipping import clipped_means
 from isotherm.operators.components import connected_components
 from isotherm.operators.joins import BROADCAST_LIMIT_SETTING, lookup_join, size_in_bytes
@@ -44,6 +45,18 @@ def test_salted_lookup_spreads_a_busy_key(spark, skewed_facts, lookup, no_broadc
     assert max(per_task.values()) < per_task.total() / 3
 
 
+@pytest.mark.parametrize(("how", "words"), [("inner", 1000), ("left", 1), ("left_semi", 1), ("left_anti", 1000)])
+def test_sieved_lookup_equals_a_plain_join(skewed_facts, lookup, no_broadcasts, monkeypatch, how, words):
+    monkeypatch.setattr(joins, "_SIEVE_WORDS", words)
+    sieved = lookup_join(skewed_facts, lookup, ["key"], how, sieve_by=["key"])
+    assert_same_rows(sieved, skewed_facts.join(lookup, "key", how))
+
+
+def test_a_sieve_loses_no_match_between_keys_of_different_types(skewed_facts, lookup, no_broadcasts):
+    narrow = skewed_facts.withColumn("key", F.col("key").cast("int"))
+    assert_same_rows(lookup_join(narrow, lookup, ["key"], sieve_by=["key"]), narrow.join(lookup, "key"))
+
+
 def test_lookup_is_broadcast_only_up_to_the_limit(spark, skewed_facts, lookup):
     size = size_in_bytes(lookup)
     assert size > size_in_bytes(lookup.withColumn("name", F.lit("")))
