@@ -1,6 +1,6 @@
 """Quality-control the temperature archive, publish what passes, and account for every row that does not."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -8,11 +8,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from isotherm.functions import fields
-from isotherm.functions.calendar import HOUR_SECONDS, moment, month_of, year_of
+from isotherm.functions.calendar import (
+    DAY_SECONDS,
+    HOUR_SECONDS,
+    date_and_time,
+    day_of_moment,
+    moment,
+    month_of,
+    year_of,
+)
 from isotherm.functions.expressions import computed_once
 from isotherm.jobs.parallel import run_together
 from isotherm.operators.summaries import STATION_DAY
-from isotherm.operators.timeline import in_blocks
+from isotherm.operators.timeline import in_blocks, next_known, previous_known
 from isotherm.quality.audit import APPROVED_FLAG
 from isotherm.quality.series import is_spike
 from isotherm.sinks.folders import publishing
@@ -21,6 +29,7 @@ from isotherm.workspace import shared_table
 REASONS = ("malformed", "unapproved", "conflict", "repeat", "spike")
 
 _KEPT = "kept"
+_DAY_FIGURES = {"n_kept": F.count, "min_temp_c": F.min, "max_temp_c": F.max, "mean_temp_c": F.avg}
 
 
 @dataclass(frozen=True)
@@ -43,26 +52,23 @@ def publish_temperatures(temperatures: DataFrame, output: str, control: QualityC
     spark = temperatures.sparkSession
     with publishing(spark, output) as staged, shared_table(_judged(temperatures, control)) as judged:
         is_kept = F.col("outcome") == _KEPT
-        days = judged.groupBy(*STATION_DAY).agg(
-            *(F.count_if(F.col("outcome") == outcome).alias(f"n_{outcome}") for outcome in (*REASONS, _KEPT)),
-            F.min(F.when(is_kept, F.col("temp_c"))).alias("min_temp_c"),
-            F.max(F.when(is_kept, F.col("temp_c"))).alias("max_temp_c"),
-            F.avg(F.when(is_kept, F.col("temp_c"))).alias("mean_temp_c"),
-        )
         tables = {
             "readings": judged.where(is_kept).select(*STATION_DAY, "obs_sec", "temp_c", "quality"),
             "quarantine": judged.where(~is_kept).selectExpr(
                 "station_id", "date_text AS obs_date", "obs_time", "temp_c", "quality", "outcome AS reason"
             ),
-            "daily": days.where("n_kept > 0").drop(*(f"n_{reason}" for reason in REASONS)),
-            "monthly": _months(days),
+            "daily": judged.where("n_kept > 0").select(*STATION_DAY, *_DAY_FIGURES),
+            "monthly": _months(judged),
         }
         run_together(spark, (partial(rows.write.parquet, f"{staged}/{name}") for name, rows in tables.items()))
     return spark.read.schema(tables["monthly"].schema).parquet(f"{output}/monthly")
 
 
 def _judged(temperatures: DataFrame, control: QualityControl) -> DataFrame:
-    """Every row, with its date and time parsed, and its ``outcome``: a reason to reject it, or that it is kept."""
+    """Every row, with its date and time parsed, and its ``outcome``: a reason to reject it, or that it is kept.
+
+    One row of each station-day with kept readings also carries that day's figures.
+    """
     parsed = (
         temperatures.withColumn("date_text", F.col("obs_date"))
         .withColumn("obs_date", computed_once(fields.to_date("date_text")))
@@ -72,14 +78,15 @@ def _judged(temperatures: DataFrame, control: QualityControl) -> DataFrame:
     by_flag = F.when(F.col("quality").isin(*control.accepted_flags), _KEPT).otherwise("unapproved")
     rows = parsed.withColumn("outcome", F.when(is_whole & fields.is_finite("temp_c"), by_flag).otherwise("malformed"))
     passes = F.col("outcome") == _KEPT
-    return rows.where(~passes).unionByName(_judged_in_series(rows.where(passes), control).select(*rows.columns))
+    in_series = _with_day_figures(_judged_in_series(rows.where(passes), control))
+    return rows.where(~passes).unionByName(_with_reported_fields(in_series), allowMissingColumns=True)
 
 
 def _judged_in_series(readings: DataFrame, control: QualityControl) -> DataFrame:
-    """Find conflicts, repeats and spikes, with one shuffle into blocks of time."""
+    """Find conflicts, repeats and spikes, with one shuffle into blocks of time. Date and time travel as ``moment``."""
     reach = control.reach_hours * HOUR_SECONDS
     timed = readings.withColumn("moment", moment(F.col("obs_date"), F.col("obs_sec")))
-    blocks = in_blocks(timed, reach, reach)
+    blocks = in_blocks(timed.select("station_id", "moment", "temp_c", "quality"), reach, reach)
 
     same_moment = Window.partitionBy("station_id", "block", "moment").orderBy("quality")
     all_of_them = same_moment.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -88,22 +95,45 @@ def _judged_in_series(readings: DataFrame, control: QualityControl) -> DataFrame
         .when(F.row_number().over(same_moment) > 1, "repeat")
         .otherwise(_KEPT)
     )
-    # Rejected rows get windows of their own, so the neighbours of a remaining reading are remaining ones.
-    in_order = Window.partitionBy("station_id", "block", "outcome").orderBy("moment")
-
-    def neighbour(offset: int) -> Column:
-        gap = F.abs(F.lag("moment", offset).over(in_order) - F.col("moment"))
-        return F.when(gap <= reach, F.lag("temp_c", offset).over(in_order))
-
-    marked = blocks.withColumn("outcome", by_moment)
-    compared = marked.withColumns({"previous_c": neighbour(1), "next_c": neighbour(-1)})
-    outcome = F.when((F.col("outcome") == _KEPT) & is_spike(control.jump_c), "spike").otherwise(F.col("outcome"))
-    return compared.where("owned").withColumn("outcome", outcome)
-
-
-def _months(days: DataFrame) -> DataFrame:
-    return days.groupBy("station_id", year_of(), month_of()).agg(
-        *(F.sum(f"n_{outcome}").alias(f"n_{outcome}") for outcome in (*REASONS, _KEPT)),
+    # Rejected rows are blanked, so the neighbours of a remaining reading are remaining ones.
+    remains = F.col("outcome") == _KEPT
+    remaining = {"remaining_at": F.when(remains, F.col("moment")), "remaining_c": F.when(remains, F.col("temp_c"))}
+
+    def neighbour(known: Callable[[str], Column]) -> Column:
+        return F.when(F.abs(known("remaining_at") - F.col("moment")) <= reach, known("remaining_c"))
+
+    marked = blocks.withColumn("outcome", by_moment).withColumns(remaining)
+    compared = marked.withColumns({"previous_c": neighbour(previous_known), "next_c": neighbour(next_known)})
+    outcome = F.when(remains & is_spike(control.jump_c), "spike").otherwise(F.col("outcome"))
+    return compared.where("owned").select(*blocks.drop("owned").columns, outcome.alias("outcome"))
+
+
+def _with_day_figures(blocks: DataFrame) -> DataFrame:
+    """Put the figures of a station-day's kept readings on its first row. No day spans two blocks, so no row moves."""
+    dated = blocks.withColumn("obs_date", day_of_moment(F.col("moment")))
+    same_day = Window.partitionBy("station_id", "block", "obs_date").orderBy("moment")
+    whole_day = same_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    kept_c = F.when(F.col("outcome") == _KEPT, F.col("temp_c"))
+    figures = {name: figure(kept_c).over(whole_day) for name, figure in _DAY_FIGURES.items()}
+    days = dated.withColumns({"place": F.row_number().over(same_day), **figures})
+    return days.withColumns({name: F.when(F.col("place") == 1, F.col(name)) for name in figures}).drop("place", "block")
+
+
+def _with_reported_fields(readings: DataFrame) -> DataFrame:
+    """Trade ``moment`` for ``obs_sec`` and, on rejected rows, the texts; a valid date or time has but one spelling."""
+    day, time = date_and_time(F.col("moment"))
+    rejected = F.col("outcome") != _KEPT
+    reported = {
+        "obs_sec": F.pmod("moment", F.lit(DAY_SECONDS)).cast("int"),
+        "date_text": F.when(rejected, day.cast("string")),
+        "obs_time": F.when(rejected, time),
+    }
+    return readings.withColumns(reported).drop("moment")
+
+
+def _months(judged: DataFrame) -> DataFrame:
+    return judged.groupBy("station_id", year_of(), month_of()).agg(
+        *(F.count_if(F.col("outcome") == outcome).alias(f"n_{outcome}") for outcome in (*REASONS, _KEPT)),
         F.count("mean_temp_c").alias("n_days"),
         F.min("min_temp_c").alias("min_temp_c"),
         F.max("max_temp_c").alias("max_temp_c"),

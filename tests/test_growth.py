@@ -4,10 +4,11 @@ import re
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from isotherm.operators import joins
 from isotherm.plans.catalog import PLANS
-from tests.support import physical_plan, settings, write_network
+from tests.support import assert_same_rows, physical_plan, settings, write_network
 
 
 def readings(stations: int) -> list[tuple]:
@@ -69,3 +70,25 @@ def test_only_corrected_days_are_shuffled_to_meet_their_corrections(spark, tmp_p
     messages = [(station, datetime(2018, 7, 1), station, "2000-01-10", "06:00:00", 9.0, "G") for station in range(5)]
     PLANS[name](spark, write_network(tmp_path, temperature_readings=readings(5), temperature_deliveries=messages))
     assert shuffled == [5 * 4]
+
+
+def test_publishing_shuffles_bare_readings_once_and_then_only_months(spark, awkward_dir, tmp_path, monkeypatch):
+    write, plans = DataFrameWriter.parquet, []
+
+    def explained_write(writer, path):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explained_write)
+    PLANS["publish_checked_temperatures"](spark, awkward_dir, output=f"{tmp_path}/out")
+    (blocks, sent), (_, months) = re.findall(r"(Exchange .*)\n(.*)", "".join(plans))
+    assert "block#" in blocks and "moment#" in sent and "obs_time#" not in sent
+    assert "partial_avg(mean_temp_c" in months
+
+
+def test_rejected_readings_keep_their_texts_in_every_century(spark, tmp_path):
+    moments = [("0001-01-01", "00:00:01"), ("1582-10-10", "09:05:00"), ("1969-12-31", "23:59:59")]
+    rows = [(1, *moment, 1.5, "G") for moment in [*moments, ("9999-12-31", "23:59:59")]]
+    data_dir = write_network(tmp_path, temperature_readings=rows * 2)
+    PLANS["publish_checked_temperatures"](spark, data_dir, output=f"{tmp_path}/out")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out/quarantine"), [(*row, "repeat") for row in rows])
