@@ -29,6 +29,7 @@ from isotherm.workspace import shared_table
 REASONS = ("malformed", "unapproved", "conflict", "repeat", "spike")
 
 _KEPT = "kept"
+_DAY = "day"
 _DAY_FIGURES = {"n_kept": F.count, "min_temp_c": F.min, "max_temp_c": F.max, "mean_temp_c": F.avg}
 
 
@@ -50,25 +51,30 @@ def publish_temperatures(temperatures: DataFrame, output: str, control: QualityC
     * ``monthly``: per station and month, nulls included, the rows rejected for each reason and a summary of the rest.
     """
     spark = temperatures.sparkSession
-    with publishing(spark, output) as staged, shared_table(_judged(temperatures, control)) as judged:
-        is_kept = F.col("outcome") == _KEPT
+    screened, outcome = _screened(temperatures, control), F.col("outcome")
+    series = _with_days(_judged_in_series(screened.where(outcome == _KEPT), control))
+    # Stored by outcome, so that each table reads only its own rows.
+    with publishing(spark, output) as staged, shared_table(series, partition_by="outcome") as judged:
+        reported = screened.unionByName(_with_reported_fields(judged), allowMissingColumns=True)
         tables = {
-            "readings": judged.where(is_kept).select(*STATION_DAY, "obs_sec", "temp_c", "quality"),
-            "quarantine": judged.where(~is_kept).selectExpr(
+            "readings": judged.where(outcome == _KEPT).select(*STATION_DAY, "obs_sec", "temp_c", "quality"),
+            "quarantine": reported.where(outcome.isin(*REASONS)).selectExpr(
                 "station_id", "date_text AS obs_date", "obs_time", "temp_c", "quality", "outcome AS reason"
             ),
-            "daily": judged.where("n_kept > 0").select(*STATION_DAY, *_DAY_FIGURES),
-            "monthly": _months(judged),
+            "daily": judged.where(outcome == _DAY).select(*STATION_DAY, *_DAY_FIGURES),
         }
         run_together(spark, (partial(rows.write.parquet, f"{staged}/{name}") for name, rows in tables.items()))
-    return spark.read.schema(tables["monthly"].schema).parquet(f"{output}/monthly")
 
+        def written(name: str) -> DataFrame:
+            return spark.read.schema(tables[name].schema).parquet(f"{staged}/{name}")
 
-def _judged(temperatures: DataFrame, control: QualityControl) -> DataFrame:
-    """Every row, with its date and time parsed, and its ``outcome``: a reason to reject it, or that it is kept.
+        monthly = _months(written("quarantine"), written("daily"))
+        monthly.write.parquet(f"{staged}/monthly")
+    return spark.read.schema(monthly.schema).parquet(f"{output}/monthly")
 
-    One row of each station-day with kept readings also carries that day's figures.
-    """
+
+def _screened(temperatures: DataFrame, control: QualityControl) -> DataFrame:
+    """Every row, with its date and time parsed, and the ``outcome`` that its own fields call for."""
     parsed = (
         temperatures.withColumn("date_text", F.col("obs_date"))
         .withColumn("obs_date", computed_once(fields.to_date("date_text")))
@@ -76,10 +82,7 @@ def _judged(temperatures: DataFrame, control: QualityControl) -> DataFrame:
     )
     is_whole = F.expr("station_id IS NOT NULL AND obs_date IS NOT NULL AND obs_sec IS NOT NULL")
     by_flag = F.when(F.col("quality").isin(*control.accepted_flags), _KEPT).otherwise("unapproved")
-    rows = parsed.withColumn("outcome", F.when(is_whole & fields.is_finite("temp_c"), by_flag).otherwise("malformed"))
-    passes = F.col("outcome") == _KEPT
-    in_series = _with_day_figures(_judged_in_series(rows.where(passes), control))
-    return rows.where(~passes).unionByName(_with_reported_fields(in_series), allowMissingColumns=True)
+    return parsed.withColumn("outcome", F.when(is_whole & fields.is_finite("temp_c"), by_flag).otherwise("malformed"))
 
 
 def _judged_in_series(readings: DataFrame, control: QualityControl) -> DataFrame:
@@ -108,32 +111,39 @@ def _judged_in_series(readings: DataFrame, control: QualityControl) -> DataFrame
     return compared.where("owned").select(*blocks.drop("owned").columns, outcome.alias("outcome"))
 
 
-def _with_day_figures(blocks: DataFrame) -> DataFrame:
-    """Put the figures of a station-day's kept readings on its first row. No day spans two blocks, so no row moves."""
+def _with_days(blocks: DataFrame) -> DataFrame:
+    """Add a row of figures for each station-day with kept readings. No day spans two blocks, so no row moves."""
     dated = blocks.withColumn("obs_date", day_of_moment(F.col("moment")))
     same_day = Window.partitionBy("station_id", "block", "obs_date").orderBy("moment")
     whole_day = same_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     kept_c = F.when(F.col("outcome") == _KEPT, F.col("temp_c"))
     figures = {name: figure(kept_c).over(whole_day) for name, figure in _DAY_FIGURES.items()}
     days = dated.withColumns({"place": F.row_number().over(same_day), **figures})
-    return days.withColumns({name: F.when(F.col("place") == 1, F.col(name)) for name in figures}).drop("place", "block")
+
+    opens_day = (F.col("place") == 1) & (F.col("n_kept") > 0)
+    outcomes = F.when(opens_day, F.array("outcome", F.lit(_DAY))).otherwise(F.array("outcome"))
+    is_day = F.col("outcome") == _DAY
+    return days.withColumn("outcome", F.explode(outcomes)).select(
+        *STATION_DAY,
+        F.when(~is_day, F.pmod("moment", F.lit(DAY_SECONDS)).cast("int")).alias("obs_sec"),
+        *(F.when(~is_day, F.col(name)).alias(name) for name in ("temp_c", "quality")),
+        *(F.when(is_day, F.col(name)).alias(name) for name in figures),
+        "outcome",
+    )
 
 
 def _with_reported_fields(readings: DataFrame) -> DataFrame:
-    """Trade ``moment`` for ``obs_sec`` and, on rejected rows, the texts; a valid date or time has but one spelling."""
-    day, time = date_and_time(F.col("moment"))
-    rejected = F.col("outcome") != _KEPT
-    reported = {
-        "obs_sec": F.pmod("moment", F.lit(DAY_SECONDS)).cast("int"),
-        "date_text": F.when(rejected, day.cast("string")),
-        "obs_time": F.when(rejected, time),
-    }
-    return readings.withColumns(reported).drop("moment")
-
-
-def _months(judged: DataFrame) -> DataFrame:
-    return judged.groupBy("station_id", year_of(), month_of()).agg(
-        *(F.count_if(F.col("outcome") == outcome).alias(f"n_{outcome}") for outcome in (*REASONS, _KEPT)),
+    """Give typed readings their texts back; a valid date or time has but one spelling."""
+    day, time = date_and_time(moment(F.col("obs_date"), F.col("obs_sec")))
+    return readings.withColumns({"date_text": day.cast("string"), "obs_time": time})
+
+
+def _months(quarantine: DataFrame, daily: DataFrame) -> DataFrame:
+    rejected = quarantine.withColumn("obs_date", fields.to_date("obs_date"))
+    rows = rejected.unionByName(daily, allowMissingColumns=True)
+    return rows.groupBy("station_id", year_of(), month_of()).agg(
+        *(F.count_if(F.col("reason") == reason).alias(f"n_{reason}") for reason in REASONS),
+        F.coalesce(F.sum("n_kept"), F.lit(0)).alias("n_kept"),
         F.count("mean_temp_c").alias("n_days"),
         F.min("min_temp_c").alias("min_temp_c"),
         F.max("max_temp_c").alias("max_temp_c"),

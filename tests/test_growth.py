@@ -1,7 +1,9 @@
 """What a task holds and what a job shuffles as the archive grows. The readings are made up."""
 
+import math
 import re
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -86,6 +88,55 @@ def test_publishing_shuffles_bare_readings_once_and_then_only_months(spark, awkw
     assert "partial_avg(mean_temp_c" in months
 
 
+def test_each_published_table_reads_only_its_own_share_of_the_judged_rows(spark, tmp_path, monkeypatch):
+    write, rows_read = DataFrameWriter.parquet, {}
+
+    def counted_write(writer, path):
+        execution = writer._df._jdf.queryExecution()
+        execution.toRdd().count()
+        scans = execution.executedPlan().collectLeaves()
+        counts = (scans.apply(index).metrics().apply("numOutputRows").value() for index in range(scans.size()))
+        rows_read[Path(path).name] = sum(counts)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counted_write)
+    kept, days, repeats = readings(2), 200, 7
+    data_dir = write_network(tmp_path, temperature_readings=kept + kept[:repeats])
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        PLANS["publish_checked_temperatures"](spark, data_dir, output=f"{tmp_path}/out")
+    assert [rows_read[name] for name in ("readings", "daily", "monthly")] == [len(kept), days, days + repeats]
+    assert sum(rows_read.values()) < 4 * len(kept)
+
+
+def test_days_and_months_without_kept_readings_are_accounted_for(spark, tmp_path):
+    # Faulty rows, made up for the test. The last one opens a day that has a kept reading.
+    quarantine = [
+        *[(None, None, None, None, None, "malformed")] * 2,
+        (None, "2000-01-01", "06:00:00", 1.0, "G", "malformed"),
+        (1, "2000-2-01", "06:00:00", 1.0, "G", "malformed"),
+        (1, "2000-02-01", "24:00:00", 1.0, "G", "malformed"),
+        (1, "2000-02-01", "06:00:00", math.nan, "G", "malformed"),
+        (1, "2000-02-01", "06:00:00", 1.0, None, "unapproved"),
+        *[(1, day, "06:00:00", value, "G", "conflict") for day in ("2000-03-01", "2000-04-01") for value in (1.0, 2.0)],
+    ]
+    rows = [*(row[:-1] for row in quarantine), (1, "2000-04-01", "07:00:00", 3.0, "G")]
+    data_dir = write_network(tmp_path, temperature_readings=rows)
+    monthly = PLANS["publish_checked_temperatures"](spark, data_dir, output=f"{tmp_path}/out")
+
+    nothing_kept = [
+        (None, None, None, 2, 0, 0),
+        (None, 2000, 1, 1, 0, 0),
+        (1, None, None, 1, 0, 0),
+        (1, 2000, 2, 2, 1, 0),
+        (1, 2000, 3, 0, 0, 2),
+    ]
+    expected = [(*month, 0, 0, 0, 0, None, None, None) for month in nothing_kept]
+    assert_same_rows(monthly, [*expected, (1, 2000, 4, 0, 0, 2, 0, 0, 1, 1, 3.0, 3.0, 3.0)])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out/quarantine"), quarantine)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out/daily"), [(1, date(2000, 4, 1), 1, 3.0, 3.0, 3.0)])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out/readings"), [(1, date(2000, 4, 1), 7 * 3600, 3.0, "G")])
+
+
 def test_rejected_readings_keep_their_texts_in_every_century(spark, tmp_path):
     moments = [("0001-01-01", "00:00:01"), ("1582-10-10", "09:05:00"), ("1969-12-31", "23:59:59")]
     rows = [(1, *moment, 1.5, "G") for moment in [*moments, ("9999-12-31", "23:59:59")]]
