Write archive_readings_by_year without sorting its rows

Symptom: Loading a large archive spilled to disk while it wrote the readings table.
Evidence: All spill came from the sort by measure and year that Spark adds to a partitioned write. Tasks are sized by compressed shuffle bytes, so one held up to 6.6 million uncompressed rows.
Fix: Partitioned tables keep a file open per partition and pass each row straight on. The store of upsert_temperature_deliveries shares this writer; its cost was not measured.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1206 -> 1107 s, shuffle 3.30 -> 3.30 GB, spill 0.26 -> 0.00 GB, read 2.24 -> 2.24 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 805 -> 36 MB; at 6 GB of input CPU 5564 -> 4925 s, shuffle 19.84 -> 19.84 GB, spill 2.70 -> 0.00 GB, read 13.44 -> 13.40 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 906 -> 84 MB; with hot keys, at 1 GB of input CPU 1239 -> 951 s, shuffle 3.48 -> 3.48 GB, spill 0.21 -> 0.00 GB, read 2.51 -> 2.51 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 805 -> 36 MB.

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from isotherm.filesystem import FileSystem
+from isotherm.sinks.writers import partitioned_writer
 from isotherm.sources.literal import small_table
 
 _PREFIX = "version="
@@ -119,7 +120,7 @@ class PartitionedTable(_VersionedTable):
         return F.concat_ws("/", *self._partition_by)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.select(*self._columns).write.partitionBy(*self._partition_by)
+        return partitioned_writer(rows.select(*self._columns), *self._partition_by)
 
     def _versions(self) -> list[_Version]:
         in_use, replaced = [], set()

@@ -74,6 +74,24 @@ def test_only_corrected_days_are_shuffled_to_meet_their_corrections(spark, tmp_p
     assert shuffled == [5 * 4]
 
 
+@pytest.mark.parametrize("year", [None, 2013])
+def test_the_archive_is_written_without_sorting_its_rows(spark, awkward_dir, tmp_path, monkeypatch, year):
+    write, written = DataFrameWriter.parquet, {}
+
+    def noted_write(writer, path):
+        written[path] = writer._df
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted_write)
+    PLANS["archive_readings_by_year"](spark, awkward_dir, output=str(tmp_path), year=year)
+    path = f"{tmp_path}/readings/version=1"
+    rows, session = written[path], written[path].sparkSession
+    insert = "EXPLAIN INSERT INTO {table} SELECT * FROM {rows}"
+    (plan,) = session.sql(insert, table=session.read.parquet(path), rows=rows).first()
+    assert "WriteFiles" in plan and "REBALANCE_PARTITIONS_BY_COL" in plan
+    assert "Sort [" not in plan
+
+
 def test_publishing_shuffles_bare_readings_once_and_then_only_months(spark, awkward_dir, tmp_path, monkeypatch):
     write, plans = DataFrameWriter.parquet, []
 

@@ -1,7 +1,7 @@
 """Loading, reloading and correcting stored tables: repeatable, in any order, and safe to stop."""
 
 import random
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from isotherm.jobs.archive import ReadingArchive
 from isotherm.jobs.corrections import MonthlyMeansStore, TemperatureStore
 from isotherm.operators.summaries import monthly_means
 from isotherm.plans import storage
+from isotherm.sinks.writers import OPEN_FILES_SETTING
 from isotherm.sources import tables
 from tests import networks
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, snapshot, table, write_network
@@ -40,6 +41,24 @@ def test_archive_accounts_for_every_row_however_often_it_is_loaded(spark, report
     assert_same_rows(archive.quarantine.read(), rejected)
 
 
+def test_archive_keeps_every_row_when_a_task_meets_more_years_than_it_opens_files(spark, tmp_path):
+    years = [1, 9999, *range(1900, 2000)] * 2
+    # Faulty rows, made up for the test.
+    rejected = [
+        (None, None, None, None, None, "bad_station"),
+        (1, "", "06:00:00", 1.0, "G", "bad_date"),
+        (1, "1950-01-01", None, 1.0, "G", "bad_time"),
+        (1, "1950-01-01", "06:00:00", None, "G", "bad_value"),
+    ]
+    rows = [(1, f"{year:04d}-01-01", "00:00:01", 1.5, None) for year in years] + [row[:-1] for row in rejected]
+    archive = ReadingArchive(spark, str(tmp_path))
+    archive.load(table(spark, "temperature_readings", rows), table(spark, "precipitation_readings", []))
+    stored = [(1, date(year, 1, 1), 1, 1.5, None, "temperature", year) for year in years]
+    assert_same_rows(archive.readings.read(), stored)
+    assert_same_rows(archive.quarantine.read(), [(*row, "temperature") for row in rejected])
+    assert spark.conf.get(OPEN_FILES_SETTING, None) is None
+
+
 def test_reloading_a_year_replaces_only_that_year(spark, reported, tmp_path):
     warmth, water = reported
     archive = ReadingArchive(spark, str(tmp_path / "reloaded"))
