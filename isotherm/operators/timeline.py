@@ -18,6 +18,9 @@ def in_blocks(series: DataFrame, look_back: int, look_ahead: int) -> DataFrame:
     larger archive over more tasks.
     """
     moment = F.col("moment")
+    if look_back == look_ahead == 0:
+        # Without copies, a row's block follows from its moment and need not be shuffled along.
+        return _with_owned(spread_by_size(series, "station_id", _block(moment)).withColumn("block", _block(moment)))
     blocks = series.withColumn("block", F.explode(F.sequence(_block(moment - look_ahead), _block(moment + look_back))))
     return _with_owned(spread_by_size(blocks, "station_id", "block"))
 

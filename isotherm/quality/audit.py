@@ -63,9 +63,12 @@ def duplicate_readings(temperatures: DataFrame, precipitation: DataFrame) -> Dat
     are counted in their blocks, and values are gathered for the repeated moments alone, which have a handful each.
     """
     readings = at_moments(stack_measures(temperatures, precipitation))
+    is_temperature = (F.col("measure") == "temperature").alias("is_temperature")
+    # The shuffle compresses best when the fields that change with every reading stand together.
+    bare = readings.select(is_temperature, "value", "moment", "station_id")
     # A sort is fastest when its first key tells most rows apart.
-    same_moment = "moment", "station_id", "block", "measure"
-    counted = in_blocks(readings, 0, 0).withColumn("n", F.count("*").over(Window.partitionBy(*same_moment)))
+    same_moment = "moment", "station_id", "block", "is_temperature"
+    counted = in_blocks(bare, 0, 0).withColumn("n", F.count("*").over(Window.partitionBy(*same_moment)))
     findings = {
         "n_rows": F.count("*"),
         # Adding 0 turns -0.0 into 0.0.
@@ -73,10 +76,11 @@ def duplicate_readings(temperatures: DataFrame, precipitation: DataFrame) -> Dat
         "min_value": F.min("value"),
         "max_value": F.max("value"),
     }
+    measure = F.when(F.col("is_temperature"), "temperature").otherwise("precipitation").alias("measure")
     return (
         counted.where(F.col("n") > 1)
         .withColumn("value", fields.finite_or_null("value"))
         .groupBy(*same_moment)
         .agg(*(finding.alias(name) for name, finding in findings.items()))
-        .select("measure", "station_id", *date_and_time(F.col("moment")), *findings)
+        .select(measure, "station_id", *date_and_time(F.col("moment")), *findings)
     )

@@ -60,6 +60,31 @@ def test_duplicates_are_found_from_one_shuffle_of_bare_readings(spark, awkward_d
     assert "Aggregate" not in before_shuffle
 
 
+def test_duplicates_shuffle_neither_the_name_of_the_measure_nor_the_block(spark, awkward_dir):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        step = PLANS["duplicate_readings"](spark, awkward_dir)._jdf.queryExecution().executedPlan()
+    while step.nodeName() != "Exchange":
+        step = step.children().head()
+    assert list(step.schema().fieldNames()) == ["is_temperature", "value", "moment", "station_id"]
+
+
+def test_duplicates_keep_measures_and_moments_apart_in_every_century(spark, tmp_path):
+    moments = [(day, time) for day in ("0001-01-01", "1969-12-31", "9999-12-31") for time in ("00:00:00", "23:59:59")]
+    keys = [(station, *moment) for station in (-(2**63), 2**63 - 1) for moment in moments]
+    # Faulty keys, made up for the test.
+    faulty = [(None, *moments[0]), (1, None, "06:00:00"), (1, "2000-01-01", None), (1, "2000-02-30", ""), (None,) * 3]
+    warmth = [(*key, value, "G") for key in keys + faulty for value in (1.5, 1.5, 2.5)]
+    water = [(*key, value, None) for key in keys + faulty for value in (None, math.nan)]
+    data_dir = write_network(tmp_path, temperature_readings=warmth, precipitation_readings=water)
+    findings = {"temperature": (3, 2, 1.5, 2.5), "precipitation": (2, 0, None, None)}
+    expected = [
+        (measure, station, date.fromisoformat(day), time, *figures)
+        for station, day, time in keys
+        for measure, figures in findings.items()
+    ]
+    assert_same_rows(PLANS["duplicate_readings"](spark, data_dir), expected)
+
+
 @pytest.mark.parametrize("name", ["refresh_station_month_means", "upsert_temperature_deliveries"])
 def test_only_corrected_days_are_shuffled_to_meet_their_corrections(spark, tmp_path, no_broadcasts, monkeypatch, name):
     salted_join, shuffled = joins._salted_join, []
